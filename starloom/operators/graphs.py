@@ -1,0 +1,66 @@
+"""Hierarchies and connected groups, in a number of passes that grows with the log of the depth.
+
+Each pass is checkpointed, so plans stay short and a lost executor repeats one pass at most.
+"""
+
+from pyspark.sql import DataFrame
+
+from starloom.functions.sql import exprs, project
+from starloom.operators.joins import lookup, union
+from starloom.sources.scratch import checkpoint
+
+
+def ancestors(nodes: DataFrame) -> DataFrame:
+    """The bridge table of a hierarchy given as one ``node, parent`` row per node.
+
+    Returns ``node, ancestor, steps``, with each node as its own ancestor at 0 steps. In a cycle
+    ``steps`` is the first time that the ancestor is reached. Each pass doubles the reach.
+    """
+    selves = project(nodes, "node", ancestor="node", steps="0")
+    parents = project(nodes.where("parent <> node"), "node", ancestor="parent", steps="1")
+    bridge, reach = checkpoint(union([selves, parents])), 1
+    while not (farthest := bridge.where(f"steps = {reach}")).isEmpty():
+        onward = project(bridge, "ancestor", via="node", steps=f"steps + {reach}")
+        extended = project(farthest, "node", via="ancestor").join(onward, "via").drop("via")
+        paths = union([bridge, extended]).groupBy("node", "ancestor")
+        bridge, reach = checkpoint(paths.agg(*exprs(steps="min(steps)"))), reach * 2
+    return bridge
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of undirected ``node, other`` edges with the least node of their component.
+
+    Returns ``node, component`` for every node but the least of each component. This is the
+    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
+    (2014), under which the number of edges never grows.
+    """
+    downward = project(edges, node="greatest(node, other)", other="least(node, other)")
+    links = checkpoint(downward.where("node <> other").distinct())
+    while not _is_forest_of_stars(links):
+        links = checkpoint(_small_star(_large_star(links)))
+    return project(links, "node", component="other")
+
+
+def _with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
+    least = links.groupBy("node").agg(*exprs(least="min(other)"))
+    return lookup(links, least, {of: "node"}, ["least"], otherwise=of)
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's greater neighbours over to its least neighbour."""
+    return project(_with_least_neighbour(links, "other"), "node", other="least")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hand each node's lesser neighbours over to the least of them."""
+    moved = project(
+        _with_least_neighbour(links, "node"), node="IF(other = least, node, other)", other="least"
+    )
+    return moved.distinct()
+
+
+def _is_forest_of_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or has exactly one link, to a centre."""
+    ends = links.selectExpr("stack(2, node, 1, other, 0) AS (node, outgoing)")
+    degrees = ends.groupBy("node").agg(*exprs(outgoing="sum(outgoing)", degree="count(*)"))
+    return degrees.where("outgoing > 0 AND degree > 1").isEmpty()
