@@ -1,0 +1,26 @@
+"""Read loaded tables back in a form that a person can judge."""
+
+from pyspark.sql import DataFrame
+
+from starloom.functions.sql import UNKNOWN_KEY, extend
+from starloom.model.table import Table
+from starloom.operators.joins import lookup
+from starloom.plans.steps import Step
+from starloom.sources.warehouse import Warehouse
+
+
+def real_members(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The table without its default member."""
+    return warehouse.read(table).where(f"{table.key} <> {UNKNOWN_KEY}")
+
+
+def linked_values(warehouse: Warehouse, rows: DataFrame, parent: Table, *columns: str) -> DataFrame:
+    """Follow the rows' link to ``parent`` and add its ``columns``; null if it is unresolved."""
+    return lookup(rows, warehouse.read(parent), [parent.key], columns)
+
+
+def run_and_compare(warehouse: Warehouse, step: Step) -> DataFrame:
+    """Run a step and return its table with ``old_id``: the key of a stored row, 0 for a new one."""
+    key, last_stored = step.table.key, warehouse.last_key(step.table)
+    step.run(warehouse)
+    return extend(warehouse.read(step.table), old_id=f"IF({key} > {last_stored}, 0, {key})")
