@@ -7,7 +7,7 @@ from starloom.model.core import CUSTOMERS, SALES
 from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.star import DIM_GEOGRAPHY, DIM_PRODUCTS, DIM_STORES
 from starloom.operators.joins import union
-from starloom.sources.exports import read_export, read_exports
+from starloom.sources.exports import read_table, read_tables
 
 _MEMBER_KEYS = {
     ONLINE: ("customerlabel", "productdescription"),
@@ -17,45 +17,45 @@ _MEMBER_KEYS = {
 
 def store_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit rolled up the tree of stores, hubs and head offices."""
-    return networks.store_hierarchy_totals(*read_exports(spark, data_dir, DIM_STORES, SALES))
+    return networks.store_hierarchy_totals(*read_tables(spark, data_dir, DIM_STORES, SALES))
 
 
 def employee_territory_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of salespeople connected through shared territories."""
-    return networks.territory_groups(read_export(spark, data_dir, STAGED_RESELLER))
+    return networks.territory_groups(read_table(spark, data_dir, STAGED_RESELLER))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different online buyers per country and month."""
-    return sketches.distinct_buyers(read_export(spark, data_dir, STAGED_ONLINE))
+    return sketches.distinct_buyers(read_table(spark, data_dir, STAGED_ONLINE))
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the extreme sale amounts per channel and product category."""
-    return sketches.amount_quantiles(*read_exports(spark, data_dir, SALES, DIM_PRODUCTS))
+    return sketches.amount_quantiles(*read_tables(spark, data_dir, SALES, DIM_PRODUCTS))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and resellers that fill a percent or more of a feed."""
     return union(
-        sketches.frequent_values(read_export(spark, data_dir, feed.archive), fields)
+        sketches.frequent_values(read_table(spark, data_dir, feed.archive), fields)
         for feed, fields in _MEMBER_KEYS.items()
     )
 
 
 def sales_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of monthly sales per channel and country, three months ahead."""
-    return forecast.sales_trend(*read_exports(spark, data_dir, SALES, DIM_GEOGRAPHY))
+    return forecast.sales_trend(*read_tables(spark, data_dir, SALES, DIM_GEOGRAPHY))
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for each product that lacks one, and for held-out products."""
-    return categories.propose_categories(read_export(spark, data_dir, DIM_PRODUCTS))
+    return categories.propose_categories(read_table(spark, data_dir, DIM_PRODUCTS))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer's segment, with their sales and profit."""
-    return segments.customer_segments(*read_exports(spark, data_dir, SALES, CUSTOMERS))
+    return segments.customer_segments(*read_tables(spark, data_dir, SALES, CUSTOMERS))
 
 
 def report_segment_profit(spark: SparkSession, data_dir: str) -> DataFrame:

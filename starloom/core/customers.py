@@ -31,11 +31,15 @@ def customer_states(online: DataFrame, **extra: str) -> DataFrame:
     return project(labelled, *RECENCY, customer_label=tidy("customer_label"), **attributes, **extra)
 
 
-def current_customers(online: DataFrame, **extra: str) -> DataFrame:
+def latest_states(states: DataFrame) -> DataFrame:
     """Each customer as their latest sale describes them, however late older sales arrive."""
-    states = customer_states(online, **extra).where(f"customer_label <> {UNKNOWN_BUSINESS_KEY}")
+    return last_per_key(states, ["customer_label"], RECENCY)
+
+
+def current_customers(latest: DataFrame) -> DataFrame:
+    """The latest states with their lineage, without that of the default member."""
     return extend(
-        last_per_key(states, ["customer_label"], RECENCY).drop(*RECENCY),
+        latest.where(f"customer_label <> {UNKNOWN_BUSINESS_KEY}").drop(*RECENCY),
         source_system=ONLINE.lineage["source_system"],
         source_entity="'SRC_ONLINE_SALES'",
         source_id=business_key("customer_label", prefix="CUST"),

@@ -131,22 +131,24 @@ def employees(reseller: DataFrame) -> DataFrame:
     return extend(members, source_id=business_key("employee_business_id", prefix="EMP"))
 
 
-def employee_territories(reseller: DataFrame, staff: DataFrame, places: DataFrame) -> DataFrame:
-    """The pairs of a salesperson with assigned territories and a territory that they sold in.
-
-    The territory is the line's own region. The assigned list only lends its least item to the
-    source id.
-    """
-    lines = project(
+def assignments(reseller: DataFrame) -> DataFrame:
+    """For each line with a salesperson, their list of territories and the line's own territory."""
+    return project(
         reseller.where("employee_id IS NOT NULL"),
         "assigned_sales_territory",
         **tidied(employee_business_id="employee_id"),
         **staged.TERRITORY_PLACE,
     )
-    assignments = extend(
-        lines.distinct(), item=f"explode({list_items('assigned_sales_territory')})"
-    )
-    linked = link(assignments, staff, ["employee_business_id"], "employee_surr_id")
+
+
+def employee_territories(seen: DataFrame, staff: DataFrame, places: DataFrame) -> DataFrame:
+    """The pairs of a salesperson with assigned territories and a territory that they sold in.
+
+    The territory is the line's own region. The assigned list only lends its least item to the
+    source id.
+    """
+    items = extend(seen, item=f"explode({list_items('assigned_sales_territory')})")
+    linked = link(items, staff, ["employee_business_id"], "employee_surr_id")
     linked = link(linked, places, PLACE, "geography_surr_id")
     resolved = linked.where(f"{UNKNOWN_KEY} NOT IN (employee_surr_id, geography_surr_id)")
     source_id = business_key("employee_business_id", "item", prefix="EMP_TERR")

@@ -4,7 +4,7 @@ from starloom.core import customers, entities, sales
 from starloom.model import core
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.plans.plan import Plan
-from starloom.plans.steps import Insert, KeepHistory
+from starloom.plans.steps import Insert, KeepHistory, Summarise
 
 _ONLINE = (STAGED_ONLINE,)
 _RESELLER = (STAGED_RESELLER,)
@@ -13,55 +13,52 @@ _BOTH = (STAGED_RESELLER, STAGED_ONLINE)
 CORE_LOAD = Plan(
     "load_core",
     [
-        [
-            Insert(core.SEASONS, entities.seasons, new=_ONLINE),
-            Insert(core.GEOGRAPHY, entities.geography, new=_BOTH),
-            Insert(core.PRODUCT_CATEGORIES, entities.product_categories, new=_ONLINE),
-            Insert(core.EMPLOYEES, entities.employees, new=_RESELLER),
-            Insert(core.STORES, entities.stores, new=_ONLINE),
-        ],
-        [
-            Insert(core.DATES, entities.dates, new=_BOTH, whole=(core.SEASONS,)),
-            Insert(
-                core.PRODUCT_SUBCATEGORIES,
-                entities.product_subcategories,
-                new=_ONLINE,
-                whole=(core.PRODUCT_CATEGORIES,),
-            ),
-            Insert(core.RESELLERS, entities.resellers, new=_RESELLER, whole=(core.GEOGRAPHY,)),
-            # An old line makes a pair once its territory exists, so all lines are read.
-            Insert(
-                core.EMPLOYEE_TERRITORY,
-                entities.employee_territories,
-                whole=(STAGED_RESELLER, core.EMPLOYEES, core.GEOGRAPHY),
-            ),
-        ],
-        [
-            Insert(
-                core.PRODUCTS, entities.products, new=_BOTH, whole=(core.PRODUCT_SUBCATEGORIES,)
-            ),
-            KeepHistory(
-                core.CUSTOMERS,
-                customers.current_customers,
-                whole=_ONLINE,
-                tracked=customers.TRACKED,
-            ),
-        ],
-        [
-            Insert(
-                core.SALES,
-                sales.linked_sales,
-                new=_BOTH,
-                whole=tuple(core.SALES.links.values()),
-                verify_unique=True,
-            ),
-            Insert(
-                core.TARGETS,
-                entities.targets,
-                new=_RESELLER,
-                whole=(core.DATES,),
-                verify_unique=True,
-            ),
-        ],
+        Insert(core.SEASONS, entities.seasons, new=_ONLINE),
+        Insert(core.DATES, entities.dates, new=_BOTH, whole=(core.SEASONS,)),
+        Insert(core.GEOGRAPHY, entities.geography, new=_BOTH),
+        Insert(core.PRODUCT_CATEGORIES, entities.product_categories, new=_ONLINE),
+        Insert(
+            core.PRODUCT_SUBCATEGORIES,
+            entities.product_subcategories,
+            new=_ONLINE,
+            whole=(core.PRODUCT_CATEGORIES,),
+        ),
+        Insert(core.PRODUCTS, entities.products, new=_BOTH, whole=(core.PRODUCT_SUBCATEGORIES,)),
+        Insert(core.EMPLOYEES, entities.employees, new=_RESELLER),
+        Summarise(
+            core.SEEN_ASSIGNMENTS,
+            entities.assignments,
+            new=_RESELLER,
+            reduce=lambda assignments: assignments.distinct(),
+        ),
+        Insert(
+            core.EMPLOYEE_TERRITORY,
+            entities.employee_territories,
+            whole=(core.SEEN_ASSIGNMENTS, core.EMPLOYEES, core.GEOGRAPHY),
+        ),
+        Insert(core.RESELLERS, entities.resellers, new=_RESELLER, whole=(core.GEOGRAPHY,)),
+        Insert(core.STORES, entities.stores, new=_ONLINE),
+        Summarise(
+            core.SEEN_CUSTOMERS,
+            customers.customer_states,
+            new=_ONLINE,
+            reduce=customers.latest_states,
+        ),
+        KeepHistory(
+            core.CUSTOMERS,
+            customers.current_customers,
+            whole=(core.SEEN_CUSTOMERS,),
+            tracked=customers.TRACKED,
+        ),
+        Insert(
+            core.SALES,
+            sales.linked_sales,
+            new=_BOTH,
+            whole=tuple(core.SALES.links.values()),
+            verify_unique=True,
+        ),
+        Insert(
+            core.TARGETS, entities.targets, new=_RESELLER, whole=(core.DATES,), verify_unique=True
+        ),
     ],
 )

@@ -14,8 +14,8 @@ from starloom.model import core
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import VALIDITY, Table
 from starloom.operators.joins import lookup, union
-from starloom.plans.review import linked_values, real_members, run_and_compare
-from starloom.sources.exports import read_export, sandbox
+from starloom.plans.readback import linked_values, real_members, run_and_compare
+from starloom.sources.exports import read_table, sandbox
 from starloom.sources.warehouse import Warehouse
 
 
@@ -118,7 +118,8 @@ def core_stores_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def core_customers_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported customer history after the staged customers are applied to it."""
     warehouse = sandbox(spark, data_dir, STAGED_ONLINE, core.CUSTOMERS)
-    versions = run_and_compare(warehouse, CORE_LOAD.steps[core.CUSTOMERS])
+    CORE_LOAD.step_for(core.SEEN_CUSTOMERS).run(warehouse)
+    versions = run_and_compare(warehouse, CORE_LOAD.step_for(core.CUSTOMERS))
     return versions.select(
         "customer_surr_id", "old_id", "customer_label", *core.CUSTOMER_ATTRIBUTES, *VALIDITY
     )
@@ -155,7 +156,7 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer history rebuilt by sale date from all staged rows."""
-    return history_by_sale_date(read_export(spark, data_dir, STAGED_ONLINE))
+    return history_by_sale_date(read_table(spark, data_dir, STAGED_ONLINE))
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: Table, *exported: Table) -> Warehouse:

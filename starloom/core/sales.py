@@ -5,20 +5,57 @@ from pyspark.sql import DataFrame
 from starloom.core import staged
 from starloom.core.customers import active_versions
 from starloom.functions.calendar import month_of
-from starloom.functions.sql import project
-from starloom.functions.text import business_key, reference
+from starloom.functions.sql import UNKNOWN_KEY, extend, project
+from starloom.functions.text import business_key, member_key
 from starloom.model.core import PLACE
 from starloom.model.feeds import ONLINE, RESELLER
-from starloom.operators.joins import link, union, unseen
+from starloom.operators.joins import link, not_among, union
 from starloom.operators.numbering import with_row_numbers
 
 
-def unified_sales(reseller: DataFrame, online: DataFrame) -> DataFrame:
-    """One row per sale, naming its members by business key; null where it has none.
+def linked_sales(
+    reseller: DataFrame,
+    online: DataFrame,
+    dates: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    employees: DataFrame,
+    places: DataFrame,
+    resellers: DataFrame,
+    stores: DataFrame,
+) -> DataFrame:
+    """One row per sale with its seven links; the customer is the version active now.
 
-    The online feed has no quantity, so the cost of an online sale is that of one unit.
+    A channel joins only the entities that it names, so the other's never see a flood of nulls.
+    The entities that stay small come first, so that their text is gone from the rows before a
+    join with one of the growing entities may have to shuffle them.
     """
-    through_resellers = project(
+    entities = {
+        "geography": (places, PLACE),
+        "date": (dates, {"order_dt": "full_date"}),
+        "employee": (employees, {"employee": "employee_business_id"}),
+        "store": (stores, {"store": "source_id"}),
+        "product": (products, {"product": "source_id"}),
+        "reseller": (resellers, {"reseller": "source_id"}),
+        "customer": (active_versions(customers), {"customer": "customer_label"}),
+    }
+
+    def linked(sales: DataFrame, foreign: tuple[str, ...]) -> DataFrame:
+        for name, (members, on) in entities.items():
+            if name not in foreign:
+                sales = link(sales, members, on, f"{name}_surr_id", f"{name}_3nf_id")
+        return extend(sales, **{f"{name}_3nf_id": UNKNOWN_KEY for name in foreign})
+
+    return union(
+        [
+            linked(_through_resellers(reseller), foreign=("customer", "store")),
+            linked(_sold_online(online), foreign=("employee", "reseller")),
+        ]
+    )
+
+
+def _through_resellers(reseller: DataFrame) -> DataFrame:
+    return project(
         staged.reseller_sales(reseller, through="employee_id"),
         "quantity",
         "unit_price",
@@ -26,59 +63,31 @@ def unified_sales(reseller: DataFrame, online: DataFrame) -> DataFrame:
         sales_order_id=staged.RESELLER_SALE_ID,
         sales_amount="total_sales",
         order_dt="sales_order_date",
-        product=reference("product_key", prefix="AW_PROD"),
-        reseller=reference("reseller_key", prefix="RESELLER"),
+        product=member_key("product_key", prefix="AW_PROD"),
+        reseller=member_key("reseller_key", prefix="RESELLER"),
         employee="trim(employee_id)",
         **staged.RESELLER_PLACE,
         **RESELLER.lineage,
         source_id=business_key("sales_order_number", "product_key", prefix="AW_ROW"),
     )
-    sold_online = project(
+
+
+def _sold_online(online: DataFrame) -> DataFrame:
+    """The online feed has no quantity, so the cost of an online sale is that of one unit."""
+    return project(
         staged.online_sales(online),
         "sales_amount",
         "unit_price",
         sales_order_id=staged.ONLINE_SALE_ID,
         cost="unit_cost",
         order_dt="full_date",
-        product=reference("product_description", prefix="CT_PROD"),
-        store=reference("entity_key", prefix="STORE"),
+        product=member_key("product_description", prefix="CT_PROD"),
+        store=member_key("entity_key", prefix="STORE"),
         customer="trim(customer_label)",
         **staged.BUYER_PLACE,
         **ONLINE.lineage,
         source_id=business_key("online_sales_key", prefix="CT_ROW"),
     )
-    return union([through_resellers, sold_online])
-
-
-def linked_sales(
-    reseller: DataFrame,
-    online: DataFrame,
-    dates: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    employees: DataFrame,
-    places: DataFrame,
-    resellers: DataFrame,
-    stores: DataFrame,
-) -> DataFrame:
-    """The unified sales with their seven links; the customer is the version active now.
-
-    The entities that stay small come first, so that their text is gone from the rows before a
-    join with one of the growing entities may have to shuffle them.
-    """
-    links = [
-        ("geography", places, PLACE),
-        ("date", dates, {"order_dt": "full_date"}),
-        ("employee", employees, {"employee": "employee_business_id"}),
-        ("store", stores, {"store": "source_id"}),
-        ("product", products, {"product": "source_id"}),
-        ("reseller", resellers, {"reseller": "source_id"}),
-        ("customer", active_versions(customers), {"customer": "customer_label"}),
-    ]
-    sales = unified_sales(reseller, online)
-    for name, members, on in links:
-        sales = link(sales, members, on, f"{name}_surr_id", f"{name}_3nf_id")
-    return sales
 
 
 def consecutive_sale_keys(online: DataFrame, stored: DataFrame, after: int) -> DataFrame:
@@ -91,5 +100,5 @@ def consecutive_sale_keys(online: DataFrame, stored: DataFrame, after: int) -> D
         sales_order_id=staged.ONLINE_SALE_ID,
         sales_month=month_of("full_date"),
     )
-    fresh = unseen(sales, stored, ["sales_order_id"])
+    fresh = not_among(sales, stored, ["sales_order_id"])
     return with_row_numbers(fresh, "sales_surr_id", ["sales_month", "sales_order_id"], after)

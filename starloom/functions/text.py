@@ -28,8 +28,8 @@ def business_key(*parts: str, prefix: str | None = None) -> str:
     return f"concat_ws('|', {', '.join([*head, *map(tidy, parts)])})"
 
 
-def reference(part: str, prefix: str) -> str:
-    """The business key that ``part`` points at, or null if it points at nothing."""
+def member_key(part: str, prefix: str) -> str:
+    """The business key of the member that ``part`` names, or null if it names none."""
     return f"IF({part} IS NULL, NULL, {business_key(part, prefix=prefix)})"
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from starloom.core import staged
 from starloom.core.customers import TRACKED as CORE_TRACKED
-from starloom.core.customers import active_versions, current_customers
+from starloom.core.customers import active_versions, current_customers, customer_states
 from starloom.core.entities import described_resellers
 from starloom.functions.calendar import or_unknown_day
 from starloom.functions.sql import UNKNOWN_DAY, UNKNOWN_KEY, exprs, extend, project
@@ -177,13 +177,15 @@ def stores(online: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def customers(online: DataFrame, places: DataFrame) -> DataFrame:
-    """Each customer as their latest sale describes them, with their place and first purchase."""
-    latest = current_customers(
-        online, date_first_purchase="date_first_purchase", **staged.BUYER_PLACE
-    )
+def located_states(online: DataFrame) -> DataFrame:
+    """The customer that each online sale describes, with their place and first purchase."""
+    return customer_states(online, date_first_purchase="date_first_purchase", **staged.BUYER_PLACE)
+
+
+def customers(latest: DataFrame, places: DataFrame) -> DataFrame:
+    """Each customer's latest state, linked to their place."""
     return extend(
-        _at_place(latest, places),
+        _at_place(current_customers(latest), places),
         **ONLINE.lineage,
         source_id=_source_id("CUSTOMER_LABEL", "customer_label"),
     )

@@ -4,12 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starloom.core.customers import latest_states
 from starloom.legacy import entities
 from starloom.model import legacy
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import Table
 from starloom.plans.plan import Plan
-from starloom.plans.steps import Insert, KeepHistory
+from starloom.plans.steps import Insert, KeepHistory, Summarise
 
 
 def _insert(table: Table, build: Callable[..., DataFrame], *staging: Table) -> Insert:
@@ -20,29 +21,27 @@ def _insert(table: Table, build: Callable[..., DataFrame], *staging: Table) -> I
 LEGACY_LOAD = Plan(
     "load_legacy",
     [
-        [
-            _insert(legacy.COUNTRIES, entities.countries, STAGED_RESELLER, STAGED_ONLINE),
-            _insert(legacy.CALENDAR, entities.calendar, STAGED_RESELLER, STAGED_ONLINE),
-            _insert(legacy.PRODUCTS, entities.products, STAGED_RESELLER, STAGED_ONLINE),
-            _insert(legacy.EMPLOYEES, entities.employees, STAGED_RESELLER),
-        ],
-        [
-            _insert(legacy.GEOGRAPHIES, entities.geographies, STAGED_RESELLER, STAGED_ONLINE),
-            _insert(legacy.TERRITORIES, entities.territories, STAGED_RESELLER),
-        ],
-        [
-            _insert(legacy.RESELLERS, entities.resellers, STAGED_RESELLER),
-            _insert(legacy.STORES, entities.stores, STAGED_ONLINE),
-            KeepHistory(
-                legacy.CUSTOMERS,
-                entities.customers,
-                whole=(STAGED_ONLINE, legacy.GEOGRAPHIES),
-                tracked=entities.TRACKED,
-            ),
-        ],
-        [
-            _insert(legacy.TARGETS, entities.targets, STAGED_RESELLER),
-            _insert(legacy.SALES, entities.sales, STAGED_RESELLER, STAGED_ONLINE),
-        ],
+        _insert(legacy.COUNTRIES, entities.countries, STAGED_RESELLER, STAGED_ONLINE),
+        _insert(legacy.GEOGRAPHIES, entities.geographies, STAGED_RESELLER, STAGED_ONLINE),
+        _insert(legacy.TERRITORIES, entities.territories, STAGED_RESELLER),
+        _insert(legacy.CALENDAR, entities.calendar, STAGED_RESELLER, STAGED_ONLINE),
+        _insert(legacy.PRODUCTS, entities.products, STAGED_RESELLER, STAGED_ONLINE),
+        _insert(legacy.EMPLOYEES, entities.employees, STAGED_RESELLER),
+        _insert(legacy.RESELLERS, entities.resellers, STAGED_RESELLER),
+        _insert(legacy.STORES, entities.stores, STAGED_ONLINE),
+        Summarise(
+            legacy.SEEN_CUSTOMERS,
+            entities.located_states,
+            new=(STAGED_ONLINE,),
+            reduce=latest_states,
+        ),
+        KeepHistory(
+            legacy.CUSTOMERS,
+            entities.customers,
+            whole=(legacy.SEEN_CUSTOMERS, legacy.GEOGRAPHIES),
+            tracked=entities.TRACKED,
+        ),
+        _insert(legacy.TARGETS, entities.targets, STAGED_RESELLER),
+        _insert(legacy.SALES, entities.sales, STAGED_RESELLER, STAGED_ONLINE),
     ],
 )

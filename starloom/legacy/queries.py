@@ -10,8 +10,8 @@ from starloom.legacy.load import LEGACY_LOAD
 from starloom.model import core, legacy
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import Table
-from starloom.plans.review import linked_values
-from starloom.sources.exports import EARLIER_RUN_AT, read_export, rewound, sandbox
+from starloom.plans.readback import linked_values
+from starloom.sources.exports import export_path, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
 
 _BOTH = (STAGED_RESELLER, STAGED_ONLINE)
@@ -62,10 +62,10 @@ def stores_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer history after an earlier run on the rows staged by then and a run on all."""
-    warehouse = sandbox(spark, data_dir, STAGED_ONLINE)
-    earlier = rewound(warehouse, EARLIER_RUN_AT, "ta_insert_dt", STAGED_ONLINE)
-    LEGACY_LOAD.needed_for(legacy.CUSTOMERS).run(earlier)
-    return _load(warehouse, legacy.CUSTOMERS, legacy.GEOGRAPHIES)
+    warehouse = sandbox(spark, data_dir)
+    for run in two_runs(warehouse, data_dir, STAGED_ONLINE):
+        LEGACY_LOAD.needed_for(legacy.CUSTOMERS).run(run)
+    return _shown(warehouse, legacy.CUSTOMERS, legacy.GEOGRAPHIES)
 
 
 def sales_targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def sales_targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both channels' sales, linked to the active versions of the exported core customers."""
     warehouse = sandbox(spark, data_dir, *_BOTH)
-    warehouse.attached[legacy.CUSTOMERS] = read_export(spark, data_dir, core.CUSTOMERS)
+    warehouse.attach(legacy.CUSTOMERS, export_path(data_dir, core.CUSTOMERS))
     LEGACY_LOAD.without(legacy.CUSTOMERS).needed_for(legacy.SALES).run(warehouse)
     return warehouse.read(legacy.SALES).selectExpr(
         *("sales_nk", "order_nk", "event_dt", "customer_surr_id AS customer_id"),
@@ -87,6 +87,10 @@ def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(warehouse: Warehouse, table: Table, parent: Table | None = None) -> DataFrame:
     LEGACY_LOAD.needed_for(table).run(warehouse)
+    return _shown(warehouse, table, parent)
+
+
+def _shown(warehouse: Warehouse, table: Table, parent: Table | None) -> DataFrame:
     rows, columns = warehouse.read(table), legacy.described_by(table)
     if parent:
         rows = linked_values(warehouse, rows, parent, *parent.natural_key)

@@ -132,6 +132,17 @@ CUSTOMERS = Table(
     },
 )
 
+# Two summaries of everything staged so far. A late sale must not undo a customer's newer state,
+# and an old assignment becomes a pair once its territory is known.
+SEEN_CUSTOMERS = Table(
+    "seen_customers",
+    {"customer_label": TEXT, "full_date": DAY, "online_sales_key": "bigint", **CUSTOMER_ATTRIBUTES},
+    natural_key=("customer_label",),
+)
+SEEN_ASSIGNMENTS = Table(
+    "seen_assignments", texts("employee_business_id", "assigned_sales_territory", *PLACE)
+)
+
 _SALE_LINKS = {
     "date_3nf_id": DATES,
     "customer_3nf_id": CUSTOMERS,

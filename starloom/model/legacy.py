@@ -4,7 +4,8 @@ It has countries and territories of their own, flat products, places whose keys
 targets per salesperson. Rows carry a natural key ``*_nk``; an unresolved link is -1.
 """
 
-from starloom.model.core import CUSTOMER_ATTRIBUTES, RESELLER_ATTRIBUTES
+from starloom.model.core import CUSTOMER_ATTRIBUTES, PLACE, RESELLER_ATTRIBUTES
+from starloom.model.core import SEEN_CUSTOMERS as CORE_SEEN_CUSTOMERS
 from starloom.model.star import PRODUCT_HIERARCHY
 from starloom.model.table import AMOUNT, AUDIT, DAY, ID, TEXT, VALIDITY, WEIGHT, Table, texts
 
@@ -87,6 +88,12 @@ STORES = _entity(
     GEOGRAPHIES,
 )
 
+SEEN_CUSTOMERS = Table(
+    "legacy_seen_customers",
+    {**CORE_SEEN_CUSTOMERS.columns, "date_first_purchase": DAY, **texts(*PLACE)},
+    natural_key=CORE_SEEN_CUSTOMERS.natural_key,
+)
+
 CUSTOMERS = _entity(
     "customers",
     "customer_surr_id",

@@ -127,7 +127,7 @@ FCT_SALES = Table(
     natural_key=("sales_order_id",),
     links={dimension.key: dimension for dimension in DIMENSIONS},
     partition_by="sales_month",
-    sort_by=("sales_dt", "sales_order_id"),
+    sort_by=("sales_month", "sales_dt", "sales_order_id"),
 )
 
 FCT_TARGETS = Table(

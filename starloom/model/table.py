@@ -48,7 +48,8 @@ class Table:
         default_member: For tables with an unknown member -1, the SQL values in which it
             departs from the usual ones (-1 for ids, 'n.a.' for text, null for the rest).
         partition_by: The column that splits the table into folders.
-        sort_by: The order of rows within a file, which lets readers skip row groups.
+        sort_by: The order in which a task stores and numbers its rows, if not that of the natural
+            key. It lets readers skip row groups.
     """
 
     name: str

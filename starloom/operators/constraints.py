@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, project
-from starloom.operators.joins import union, unseen
+from starloom.operators.joins import lookup, union
 
 
 class ConstraintViolation(Exception):
@@ -29,10 +29,12 @@ def dangling_links(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFra
     known = union(
         project(keys.toDF("id"), "id", link=f"'{column}'") for column, keys in parents.items()
     )
-    return unseen(used, known, ["link", "id"])
+    # Catalyst would push an anti-join below the aggregate, and so join every row after all.
+    return lookup(used, known, ["link", "id"], {"known": "true"}).where("known IS NULL").drop("known")
 
 
 def require_none(violations: DataFrame, problem: str) -> None:
     """Raise ``ConstraintViolation``, with a few examples, unless ``violations`` is empty."""
-    if examples := violations.take(3):
+    # A plain take would search a few partitions at a time, and usually has to search them all.
+    if examples := violations.orderBy(*violations.columns).take(3):
         raise ConstraintViolation(f"{problem}, such as {[row.asDict() for row in examples]}")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import OPEN_END, exprs, extend, struct
-from starloom.operators.joins import lookup, unseen
+from starloom.operators.joins import lookup, not_among
 
 # The columns that make up a member's state, each with the SQL value that its null equals.
 Tracked = Mapping[str, str]
@@ -47,7 +47,7 @@ def upsert(stored: DataFrame, source: DataFrame, on: Sequence[str], when: str =
         for column in source.columns
         if column not in on
     }
-    return Changes(extend(matched, **values).drop("incoming"), unseen(source, stored, on))
+    return Changes(extend(matched, **values).drop("incoming"), not_among(source, stored, on))
 
 
 def apply_snapshot(

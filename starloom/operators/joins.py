@@ -55,17 +55,22 @@ def link(rows: DataFrame, members: DataFrame, on: Pairing, key: str, name: str =
     return lookup(rows, members, on, {name or key: key}, otherwise=UNKNOWN_KEY)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose ``on`` columns, which are never null, match no stored row.
+def among(rows: DataFrame, wanted: DataFrame, on: Pairing) -> DataFrame:
+    """The rows that match a row of ``wanted``. Any number of ``rows`` may share a key."""
+    return _join(rows, wanted, on, "left_semi")
 
-    The stored keys are reduced first, so a much repeated one sends a single row per task.
-    """
-    return rows.join(stored.select(*on).distinct(), list(on), "left_anti")
 
+def not_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that match none of the ``others``. Keys may repeat without limit on both sides."""
+    return _join(rows, others.select(*on).distinct(), on, "left_anti")
 
-def among(rows: DataFrame, wanted: DataFrame, on: Pairing) -> DataFrame:
-    """The rows that match a row of ``wanted``. Any number of rows may share a key."""
-    return _join(rows, wanted, on, "left_semi")
+
+def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``not_among`` for keys that are never null and unique in ``stored``.
+
+    This spares the stored keys a shuffle, and rows that were just grouped by the key another.
+    """
+    return rows.join(stored.select(*on), list(on), "left_anti")
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,25 +9,21 @@ from starloom.functions.sql import exprs, extend
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import checkpoint
 
-KEY_LANES = 65_536
-
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
-def with_surrogate_keys(
-    rows: DataFrame, name: str, unique_by: Sequence[str], after: int = 0
-) -> DataFrame:
-    """Give each row a distinct key above ``after``, in one shuffle and without counting first.
+def with_surrogate_keys(rows: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+    """Sort each task's rows and give those without a ``name`` distinct keys above ``after``.
 
-    Rows are hashed into lanes and each lane hands out every ``KEY_LANES``-th number. Like those
-    of a database sequence the keys have gaps. They depend only on the ``unique_by`` values, so a
-    retried task, or a cluster of another size, gives the same ones.
+    Every task counts through a range of its own, so this needs no shuffle, and like those of a
+    database sequence the keys have gaps. It must be the last step before a write: then a retried
+    task stays within its range, one attempt's files are kept, and all later work reads the keys
+    from those files.
     """
-    identity = ", ".join(unique_by)
-    laned = extend(rows, _lane=f"pmod(xxhash64({identity}), {KEY_LANES})")
-    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY {identity}) - 1"
-    return extend(laned, **{name: f"{after}L + 1 + _lane + {KEY_LANES}L * ({turn})"}).drop("_lane")
+    given = name if name in rows.columns else "NULL"
+    key = f"coalesce({given}, {after}L + 1 + monotonically_increasing_id())"
+    return extend(rows.sortWithinPartitions(*order), **{name: key})
 
 
 def with_row_numbers(

@@ -41,6 +41,6 @@ def _tables_with_default(warehouse: Warehouse, tables: Sequence[Table]) -> set[s
     found = [
         project(warehouse.read(table).where(f"{table.key} = {UNKNOWN_KEY}"), name=f"'{table.name}'")
         for table in tables
-        if warehouse.may_have_rows(table)
+        if warehouse.latest(table).loads
     ]
     return {row.name for row in union(found).collect()} if found else set()

@@ -1,7 +1,7 @@
 """The load of a whole layer."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
 from starloom.model.table import Table
 from starloom.plans.defaults import load_default_members
@@ -12,35 +12,42 @@ from starloom.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Plan:
-    """Steps in phases. A step reads only from earlier phases, so a phase's steps run together."""
+    """Steps, each listed after those that load its inputs, run under the name ``job``."""
 
     job: str
-    phases: list[list[Step]]
+    steps: list[Step]
 
     @property
-    def steps(self) -> dict[Table, Step]:
-        """The step that loads each table, parents first."""
-        return {step.table: step for phase in self.phases for step in phase}
+    def tables(self) -> list[Table]:
+        """The tables that the plan loads, parents first."""
+        return [step.table for step in self.steps]
+
+    def step_for(self, table: Table) -> Step:
+        """The step that loads ``table``, which can also be run by itself."""
+        return self.steps[self.tables.index(table)]
 
     def then(self, later: "Plan") -> "Plan":
         """This plan followed by ``later``, as one run under the later one's name."""
-        return Plan(later.job, self.phases + later.phases)
+        return Plan(later.job, self.steps + later.steps)
 
     def needed_for(self, *tables: Table) -> "Plan":
         """The part of the plan that loads ``tables`` and whatever they are derived from."""
         needed = set(tables)
-        for step in reversed(self.steps.values()):
+        for step in reversed(self.steps):
             if step.table in needed:
                 needed.update(step.inputs)
-        return self._keeping(lambda table: table in needed)
+        return Plan(self.job, [step for step in self.steps if step.table in needed])
 
     def without(self, *tables: Table) -> "Plan":
         """The plan that leaves ``tables`` as they are."""
-        return self._keeping(lambda table: table not in tables)
+        return Plan(self.job, [step for step in self.steps if step.table not in tables])
 
-    def _keeping(self, wanted: Callable[[Table], bool]) -> "Plan":
-        phases = [[step for step in phase if wanted(step.table)] for phase in self.phases]
-        return Plan(self.job, [phase for phase in phases if phase])
+    def phases(self) -> list[list[Table]]:
+        """The tables in groups that read only from earlier groups, and so can load together."""
+        depth: dict[Table, int] = {}
+        for step in self.steps:
+            depth[step.table] = 1 + max(depth.get(source, 0) for source in step.inputs)
+        return [list(phase) for _, phase in groupby(sorted(depth, key=depth.get), depth.get)]
 
     def run(self, warehouse: Warehouse) -> dict[Table, Loaded]:
         """Add missing default members, then run the phases in order.
@@ -48,13 +55,16 @@ class Plan:
         An error is logged and ends the run. Each finished step stays committed, so running the
         plan again completes it.
         """
+
+        def load(table: Table) -> Loaded:
+            return self.step_for(table).run(warehouse)
+
         warehouse.log.info(self.job, "started")
         results = {}
         with warehouse.log.errors_of(self.job):
-            if tables := [table for table in self.steps if table.default_member is not None]:
+            if tables := [table for table in self.tables if table.default_member is not None]:
                 load_default_members(warehouse, tables)
-            for phase in self.phases:
-                loaded = side_by_side(warehouse.spark, lambda step: step.run(warehouse), phase)
-                results.update(zip((step.table for step in phase), loaded, strict=True))
+            for phase in self.phases():
+                results.update(zip(phase, side_by_side(warehouse.spark, load, phase), strict=True))
         warehouse.log.info(self.job, "finished")
         return results

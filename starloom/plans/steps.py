@@ -1,11 +1,12 @@
-"""The three ways in which rows enter a table.
+"""The ways in which rows enter a table.
 
 A step pairs a table with a pure function that derives its rows from other tables. It adds what
-all loads share: keys, stamps, one atomic write and a log entry. Any step can be run again.
+all loads share: stamps, one atomic write and a log entry. The write also records how far the step
+has read its inputs, so the next run reads only what came later, and any step can be run again.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass
 from typing import NamedTuple
 
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import OPEN_END, day_literal, extend
 from starloom.model.table import Table
-from starloom.operators.constraints import repeated_keys, require_none
-from starloom.operators.history import Changes, Tracked, apply_snapshot, upsert
-from starloom.operators.joins import among, union, unseen
-from starloom.operators.numbering import with_surrogate_keys
-from starloom.sources.warehouse import Commit, Warehouse
+from starloom.operators.history import Tracked, apply_snapshot, upsert
+from starloom.operators.joins import not_among, union, unseen
+from starloom.plans.writes import as_new_rows, unique_key_audit, write_changes
+from starloom.sources.warehouse import Warehouse
+
+# The version of each input, by table name, up to which a step has read.
+Progress = Mapping[str, int]
 
 
 class Loaded(NamedTuple):
@@ -28,36 +31,6 @@ class Loaded(NamedTuple):
     message: str = "no new source rows"
 
 
-def as_new_rows(
-    warehouse: Warehouse, table: Table, rows: DataFrame, unique_by: Sequence[str] = ()
-) -> DataFrame:
-    """Give rows both audit stamps and surrogate keys above all those that the table has."""
-    if table.key:
-        identity = unique_by or table.natural_key
-        rows = with_surrogate_keys(rows, table.key, identity, after=warehouse.last_key(table))
-    return extend(rows, insert_dt=warehouse.stamp, update_dt=warehouse.stamp)
-
-
-def write_changes(warehouse: Warehouse, table: Table, changes: Changes, **count: str) -> Commit:
-    """Replace the table with its changed and added rows, counting both kinds."""
-    stored = extend(changes.stored, update_dt=f"IF(changed, {warehouse.stamp}, update_dt)")
-    rows = union([stored, as_new_rows(warehouse, table, changes.added)])
-    count |= {"added": "changed IS NULL", "changed": "changed"}
-    return warehouse.write(table, rows, replace=True, count=count)
-
-
-def unique_key_audit(table: Table, stored: DataFrame) -> Callable[[DataFrame], None]:
-    """An audit that refuses a load if one of its natural keys would be stored twice."""
-
-    def audit(written: DataFrame) -> None:
-        keys = written.select(*table.natural_key)
-        clashing = among(stored.select(*table.natural_key), keys, table.natural_key)
-        repeats = repeated_keys(union([keys, clashing]), table.natural_key)
-        require_none(repeats, f"{table.name} would hold a key twice")
-
-    return audit
-
-
 @dataclass(frozen=True)
 class Step(ABC):
     """The load of one table.
@@ -65,7 +38,7 @@ class Step(ABC):
     Attributes:
         table: The table to load.
         build: Derives the incoming rows from the ``new`` tables and then the ``whole`` ones.
-        new: Inputs of which the step needs only the rows that it has not loaded from yet.
+        new: Inputs of which the step needs only the rows that it has not read yet.
         whole: Inputs that it needs in full.
     """
 
@@ -84,21 +57,27 @@ class Step(ABC):
         """Load the table and log the rows affected, or the error."""
         job = f"load_{self.table.name}"
         with warehouse.log.errors_of(job):
-            loaded = self._load_pending(warehouse)
+            loaded = self._catch_up(warehouse) if self._is_due(warehouse) else Loaded()
         warehouse.log.loaded(job, loaded.added + loaded.changed, loaded.message)
         return loaded
 
-    def _load_pending(self, warehouse: Warehouse) -> Loaded:
-        progress = warehouse.latest(self.table).progress
-        done = {table: progress.get(table.name, 0) for table in self.new}
-        if self.new and not any(warehouse.may_have_rows(table, done[table]) for table in self.new):
-            return Loaded()
-        reached = {table.name: warehouse.latest(table).version for table in self.new}
-        frames = [warehouse.read(table, after=done.get(table, 0)) for table in self.inputs]
-        return self._load(warehouse, self.build(*frames), reached)
+    def _read_up_to(self, warehouse: Warehouse, source: Table) -> int:
+        return warehouse.latest(self.table).progress.get(source.name, 0)
+
+    def _is_due(self, warehouse: Warehouse) -> bool:
+        return any(
+            warehouse.latest(source).loads_after(self._read_up_to(warehouse, source))
+            for source in self.new or self.whole
+        )
+
+    def _catch_up(self, warehouse: Warehouse) -> Loaded:
+        progress = {source.name: warehouse.latest(source).version for source in self.inputs}
+        unread = [warehouse.read(new, after=self._read_up_to(warehouse, new)) for new in self.new]
+        rows = self.build(*unread, *map(warehouse.read, self.whole))
+        return self._load(warehouse, rows, progress)
 
     @abstractmethod
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Mapping[str, int]) -> Loaded:
+    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
         """Write the incoming rows."""
 
 
@@ -109,19 +88,17 @@ class Insert(Step):
     If the rows have a boolean ``conflicting``, the log says for how many new keys it is set.
 
     Attributes:
-        unique_by: What tells incoming rows apart, if the natural key may not.
         verify_unique: Whether to check the written keys before the load is published.
     """
 
-    unique_by: tuple[str, ...] = ()
     verify_unique: bool = False
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Mapping[str, int]) -> Loaded:
+    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
         stored = warehouse.read(self.table)
-        fresh = unseen(rows, stored, self.table.natural_key)
+        lacking = not_among if self._keys_may_repeat(warehouse) else unseen
         counts = warehouse.write(
             self.table,
-            as_new_rows(warehouse, self.table, fresh, self.unique_by),
+            as_new_rows(warehouse, self.table, lacking(rows, stored, self.table.natural_key)),
             count={"conflicts": "conflicting"} if "conflicting" in rows.columns else None,
             progress=progress,
             audit=unique_key_audit(self.table, stored) if self.verify_unique else None,
@@ -131,14 +108,29 @@ class Insert(Step):
             message += f", keys with conflicting values={counts['conflicts']}"
         return Loaded(counts["rows"], 0, message)
 
+    def _keys_may_repeat(self, warehouse: Warehouse) -> bool:
+        """Whether some of the keys come from attached rows, which no step has made unique."""
+        return any(
+            load.path
+            for table in (self.table, *self.new)
+            if table.natural_key == self.table.natural_key
+            for load in warehouse.latest(table).loads
+        )
+
 
 @dataclass(frozen=True, kw_only=True)
 class Merge(Step):
-    """Overwrite the members that match on the natural key and add the others (type 1)."""
+    """Overwrite the members that match on the natural key and add the others (type 1).
+
+    Every run does so, and thus ``update_dt`` tells when a member was last confirmed.
+    """
+
+    def _is_due(self, warehouse: Warehouse) -> bool:
+        return True
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Mapping[str, int]) -> Loaded:
+    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
         changes = upsert(warehouse.read(self.table), rows, self.table.natural_key)
-        counts = write_changes(warehouse, self.table, changes).counts
+        counts = write_changes(warehouse, self.table, changes, progress=progress).counts
         added, changed = counts["added"], counts["changed"]
         return Loaded(added, changed, f"inserted={added}, updated={changed}")
 
@@ -155,7 +147,7 @@ class KeepHistory(Step):
     closes_days_before: int = 1
     exempt: str = "false"
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Mapping[str, int]) -> Loaded:
+    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
         if "start_dt" not in rows.columns:
             rows = extend(rows, start_dt=day_literal(warehouse.run_at.date()), end_dt=OPEN_END)
         changes = apply_snapshot(
@@ -166,7 +158,28 @@ class KeepHistory(Step):
             self.closes_days_before,
             self.exempt,
         )
-        counts = write_changes(warehouse, self.table, changes, reopened="reopened").counts
+        count = {"reopened": "reopened"}
+        counts = write_changes(warehouse, self.table, changes, count, progress).counts
         added, closed, reopened = counts["added"], counts["changed"], counts["reopened"]
         message = f"new={added - reopened}, closed={closed}, reopened={reopened}"
         return Loaded(added, closed, message)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Summarise(Step):
+    """Keep a reduction of all the rows of one ``new`` table, so that no run has to reread them.
+
+    The summary starts afresh when that table is replaced.
+
+    Attributes:
+        reduce: Reduces the incoming rows together with its own earlier result.
+    """
+
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
+        (source,) = self.new
+        if warehouse.latest(source).replaced_at <= self._read_up_to(warehouse, source):
+            rows = union([rows, warehouse.read(self.table)])
+        commit = warehouse.write(self.table, self.reduce(rows), replace=True, progress=progress)
+        return Loaded(commit.counts["rows"], 0, f"summarised in {commit.counts['rows']} rows")

@@ -33,31 +33,26 @@ TEXT_WIDTHS = {
     },
 }
 
-_FLAWS = ("missing_rows", "blank_rows", "padded_rows", "unreadable_rows")
-
 
 def field_profile(raw: DataFrame, feed: Feed) -> DataFrame:
-    """How many values of each delivery and field are missing, blank, padded or unreadable.
-
-    All fields are counted side by side in one pass. Only the totals are turned into rows.
-    """
-    by_field = []
-    for field in feed.fields:
-        text = field.header
-        padded = f"(startswith({text}, ' ') OR endswith({text}, ' '))"
-        tests = (
-            is_missing(text),
-            f"{padded} AND trim({text}) = ''",
-            f"{padded} AND trim({text}) <> ''",
-            is_unreadable(field),
-        )
-        flaws = (f"count_if({test}) AS {flaw}" for flaw, test in zip(_FLAWS, tests, strict=True))
-        by_field.append(f"struct('{text}' AS field_name, {', '.join(flaws)})")
-    counts = exprs(row_count="count(*)", fields=f"array({', '.join(by_field)})")
-    profile = raw.groupBy("delivery_dt").agg(*counts).selectExpr("*", "inline(fields)")
-    return profile.selectExpr(
-        f"'{feed.name}' AS feed", "delivery_dt", "field_name", "row_count", *_FLAWS
+    """How many values of each delivery and field are missing, blank, padded or unreadable."""
+    fields = ", ".join(
+        f"{number}, {field.header}, {is_unreadable(field)}"
+        for number, field in enumerate(feed.fields)
+    )
+    values = raw.selectExpr(
+        "delivery_dt", f"stack({len(feed.fields)}, {fields}) AS (field_no, text, unreadable)"
     )
+    counts = {
+        "row_count": "count(*)",
+        "missing_rows": f"count_if({is_missing('text')})",
+        "blank_rows": "count_if(text <> '' AND trim(text) = '')",
+        "padded_rows": "count_if(trim(text) <> text AND trim(text) <> '')",
+        "unreadable_rows": "count_if(unreadable)",
+    }
+    profile = values.groupBy("delivery_dt", "field_no").agg(*exprs(**counts))
+    name = f"array({', '.join(map(repr, feed.headers))})[field_no] AS field_name"
+    return profile.selectExpr(f"'{feed.name}' AS feed", "delivery_dt", name, *counts)
 
 
 def overlong_text(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -8,7 +8,7 @@ from starloom.core.staged import ONLINE_SALE_ID, RESELLER_SALE_ID
 from starloom.functions.calendar import month_of, or_unknown_day
 from starloom.functions.measures import total
 from starloom.functions.sql import UNKNOWN_KEY, exprs, project
-from starloom.operators.joins import lookup, union, unseen
+from starloom.operators.joins import lookup, not_among, union
 
 
 def staging_against_core(reseller: DataFrame, online: DataFrame, sales: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def unpublished_customers(
     sold = known.groupBy("customer_3nf_id").agg(
         *exprs(sale_count="count(*)", sales=total("sales_amount"))
     )
-    missing = unseen(sold, dim_customers, ["customer_3nf_id"])
+    missing = not_among(sold, dim_customers, ["customer_3nf_id"])
     versions = project(
         core_customers,
         "customer_surr_id",

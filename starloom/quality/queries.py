@@ -6,67 +6,67 @@ from starloom.model import core, star
 from starloom.model.feeds import FEEDS, ONLINE, STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.joins import union
 from starloom.quality import feeds, history, keys, layers
-from starloom.sources.exports import read_export, read_exports
+from starloom.sources.exports import read_table, read_tables
 
 
 def check_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank, padded and unreadable values per feed, delivery and field."""
     return union(
-        feeds.field_profile(read_export(spark, data_dir, feed.archive), feed) for feed in FEEDS
+        feeds.field_profile(read_table(spark, data_dir, feed.archive), feed) for feed in FEEDS
     )
 
 
 def check_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed text that is longer than its field's declared width."""
     return union(
-        feeds.overlong_text(read_export(spark, data_dir, feed.archive), feed) for feed in FEEDS
+        feeds.overlong_text(read_table(spark, data_dir, feed.archive), feed) for feed in FEEDS
     )
 
 
 def check_online_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online sale keys that occur more than once in the feed and staging together."""
-    return feeds.repeated_online_keys(*read_exports(spark, data_dir, ONLINE.archive, STAGED_ONLINE))
+    return feeds.repeated_online_keys(*read_tables(spark, data_dir, ONLINE.archive, STAGED_ONLINE))
 
 
 def check_reseller_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line keys that reseller staging holds more than once, worst first."""
-    repeats = keys.repeated_order_lines(read_export(spark, data_dir, STAGED_RESELLER))
+    repeats = keys.repeated_order_lines(read_table(spark, data_dir, STAGED_RESELLER))
     return repeats.orderBy("cnt_rank", "sales_order_number", "product_key")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the business keys of staging, core and star are present and unique."""
     return union(
-        keys.key_summary(read_export(spark, data_dir, table), table, key)
+        keys.key_summary(read_table(spark, data_dir, table), table, key)
         for table, key in keys.BUSINESS_KEYS
     )
 
 
 def check_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees, resellers, stores and subcategories that staging describes in several ways."""
-    return keys.attribute_conflicts(*read_exports(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE))
+    return keys.attribute_conflicts(*read_tables(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE))
 
 
 def check_staging_against_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging reconciled with the core sales, per channel and month."""
-    tables = read_exports(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE, core.SALES)
+    tables = read_tables(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE, core.SALES)
     return layers.staging_against_core(*tables)
 
 
 def check_sales_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose links are unknown or name a member that the star lacks."""
     dimensions = {
-        name: read_export(spark, data_dir, table) for name, table in star.SALE_DIMENSIONS.items()
+        name: read_table(spark, data_dir, table) for name, table in star.SALE_DIMENSIONS.items()
     }
-    return layers.sales_links(read_export(spark, data_dir, core.SALES), dimensions)
+    return layers.sales_links(read_table(spark, data_dir, core.SALES), dimensions)
 
 
 def check_unpublished_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions that sales refer to but the star never received."""
-    tables = read_exports(spark, data_dir, core.SALES, core.CUSTOMERS, star.DIM_CUSTOMERS)
+    tables = read_tables(spark, data_dir, core.SALES, core.CUSTOMERS, star.DIM_CUSTOMERS)
     return layers.unpublished_customers(*tables)
 
 
 def check_customer_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions with bad flags, inverted periods, overlaps or gaps."""
-    return history.interval_problems(read_export(spark, data_dir, core.CUSTOMERS))
+    return history.interval_problems(read_table(spark, data_dir, core.CUSTOMERS))

@@ -8,7 +8,7 @@ from starloom.functions.measures import TOTALS, combined_totals, sales_totals
 from starloom.functions.sql import UNKNOWN_KEY, exprs, extend, project
 from starloom.functions.text import or_unknown
 from starloom.operators.intervals import version_on_day
-from starloom.operators.joins import link, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.numbering import with_rank
 
 
@@ -92,11 +92,11 @@ def customer_as_of_sale(sales: DataFrame, customers: DataFrame) -> DataFrame:
         loaded_id="customer_3nf_id",
     ).join(project(customers, "customer_label", loaded_id="customer_surr_id"), "loaded_id")
     valid = version_on_day(loaded, customers, "customer_label", "order_dt", "customer_surr_id")
-    resolved = link(loaded, valid, ["customer_label", "order_dt"], "customer_surr_id", "as_of_id")
-    version = {f"nullif(as_of_id, {UNKNOWN_KEY})": "customer_surr_id"}
+    resolved = lookup(loaded, valid, ["customer_label", "order_dt"], ["customer_surr_id"])
     return project(
-        lookup(resolved, customers, version, ["occupation", "yearly_income"]),
-        *("sales_order_id", "customer_label", "loaded_id", "as_of_id"),
+        lookup(resolved, customers, ["customer_surr_id"], ["occupation", "yearly_income"]),
+        *("sales_order_id", "customer_label", "loaded_id"),
+        f"coalesce(customer_surr_id, {UNKNOWN_KEY}) AS as_of_id",
         *("occupation", "yearly_income"),
         changed="as_of_id <> loaded_id",
     )

@@ -12,65 +12,65 @@ from starloom.model.star import (
     DIM_RESELLERS,
 )
 from starloom.reports import customers, sales, sales_force
-from starloom.sources.exports import read_export, read_exports
+from starloom.sources.exports import read_table, read_tables
 
 
 def report_sales_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cost and profit by year, quarter, country and product category."""
-    return sales.sales_profit(*read_exports(spark, data_dir, SALES, DIM_GEOGRAPHY, DIM_PRODUCTS))
+    return sales.sales_profit(*read_tables(spark, data_dir, SALES, DIM_GEOGRAPHY, DIM_PRODUCTS))
 
 
 def report_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, cost and profit per city, state and country, and in all."""
-    return sales.region_totals(*read_exports(spark, data_dir, SALES, DIM_GEOGRAPHY))
+    return sales.region_totals(*read_tables(spark, data_dir, SALES, DIM_GEOGRAPHY))
 
 
 def report_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly sales with year-to-date totals and growth over the year before."""
-    return sales.monthly_growth(read_export(spark, data_dir, SALES))
+    return sales.monthly_growth(read_table(spark, data_dir, SALES))
 
 
 def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most profitable products of each category and year."""
-    return sales.top_products(*read_exports(spark, data_dir, SALES, DIM_PRODUCTS))
+    return sales.top_products(*read_tables(spark, data_dir, SALES, DIM_PRODUCTS))
 
 
 def report_season_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online sales and profit per product category in each region's selling seasons."""
-    return sales.season_sales(read_export(spark, data_dir, STAGED_ONLINE))
+    return sales.season_sales(read_table(spark, data_dir, STAGED_ONLINE))
 
 
 def report_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers arrive, change and are on record, month by month."""
-    return customers.versions_by_month(read_export(spark, data_dir, DIM_CUSTOMERS))
+    return customers.versions_by_month(read_table(spark, data_dir, DIM_CUSTOMERS))
 
 
 def report_customer_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's sales and profit over all their versions, ranked."""
-    return customers.customer_profit(*read_exports(spark, data_dir, SALES, CUSTOMERS))
+    return customers.customer_profit(*read_tables(spark, data_dir, SALES, CUSTOMERS))
 
 
 def report_customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by occupation and education, as customers were and as they are."""
-    return customers.demographics(*read_exports(spark, data_dir, SALES, CUSTOMERS))
+    return customers.demographics(*read_tables(spark, data_dir, SALES, CUSTOMERS))
 
 
 def sales_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the customer version valid on its order date."""
-    return customers.customer_as_of_sale(*read_exports(spark, data_dir, SALES, CUSTOMERS))
+    return customers.customer_as_of_sale(*read_tables(spark, data_dir, SALES, CUSTOMERS))
 
 
 def report_actual_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's reseller sales against the planned targets."""
-    return sales_force.actual_vs_target(read_export(spark, data_dir, STAGED_RESELLER))
+    return sales_force.actual_vs_target(read_table(spark, data_dir, STAGED_RESELLER))
 
 
 def report_employee_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salespeople ranked each month by how far they reached their own target."""
-    return sales_force.employee_attainment(read_export(spark, data_dir, STAGED_RESELLER))
+    return sales_force.employee_attainment(read_table(spark, data_dir, STAGED_RESELLER))
 
 
 def report_reseller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reseller's yearly volume, profit and main salesperson, ranked within its country."""
-    tables = read_exports(spark, data_dir, SALES, DIM_RESELLERS, DIM_GEOGRAPHY, DIM_EMPLOYEES)
+    tables = read_tables(spark, data_dir, SALES, DIM_RESELLERS, DIM_GEOGRAPHY, DIM_EMPLOYEES)
     return sales_force.reseller_performance(*tables)

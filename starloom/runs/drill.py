@@ -15,7 +15,7 @@ class DrillFailure(Exception):
 
 class _FailingWarehouse(Warehouse):
     def __init__(self, warehouse: Warehouse, failing: Table):
-        super().__init__(warehouse.spark, warehouse.folder, warehouse.run_at, warehouse.attached)
+        super().__init__(warehouse.spark, warehouse.folder, warehouse.run_at)
         self._failing = failing
 
     def write(self, table: Table, rows: DataFrame, **options) -> Commit:

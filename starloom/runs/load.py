@@ -53,7 +53,7 @@ def load_from_staging(warehouse: Warehouse) -> dict[Table, Loaded]:
     with warehouse.log.errors_of("verify_links"):
         dangling = [
             dangling_links(
-                warehouse.written(fact, after=version),
+                warehouse.read(fact, after=version),
                 {name: warehouse.read(to).select(to.key) for name, to in fact.links.items()},
             )
             for fact, version in versions.items()

@@ -8,7 +8,7 @@ from starloom.functions.measures import sales_totals
 from starloom.functions.sql import day_literal, exprs, project
 from starloom.model import core, star
 from starloom.model.feeds import FEEDS, STAGED_ONLINE, STAGED_RESELLER
-from starloom.plans.review import linked_values
+from starloom.plans.readback import linked_values
 from starloom.runs.drill import run_until_failure
 from starloom.runs.load import load_from_staging, load_warehouse
 from starloom.sources.exports import sandbox

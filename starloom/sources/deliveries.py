@@ -1,24 +1,28 @@
 """Extract files in CSV.
 
 A *delivery* is the files of one feed and one day. The day is the yyyy-MM-dd in the name of the
-file or of its folder, or else the day on which the file was last modified. Values may hold line
-breaks, so a file cannot be split and is read by one task: deliver a large extract in many parts.
+file or of its folder, or else the day on which the file was last modified.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.sql import project
 from starloom.model.feeds import Feed
 from starloom.model.table import ddl, texts
+from starloom.sources.records import csv_records
+from starloom.sources.scratch import checkpoint
 
 # The text of a record that has too few or too many fields; null for all other records.
 MALFORMED = "malformed_record"
 
-# The file format: UTF-8 with a header, commas, doubled quotes, and spaces kept as written.
+# Up to this size one task reads a file sooner than many can cut it into records.
+LARGE_FILE_BYTES = 1 << 30
+
+# The file format: UTF-8 with commas, doubled quotes, and spaces kept as written.
 _FORMAT = {
-    "header": True,
     "encoding": "UTF-8",
     "sep": ",",
     "quote": '"',
@@ -26,13 +30,8 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READING = {
-    **_FORMAT,
-    "multiLine": True,
-    "recursiveFileLookup": True,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MALFORMED,
-}
+_PARSING = {**_FORMAT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+_READING = {**_PARSING, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
 _NAMED_DAY = r"regexp_extract(_metadata.file_path, r'^.*(\d{4}-\d\d-\d\d)[^/]*+/?[^/]*+$')"
 _DELIVERY_DAY = (
@@ -41,34 +40,51 @@ _DELIVERY_DAY = (
 )
 
 
-def _require_paths(paths: Sequence[str]) -> None:
-    if not paths or not all(path and path.strip() for path in paths):
-        raise ValueError("a source path must be given and must not be blank")
-
-
-def _file_schema(feed: Feed) -> str:
-    return ddl(texts(*feed.headers, MALFORMED))
+def read_deliveries(
+    spark: SparkSession,
+    feed: Feed,
+    paths: str | Sequence[str],
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> DataFrame:
+    """The text rows of the files, folders or globs in ``paths``, each with its ``delivery_dt``.
 
+    A ``.csv`` file above ``large_file_bytes`` is read by many tasks, any other file by one.
+    """
+    paths = _checked(paths)
+    large = f"_metadata.file_size > {large_file_bytes} AND _metadata.file_name ILIKE '%.csv'"
+    whole_files = spark.read.schema(_file_schema(feed)).options(**_READING).csv(paths)
+    rows = project(whole_files.where(f"NOT ({large})"), "*", delivery_dt=_DELIVERY_DAY)
 
-def read_deliveries(spark: SparkSession, feed: Feed, paths: str | Sequence[str]) -> DataFrame:
-    """The text rows of the files, folders or globs in ``paths``, each with its ``delivery_dt``."""
-    paths = [paths] if isinstance(paths, str) else paths
-    _require_paths(paths)
-    rows = spark.read.schema(_file_schema(feed)).options(**_READING).csv(list(paths))
-    return project(rows, "*", delivery_dt=_DELIVERY_DAY)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(large)
+    if text.isEmpty():
+        return rows
+    fields = F.from_csv("record", _file_schema(feed), _PARSING).alias("fields")
+    parsed = csv_records(text, delivery_dt=_DELIVERY_DAY).select(fields, "delivery_dt")
+    return rows.unionByName(checkpoint(parsed.select("fields.*", "delivery_dt")))
 
 
 def watch_deliveries(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """The same rows as a stream of the files that appear in ``folder``.
+    """The same rows as a stream of the files that appear in ``folder``, each read by one task.
 
     A batch takes every file that has arrived, so move a delivery of several parts into the
     folder in one step and no batch will split it.
     """
-    _require_paths([folder])
-    rows = spark.readStream.schema(_file_schema(feed)).options(**_READING).csv(folder)
+    rows = spark.readStream.schema(_file_schema(feed)).options(**_READING).csv(*_checked(folder))
     return project(rows, "*", delivery_dt=_DELIVERY_DAY)
 
 
 def write_deliveries(archived: DataFrame, folder: str) -> None:
     """Turn archived feed rows back into extract files, in one subfolder per delivery."""
-    archived.write.options(**_FORMAT).partitionBy("delivery_dt").mode("append").csv(folder)
+    writer = archived.write.options(**_FORMAT, header=True).partitionBy("delivery_dt")
+    writer.mode("append").csv(folder)
+
+
+def _checked(paths: str | Sequence[str] | None) -> list[str]:
+    paths = [paths] if isinstance(paths, str) else list(paths or ())
+    if not paths or not all(path and path.strip() for path in paths):
+        raise ValueError("a source path must be given and must not be blank")
+    return paths
+
+
+def _file_schema(feed: Feed) -> str:
+    return ddl(texts(*feed.headers, MALFORMED))

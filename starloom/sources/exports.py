@@ -1,9 +1,11 @@
 """A folder of exported tables, ``<table name>.parquet`` each, and trial runs on top of it.
 
 The ``queries`` module of each package runs its jobs on such a folder. A job that writes does so
-in a sandbox: a new warehouse in the shared working space, with the exports attached.
+in a sandbox: a new warehouse in the shared working space, with the exports attached. A job that
+only reads takes a warehouse's folder just as well.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,26 +20,45 @@ RUN_AT = datetime(2025, 1, 15)
 EARLIER_RUN_AT = datetime(2023, 1, 1)
 
 
-def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An exported table under its declared schema. A column that the export lacks is null."""
-    return spark.read.schema(ddl(table.columns)).parquet(f"{data_dir}/{table.name}.parquet")
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Tables of a warehouse or of a folder of exports. A column that an export lacks is null."""
+    warehouse = Warehouse(spark, data_dir)
+    return [
+        warehouse.read(table)
+        if warehouse.latest(table).version
+        else spark.read.schema(ddl(table.columns)).parquet(export_path(data_dir, table))
+        for table in tables
+    ]
 
 
-def read_exports(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Several exported tables, in the order asked for."""
-    return [read_export(spark, data_dir, table) for table in tables]
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One such table."""
+    return read_tables(spark, data_dir, table)[0]
+
+
+def export_path(data_dir: str, table: Table) -> str:
+    """Where a folder of exports keeps the table."""
+    return f"{data_dir}/{table.name}.parquet"
 
 
 def sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse that starts with the exported ``tables`` and is otherwise empty."""
-    attached = {table: read_export(spark, data_dir, table) for table in tables}
-    return Warehouse(spark, new_folder(spark, "warehouse"), RUN_AT, attached)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), RUN_AT)
+    for table in tables:
+        warehouse.attach(table, export_path(data_dir, table))
+    return warehouse
 
 
-def rewound(warehouse: Warehouse, run_at: datetime, stamp: str, *tables: Table) -> Warehouse:
-    """The warehouse opened at ``run_at``, when ``tables`` had only the rows stamped earlier."""
-    earlier = f"{stamp} < {time_literal(run_at)}"
-    attached = warehouse.attached | {
-        table: warehouse.attached[table].where(earlier) for table in tables
-    }
-    return Warehouse(warehouse.spark, warehouse.folder, run_at, attached)
+def two_runs(
+    warehouse: Warehouse,
+    data_dir: str,
+    *tables: Table,
+    stamp: str = "ta_insert_dt",
+    first_run_at: datetime = EARLIER_RUN_AT,
+) -> Iterator[Warehouse]:
+    """Open a sandbox for a run on the exported rows stamped before it, then for one on all."""
+    early = f"{stamp} < {time_literal(first_run_at)}"
+    for run, arrived in ((warehouse.reopened(first_run_at), early), (warehouse, f"NOT ({early})")):
+        for table in tables:
+            run.attach(table, export_path(data_dir, table), arrived)
+        yield run

@@ -1,0 +1,59 @@
+"""Cut CSV files into records in parallel, although a quoted value may hold line breaks.
+
+Spark reads such a file with one task, because a task that starts in the middle cannot tell
+whether it is inside quotes. The number of quotes before that point tells: a doubled quote counts
+twice, so an odd number means inside. The quotes are therefore counted per block first.
+"""
+
+from pyspark.sql import DataFrame
+
+from starloom.functions.sql import exprs, extend, project
+from starloom.sources.scratch import checkpoint
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def csv_records(text: DataFrame, **about_file: str) -> DataFrame:
+    """Each ``record`` after the header, from files read as ``text`` with lines that end at LF.
+
+    ``about_file`` names SQL over the file's ``_metadata`` to carry along. No task holds more than
+    two blocks of a file, so a value that fills a whole block comes out broken.
+    """
+    lines = project(
+        text,
+        **about_file,
+        file="_metadata.file_path",
+        block="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
+        line="value",
+        toggles="""(octet_length(value) - octet_length(replace(value, '"', ''))) % 2""",
+    )
+    # Both passes have to see the same blocks, whose size follows the number of executors.
+    parts = _in_parts(checkpoint(lines))
+
+    in_order = "PARTITION BY file, part ORDER BY block, place"
+    marked = extend(parts, opens=f"coalesce(sum(toggles) OVER ({in_order} {_EARLIER_ROWS}), 0) % 2")
+    numbered = extend(marked, number=f"count_if(opens = 0) OVER ({in_order})")
+    pieces = "sort_array(collect_list(struct(block, place, line))).line"
+    records = numbered.groupBy("file", "part", "number", *about_file).agg(
+        *exprs(record=rf"trim(TRAILING '\r' FROM array_join({pieces}, '\n'))")
+    )
+    return records.where("(part > 0 OR number > 1) AND record <> ''").select("record", *about_file)
+
+
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """Add each line's ``part``: its block, or the one before if its record starts there."""
+    blocks = lines.groupBy("file", "block").agg(
+        *exprs(toggles="sum(toggles)", first_toggle="min(IF(toggles = 1, place, NULL))")
+    )
+    in_order = "PARTITION BY file ORDER BY block"
+    blocks = project(
+        blocks,
+        *("file", "block", "first_toggle"),
+        starts_inside=f"sum(toggles) OVER ({in_order} {_EARLIER_ROWS}) % 2 = 1",
+        previous=f"lag(block) OVER ({in_order})",
+    )
+    return extend(
+        lines.join(blocks, ["file", "block"]),
+        part="IF(starts_inside AND place <= first_toggle, previous, block)",
+    )

@@ -1,28 +1,38 @@
 """Working space that every executor can reach: the folder named in ``spark.checkpoint.dir``."""
 
-import tempfile
 from contextlib import AbstractContextManager
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.files import Folder
 
+_CHOOSING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starloom-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHOOSING:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = _folder_of_this_process().name
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="starloom-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder in the shared working space."""
     return f"{shared_folder(spark).rstrip('/')}/starloom-{purpose}-{uuid4().hex}"

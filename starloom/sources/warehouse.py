@@ -9,9 +9,8 @@ write that failed or is under way. Nothing is overwritten or deleted::
     fct_sales_orders/_commits/000001.json
 """
 
-import json
-from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+import dataclasses
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -20,62 +19,31 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import exprs, time_literal
 from starloom.model.table import TEXT, Table, ddl
+from starloom.operators.joins import union
+from starloom.operators.numbering import with_surrogate_keys
+from starloom.sources.commits import Commit, CommitRecords, Load
 from starloom.sources.files import Folder
 from starloom.sources.literals import no_rows
 from starloom.sources.run_log import RunLog
 
 
-@dataclass(frozen=True)
-class Commit:
-    """A table's state after a write.
-
-    Attributes:
-        version: The number of writes so far.
-        loads: The ids of the visible loads, each with the version that added it.
-        replaced: Whether the table was ever replaced, which supersedes attached rows.
-        last_key: The greatest surrogate key ever written.
-        progress: How far each source has been read into the table.
-        counts: What the write counted; ``rows`` is the number that it wrote.
-    """
-
-    version: int = 0
-    loads: dict[str, int] = field(default_factory=dict)
-    replaced: bool = False
-    last_key: int = 0
-    progress: dict[str, int] = field(default_factory=dict)
-    counts: dict[str, int] = field(default_factory=dict)
-
-    def loads_after(self, version: int) -> list[str]:
-        """The visible loads that were added after ``version``."""
-        return [load for load, added in self.loads.items() if added > version]
-
-
 class Warehouse:
     """A warehouse folder, opened for one run. A table has one writer at a time.
 
     Args:
         run_at: The time with which the run stamps its rows; by default now, in UTC.
-        attached: Rows kept elsewhere with which tables start, such as the exports of an earlier
-            system. They are read in place and never written to.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        run_at: datetime | None = None,
-        attached: Mapping[Table, DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, run_at: datetime | None = None):
         if not folder or not folder.strip():
             raise ValueError("the warehouse folder must not be blank")
+        files = Folder(spark, folder)
         self.spark = spark
+        self.folder = files.path
         self.run_at = run_at or datetime.now(UTC).replace(tzinfo=None)
-        self.attached = dict(attached or {})
-        self._files = Folder(spark, folder)
-        self._commits: dict[Table, Commit] = {}
-        self._attached_keys: dict[Table, int] = {}
-        self.folder = self._files.path
-        self.log = RunLog(spark, self._files, self.run_at)
+        self.log = RunLog(spark, files, self.run_at)
+        self._commits = CommitRecords(files)
+        self._scanned_keys: dict[tuple[Table, int], int] = {}
 
     @property
     def stamp(self) -> str:
@@ -84,49 +52,46 @@ class Warehouse:
 
     def reopened(self, run_at: datetime | None = None) -> "Warehouse":
         """The same warehouse, opened for another run."""
-        return Warehouse(self.spark, self.folder, run_at, self.attached)
+        return Warehouse(self.spark, self.folder, run_at)
 
     def latest(self, table: Table) -> Commit:
-        """The table's last commit, found by galloping over the record numbers."""
-        known = self._commits.get(table, Commit())
-        version, stride = known.version, 1
-        while stride:
-            if self._files.exists(_record(table, version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version > known.version:
-            known = Commit(**json.loads(self._files.read(_record(table, version))))
-            self._commits[table] = known
-        return known
+        """The table's last commit."""
+        return self._commits.latest(table)
 
     def read(self, table: Table, after: int = 0) -> DataFrame:
-        """The table's rows, or those that may be new since version ``after``.
-
-        Attached rows have no version and so always count as possibly new.
-        """
-        if not self._shows_attached(table):
-            return self.written(table, after)
-        if not self.latest(table).loads_after(after):
-            return self.attached[table]
-        return self.attached[table].unionByName(self.written(table, after))
-
-    def written(self, table: Table, after: int = 0) -> DataFrame:
-        """The rows that loads since version ``after`` have written, without attached ones."""
+        """The table's rows, or only those that entered it after version ``after``."""
         return self._read_loads(table, self.latest(table).loads_after(after))
 
-    def may_have_rows(self, table: Table, after: int = 0) -> bool:
-        """Whether ``read`` could return anything, judged without a Spark job."""
-        return self._shows_attached(table) or bool(self.latest(table).loads_after(after))
+    def written(self, table: Table) -> DataFrame:
+        """The table's rows without the attached ones."""
+        return self._read_loads(table, [load for load in self.latest(table).loads if load.id])
 
     def last_key(self, table: Table) -> int:
-        """The greatest surrogate key in use, or 0. Only attached rows are scanned for it, once."""
-        if self._shows_attached(table) and table not in self._attached_keys:
-            self._attached_keys[table] = self.attached[table].agg(F.max(table.key)).first()[0] or 0
-        return max(self.latest(table).last_key, self._attached_keys.get(table, 0))
-
-    def _shows_attached(self, table: Table) -> bool:
-        return table in self.attached and not self.latest(table).replaced
+        """The greatest surrogate key given out, or 0. Only attached rows make this a scan."""
+        latest = self.latest(table)
+        if latest.last_key is not None:
+            return latest.last_key
+        if (table, latest.version) not in self._scanned_keys:
+            greatest = self.read(table).agg(F.expr(f"greatest(max({table.key}), 0)"))
+            self._scanned_keys[table, latest.version] = greatest.first()[0]
+        return self._scanned_keys[table, latest.version]
+
+    def attach(self, table: Table, path: str, condition: str | None = None) -> None:
+        """Add the Parquet rows at ``path``, or those that meet ``condition``, without a copy.
+
+        This is how the exports of an earlier system are taken over. The files are never written
+        to and must not change. A column that they lack is null.
+        """
+        before = self.latest(table)
+        load = Load(before.version + 1, path=path, condition=condition)
+        commit = dataclasses.replace(
+            before,
+            version=load.version,
+            loads=(*before.loads, load),
+            last_key=None if table.key else 0,
+            counts={},
+        )
+        self._commits.publish(table, commit)
 
     def write(
         self,
@@ -140,61 +105,71 @@ class Warehouse:
     ) -> Commit:
         """Append rows to the table, or ``replace`` its rows, as one commit.
 
+        Rows that come without a surrogate key get one above all those given out before.
+
         Args:
             count: Filters, by name, whose rows are counted during the write.
             progress: Source positions to store in the same commit as the rows.
             audit: Gets the written rows before anyone else sees them, and raises to refuse them.
         """
-        before = self.latest(table)
+        before, last_key = self.latest(table), self.last_key(table)
         version = before.version + 1
-        load = f"{version:06d}-{uuid4().hex[:8]}"
-        counts = self._write_load(table, rows, load, count or {})
-        last_key = max(before.last_key, counts.pop("last_key") or 0)
-        added = {load: version} if counts["rows"] else {}
+        load = Load(version, id=f"{version:06d}-{uuid4().hex[:8]}")
+        counts = self._write_load(table, _laid_out(rows, table, last_key), load, count or {})
+        added = (load,) if counts["rows"] else ()
         if audit and added:
-            audit(self._read_loads(table, [load]))
+            audit(self._read_loads(table, added))
         commit = Commit(
             version=version,
-            loads=added if replace else before.loads | added,
-            replaced=replace or before.replaced,
-            last_key=last_key,
+            loads=added if replace else before.loads + added,
+            replaced_at=version if replace else before.replaced_at,
+            last_key=max(last_key, counts.pop("last_key") or 0),
             progress={**before.progress, **(progress or {})},
             counts=counts,
         )
-        self._files.create(_record(table, version), json.dumps(asdict(commit)))
-        self._commits[table] = commit
+        self._commits.publish(table, commit)
         return commit
 
     def _write_load(
-        self, table: Table, rows: DataFrame, load: str, count: Mapping[str, str]
+        self, table: Table, rows: DataFrame, load: Load, count: Mapping[str, str]
     ) -> dict[str, int]:
-        if table.partition_by:
-            # Rebalancing gathers a small month into one file and splits a large one over tasks.
-            rows = rows.hint("rebalance", table.partition_by)
         observed = Observation()
         measures = {name: f"count_if({condition})" for name, condition in count.items()}
         measures |= {"rows": "count(*)", "last_key": f"max({table.key or 0})"}
         rows = rows.observe(observed, *exprs(**measures))
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        folder = f"{self.folder}/{table.name}"
         if table.partition_by:
-            layout = (table.partition_by, "load_id")
-            rows = rows.selectExpr(*casts, f"'{load}' AS load_id")
-            writer = rows.sortWithinPartitions(*layout, *table.sort_by).write.partitionBy(*layout)
-            writer.mode("append").parquet(f"{self.folder}/{table.name}")
+            writer = rows.selectExpr(*casts, f"'{load.id}' AS load_id").write.mode("append")
+            writer.partitionBy(table.partition_by, "load_id").parquet(folder)
         else:
-            rows.selectExpr(*casts).write.parquet(f"{self.folder}/{table.name}/load_id={load}")
+            rows.selectExpr(*casts).write.parquet(f"{folder}/load_id={load.id}")
         return dict(observed.get)
 
-    def _read_loads(self, table: Table, loads: list[str]) -> DataFrame:
-        if not loads:
-            return no_rows(self.spark, table.columns)
+    def _read_loads(self, table: Table, loads: Sequence[Load]) -> DataFrame:
+        parts = [self._read_attached(table, load) for load in loads if load.path]
+        if ids := [load.id for load in loads if load.id]:
+            parts.append(self._read_written(table, ids))
+        return union(parts) if parts else no_rows(self.spark, table.columns)
+
+    def _read_attached(self, table: Table, load: Load) -> DataFrame:
+        rows = self.spark.read.schema(ddl(table.columns)).parquet(load.path)
+        return rows.where(load.condition) if load.condition else rows
+
+    def _read_written(self, table: Table, ids: list[str]) -> DataFrame:
         folder = f"{self.folder}/{table.name}"
         if not table.partition_by:
             reader = self.spark.read.schema(ddl(table.columns))
-            return reader.parquet(*[f"{folder}/load_id={load}" for load in loads])
+            return reader.parquet(*[f"{folder}/load_id={load_id}" for load_id in ids])
         files = self.spark.read.schema(ddl({**table.columns, "load_id": TEXT})).parquet(folder)
-        return files.where(F.col("load_id").isin(loads)).selectExpr(*table.columns)
+        return files.where(F.col("load_id").isin(ids)).selectExpr(*table.columns)
 
 
-def _record(table: Table, version: int) -> str:
-    return f"{table.name}/_commits/{version:06d}.json"
+def _laid_out(rows: DataFrame, table: Table, last_key: int) -> DataFrame:
+    """The rows in the tasks and the order in which they are stored, each with its key."""
+    if table.partition_by:
+        # Rebalancing gathers a small month into one file and splits a large one over tasks.
+        rows = rows.hint("rebalance", table.partition_by)
+    if not table.key:
+        return rows
+    return with_surrogate_keys(rows, table.key, table.sort_by or table.natural_key, last_key)

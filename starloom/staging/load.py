@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from starloom.functions.parsing import is_keyless
 from starloom.functions.sql import extend
 from starloom.model.feeds import FEEDS, Feed
-from starloom.plans.steps import unique_key_audit
 from starloom.plans.threads import side_by_side
+from starloom.plans.writes import unique_key_audit
 from starloom.sources.deliveries import read_deliveries
 from starloom.sources.literals import no_rows
 from starloom.sources.run_log import Entry
 from starloom.sources.warehouse import Commit, Warehouse
-from starloom.staging.rows import distinct_sales, typed_rows, unstaged_sales, with_verdict
+from starloom.staging.rows import (
+    distinct_sales,
+    rows_per_delivery,
+    typed_rows,
+    unstaged_sales,
+    with_verdict,
+)
 
 JOB_PREFIX = "stage_"
 
@@ -97,9 +103,8 @@ def _stage_feed(
         commit = stage_rows(warehouse, feed, typed_rows(readable, feed), full)
         if full:
             warehouse.log.info(job, "emptied: earlier staged rows are replaced")
-        written = warehouse.written(feed.staged, after=commit.version - 1)
-        loaded = dict(written.groupBy("delivery_dt").count().collect())
-    return [replace(delivery, rows_loaded=loaded.get(delivery.day, 0)) for delivery in deliveries]
+        loaded = rows_per_delivery(warehouse.read(feed.staged, after=commit.version - 1))
+    return [replace(delivery, rows_loaded=loaded[delivery.day]) for delivery in deliveries]
 
 
 def _inspect(raw: DataFrame, feed: Feed) -> list[Delivery]:

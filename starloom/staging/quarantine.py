@@ -3,14 +3,14 @@
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.model.feeds import Feed
 from starloom.model.table import Table
-from starloom.operators.joins import unseen
 from starloom.plans.threads import side_by_side
 from starloom.sources.run_log import Entry
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.rows import accepted_rows, rejected_rows
+from starloom.staging.rows import accepted_rows, rejected_rows, rows_per_delivery
 
 
 def split_feed(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
@@ -23,9 +23,9 @@ def split_feed(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     parts = {feed.accepted: accepted_rows(raw, feed), feed.quarantine: rejected_rows(raw, feed)}
 
     def append(table: Table) -> Counter:
-        rows = unseen(parts[table], warehouse.read(table), ["delivery_dt"])
-        written = warehouse.written(table, after=warehouse.write(table, rows).version - 1)
-        return Counter(dict(written.groupBy("delivery_dt").count().collect()))
+        taken = list(rows_per_delivery(warehouse.read(table)))
+        commit = warehouse.write(table, parts[table].where(~F.col("delivery_dt").isin(taken)))
+        return rows_per_delivery(warehouse.read(table, after=commit.version - 1))
 
     with warehouse.log.errors_of(job):
         accepted, rejected = side_by_side(warehouse.spark, append, parts)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from starloom.model.feeds import Feed
 from starloom.plans.threads import side_by_side
 from starloom.sources.deliveries import write_deliveries
-from starloom.sources.exports import read_export
+from starloom.sources.exports import read_table
 from starloom.sources.scratch import temporary_folder
 from starloom.staging.load import Files
 
@@ -25,7 +25,7 @@ def redelivered(
         files = {feed: f"{folder}/{feed.name}" for feed in feeds}
 
         def deliver(feed: Feed) -> None:
-            write_deliveries(read_export(spark, data_dir, feed.archive).where(days), files[feed])
+            write_deliveries(read_table(spark, data_dir, feed.archive).where(days), files[feed])
 
         side_by_side(spark, deliver, feeds)
         yield files

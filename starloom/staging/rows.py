@@ -1,12 +1,15 @@
 """From the text rows of a feed to the rows that staging should gain."""
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.parsing import is_keyless, is_unreadable, typed
 from starloom.functions.sql import exprs, extend, project
 from starloom.model.feeds import Feed
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.joins import among, unseen
+from starloom.operators.joins import among, union, unseen
 from starloom.sources.deliveries import MALFORMED
 
 
@@ -18,16 +21,19 @@ def with_verdict(raw: DataFrame, feed: Feed) -> DataFrame:
     ``raw_value`` show the first unreadable field; a malformed record is its own ``raw_value``.
     """
     record = MALFORMED if MALFORMED in raw.columns else "NULL"
-    rejected_whole = f"WHEN {record} IS NOT NULL THEN {{}} WHEN {is_keyless(feed)} THEN {{}}"
     fields = [field for field in feed.fields if not field.is_text]
-    names = " ".join(f"WHEN {is_unreadable(field)} THEN '{field.header}'" for field in fields)
+    flaws = " ".join(f"WHEN {is_unreadable(field)} THEN '{field.header}'" for field in fields)
     values = " ".join(f"WHEN '{field.header}' THEN {field.header}" for field in fields)
-    reasons = rejected_whole.format("'malformed'", "'keyless'")
-    return extend(
-        extend(raw, field_name=f"CASE {rejected_whole.format('NULL', 'NULL')} {names} END"),
-        reason=f"CASE {reasons} WHEN field_name IS NOT NULL THEN 'unreadable' END",
+    # Catalyst would copy a plain column's tests into every filter on it, but not a generator's.
+    judged = project(
+        extend(raw, _flaw=f"explode(array(CASE {flaws} END))"),
+        "*",
+        reason=f"CASE WHEN {record} IS NOT NULL THEN 'malformed'"
+        f" WHEN {is_keyless(feed)} THEN 'keyless' WHEN _flaw IS NOT NULL THEN 'unreadable' END",
+        field_name="IF(reason = 'unreadable', _flaw, NULL)",
         raw_value=f"CASE field_name {values} ELSE {record} END",
     )
+    return judged.drop("_flaw")
 
 
 def typed_rows(readable: DataFrame, feed: Feed) -> DataFrame:
@@ -70,7 +76,15 @@ def unstaged_sales(rows: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
         name: f"coalesce({name}, {blank})" if blank else name
         for name, blank in feed.identity.items()
     }
-    firsts = sales.groupBy(*exprs(**key)).agg(*exprs(delivery_dt="min(delivery_dt)"))
-    wanted = unseen(firsts, project(staged, **key), list(key))
+    # Only keys meet in the aggregate, so the many differing rows of one key are never gathered.
+    mentions = union([project(sales, "delivery_dt", **key), project(staged, is_staged="true", **key)])
+    firsts = mentions.groupBy(*key).agg(
+        *exprs(delivery_dt="IF(count(is_staged) = 0, min(delivery_dt), NULL)")
+    )
     on = {value: name for name, value in key.items()} | {"delivery_dt": "delivery_dt"}
-    return among(sales, wanted, on)
+    return among(sales, firsts.where("delivery_dt IS NOT NULL"), on)
+
+
+def rows_per_delivery(rows: DataFrame) -> Counter[date]:
+    """How many of the rows each delivery has. One count per day is collected."""
+    return Counter(dict(rows.groupBy("delivery_dt").count().collect()))

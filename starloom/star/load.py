@@ -9,43 +9,29 @@ from starloom.star import dimensions, facts
 STAR_LOAD = Plan(
     "load_star",
     [
-        [
-            Merge(star.DIM_GEOGRAPHY, dimensions.geography, whole=(core.GEOGRAPHY,)),
-            Merge(star.DIM_DATES, dimensions.dates, whole=(core.DATES,)),
-            Merge(
-                star.DIM_PRODUCTS,
-                dimensions.products,
-                whole=(core.PRODUCTS, core.PRODUCT_SUBCATEGORIES, core.PRODUCT_CATEGORIES),
-            ),
-            Merge(star.DIM_EMPLOYEES, dimensions.employees, whole=(core.EMPLOYEES,)),
-            Merge(star.DIM_STORES, dimensions.stores, whole=(core.STORES,)),
-        ],
-        [
-            Merge(
-                star.DIM_RESELLERS,
-                dimensions.resellers,
-                whole=(core.RESELLERS, core.GEOGRAPHY, star.DIM_GEOGRAPHY),
-            ),
-            KeepHistory(
-                star.DIM_CUSTOMERS,
-                dimensions.active_customers,
-                whole=(core.CUSTOMERS,),
-                tracked=dimensions.TRACKED,
-                closes_days_before=0,
-                exempt=f"customer_surr_id = {UNKNOWN_KEY}",
-            ),
-        ],
-        [
-            Insert(
-                star.FCT_SALES,
-                facts.sales_facts,
-                new=(core.SALES,),
-                whole=star.DIMENSIONS,
-                unique_by=("sales_3nf_id",),
-            ),
-            Insert(
-                star.FCT_TARGETS, facts.target_facts, new=(core.TARGETS,), whole=(star.DIM_DATES,)
-            ),
-        ],
+        Merge(star.DIM_GEOGRAPHY, dimensions.geography, whole=(core.GEOGRAPHY,)),
+        Merge(star.DIM_DATES, dimensions.dates, whole=(core.DATES,)),
+        Merge(
+            star.DIM_PRODUCTS,
+            dimensions.products,
+            whole=(core.PRODUCTS, core.PRODUCT_SUBCATEGORIES, core.PRODUCT_CATEGORIES),
+        ),
+        Merge(
+            star.DIM_RESELLERS,
+            dimensions.resellers,
+            whole=(core.RESELLERS, core.GEOGRAPHY, star.DIM_GEOGRAPHY),
+        ),
+        Merge(star.DIM_EMPLOYEES, dimensions.employees, whole=(core.EMPLOYEES,)),
+        Merge(star.DIM_STORES, dimensions.stores, whole=(core.STORES,)),
+        KeepHistory(
+            star.DIM_CUSTOMERS,
+            dimensions.active_customers,
+            whole=(core.CUSTOMERS,),
+            tracked=dimensions.TRACKED,
+            closes_days_before=0,
+            exempt=f"customer_surr_id = {UNKNOWN_KEY}",
+        ),
+        Insert(star.FCT_SALES, facts.sales_facts, new=(core.SALES,), whole=star.DIMENSIONS),
+        Insert(star.FCT_TARGETS, facts.target_facts, new=(core.TARGETS,), whole=(star.DIM_DATES,)),
     ],
 )

@@ -17,15 +17,15 @@ from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import VALIDITY, Table
 from starloom.operators.joins import lookup, union
 from starloom.plans.defaults import load_default_members
-from starloom.plans.review import linked_values, real_members, run_and_compare
-from starloom.sources.exports import EARLIER_RUN_AT, read_export, read_exports, rewound, sandbox
+from starloom.plans.readback import linked_values, real_members, run_and_compare
+from starloom.sources.exports import read_table, read_tables, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
 from starloom.star.facts import sales_between
 from starloom.star.load import STAR_LOAD
 from starloom.star.months import months_of_calendar, months_of_sales
 
 _FACT_AMOUNTS = {star.FCT_SALES: "sales_amount", star.FCT_TARGETS: "target_amount"}
-_LOAD_SALES_FACT = STAR_LOAD.steps[star.FCT_SALES]
+_LOAD_SALES_FACT = STAR_LOAD.step_for(star.FCT_SALES)
 
 
 def star_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def star_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return warehouse.read(table).agg(*measures)
 
-    return union(summary(table) for table in STAR_LOAD.steps)
+    return union(summary(table) for table in STAR_LOAD.tables)
 
 
 def default_members_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def dim_dates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customers_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the active core versions are published to it."""
     warehouse = sandbox(spark, data_dir, core.CUSTOMERS, star.DIM_CUSTOMERS)
-    versions = run_and_compare(warehouse, STAR_LOAD.steps[star.DIM_CUSTOMERS])
+    versions = run_and_compare(warehouse, STAR_LOAD.step_for(star.DIM_CUSTOMERS))
     identity = ("customer_surr_id", "old_id", "customer_3nf_id", "customer_label")
     return versions.select(*identity, *core.CUSTOMER_ATTRIBUTES, *VALIDITY)
 
@@ -135,9 +135,10 @@ def fact_sales_incremental_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2021, 7, 1)
 ) -> DataFrame:
     """What each month of the sales fact got from a first load and from a later one."""
-    warehouse = sandbox(spark, data_dir, core.SALES, *star.SALE_DIMENSIONS.values())
-    _LOAD_SALES_FACT.run(rewound(warehouse, first_run_at, "insert_dt", core.SALES))
-    _LOAD_SALES_FACT.run(warehouse)
+    warehouse = sandbox(spark, data_dir, *star.SALE_DIMENSIONS.values())
+    runs = two_runs(warehouse, data_dir, core.SALES, stamp="insert_dt", first_run_at=first_run_at)
+    for run in runs:
+        _LOAD_SALES_FACT.run(run)
     measures = exprs(
         rows_before=f"count_if(insert_dt < {warehouse.stamp})",
         rows_appended=f"count_if(insert_dt = {warehouse.stamp})",
@@ -157,12 +158,12 @@ def fact_targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_months_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly partitions that the core sales span, empty ones included."""
-    return months_of_sales(sandbox(spark, data_dir), read_export(spark, data_dir, core.SALES))
+    return months_of_sales(sandbox(spark, data_dir), read_table(spark, data_dir, core.SALES))
 
 
 def fact_months_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the staged dates span, and which of them have no dates or sales."""
-    days = days_in_use(*read_exports(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE))
+    days = days_in_use(*read_tables(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE))
     return months_of_calendar(sandbox(spark, data_dir), days)
 
 
@@ -180,15 +181,14 @@ def fact_date_window_read(
 
 
 def _merged(warehouse: Warehouse, dimension: Table, *columns: str) -> DataFrame:
-    merge = STAR_LOAD.steps[dimension]
+    merge = STAR_LOAD.step_for(dimension)
     CORE_LOAD.needed_for(*merge.inputs).run(warehouse)
     merged = run_and_compare(warehouse, merge)
     return merged.select(dimension.key, "old_id", *columns, "insert_dt", "update_dt")
 
 
 def _loaded_twice(spark: SparkSession, data_dir: str, table: Table, *staging: Table) -> Warehouse:
-    warehouse = sandbox(spark, data_dir, *staging)
-    plan = CORE_LOAD.then(STAR_LOAD).needed_for(table)
-    plan.run(rewound(warehouse, EARLIER_RUN_AT, "ta_insert_dt", *staging))
-    plan.run(warehouse)
+    warehouse = sandbox(spark, data_dir)
+    for run in two_runs(warehouse, data_dir, *staging):
+        CORE_LOAD.then(STAR_LOAD).needed_for(table).run(run)
     return warehouse

@@ -20,7 +20,7 @@ class BatchWarehouse(Warehouse):
     """
 
     def __init__(self, warehouse: Warehouse, stream_id: str, batch_id: int):
-        super().__init__(warehouse.spark, warehouse.folder, attached=warehouse.attached)
+        super().__init__(warehouse.spark, warehouse.folder)
         self._source = f"stream {stream_id}"
         self._batch_id = batch_id
 
@@ -29,7 +29,7 @@ class BatchWarehouse(Warehouse):
         latest = self.latest(table)
         if latest.progress.get(self._source, -1) >= self._batch_id:
             return latest
-        return super().write(table, rows, progress={self._source: self._batch_id}, **options)
+        return super().write(table, rows, **options | {"progress": {self._source: self._batch_id}})
 
 
 def start_stream(

@@ -64,7 +64,7 @@ def stream_daily_totals(
 def _count_new_sales(batch: Warehouse, raw: DataFrame) -> int:
     fresh = unstaged_sales(accepted_rows(raw, ONLINE), batch.read(COUNTED_SALES), ONLINE)
     commit = batch.write(COUNTED_SALES, fresh)
-    dated = batch.written(COUNTED_SALES, after=commit.version - 1).where("full_date IS NOT NULL")
+    dated = batch.read(COUNTED_SALES, after=commit.version - 1).where("full_date IS NOT NULL")
     late = f"count_if(datediff(delivery_dt, full_date) > {LATE_AFTER_DAYS})"
     added = dated.groupBy(*exprs(sales_dt="full_date", country=tidy("region_country_name"))).agg(
         *exprs(**sales_totals(cost="unit_cost"), late_count=late)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model.star import DIMENSIONS, FCT_SALES
-from starloom.plans.steps import as_new_rows
+from starloom.plans.writes import as_new_rows
 from starloom.sources.warehouse import Warehouse
 from starloom.star.facts import sales_facts
 from starloom.streaming.batches import start_stream
@@ -23,5 +23,4 @@ def stream_sales_fact(
 
 def _append_facts(batch: Warehouse, sales: DataFrame) -> int:
     facts = sales_facts(sales, *(batch.read(dimension) for dimension in DIMENSIONS))
-    keyed = as_new_rows(batch, FCT_SALES, facts, unique_by=["sales_3nf_id"])
-    return batch.write(FCT_SALES, keyed).counts["rows"]
+    return batch.write(FCT_SALES, as_new_rows(batch, FCT_SALES, facts)).counts["rows"]

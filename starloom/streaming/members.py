@@ -11,7 +11,7 @@ from starloom.model.table import AMOUNT, DAY, ID, TEXT, TIME, VALIDITY, Table, t
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.history import upsert, versions_from_states
 from starloom.operators.joins import union
-from starloom.plans.steps import write_changes
+from starloom.plans.writes import write_changes
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import start_stream
 

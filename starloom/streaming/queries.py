@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import core, star
 from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, Feed
-from starloom.sources.exports import read_export, sandbox
+from starloom.sources.exports import read_table, sandbox
 from starloom.streaming import deliveries, facts, members
 from starloom.streaming.replay import INSTALMENTS, replay_deliveries, replay_loads
 
@@ -31,7 +31,7 @@ def stream_daily_sales(
     """Daily online totals per country once all files have arrived."""
     warehouse = sandbox(spark, data_dir)
     start = partial(deliveries.stream_daily_totals, warehouse)
-    replay_deliveries(read_export(spark, data_dir, ONLINE.archive), start, instalments)
+    replay_deliveries(read_table(spark, data_dir, ONLINE.archive), start, instalments)
     return warehouse.read(deliveries.DAILY_SALES)
 
 
@@ -41,7 +41,7 @@ def stream_customer_history(
     """All customer versions once all staging loads have arrived."""
     warehouse = sandbox(spark, data_dir)
     start = partial(members.stream_customers, warehouse)
-    replay_loads(read_export(spark, data_dir, STAGED_ONLINE), "ta_insert_dt", start, instalments)
+    replay_loads(read_table(spark, data_dir, STAGED_ONLINE), "ta_insert_dt", start, instalments)
     return warehouse.read(members.CUSTOMER_HISTORY).drop("last_sale_dt", "last_sale_key")
 
 
@@ -51,7 +51,7 @@ def stream_product_upsert(
     """Each product's latest attributes and prices once all staged sales have arrived."""
     warehouse = sandbox(spark, data_dir)
     start = partial(members.stream_products, warehouse)
-    replay_loads(read_export(spark, data_dir, STAGED_ONLINE), "ta_insert_dt", start, instalments)
+    replay_loads(read_table(spark, data_dir, STAGED_ONLINE), "ta_insert_dt", start, instalments)
     products = warehouse.read(members.CURRENT_PRODUCTS)
     return products.drop("product_surr_id", "last_sale_key", "insert_dt", "update_dt")
 
@@ -63,7 +63,7 @@ def stream_fact_sales(
     dimensions = star.SALE_DIMENSIONS.values()
     warehouse = sandbox(spark, data_dir, *dimensions)
     start = partial(facts.stream_sales_fact, warehouse)
-    replay_loads(read_export(spark, data_dir, core.SALES), "insert_dt", start, instalments)
+    replay_loads(read_table(spark, data_dir, core.SALES), "insert_dt", start, instalments)
     keys = (dimension.key for dimension in dimensions)
     return warehouse.read(star.FCT_SALES).select(
         "sales_order_id", "sales_dt", *keys, "sales_amount", "cost", "profit"
@@ -73,5 +73,5 @@ def stream_fact_sales(
 def _staged(spark: SparkSession, data_dir: str, feed: Feed, instalments: int) -> DataFrame:
     warehouse = sandbox(spark, data_dir, feed.staged)
     start = partial(deliveries.stream_staging, warehouse, feed)
-    replay_deliveries(read_export(spark, data_dir, feed.archive), start, instalments)
+    replay_deliveries(read_table(spark, data_dir, feed.archive), start, instalments)
     return warehouse.written(feed.staged).selectExpr(*feed.accepted.columns)
