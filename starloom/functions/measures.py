@@ -1,12 +1,13 @@
 """Money measures. Amounts stay exact decimals and a missing amount counts as zero."""
 
-TOTAL_TYPE = "DECIMAL(38,4)"
+from starloom.model.table import TOTAL
+
 TOTALS = ("sale_count", "sales", "cost", "profit")
 
 
 def total(amount: str) -> str:
     """The sum of an amount; zero if there is nothing to add."""
-    return f"CAST(coalesce(sum({amount}), 0) AS {TOTAL_TYPE})"
+    return f"CAST(coalesce(sum({amount}), 0) AS {TOTAL})"
 
 
 def sales_totals(amount: str = "sales_amount", cost: str = "cost") -> dict[str, str]:

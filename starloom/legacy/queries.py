@@ -6,10 +6,12 @@ natural keys.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.sql import exprs
 from starloom.legacy.load import LEGACY_LOAD
 from starloom.model import core, legacy
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import Table
+from starloom.operators.joins import union
 from starloom.plans.readback import linked_values
 from starloom.sources.exports import export_path, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
@@ -17,6 +19,22 @@ from starloom.sources.warehouse import Warehouse
 _BOTH = (STAGED_RESELLER, STAGED_ONLINE)
 
 
+def layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and distinct keys of each entity after a load of the whole model."""
+    warehouse = sandbox(spark, data_dir, *_BOTH)
+    LEGACY_LOAD.run(warehouse)
+
+    def summary(table: Table) -> DataFrame:
+        measures = exprs(
+            table_name=f"'{table.name}'",
+            row_count="count(*)",
+            key_count=f"count(DISTINCT {table.key})",
+        )
+        return warehouse.read(table).agg(*measures)
+
+    return union(summary(table) for table in LEGACY_LOAD.tables if table.key)
+
+
 def countries_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries of both channels under a key that ignores case, with their continents."""
     return _load(sandbox(spark, data_dir, *_BOTH), legacy.COUNTRIES)

@@ -12,6 +12,12 @@ PRODUCT_HIERARCHY = (
     "product_category_description",
 )
 
+
+def core_id(table: Table) -> str:
+    """The column in which the star keeps the core key of a dimension or of its entity."""
+    return table.key.replace("_surr_", "_3nf_")
+
+
 DIM_GEOGRAPHY = Table(
     "dim_geography",
     {"geography_surr_id": ID, "geography_3nf_id": ID, **texts(*core.PLACE), **AUDIT},

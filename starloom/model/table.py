@@ -11,6 +11,7 @@ DAY = "date"
 TIME = "timestamp_ntz"
 AMOUNT = "decimal(19,4)"
 WEIGHT = "decimal(18,4)"
+TOTAL = "decimal(38,4)"
 
 # The last columns of every core and star table: when the row was written and where it came from.
 AUDIT = {

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import core, star
 from starloom.model.feeds import FEEDS, ONLINE, STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.joins import union
-from starloom.quality import feeds, history, keys, layers
-from starloom.sources.exports import read_table, read_tables
+from starloom.quality import feeds, history, keys, layers, rules
+from starloom.sources.exports import read_present, read_table, read_tables
 
 
 def check_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,9 @@ def check_unpublished_customers(spark: SparkSession, data_dir: str) -> DataFrame
 def check_customer_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer versions with bad flags, inverted periods, overlaps or gaps."""
     return history.interval_problems(read_table(spark, data_dir, core.CUSTOMERS))
+
+
+def check_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of core and star that are null, too wide, repeated or dangling against a rule."""
+    tables = (*core.ENTITIES.values(), *star.DIMENSIONS, *star.FACTS)
+    return rules.broken_rules(read_present(spark, data_dir, *tables))

@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame
 
 from starloom.core import staged
 from starloom.functions.calendar import month_of
-from starloom.functions.measures import (
-    TOTAL_TYPE,
-    TOTALS,
-    combined_totals,
-    ratio,
-    sales_totals,
-    total,
-)
+from starloom.functions.measures import TOTALS, combined_totals, ratio, sales_totals, total
 from starloom.functions.sql import UNKNOWN_KEY, UNKNOWN_TEXT, exprs, extend, project
 from starloom.functions.text import tidy
 from starloom.model.core import RESELLER_ATTRIBUTES
+from starloom.model.table import TOTAL
 from starloom.operators.joins import lookup, union
 from starloom.operators.numbering import with_rank
 from starloom.reports.members import by_core_id, described
@@ -45,7 +39,7 @@ def employee_attainment(reseller: DataFrame) -> DataFrame:
         project(planned, "employee_id", "target", day="target_date"),
     ]
     grain = exprs(employee_id=tidy("employee_id"), month_start=month_of("day"))
-    measures = exprs(actual=total("total_sales"), target=f"CAST(max(target) AS {TOTAL_TYPE})")
+    measures = exprs(actual=total("total_sales"), target=f"CAST(max(target) AS {TOTAL})")
     months = extend(union(entries).groupBy(*grain).agg(*measures), **_AGAINST_TARGET)
     rank = "rank() OVER (PARTITION BY month_start ORDER BY variance DESC NULLS LAST)"
     return extend(months, variance_rank=f"IF(variance IS NULL, NULL, {rank})")

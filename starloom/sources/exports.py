@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.sql import time_literal
 from starloom.model.table import Table, ddl
+from starloom.sources.files import Folder
 from starloom.sources.scratch import new_folder
 from starloom.sources.warehouse import Warehouse
 
@@ -36,6 +37,17 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
+def read_present(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """Those of the tables that the folder has."""
+    warehouse, folder = Warehouse(spark, data_dir), Folder(spark, data_dir)
+    present = [
+        table
+        for table in tables
+        if warehouse.latest(table).version or folder.exists(f"{table.name}.parquet")
+    ]
+    return dict(zip(present, read_tables(spark, data_dir, *present), strict=True))
+
+
 def export_path(data_dir: str, table: Table) -> str:
     """Where a folder of exports keeps the table."""
     return f"{data_dir}/{table.name}.parquet"

@@ -7,7 +7,7 @@ from starloom.functions.calendar import or_unknown_day
 from starloom.functions.sql import UNKNOWN_KEY, UNKNOWN_TEXT, exprs, project
 from starloom.functions.text import business_key, or_unknown
 from starloom.model import core
-from starloom.model.star import PRODUCT_HIERARCHY
+from starloom.model.star import PRODUCT_HIERARCHY, core_id
 from starloom.model.table import TEXT, Table
 from starloom.operators.joins import link, lookup
 
@@ -27,12 +27,14 @@ def core_lineage(entity: Table, fallback_id: str) -> dict[str, str]:
     }
 
 
-def _published(members: DataFrame, entity: Table, prefix: str, *columns: str, **derived: str):
+def _published(
+    members: DataFrame, entity: Table, prefix: str, *columns: str, **derived: str
+) -> DataFrame:
     """The entity's real members with their core id, lineage and no null text."""
     kinds = {name: entity.columns.get(name, TEXT) for name in columns}
     return project(
         members.where(f"{entity.key} <> {UNKNOWN_KEY}"),
-        f"{entity.key} AS {entity.key.replace('_surr_', '_3nf_')}",
+        f"{entity.key} AS {core_id(entity)}",
         **{name: or_unknown(name) if kind == TEXT else name for name, kind in kinds.items()},
         **derived,
         **core_lineage(entity, business_key(entity.key, prefix=prefix)),

@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.core.entities import days_in_use
 from starloom.core.load import CORE_LOAD
-from starloom.functions.measures import TOTAL_TYPE, sales_totals, total
+from starloom.functions.measures import sales_totals, total
 from starloom.functions.sql import UNKNOWN_KEY, exprs
 from starloom.model import core, star
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
-from starloom.model.table import VALIDITY, Table
+from starloom.model.table import TOTAL, VALIDITY, Table
 from starloom.operators.joins import lookup, union
 from starloom.plans.defaults import load_default_members
 from starloom.plans.readback import linked_values, real_members, run_and_compare
 from starloom.sources.exports import read_table, read_tables, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
-from starloom.star.facts import sales_between
 from starloom.star.load import STAR_LOAD
 from starloom.star.months import months_of_calendar, months_of_sales
+from starloom.star.slices import sales_between, totals_by
 
 _FACT_AMOUNTS = {star.FCT_SALES: "sales_amount", star.FCT_TARGETS: "target_amount"}
 _LOAD_SALES_FACT = STAR_LOAD.step_for(star.FCT_SALES)
@@ -40,7 +40,7 @@ def star_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
         measures = exprs(
             table_name=f"'{table.name}'",
             row_count="count(*)",
-            amount=total(amount) if amount else f"CAST(NULL AS {TOTAL_TYPE})",
+            amount=total(amount) if amount else f"CAST(NULL AS {TOTAL})",
             rerun_rows=f"{rerun[table].added}L",
         )
         return warehouse.read(table).agg(*measures)
@@ -180,6 +180,18 @@ def fact_date_window_read(
     return window.groupBy("sales_dt").agg(*exprs(**sales_totals()))
 
 
+def fact_sales_by_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per country, product class and customer occupation, read from the written star."""
+    attributes = {
+        star.DIM_GEOGRAPHY: ["country"],
+        star.DIM_PRODUCTS: ["class_name"],
+        star.DIM_CUSTOMERS: ["occupation"],
+    }
+    warehouse = sandbox(spark, data_dir, core.SALES, *attributes)
+    _LOAD_SALES_FACT.run(warehouse)
+    return totals_by(warehouse, warehouse.read(star.FCT_SALES), attributes)
+
+
 def _merged(warehouse: Warehouse, dimension: Table, *columns: str) -> DataFrame:
     merge = STAR_LOAD.step_for(dimension)
     CORE_LOAD.needed_for(*merge.inputs).run(warehouse)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.measures import TOTAL_TYPE, combined_totals, sales_totals
+from starloom.functions.measures import combined_totals, sales_totals
 from starloom.functions.sql import exprs
 from starloom.functions.text import tidy
 from starloom.model.feeds import ONLINE, Feed
-from starloom.model.table import DAY, TEXT, Table
+from starloom.model.streams import COUNTED_SALES, DAILY_SALES
 from starloom.operators.joins import union
 from starloom.sources.deliveries import watch_deliveries
 from starloom.sources.warehouse import Warehouse
@@ -18,27 +18,6 @@ from starloom.streaming.batches import start_stream
 # A sale is late if it is delivered more than this many days after it was made.
 LATE_AFTER_DAYS = 35
 
-_COUNTED = ("online_sales_key", "full_date", "region_country_name", "sales_amount", "unit_cost")
-
-# The sales that are in the daily totals, by which a resent one is recognised.
-COUNTED_SALES = Table(
-    "counted_online_sales",
-    {**{name: ONLINE.typed_columns[name] for name in _COUNTED}, "delivery_dt": DAY},
-    natural_key=("online_sales_key",),
-)
-
-DAILY_SALES = Table(
-    "daily_online_sales",
-    {
-        "sales_dt": DAY,
-        "country": TEXT,
-        "sale_count": "bigint",
-        **dict.fromkeys(("sales", "cost", "profit"), TOTAL_TYPE),
-        "late_count": "bigint",
-    },
-    natural_key=("sales_dt", "country"),
-)
-
 
 def stream_staging(
     warehouse: Warehouse, feed: Feed, inbox: str, every: str | None = None

@@ -6,8 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.core.customers import RECENCY, TRACKED, customer_states
 from starloom.functions.sql import extend, project, struct
 from starloom.functions.text import tidied
-from starloom.model.core import CUSTOMER_ATTRIBUTES
-from starloom.model.table import AMOUNT, DAY, ID, TEXT, TIME, VALIDITY, Table, texts
+from starloom.model.streams import (
+    CURRENT_PRODUCTS,
+    CUSTOMER_HISTORY,
+    LAST_SALE,
+    PRICES,
+    PRODUCT_TEXT,
+)
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.history import upsert, versions_from_states
 from starloom.operators.joins import union
@@ -15,40 +20,7 @@ from starloom.plans.writes import write_changes
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import start_stream
 
-# The latest sale that has described a member. A row must be later still to change it.
-_LAST_SALE = {"last_sale_dt": DAY, "last_sale_key": "bigint"}
-_AS_LAST_SALE = dict(zip(RECENCY, _LAST_SALE, strict=True))
-
-_PRODUCT_TEXT = texts(
-    "product_description",
-    "manufacturer",
-    "brand_name",
-    "class_name",
-    "status_product",
-    "product_subcategory_label",
-    "product_category_description",
-)
-_PRICES = {"unit_cost": AMOUNT, "unit_price": AMOUNT}
-
-CURRENT_PRODUCTS = Table(
-    "current_products",
-    {
-        "product_surr_id": ID,
-        **_PRODUCT_TEXT,
-        **_PRICES,
-        **_LAST_SALE,
-        "insert_dt": TIME,
-        "update_dt": TIME,
-    },
-    key="product_surr_id",
-    natural_key=("product_description",),
-)
-
-CUSTOMER_HISTORY = Table(
-    "customer_history",
-    {"customer_label": TEXT, **VALIDITY, **CUSTOMER_ATTRIBUTES, **_LAST_SALE},
-    natural_key=("customer_label",),
-)
+_AS_LAST_SALE = dict(zip(RECENCY, LAST_SALE, strict=True))
 
 
 def stream_products(
@@ -60,11 +32,11 @@ def stream_products(
 
 def _upsert_products(batch: Warehouse, online: DataFrame) -> int:
     described = online.where("product_description IS NOT NULL").withColumnsRenamed(_AS_LAST_SALE)
-    states = project(described, *_LAST_SALE, *_PRICES, **tidied(*_PRODUCT_TEXT))
+    states = project(described, *LAST_SALE, *PRICES, **tidied(*PRODUCT_TEXT))
     key = CURRENT_PRODUCTS.natural_key
-    is_newer = f"{struct(f'incoming.{name}' for name in _LAST_SALE)} > {struct(_LAST_SALE)}"
+    is_newer = f"{struct(f'incoming.{name}' for name in LAST_SALE)} > {struct(LAST_SALE)}"
     changes = upsert(
-        batch.read(CURRENT_PRODUCTS), last_per_key(states, key, list(_LAST_SALE)), key, is_newer
+        batch.read(CURRENT_PRODUCTS), last_per_key(states, key, list(LAST_SALE)), key, is_newer
     )
     counts = write_changes(batch, CURRENT_PRODUCTS, changes).counts
     return counts["added"] + counts["changed"]
@@ -83,16 +55,16 @@ def _extend_history(batch: Warehouse, online: DataFrame) -> int:
     states = customer_states(online, start_dt="CAST(ta_insert_dt AS DATE)")
     states = states.withColumnsRenamed(_AS_LAST_SALE)
     opened = history.where("is_active = 'Y'").selectExpr(*states.columns)
-    daily = last_per_key(union([opened, states]), ["customer_label", "start_dt"], list(_LAST_SALE))
+    daily = last_per_key(union([opened, states]), ["customer_label", "start_dt"], list(LAST_SALE))
 
-    sale = struct(_LAST_SALE)
+    sale = struct(LAST_SALE)
     daily = extend(
         daily,
         so_far=f"max({sale}) OVER (PARTITION BY customer_label ORDER BY start_dt)",
         latest=f"max({sale}) OVER (PARTITION BY customer_label)",
     )
     advancing = extend(
-        daily.where(f"{sale} = so_far"), **{name: f"latest.{name}" for name in _LAST_SALE}
+        daily.where(f"{sale} = so_far"), **{name: f"latest.{name}" for name in LAST_SALE}
     )
     versions = versions_from_states(advancing, ["customer_label"], TRACKED)
     before = batch.latest(CUSTOMER_HISTORY).counts.get("rows", 0)
