@@ -82,7 +82,8 @@ def _with_features(buyers: DataFrame) -> DataFrame:
 
 
 def _clustered(buyers: DataFrame, segments: int, seed: int) -> DataFrame:
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(buyers)
+    # The block solver fails if fewer customers differ than there are segments.
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(buyers)
     centres = model.clusterCenters()
     spending = _TRAITS.index(_SPENDING)
     by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][spending])

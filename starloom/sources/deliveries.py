@@ -1,7 +1,8 @@
 """Extract files in CSV.
 
 A *delivery* is the files of one feed and one day. The day is the yyyy-MM-dd in the name of the
-file or of its folder, or else the day on which the file was last modified.
+file or of its folder, or else the day on which the file was last modified. Quoted values may hold
+line breaks. In a file whose lines end in CRLF, such a break reads as LF.
 """
 
 from collections.abc import Sequence

@@ -16,8 +16,9 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 def csv_records(text: DataFrame, **about_file: str) -> DataFrame:
     """Each ``record`` after the header, from files read as ``text`` with lines that end at LF.
 
-    ``about_file`` names SQL over the file's ``_metadata`` to carry along. No task holds more than
-    two blocks of a file, so a value that fills a whole block comes out broken.
+    ``about_file`` names SQL over the file's ``_metadata`` to carry along. As in Spark's own reader,
+    every CRLF of a record that ends in one counts as LF. No group holds more than two blocks of a
+    file, so a value that fills a whole block comes out broken.
     """
     lines = project(
         text,
@@ -32,13 +33,18 @@ def csv_records(text: DataFrame, **about_file: str) -> DataFrame:
     parts = _in_parts(checkpoint(lines))
 
     in_order = "PARTITION BY file, part ORDER BY block, place"
-    marked = extend(parts, opens=f"coalesce(sum(toggles) OVER ({in_order} {_EARLIER_ROWS}), 0) % 2")
-    numbered = extend(marked, number=f"count_if(opens = 0) OVER ({in_order})")
+    marked = extend(parts, inside=f"sum(toggles) OVER ({in_order} {_EARLIER_ROWS}) % 2 = 1")
+    numbered = extend(marked, number=f"count_if(inside IS NOT TRUE) OVER ({in_order})")
     pieces = "sort_array(collect_list(struct(block, place, line))).line"
-    records = numbered.groupBy("file", "part", "number", *about_file).agg(
-        *exprs(record=rf"trim(TRAILING '\r' FROM array_join({pieces}, '\n'))")
+    joined = numbered.groupBy("file", "part", "number", *about_file).agg(
+        *exprs(text=rf"array_join({pieces}, '\n')")
     )
-    return records.where("(part > 0 OR number > 1) AND record <> ''").select("record", *about_file)
+    records = project(
+        joined.where("part > 0 OR number > 1"),
+        *about_file,
+        record=r"IF(endswith(text, '\r'), regexp_replace(text, r'\r(?=\n|\z)', ''), text)",
+    )
+    return records.where("record <> ''")
 
 
 def _in_parts(lines: DataFrame) -> DataFrame:

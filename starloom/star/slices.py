@@ -27,6 +27,7 @@ def totals_by(
 
     A fact whose member the dimension lacks counts under 'n.a.'.
     """
+    facts = facts.select("sales_amount", "cost", *(dimension.key for dimension in attributes))
     for dimension, names in attributes.items():
         facts = lookup(facts, warehouse.read(dimension), [dimension.key], names, UNKNOWN_TEXT)
     groups = facts.groupBy(*(name for names in attributes.values() for name in names))

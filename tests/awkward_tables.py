@@ -166,7 +166,9 @@ def _feed_rows(dice: random.Random, feed: Feed, count: int) -> list[dict]:
         return day if day in _HAND_EDITED else dice.choice(_DELIVERY_DAYS)
 
     days = dice.choices(_DELIVERY_DAYS, k=count)
-    records = [{name: text(day, name) for name in feed.headers} | {"delivery_dt": day} for day in days]
+    records = [
+        {name: text(day, name) for name in feed.headers} | {"delivery_dt": day} for day in days
+    ]
     return _with_near_copies(dice, records, other)
 
 

@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
     }
-    session = build_session("local[*]", settings)
+    # A task gets two attempts, as it would get several on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -35,12 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of exported tables: realistic ones, awkward ones and ones without rows."""
+    """Folders of exported tables: realistic ones in two sizes, awkward ones and ones without rows."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward, seed=1)
     write_awkward_tables(empty, seed=1, rows=0)
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
-    return {"sample": str(sample), "awkward": str(awkward), "empty": str(empty)}
+    given = Path(os.environ["TEST_DATA_DIR"])
+    folders = {"sample": given / "sf0.01", "large": given / "sf0.1"}
+    return {name: str(path) for name, path in dict(folders, awkward=awkward, empty=empty).items()}
 
 
 @pytest.fixture
