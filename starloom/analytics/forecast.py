@@ -20,8 +20,8 @@ def sales_trend(sales: DataFrame, geography: DataFrame, months_ahead: int = 3) -
     monthly = dated.groupBy("source_system", "geography_3nf_id", *month).agg(
         *exprs(amount="sum(sales_amount)")
     )
-    groups = described(monthly, geography, "geography", "country").groupBy("source_system", "country")
-    series = groups.agg(
+    located = described(monthly, geography, "geography", "country")
+    series = located.groupBy("source_system", "country").agg(
         *exprs(
             volume=total("amount"),
             moment=total("month_no * amount"),

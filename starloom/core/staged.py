@@ -79,11 +79,9 @@ def online_sales(online: DataFrame) -> DataFrame:
 def reseller_sales(reseller: DataFrame, through: str) -> DataFrame:
     """One line per order, date and product: the earliest to arrive, then the least as staged.
 
-    Only the columns up to ``through`` are returned. Later ones could break a tie only between
-    lines that agree in all of these, so they need not be read or shuffled.
+    Only the columns up to ``through`` are read, shuffled and returned.
     """
-    columns = list(RESELLER.typed_columns)
-    columns = columns[: max(columns.index(through), columns.index("product_key")) + 1]
+    columns = RESELLER.columns_through("product_key", through)
     lines = project(reseller, *ARRIVAL, *columns, _order="trim(sales_order_number)")
     key = ["_order", "sales_order_date", "product_key"]
     order = [*ARRIVAL, *(name for name in columns if name not in key)]

@@ -72,6 +72,15 @@ class Feed:
         """The staged types by staged name, in file order."""
         return {field.name: field.type for field in self.fields}
 
+    def columns_through(self, *needed: str) -> list[str]:
+        """The staged columns up to the last ``needed`` one.
+
+        These suffice to pick the least row, as later ones could only break a tie between rows
+        that agree in all that is needed.
+        """
+        columns = list(self.typed_columns)
+        return columns[: max(map(columns.index, needed)) + 1]
+
     def field(self, header: str) -> Field:
         """The field with that name in the file."""
         return self.fields[self.headers.index(header)]

@@ -38,12 +38,12 @@ CUSTOMER_HISTORY = Table(
     natural_key=("customer_label",),
 )
 
-_COUNTED = ("online_sales_key", "full_date", "region_country_name", "sales_amount", "unit_cost")
+COUNTED = ("online_sales_key", "full_date", "region_country_name", "sales_amount", "unit_cost")
 
 # The sales that are in the daily totals, by which a resent one is recognised.
 COUNTED_SALES = Table(
     "counted_online_sales",
-    {**{name: ONLINE.typed_columns[name] for name in _COUNTED}, "delivery_dt": DAY},
+    {**{name: ONLINE.typed_columns[name] for name in COUNTED}, "delivery_dt": DAY},
     natural_key=("online_sales_key",),
 )
 

@@ -30,7 +30,8 @@ def dangling_links(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFra
         project(keys.toDF("id"), "id", link=f"'{column}'") for column, keys in parents.items()
     )
     # Catalyst would push an anti-join below the aggregate, and so join every row after all.
-    return lookup(used, known, ["link", "id"], {"known": "true"}).where("known IS NULL").drop("known")
+    tested = lookup(used, known, ["link", "id"], {"found": "true"})
+    return tested.where("found IS NULL").drop("found")
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

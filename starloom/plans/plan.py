@@ -23,7 +23,7 @@ class Plan:
         return [step.table for step in self.steps]
 
     def step_for(self, table: Table) -> Step:
-        """The step that loads ``table``, which can also be run by itself."""
+        """The step that loads ``table``. Run by itself, it adds no default member."""
         return self.steps[self.tables.index(table)]
 
     def then(self, later: "Plan") -> "Plan":

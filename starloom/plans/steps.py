@@ -16,11 +16,24 @@ from starloom.functions.sql import OPEN_END, day_literal, extend
 from starloom.model.table import Table
 from starloom.operators.history import Tracked, apply_snapshot, upsert
 from starloom.operators.joins import not_among, union, unseen
-from starloom.plans.writes import as_new_rows, unique_key_audit, write_changes
+from starloom.operators.sieve import keys_to_compare
+from starloom.plans.audits import require_resolved_links, require_unique_keys
+from starloom.plans.writes import as_new_rows, write_changes
 from starloom.sources.warehouse import Warehouse
 
-# The version of each input, by table name, up to which a step has read.
-Progress = Mapping[str, int]
+
+class Incoming(NamedTuple):
+    """What one run of a step has to load.
+
+    Attributes:
+        rows: What the step's ``build`` derived.
+        unread: The rows of the ``new`` inputs that went into them.
+        progress: The version of each input, by table name, up to which the step has now read.
+    """
+
+    rows: DataFrame
+    unread: list[DataFrame]
+    progress: Mapping[str, int]
 
 
 class Loaded(NamedTuple):
@@ -57,7 +70,9 @@ class Step(ABC):
         """Load the table and log the rows affected, or the error."""
         job = f"load_{self.table.name}"
         with warehouse.log.errors_of(job):
-            loaded = self._catch_up(warehouse) if self._is_due(warehouse) else Loaded()
+            loaded = Loaded()
+            if self._is_due(warehouse):
+                loaded = self._load(warehouse, self._incoming(warehouse))
         warehouse.log.loaded(job, loaded.added + loaded.changed, loaded.message)
         return loaded
 
@@ -70,14 +85,13 @@ class Step(ABC):
             for source in self.new or self.whole
         )
 
-    def _catch_up(self, warehouse: Warehouse) -> Loaded:
+    def _incoming(self, warehouse: Warehouse) -> Incoming:
         progress = {source.name: warehouse.latest(source).version for source in self.inputs}
         unread = [warehouse.read(new, after=self._read_up_to(warehouse, new)) for new in self.new]
-        rows = self.build(*unread, *map(warehouse.read, self.whole))
-        return self._load(warehouse, rows, progress)
+        return Incoming(self.build(*unread, *map(warehouse.read, self.whole)), unread, progress)
 
     @abstractmethod
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
+    def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
         """Write the incoming rows."""
 
 
@@ -89,19 +103,29 @@ class Insert(Step):
 
     Attributes:
         verify_unique: Whether to check the written keys before the load is published.
+        verify_links: Whether to check likewise that every written link resolves.
     """
 
     verify_unique: bool = False
+    verify_links: bool = False
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
-        stored = warehouse.read(self.table)
+    def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
+        table, rows = self.table, incoming.rows
+        stored = keys_to_compare(warehouse.read(table), rows, table.natural_key, incoming.unread)
         lacking = not_among if self._keys_may_repeat(warehouse) else unseen
+
+        def audit(written: DataFrame) -> None:
+            if self.verify_unique:
+                require_unique_keys(table, written, stored)
+            if self.verify_links:
+                require_resolved_links(warehouse, table, written)
+
         counts = warehouse.write(
-            self.table,
-            as_new_rows(warehouse, self.table, lacking(rows, stored, self.table.natural_key)),
+            table,
+            as_new_rows(warehouse, table, lacking(rows, stored, table.natural_key)),
             count={"conflicts": "conflicting"} if "conflicting" in rows.columns else None,
-            progress=progress,
-            audit=unique_key_audit(self.table, stored) if self.verify_unique else None,
+            progress=incoming.progress,
+            audit=audit if self.verify_unique or self.verify_links else None,
         ).counts
         message = f"inserted={counts['rows']}"
         if "conflicts" in counts:
@@ -128,9 +152,9 @@ class Merge(Step):
     def _is_due(self, warehouse: Warehouse) -> bool:
         return True
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
-        changes = upsert(warehouse.read(self.table), rows, self.table.natural_key)
-        counts = write_changes(warehouse, self.table, changes, progress=progress).counts
+    def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
+        changes = upsert(warehouse.read(self.table), incoming.rows, self.table.natural_key)
+        counts = write_changes(warehouse, self.table, changes, progress=incoming.progress).counts
         added, changed = counts["added"], counts["changed"]
         return Loaded(added, changed, f"inserted={added}, updated={changed}")
 
@@ -147,7 +171,8 @@ class KeepHistory(Step):
     closes_days_before: int = 1
     exempt: str = "false"
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
+    def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
+        rows = incoming.rows
         if "start_dt" not in rows.columns:
             rows = extend(rows, start_dt=day_literal(warehouse.run_at.date()), end_dt=OPEN_END)
         changes = apply_snapshot(
@@ -159,7 +184,7 @@ class KeepHistory(Step):
             self.exempt,
         )
         count = {"reopened": "reopened"}
-        counts = write_changes(warehouse, self.table, changes, count, progress).counts
+        counts = write_changes(warehouse, self.table, changes, count, incoming.progress).counts
         added, closed, reopened = counts["added"], counts["changed"], counts["reopened"]
         message = f"new={added - reopened}, closed={closed}, reopened={reopened}"
         return Loaded(added, closed, message)
@@ -177,9 +202,10 @@ class Summarise(Step):
 
     reduce: Callable[[DataFrame], DataFrame]
 
-    def _load(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> Loaded:
-        (source,) = self.new
+    def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
+        (source,), parts = self.new, [incoming.rows]
         if warehouse.latest(source).replaced_at <= self._read_up_to(warehouse, source):
-            rows = union([rows, warehouse.read(self.table)])
-        commit = warehouse.write(self.table, self.reduce(rows), replace=True, progress=progress)
+            parts.append(warehouse.read(self.table))
+        summary = self.reduce(union(parts))
+        commit = warehouse.write(self.table, summary, replace=True, progress=incoming.progress)
         return Loaded(commit.counts["rows"], 0, f"summarised in {commit.counts['rows']} rows")

@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT *, date_trunc('month', start_dt)::DATE AS month_start,
-           row_number() OVER (PARTITION BY customer_label ORDER BY start_dt, customer_surr_id) AS nth
+           row_number() OVER (PARTITION BY customer_label ORDER BY start_dt, customer_surr_id)
+               AS nth
     FROM dim_customers WHERE customer_surr_id <> -1
 ), months AS (
     SELECT month_start, count(*) AS versions_opened, count(*) FILTER (nth = 1) AS new_customers,

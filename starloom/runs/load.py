@@ -6,10 +6,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starloom.core.load import CORE_LOAD
-from starloom.model.star import FACTS
 from starloom.model.table import Table
-from starloom.operators.constraints import dangling_links, require_none
-from starloom.operators.joins import union
 from starloom.plans.steps import Loaded
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.load import Delivery, Files, stage_files
@@ -47,17 +44,5 @@ def load_warehouse(
 
 
 def load_from_staging(warehouse: Warehouse) -> dict[Table, Loaded]:
-    """Load the core layer and the star, and verify that every link of the new facts resolves."""
-    versions = {fact: warehouse.latest(fact).version for fact in FACTS}
-    tables = CORE_LOAD.run(warehouse) | STAR_LOAD.run(warehouse)
-    with warehouse.log.errors_of("verify_links"):
-        dangling = [
-            dangling_links(
-                warehouse.read(fact, after=version),
-                {name: warehouse.read(to).select(to.key) for name, to in fact.links.items()},
-            )
-            for fact, version in versions.items()
-        ]
-        require_none(union(dangling), "facts name members that their dimensions lack")
-    warehouse.log.info("verify_links", "every link of the new facts resolves")
-    return tables
+    """Bring the core layer and then the star up to date with what is staged."""
+    return CORE_LOAD.run(warehouse) | STAR_LOAD.run(warehouse)

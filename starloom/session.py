@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # No join carries a broadcast hint. Adaptive execution broadcasts a side whose measured size
+    # No table is broadcast by hint. Adaptive execution broadcasts a side whose measured size
     # allows it, and otherwise splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

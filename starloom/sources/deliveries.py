@@ -34,7 +34,9 @@ _FORMAT = {
 _PARSING = {**_FORMAT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 _READING = {**_PARSING, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
-_NAMED_DAY = r"regexp_extract(_metadata.file_path, r'^.*(\d{4}-\d\d-\d\d)[^/]*+/?[^/]*+$')"
+# The last day in the folder's and the file's name. Seeking its dashes first halves the work.
+_LAST_DAY = r"^.*-\d\d-\d\d(?<=(\d{4}-\d\d-\d\d))"
+_NAMED_DAY = f"regexp_extract(substring_index(_metadata.file_path, '/', -2), r'{_LAST_DAY}')"
 _DELIVERY_DAY = (
     f"coalesce(try_cast(nullif({_NAMED_DAY}, '') AS DATE),"
     " CAST(_metadata.file_modification_time AS DATE))"

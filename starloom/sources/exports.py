@@ -23,10 +23,10 @@ EARLIER_RUN_AT = datetime(2023, 1, 1)
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Tables of a warehouse or of a folder of exports. A column that an export lacks is null."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, str(data_dir))
     return [
         warehouse.read(table)
-        if warehouse.latest(table).version
+        if warehouse.latest(table).version or warehouse.log.exists()
         else spark.read.schema(ddl(table.columns)).parquet(export_path(data_dir, table))
         for table in tables
     ]
@@ -39,12 +39,10 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_present(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
     """Those of the tables that the folder has."""
-    warehouse, folder = Warehouse(spark, data_dir), Folder(spark, data_dir)
-    present = [
-        table
-        for table in tables
-        if warehouse.latest(table).version or folder.exists(f"{table.name}.parquet")
-    ]
+    exists = Folder(spark, str(data_dir)).exists
+    present = [table for table in tables if exists(table.name) or exists(f"{table.name}.parquet")]
+    if not present:
+        raise FileNotFoundError(f"{data_dir} holds none of the tables")
     return dict(zip(present, read_tables(spark, data_dir, *present), strict=True))
 
 

@@ -19,6 +19,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder has that file or subfolder."""
         return self._system.exists(self._at(name))

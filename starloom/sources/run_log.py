@@ -83,9 +83,13 @@ class RunLog:
             self.error(job, f"{type(failure).__name__}: {failure}")
             raise
 
+    def exists(self) -> bool:
+        """Whether any job has run in the folder."""
+        return self._folder.exists(_TABLE)
+
     def read(self) -> DataFrame:
         """The entries of all runs, newest first."""
-        if not self._folder.exists(_TABLE):
+        if not self.exists():
             return no_rows(self._spark, _COLUMNS)
         entries = self._spark.read.schema(ddl(_COLUMNS)).json(f"{self._folder.path}/{_TABLE}")
         return entries.orderBy(F.desc("log_id"))

@@ -83,7 +83,9 @@ class Warehouse:
         to and must not change. A column that they lack is null.
         """
         before = self.latest(table)
-        load = Load(before.version + 1, path=path, condition=condition)
+        load = Load(before.version + 1, None, Folder(self.spark, path).full_path, condition)
+        # A wrong path or condition fails here, and not in every later read.
+        self._read_attached(table, load)
         commit = dataclasses.replace(
             before,
             version=load.version,

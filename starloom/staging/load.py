@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 from starloom.functions.parsing import is_keyless
 from starloom.functions.sql import extend
 from starloom.model.feeds import FEEDS, Feed
+from starloom.plans.audits import require_unique_keys
 from starloom.plans.threads import side_by_side
-from starloom.plans.writes import unique_key_audit
 from starloom.sources.deliveries import read_deliveries
-from starloom.sources.literals import no_rows
 from starloom.sources.run_log import Entry
 from starloom.sources.warehouse import Commit, Warehouse
 from starloom.staging.rows import (
@@ -63,27 +63,31 @@ def stage_files(warehouse: Warehouse, files: Files, full: bool = False) -> list[
     lacks, so a file can safely be loaded again. A ``full`` load replaces the table instead,
     unless every delivery is refused.
     """
-    staged = side_by_side(
-        warehouse.spark, lambda feed: _stage_feed(warehouse, feed, files[feed], full), files
-    )
-    deliveries = sorted(
-        (delivery for of_feed in staged for delivery in of_feed),
-        key=lambda delivery: (delivery.day, FEEDS.index(delivery.feed)),
-    )
-    warehouse.log.append(delivery.log_entry() for delivery in deliveries)
+    deliveries: list[Delivery] = []
+
+    def stage(feed: Feed) -> None:
+        deliveries.extend(_stage_feed(warehouse, feed, files[feed], full))
+
+    try:
+        side_by_side(warehouse.spark, stage, files)
+    finally:
+        deliveries.sort(key=lambda delivery: (delivery.day, FEEDS.index(delivery.feed)))
+        warehouse.log.append(delivery.log_entry() for delivery in deliveries)
     return deliveries
 
 
 def stage_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, full: bool = False) -> Commit:
     """Append the unstaged sales among typed ``rows``, or replace staging with all of them."""
     table = feed.staged
-    staged = no_rows(warehouse.spark, table.columns) if full else warehouse.read(table)
-    sales = distinct_sales(rows, feed) if full else unstaged_sales(rows, staged, feed)
+    if full:
+        sales = distinct_sales(rows, feed)
+    else:
+        sales = unstaged_sales(rows, warehouse.read(table), feed)
     return warehouse.write(
         table,
         extend(sales, **feed.constants, ta_insert_dt=warehouse.stamp),
         replace=full,
-        audit=unique_key_audit(table, staged) if feed.one_row_per_key else None,
+        audit=partial(require_unique_keys, table) if feed.one_row_per_key else None,
     )
 
 

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starloom.functions.parsing import is_keyless, is_unreadable, typed
-from starloom.functions.sql import exprs, extend, project
+from starloom.functions.sql import aliased, exprs, extend, project
 from starloom.model.feeds import Feed
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.joins import among, union, unseen
+from starloom.operators.sieve import keys_to_compare
 from starloom.sources.deliveries import MALFORMED
 
 
@@ -59,7 +60,7 @@ def distinct_sales(rows: DataFrame, feed: Feed) -> DataFrame:
     Otherwise only equal rows are repeats.
     """
     if feed.one_row_per_key:
-        others = [name for name in feed.typed_columns if name not in feed.identity]
+        others = [name for name in rows.columns if name not in {*feed.identity, "delivery_dt"}]
         return first_per_key(rows, list(feed.identity), ["delivery_dt", *others])
     return rows.groupBy(*feed.typed_columns).agg(*exprs(delivery_dt="min(delivery_dt)"))
 
@@ -69,15 +70,16 @@ def unstaged_sales(rows: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
 
     That is, for each key not yet staged, the distinct rows of the first delivery that has it.
     """
-    sales = distinct_sales(rows, feed)
-    if feed.one_row_per_key:
-        return unseen(sales, staged, list(feed.identity))
     key = {
         name: f"coalesce({name}, {blank})" if blank else name
         for name, blank in feed.identity.items()
     }
+    sales, staged_keys = distinct_sales(rows, feed), keys_to_compare(staged, rows, aliased(**key))
+    if feed.one_row_per_key:
+        return unseen(sales, staged_keys, list(key))
+
     # Only keys meet in the aggregate, so the many differing rows of one key are never gathered.
-    mentions = union([project(sales, "delivery_dt", **key), project(staged, is_staged="true", **key)])
+    mentions = union([project(sales, "delivery_dt", **key), extend(staged_keys, is_staged="true")])
     firsts = mentions.groupBy(*key).agg(
         *exprs(delivery_dt="IF(count(is_staged) = 0, min(delivery_dt), NULL)")
     )

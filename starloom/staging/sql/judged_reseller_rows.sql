@@ -25,7 +25,8 @@ SELECT converted.* EXCLUDE (bare_price, bare_sales, bare_cost, bare_target),
        coalesce(trim(sales_order_number, ' '), '') = '' OR coalesce(sales_order_date, '') = ''
            AS keyless,
        list_filter([
-           ('sales_order_date', sales_order_date, sales_order_date, day, v.sales_order_date IS NULL),
+           ('sales_order_date', sales_order_date, sales_order_date, day,
+            v.sales_order_date IS NULL),
            ('quantity', quantity, quantity, whole, v.quantity IS NULL),
            ('unit_price', unit_price, bare_price, fraction, v.unit_price IS NULL),
            ('total_sales', total_sales, bare_sales, fraction, v.total_sales IS NULL),

@@ -31,7 +31,19 @@ STAR_LOAD = Plan(
             closes_days_before=0,
             exempt=f"customer_surr_id = {UNKNOWN_KEY}",
         ),
-        Insert(star.FCT_SALES, facts.sales_facts, new=(core.SALES,), whole=star.DIMENSIONS),
-        Insert(star.FCT_TARGETS, facts.target_facts, new=(core.TARGETS,), whole=(star.DIM_DATES,)),
+        Insert(
+            star.FCT_SALES,
+            facts.sales_facts,
+            new=(core.SALES,),
+            whole=star.DIMENSIONS,
+            verify_links=True,
+        ),
+        Insert(
+            star.FCT_TARGETS,
+            facts.target_facts,
+            new=(core.TARGETS,),
+            whole=(star.DIM_DATES,),
+            verify_links=True,
+        ),
     ],
 )

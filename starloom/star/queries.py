@@ -4,6 +4,7 @@ A merge first loads its core entity from the exported staging. It returns the wh
 with ``old_id`` 0 on the rows that it added.
 """
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ from starloom.star.months import months_of_calendar, months_of_sales
 from starloom.star.slices import sales_between, totals_by
 
 _FACT_AMOUNTS = {star.FCT_SALES: "sales_amount", star.FCT_TARGETS: "target_amount"}
-_LOAD_SALES_FACT = STAR_LOAD.step_for(star.FCT_SALES)
+
+# The exports have no date dimension and lack some default members, so -1 may link to nothing.
+_LOAD_SALES_FACT = replace(STAR_LOAD.step_for(star.FCT_SALES), verify_links=False)
 
 
 def star_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:

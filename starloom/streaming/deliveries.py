@@ -7,7 +7,7 @@ from starloom.functions.measures import combined_totals, sales_totals
 from starloom.functions.sql import exprs
 from starloom.functions.text import tidy
 from starloom.model.feeds import ONLINE, Feed
-from starloom.model.streams import COUNTED_SALES, DAILY_SALES
+from starloom.model.streams import COUNTED, COUNTED_SALES, DAILY_SALES
 from starloom.operators.joins import union
 from starloom.sources.deliveries import watch_deliveries
 from starloom.sources.warehouse import Warehouse
@@ -41,8 +41,8 @@ def stream_daily_totals(
 
 
 def _count_new_sales(batch: Warehouse, raw: DataFrame) -> int:
-    fresh = unstaged_sales(accepted_rows(raw, ONLINE), batch.read(COUNTED_SALES), ONLINE)
-    commit = batch.write(COUNTED_SALES, fresh)
+    sales = accepted_rows(raw, ONLINE).select(*ONLINE.columns_through(*COUNTED), "delivery_dt")
+    commit = batch.write(COUNTED_SALES, unstaged_sales(sales, batch.read(COUNTED_SALES), ONLINE))
     dated = batch.read(COUNTED_SALES, after=commit.version - 1).where("full_date IS NOT NULL")
     late = f"count_if(datediff(delivery_dt, full_date) > {LATE_AFTER_DAYS})"
     added = dated.groupBy(*exprs(sales_dt="full_date", country=tidy("region_country_name"))).agg(

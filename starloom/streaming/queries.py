@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import core, star
+from starloom.core.customers import RECENCY
+from starloom.model import core, star, streams
 from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, Feed
 from starloom.sources.exports import read_table, sandbox
 from starloom.streaming import deliveries, facts, members
@@ -32,7 +33,7 @@ def stream_daily_sales(
     warehouse = sandbox(spark, data_dir)
     start = partial(deliveries.stream_daily_totals, warehouse)
     replay_deliveries(read_table(spark, data_dir, ONLINE.archive), start, instalments)
-    return warehouse.read(deliveries.DAILY_SALES)
+    return warehouse.read(streams.DAILY_SALES)
 
 
 def stream_customer_history(
@@ -40,9 +41,9 @@ def stream_customer_history(
 ) -> DataFrame:
     """All customer versions once all staging loads have arrived."""
     warehouse = sandbox(spark, data_dir)
-    start = partial(members.stream_customers, warehouse)
-    replay_loads(read_table(spark, data_dir, STAGED_ONLINE), "ta_insert_dt", start, instalments)
-    return warehouse.read(members.CUSTOMER_HISTORY).drop("last_sale_dt", "last_sale_key")
+    online = _online_sales(spark, data_dir, "customer_label", *core.CUSTOMER_ATTRIBUTES)
+    replay_loads(online, "ta_insert_dt", partial(members.stream_customers, warehouse), instalments)
+    return warehouse.read(streams.CUSTOMER_HISTORY).drop(*streams.LAST_SALE)
 
 
 def stream_product_upsert(
@@ -50,9 +51,9 @@ def stream_product_upsert(
 ) -> DataFrame:
     """Each product's latest attributes and prices once all staged sales have arrived."""
     warehouse = sandbox(spark, data_dir)
-    start = partial(members.stream_products, warehouse)
-    replay_loads(read_table(spark, data_dir, STAGED_ONLINE), "ta_insert_dt", start, instalments)
-    products = warehouse.read(members.CURRENT_PRODUCTS)
+    online = _online_sales(spark, data_dir, *streams.PRODUCT_TEXT, *streams.PRICES)
+    replay_loads(online, "ta_insert_dt", partial(members.stream_products, warehouse), instalments)
+    products = warehouse.read(streams.CURRENT_PRODUCTS)
     return products.drop("product_surr_id", "last_sale_key", "insert_dt", "update_dt")
 
 
@@ -70,6 +71,10 @@ def stream_fact_sales(
     )
 
 
+def _online_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, STAGED_ONLINE).select("ta_insert_dt", *RECENCY, *columns)
+
+
 def _staged(spark: SparkSession, data_dir: str, feed: Feed, instalments: int) -> DataFrame:
     warehouse = sandbox(spark, data_dir, feed.staged)
     start = partial(deliveries.stream_staging, warehouse, feed)

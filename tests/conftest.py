@@ -41,8 +41,12 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     write_awkward_tables(awkward, seed=1)
     write_awkward_tables(empty, seed=1, rows=0)
     given = Path(os.environ["TEST_DATA_DIR"])
-    folders = {"sample": given / "sf0.01", "large": given / "sf0.1"}
-    return {name: str(path) for name, path in dict(folders, awkward=awkward, empty=empty).items()}
+    return {
+        "sample": str(given / "sf0.01"),
+        "large": str(given / "sf0.1"),
+        "awkward": str(awkward),
+        "empty": str(empty),
+    }
 
 
 @pytest.fixture

@@ -29,7 +29,8 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], /, **columns: str) -> D
 def rows_of(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
     """Rows of a table, with null in every column that they don't name."""
     assert all(row.keys() <= table.columns.keys() for row in rows)
-    return frame(spark, ([row.get(name) for name in table.columns] for row in rows), **table.columns)
+    values = ([row.get(name) for name in table.columns] for row in rows)
+    return frame(spark, values, **table.columns)
 
 
 def store(warehouse: Warehouse, table: Table, *rows: Mapping, replace: bool = False) -> None:

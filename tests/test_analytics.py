@@ -78,7 +78,9 @@ def test_frequent_keys_miss_none_above_a_percent(spark, data_dir):
         FROM (
             SELECT field, trim(raw, ' ') AS text, count(*) AS n
             FROM (FROM online_feed UNION ALL BY NAME FROM reseller_feed)
-            UNPIVOT (raw FOR field IN (customerlabel, productdescription, reseller_key, product_key))
+            UNPIVOT (
+                raw FOR field IN (customerlabel, productdescription, reseller_key, product_key)
+            )
             WHERE text <> '' GROUP BY ALL
         )
         """,
@@ -154,7 +156,8 @@ def test_segments_recover_two_kinds_of_customer(spark):
         rows_of(spark, core.SALES, *sales), rows_of(spark, core.CUSTOMERS, *customers), segments=2
     )
     kind, spends = "split(customer_label, ' ')[0]", "segment_name LIKE '%high spend%'"
-    assert set(bag(found, kind, "segment", spends)) == {("collector", 1, True), ("student", 2, False)}
+    segments = set(bag(found, kind, "segment", spends))
+    assert segments == {("collector", 1, True), ("student", 2, False)}
 
 
 @pytest.mark.parametrize("buyers", [1, 3])

@@ -62,15 +62,21 @@ def _assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     found, stated = actual.sort_by(order).to_pydict(), expected.sort_by(order).to_pydict()
     for name in inexact:
-        stated[name] = pytest.approx(stated[name], rel=1e-9, abs=1e-6)
+        stated[name] = [
+            None if value is None else pytest.approx(value, rel=1e-9, abs=1e-6)
+            for value in stated[name]
+        ]
     assert found == stated
 
 
 def _assert_sound_keys(rows: pa.Table, column: str) -> None:
     """Stored rows keep their keys, and new ones get distinct positive keys above them all."""
     keys = rows[column].to_pylist()
-    old_ids = rows["old_id"].to_pylist() if "old_id" in rows.column_names else [0] * len(keys)
     assert len(set(keys)) == len(keys)
+    if "old_id" not in rows.column_names:
+        assert min(keys, default=1) > 0
+        return
+    old_ids = rows["old_id"].to_pylist()
     last_stored = max([0, *old_ids])
     for key, old_id in zip(keys, old_ids, strict=True):
-        assert key > last_stored if key != old_id else "old_id" in rows.column_names
+        assert key == old_id or (old_id == 0 and key > last_stored)

@@ -41,7 +41,7 @@ def test_a_step_reads_each_staged_load_once(warehouse):
     ]
 
 
-@pytest.mark.parametrize("plan", [CORE_LOAD, LEGACY_LOAD], ids=lambda plan: plan.job)
+@pytest.mark.parametrize("plan", [CORE_LOAD, LEGACY_LOAD], ids=["core", "legacy"])
 def test_rereading_all_of_staging_changes_nothing(warehouse, data_dirs, plan):
     for run in (warehouse, warehouse.reopened(APRIL)):
         for table in (STAGED_RESELLER, STAGED_ONLINE):
@@ -109,7 +109,18 @@ def test_an_error_is_logged_and_ends_the_run(warehouse):
     assert logged(warehouse, "load_core_dates") == []
 
 
-@pytest.mark.parametrize("plan", [CORE_LOAD.then(STAR_LOAD), LEGACY_LOAD], ids=lambda plan: plan.job)
+def test_a_fact_with_a_dangling_link_is_refused_until_the_member_exists(warehouse):
+    store(warehouse, core.TARGETS, {"target": 5, "source_id": "TGT|undated"})
+    for _ in range(2):
+        with pytest.raises(ConstraintViolation, match="missing members"):
+            STAR_LOAD.step_for(star.FCT_TARGETS).run(warehouse)
+    assert warehouse.read(star.FCT_TARGETS).isEmpty()
+
+    load_default_members(warehouse, [star.DIM_DATES])
+    assert STAR_LOAD.step_for(star.FCT_TARGETS).run(warehouse).added == 1
+
+
+@pytest.mark.parametrize("plan", [CORE_LOAD.then(STAR_LOAD), LEGACY_LOAD], ids=["star", "legacy"])
 def test_a_table_loads_after_its_inputs_and_parents(plan):
     ready = {STAGED_RESELLER, STAGED_ONLINE}
     for phase in plan.phases():

@@ -13,6 +13,7 @@ from starloom.operators.history import apply_snapshot, upsert, versions_from_sta
 from starloom.operators.intervals import version_on_day
 from starloom.operators.joins import among, link, not_among
 from starloom.operators.numbering import with_rank, with_row_numbers
+from starloom.operators.sieve import sifted
 from tests.support import bag, configured, frame
 
 OPEN_END = date(9999, 12, 31)
@@ -50,6 +51,14 @@ def test_joins_match_nulls_and_keep_repeats(spark):
     assert bag(not_among(rows, members.union(members), ["name"])) == {"b": 1}
 
 
+def test_the_sieve_keeps_every_wanted_key_and_few_others(spark):
+    keys = spark.range(200_000).selectExpr("id", "IF(id % 5 = 0, NULL, STRING(id % 7)) AS part")
+    wanted = keys.where("id % 97 = 0").selectExpr("INT(id) AS id", "part")
+    kept = bag(sifted(keys, wanted))
+    assert bag(wanted) <= kept
+    assert kept.total() < 1.01 * wanted.count()
+
+
 def test_dangling_links_are_found_per_column(spark):
     rows = frame(spark, [(1, 1), (2, 1), (2, 2)], shop="int", item="int")
     parents = {"shop": frame(spark, [[1]], id="int"), "item": frame(spark, [[1], [2]], id="int")}

@@ -1,6 +1,7 @@
 """What keeps the jobs parallel on a cluster, shown in the plans of small skewed inputs."""
 
 from collections.abc import Iterator
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import DataFrame
 from starloom.catalog import QUERIES
 from starloom.model import core, star
 from starloom.model.feeds import RESELLER
+from starloom.operators import sieve
 from starloom.operators.constraints import dangling_links
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.joins import lookup, not_among, union
 from starloom.sources.literals import no_rows
 from starloom.staging.rows import unstaged_sales
 from starloom.star.facts import sales_facts
-from tests.support import configured, executed_plan
+from tests.support import bag, configured, executed_plan
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_ON_A_CLUSTER = {
@@ -75,6 +77,30 @@ def test_links_are_reduced_to_distinct_ids_before_they_are_joined(spark):
     assert "Aggregate" not in plan.partition("Join")[0]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "staging.stage_online_incremental_load",
+        "staging.stage_reseller_incremental_load",
+        "core.core_sales_orders_load",
+        "star.fact_sales_incremental_load",
+        "streaming.stream_stage_reseller",
+    ],
+)
+def test_sifting_the_stored_keys_changes_no_load(spark, data_dirs, monkeypatch, name):
+    def loaded():
+        return bag(QUERIES[name](spark, data_dirs["awkward"]).drop("sales_surr_id"))
+
+    monkeypatch.setattr(sieve, "sifted", Mock(wraps=sieve.sifted))
+    plain = loaded()
+    sieve.sifted.assert_not_called()
+
+    monkeypatch.setattr(sieve, "SIFT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(sieve, "SIFT_ABOVE_RATIO", 0)
+    assert loaded() == plain
+    sieve.sifted.assert_called()
+
+
 @pytest.mark.parametrize("name", [n for n in QUERIES if n.startswith(("reports.", "quality."))])
 def test_reports_and_checks_use_no_cross_join_or_python(spark, data_dirs, name):
     execution = QUERIES[name](spark, data_dirs["sample"])._jdf.queryExecution()

@@ -27,7 +27,7 @@ def test_a_flawed_delivery_is_refused_whole_and_the_others_load(warehouse, tmp_p
     inbox = tmp_path / "inbox"
     write_extract(inbox / "2024-02-01.csv", ONLINE, _sale("1", "10"), _sale("001", "5"), _sale(""))
     write_extract(inbox / "2024-02-02.csv", ONLINE, _sale("2"), _sale("3", "ten"))
-    write_extract(inbox / "2024-02-03.csv", ONLINE, _sale("1", "2"), _sale("2", "20"), _sale("", "x"))
+    write_extract(inbox / "2024-02-03.csv", ONLINE, _sale("1"), _sale("2", "20"), _sale("", "x"))
 
     deliveries = stage_files(warehouse, {ONLINE: str(inbox)})
 
@@ -75,11 +75,13 @@ def test_a_full_load_replaces_staging_unless_all_of_it_is_refused(warehouse, tmp
     assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([1])
 
 
-@pytest.mark.parametrize(("path", "error"), [(" ", ValueError), ("/no/such.csv", AnalysisException)])
-def test_a_bad_path_is_logged_and_raised(warehouse, path, error):
+@pytest.mark.parametrize(("path", "error"), [(" ", ValueError), ("/no.csv", AnalysisException)])
+def test_a_bad_path_is_raised_and_logged_beside_the_other_feed(warehouse, tmp_path, path, error):
+    sound = write_extract(tmp_path / "2024-02-01.csv", RESELLER, _line("R1", "1"))
     with pytest.raises(error):
-        stage_files(warehouse, {ONLINE: path})
-    assert logged(warehouse, "stage_online")[-1][0] == "error"
+        stage_files(warehouse, {ONLINE: path, RESELLER: sound})
+    assert logged(warehouse, "stage_online")[-1][:2] == ("error", 0)
+    assert logged(warehouse, "stage_reseller")[-1][:2] == ("loaded", 1)
 
 
 def test_a_split_puts_each_row_on_one_side_and_can_be_run_again(spark, warehouse):

@@ -7,11 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from starloom.model.table import Table
 from starloom.operators.constraints import ConstraintViolation
-from starloom.plans.writes import unique_key_audit
+from starloom.plans.audits import require_unique_keys
 from starloom.sources.scratch import checkpoint, temporary_folder
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, logged, rows_of, store
@@ -97,8 +97,10 @@ def test_of_two_runs_that_write_at_once_the_later_fails(spark, warehouse):
 
 @pytest.mark.parametrize("names", [["red"], ["blue", "blue"]])
 def test_the_audit_refuses_a_key_that_would_be_stored_twice(spark, warehouse, names):
+    def audit(written):
+        require_unique_keys(COLOURS, written, warehouse.read(COLOURS).select("name"))
+
     store(warehouse, COLOURS, *_named("red", "old", "old"))
-    audit = unique_key_audit(COLOURS, warehouse.read(COLOURS))
     with pytest.raises(ConstraintViolation, match=names[0]):
         warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named(*names)), audit=audit)
     warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named("green")), audit=audit)
@@ -120,6 +122,12 @@ def test_attached_rows_are_read_in_place_and_never_touched(spark, warehouse, tmp
     assert {path: path.read_bytes() for path in export.iterdir()} == before
 
 
+def test_a_missing_export_is_not_attached(warehouse, tmp_path):
+    with pytest.raises(AnalysisException):
+        warehouse.attach(COLOURS, str(tmp_path / "nowhere"))
+    assert warehouse.read(COLOURS).isEmpty()
+
+
 def test_a_load_writes_one_sorted_file_per_month_and_leaves_other_months_alone(spark, warehouse):
     days = spark.range(0, 600, 1, 6).selectExpr("date_add('2024-01-01', INT(id * 7 % 60)) AS day")
     warehouse.write(VISITS, days.selectExpr("day", "trunc(day, 'month') AS month"))
