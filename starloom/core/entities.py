@@ -34,7 +34,8 @@ def days_in_use(reseller: DataFrame, online: DataFrame) -> DataFrame:
         project(online, "full_date", has_sales="true", **tidied(*SEASON_NAMES)),
     ]
     # The greatest of several strings needs a sort, so repeats are hashed away first.
-    distinct = union(mentions).where("full_date IS NOT NULL").distinct()
+    variants = union(mentions).where("full_date IS NOT NULL").groupBy("full_date", *SEASON_NAMES)
+    distinct = variants.agg(*exprs(has_sales="bool_or(has_sales)"))
     greatest = {name: f"max({name})" for name in ("has_sales", *SEASON_NAMES)}
     return distinct.groupBy("full_date").agg(*exprs(**greatest))
 
@@ -54,14 +55,14 @@ def geography(reseller: DataFrame, online: DataFrame) -> DataFrame:
     """
     territories = reseller.where("sales_territory_key IS NOT NULL")
     mentions = [
-        project(online, **staged.BUYER_PLACE, **ONLINE.lineage),
-        project(reseller, **staged.RESELLER_PLACE, **RESELLER.lineage),
-        project(territories, "sales_territory_key", **staged.TERRITORY_PLACE, **RESELLER.lineage),
+        project(online, **staged.BUYER_PLACE, from_reseller="false"),
+        project(reseller, **staged.RESELLER_PLACE, from_reseller="true"),
+        project(territories, "sales_territory_key", **staged.TERRITORY_PLACE, from_reseller="true"),
     ]
     as_place = business_key("country", "state", "city", "geography_type")
     as_territory = business_key("sales_territory_key", "country", "state", prefix="TERR")
     origins = extend(
-        union(mentions).distinct(),
+        union(mentions).groupBy(*PLACE, "sales_territory_key").agg(*exprs(**staged.JOINT_LINEAGE)),
         source_id=f"IF(sales_territory_key IS NULL, {as_place}, {as_territory})",
     )
     return first_per_key(origins.drop("sales_territory_key"), PLACE, ["source_system", "source_id"])
@@ -144,12 +145,13 @@ def assignments(reseller: DataFrame) -> DataFrame:
 def employee_territories(seen: DataFrame, staff: DataFrame, places: DataFrame) -> DataFrame:
     """The pairs of a salesperson with assigned territories and a territory that they sold in.
 
-    The territory is the line's own region. The assigned list only lends its least item to the
-    source id.
+    The territory is the line's own region, and exists once some reseller line has given it a key.
+    The assigned list only lends its least item to the source id.
     """
+    territories = places.where(f"source_system = {RESELLER.lineage['source_system']}")
     items = extend(seen, item=f"explode({list_items('assigned_sales_territory')})")
     linked = link(items, staff, ["employee_business_id"], "employee_surr_id")
-    linked = link(linked, places, PLACE, "geography_surr_id")
+    linked = link(linked, territories, PLACE, "geography_surr_id")
     resolved = linked.where(f"{UNKNOWN_KEY} NOT IN (employee_surr_id, geography_surr_id)")
     source_id = business_key("employee_business_id", "item", prefix="EMP_TERR")
     pairs = resolved.groupBy("employee_surr_id", "geography_surr_id")

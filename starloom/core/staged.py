@@ -44,6 +44,12 @@ TERRITORY_PLACE = tidied(
     geography_type="'SalesTerritory'",
 )
 
+# Aggregates over mentions with a boolean ``from_reseller``: what both feeds name is the resellers'.
+JOINT_LINEAGE = {
+    name: f"IF(bool_or(from_reseller), {RESELLER.lineage[name]}, {ONLINE.lineage[name]})"
+    for name in RESELLER.lineage
+}
+
 
 def online_members(online: DataFrame, key: str, values: Mapping[str, str]) -> DataFrame:
     """The ``values`` of the first online sale of each ``key``, which is one of the values.

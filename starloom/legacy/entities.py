@@ -71,11 +71,8 @@ def geographies(reseller: DataFrame, online: DataFrame, known_countries: DataFra
 
 def _commonest_spelling(mentions: DataFrame, key: str, parts: list[str], *others: str) -> DataFrame:
     """One row per caseless ``key`` of ``parts``, attributed to resellers if they use it too."""
-    lineage = {
-        name: f"IF(bool_or(from_reseller), {RESELLER.lineage[name]}, {ONLINE.lineage[name]})"
-        for name in RESELLER.lineage
-    }
-    spellings = mentions.groupBy(*parts, *others).agg(*exprs(count="count(*)", **lineage))
+    measures = exprs(count="count(*)", **staged.JOINT_LINEAGE)
+    spellings = mentions.groupBy(*parts, *others).agg(*measures)
     counted = extend(spellings, **{key: caseless_key(*parts)}, source_id=business_key(*parts))
     return commonest_per_key(counted, [key], [*parts, *others])
 
@@ -102,10 +99,11 @@ def calendar(reseller: DataFrame, online: DataFrame) -> DataFrame:
         " target_date, trim(target_date_day_of_week)) AS (date_dt, weekday)"
     )
     mentions = [
-        project(reseller, named_days, **RESELLER.lineage),
-        project(online, date_dt="full_date", **ONLINE.lineage),
+        project(reseller, named_days, from_reseller="true"),
+        project(online, date_dt="full_date", from_reseller="false"),
     ]
-    distinct = union(mentions).where("date_dt IS NOT NULL").distinct()
+    variants = union(mentions).where("date_dt IS NOT NULL").groupBy("date_dt", "weekday")
+    distinct = variants.agg(*exprs(**staged.JOINT_LINEAGE))
     return extend(
         first_per_key(distinct, ["date_dt"], ["weekday"]),
         day_of_week_name="coalesce(weekday, date_format(date_dt, 'EEEE'))",

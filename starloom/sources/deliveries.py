@@ -31,7 +31,13 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_PARSING = {**_FORMAT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+_PARSING = {
+    **_FORMAT,
+    # The default for this is NUL, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MALFORMED,
+}
 _READING = {**_PARSING, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
 # The last day in the folder's and the file's name. Seeking its dashes first halves the work.

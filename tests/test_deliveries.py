@@ -15,7 +15,7 @@ from tests.support import bag, configured, rows_of, write_extract
 
 TRICKY = [
     *("plain", " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#hash", "Straße"),
-    *("two\nlines", "\n", "\n\n\n", "dos\r\nline", "ends\r", '"\n"', '",\n,"'),
+    *("two\nlines", "\n", "\n\n\n", "dos\r\nline", "ends\r", '"\n"', '",\n,"', "nul\0, too"),
 ]
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
 

@@ -87,6 +87,15 @@ def test_an_old_assignment_becomes_a_pair_once_its_territory_is_known(warehouse)
     assert pairs == [{}, {"EMP_TERR|E1|3": 1}]
 
 
+def test_a_buyers_place_is_no_territory_whatever_its_type(warehouse):
+    place = {"city_name": None, "state_province_name": "North", "region_country_name": None}
+    assigned = line("R1", assigned_sales_territory="3", sales_territory_region="North")
+    store(warehouse, STAGED_ONLINE, sale(1, **place, geography_type="SalesTerritory"))
+    store(warehouse, STAGED_RESELLER, assigned)
+    CORE_LOAD.needed_for(core.EMPLOYEE_TERRITORY).run(warehouse)
+    assert warehouse.read(core.EMPLOYEE_TERRITORY).isEmpty()
+
+
 def test_a_default_member_is_added_once(warehouse):
     tables = [star.DIM_CUSTOMERS, star.DIM_DATES]
     assert [load_default_members(warehouse, tables) for _ in range(2)] == [tables, []]
