@@ -16,8 +16,11 @@ _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1_000
 
-# With this many values tracked a frequency is off by at most 0.035 percent of all rows.
-_TRACKED_VALUES = 10_000
+# With this many values tracked a frequency is off by at most 0.1 percent of all rows.
+_TRACKED_VALUES = 3_000
+
+# The sketches of the scanning tasks first merge in this many groups, not all in one task.
+_MERGE_GROUPS = 512
 
 
 def distinct_buyers(online: DataFrame) -> DataFrame:
@@ -57,14 +60,20 @@ def frequent_values(raw: DataFrame, fields: Sequence[str], share: float = 0.01)
     The cut lies a quarter below ``share``, so that the sketch's error cannot hide such a value.
     """
     cut = 0.75 * share
-
-    def summary(field: str) -> str:
-        value = f"nullif(trim({field}), '')"
-        top = f"approx_top_k({value}, {ceil(1 / cut) + 1}, {_TRACKED_VALUES})"
-        return f"struct('{field}' AS field_name, {top} AS top, count({value}) AS total_rows)"
-
-    summaries = raw.agg(*exprs(fields=f"array({', '.join(map(summary, fields))})"))
-    values = summaries.selectExpr("inline(fields)").selectExpr(
-        "field_name", "inline(top) AS (key_value, estimated_rows)", "total_rows"
+    pairs = ", ".join(f"{number}, trim({field})" for number, field in enumerate(fields))
+    values = raw.selectExpr(
+        f"stack({len(fields)}, {pairs}) AS (field_no, value)",
+        f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
+    ).where("value <> ''")
+    groups = values.groupBy("field_no", "merge_group").agg(
+        *exprs(sketch=f"approx_top_k_accumulate(value, {_TRACKED_VALUES})", counted="count(*)")
+    )
+    merged = groups.groupBy("field_no").agg(
+        *exprs(sketch=f"approx_top_k_combine(sketch, {_TRACKED_VALUES})", total_rows="sum(counted)")
+    )
+    top = merged.selectExpr(
+        f"array({', '.join(map(repr, fields))})[field_no] AS field_name",
+        f"inline(approx_top_k_estimate(sketch, {ceil(1 / cut)})) AS (key_value, estimated_rows)",
+        "total_rows",
     )
-    return values.where(f"key_value IS NOT NULL AND estimated_rows >= {cut} * total_rows")
+    return top.where(f"estimated_rows >= {cut} * total_rows")

@@ -12,8 +12,9 @@ from starloom.core.sales import consecutive_sale_keys
 from starloom.functions.sql import UNKNOWN_KEY, exprs
 from starloom.model import core
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
+from starloom.model.star import LOPSIDED
 from starloom.model.table import VALIDITY, Table
-from starloom.operators.joins import lookup, union
+from starloom.operators.joins import Salt, lookup, union
 from starloom.plans.readback import linked_values, real_members, run_and_compare
 from starloom.sources.exports import read_table, sandbox
 from starloom.sources.warehouse import Warehouse
@@ -132,8 +133,10 @@ def core_sales_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
     members = ("product", "customer", "store", "employee", "reseller")
     shown = {name: {f"{name}_ref": "source_id"} for name in members} | {"geography": place}
     for name, take in shown.items():
-        parent = warehouse.read(core.SALES.links[f"{name}_3nf_id"])
-        sales = lookup(sales, parent, {f"{name}_3nf_id": f"{name}_surr_id"}, take)
+        parent = core.SALES.links[f"{name}_3nf_id"]
+        on = {f"{name}_3nf_id": parent.key}
+        salt = Salt(by="sales_surr_id") if parent in LOPSIDED else None
+        sales = lookup(sales, warehouse.read(parent), on, take, salt=salt)
     measures = ("sales_amount", "cost", "quantity", "unit_price")
     refs = (f"{name}_ref" for name in members)
     return sales.select("sales_surr_id", "sales_order_id", "order_dt", *measures, *refs, *place)

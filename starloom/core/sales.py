@@ -9,7 +9,7 @@ from starloom.functions.sql import UNKNOWN_KEY, extend, project
 from starloom.functions.text import business_key, member_key
 from starloom.model.core import PLACE
 from starloom.model.feeds import ONLINE, RESELLER
-from starloom.operators.joins import link, not_among, union
+from starloom.operators.joins import link, union, unseen
 from starloom.operators.numbering import with_row_numbers
 
 
@@ -100,5 +100,5 @@ def consecutive_sale_keys(online: DataFrame, stored: DataFrame, after: int) -> D
         sales_order_id=staged.ONLINE_SALE_ID,
         sales_month=month_of("full_date"),
     )
-    fresh = not_among(sales, stored, ["sales_order_id"])
+    fresh = unseen(sales, stored.select("sales_order_id").distinct(), ["sales_order_id"])
     return with_row_numbers(fresh, "sales_surr_id", ["sales_month", "sales_order_id"], after)

@@ -4,30 +4,20 @@ from pyspark.sql import DataFrame
 
 from starloom.core import staged
 from starloom.core.customers import TRACKED as CORE_TRACKED
-from starloom.core.customers import active_versions, current_customers, customer_states
+from starloom.core.customers import current_customers, customer_states
 from starloom.core.entities import described_resellers
-from starloom.functions.calendar import or_unknown_day
 from starloom.functions.sql import UNKNOWN_DAY, UNKNOWN_KEY, exprs, extend, project
 from starloom.functions.text import business_key, caseless_key, tidied, tidy
+from starloom.legacy import keys
 from starloom.model.feeds import ARRIVAL, ONLINE, RESELLER, Feed
 from starloom.model.star import PRODUCT_HIERARCHY
 from starloom.operators.dedupe import commonest_per_key, first_per_key
-from starloom.operators.joins import link, lookup, union
+from starloom.operators.joins import link, union
 
 # Here a move or a corrected first purchase also opens a new version of a customer.
 TRACKED = CORE_TRACKED | {"date_first_purchase": UNKNOWN_DAY, "geography_surr_id": UNKNOWN_KEY}
 
 _PLACE_PARTS = ("country", "state", "city", "geography_type")
-_TERRITORY_NK = business_key("sales_territory_key", prefix="AW")
-_EMPLOYEE_NK = business_key("employee_id", prefix="AW")
-_RESELLER_NK = business_key("reseller_key", prefix="AW")
-_STORE_NK = business_key("entity_key", prefix="CT")
-_NAMED_PRODUCT_NK = business_key("product_key", prefix="AW")
-_DESCRIBED_PRODUCT_NK = business_key("product_description", prefix="CT")
-
-
-def _source_id(label: str, value: str) -> str:
-    return f"concat('{label}=', {tidy(value)})"
 
 
 def _in_country(rows: DataFrame, known_countries: DataFrame) -> DataFrame:
@@ -88,7 +78,7 @@ def territories(reseller: DataFrame, known_countries: DataFrame) -> DataFrame:
         ),
     }
     members = staged.reseller_members(reseller, "sales_territory_key", values)
-    members = extend(members, territory_nk=_TERRITORY_NK, source_id=tidy("sales_territory_key"))
+    members = extend(members, territory_nk=keys.TERRITORY, source_id=tidy("sales_territory_key"))
     return _in_country(members, known_countries)
 
 
@@ -122,14 +112,14 @@ def products(reseller: DataFrame, online: DataFrame) -> DataFrame:
     }
     described = extend(
         staged.online_members(online, "product_description", values),
-        product_nk=_DESCRIBED_PRODUCT_NK,
-        source_id=_source_id("PRODUCT_DESC", "product_description"),
+        product_nk=keys.DESCRIBED_PRODUCT,
+        source_id=keys.source_id("PRODUCT_DESC", "product_description"),
     )
     values = {"product_key": "product_key", **tidied("product_name")}
     named = extend(
         staged.reseller_members(reseller.where(staged.NAMES_PRODUCT), "product_key", values),
-        product_nk=_NAMED_PRODUCT_NK,
-        source_id=_source_id("PRODUCT_KEY", "product_key"),
+        product_nk=keys.NAMED_PRODUCT,
+        source_id=keys.source_id("PRODUCT_KEY", "product_key"),
     )
     return union([described, named])
 
@@ -144,8 +134,8 @@ def employees(reseller: DataFrame) -> DataFrame:
     )
     return extend(
         staged.reseller_members(reseller.where("employee_id IS NOT NULL"), "employee_id", values),
-        employee_nk=_EMPLOYEE_NK,
-        source_id=_source_id("EMPLOYEE_KEY", "employee_id"),
+        employee_nk=keys.EMPLOYEE,
+        source_id=keys.source_id("EMPLOYEE_KEY", "employee_id"),
     )
 
 
@@ -153,8 +143,8 @@ def resellers(reseller: DataFrame, places: DataFrame) -> DataFrame:
     """One reseller per key, linked to its place."""
     return extend(
         _at_place(described_resellers(reseller), places),
-        reseller_nk=_RESELLER_NK,
-        source_id=_source_id("RESELLER_KEY", "reseller_key"),
+        reseller_nk=keys.RESELLER,
+        source_id=keys.source_id("RESELLER_KEY", "reseller_key"),
     )
 
 
@@ -170,8 +160,8 @@ def stores(online: DataFrame, places: DataFrame) -> DataFrame:
     # Buyers of one store live in many places, which is no conflict worth logging.
     return extend(
         _at_place(members.drop("conflicting"), places),
-        store_nk=_STORE_NK,
-        source_id=_source_id("ENTITY_KEY", "entity_key"),
+        store_nk=keys.STORE,
+        source_id=keys.source_id("ENTITY_KEY", "entity_key"),
     )
 
 
@@ -185,7 +175,7 @@ def customers(latest: DataFrame, places: DataFrame) -> DataFrame:
     return extend(
         _at_place(current_customers(latest), places),
         **ONLINE.lineage,
-        source_id=_source_id("CUSTOMER_LABEL", "customer_label"),
+        source_id=keys.source_id("CUSTOMER_LABEL", "customer_label"),
     )
 
 
@@ -209,71 +199,5 @@ def targets(
         source_id=business_key(*grain, prefix="TGT"),
     )
     rows = link(rows, days, {"target_date": "date_dt"}, "date_surr_id")
-    rows = link(rows, staff, {_EMPLOYEE_NK: "employee_nk"}, "employee_surr_id")
-    return link(rows, known_territories, {_TERRITORY_NK: "territory_nk"}, "territory_surr_id")
-
-
-def _unified_sales(reseller: DataFrame, online: DataFrame) -> DataFrame:
-    order = "sales_order_number"
-    through_resellers = project(
-        staged.reseller_sales(reseller, through="sales_territory_key"),
-        "quantity",
-        "unit_price",
-        sales_nk=business_key(order, "product_key", "sales_order_date", prefix="AW"),
-        order_nk=business_key(order, prefix="AW"),
-        order_no=order,
-        event_dt="sales_order_date",
-        sales_amt="total_sales",
-        cost_amt="cost",
-        product_nk=_NAMED_PRODUCT_NK,
-        reseller_nk=_RESELLER_NK,
-        employee_nk=_EMPLOYEE_NK,
-        territory_nk=_TERRITORY_NK,
-        **RESELLER.lineage,
-        source_id=_source_id("AW_ROW", order),
-    )
-    sold_online = project(
-        staged.online_sales(online),
-        "unit_price",
-        sales_nk=staged.ONLINE_SALE_ID,
-        order_nk=business_key(order, prefix="CT"),
-        order_no=order,
-        event_dt="full_date",
-        sales_amt="sales_amount",
-        product_nk=_DESCRIBED_PRODUCT_NK,
-        store_nk=_STORE_NK,
-        customer_label="trim(customer_label)",
-        **ONLINE.lineage,
-        source_id=_source_id("ONLINE_SALES_KEY", "online_sales_key"),
-    )
-    return union([through_resellers, sold_online])
-
-
-def sales(
-    reseller: DataFrame,
-    online: DataFrame,
-    days: DataFrame,
-    known_products: DataFrame,
-    customer_versions: DataFrame,
-    known_resellers: DataFrame,
-    staff: DataFrame,
-    known_stores: DataFrame,
-    known_territories: DataFrame,
-) -> DataFrame:
-    """Both channels' sales with their links. The customer link is a key and a start date."""
-    rows = link(_unified_sales(reseller, online), days, {"event_dt": "date_dt"}, "date_surr_id")
-    parents = {
-        "employee": staff,
-        "store": known_stores,
-        "territory": known_territories,
-        "product": known_products,
-        "reseller": known_resellers,
-    }
-    for name, members in parents.items():
-        rows = link(rows, members, [f"{name}_nk"], f"{name}_surr_id")
-    version = {"customer_surr_id": "customer_surr_id", "customer_start_dt": "start_dt"}
-    return extend(
-        lookup(rows, active_versions(customer_versions), ["customer_label"], version),
-        customer_surr_id=f"coalesce(customer_surr_id, {UNKNOWN_KEY})",
-        customer_start_dt=or_unknown_day("customer_start_dt"),
-    )
+    rows = link(rows, staff, {keys.EMPLOYEE: "employee_nk"}, "employee_surr_id")
+    return link(rows, known_territories, {keys.TERRITORY: "territory_nk"}, "territory_surr_id")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starloom.core.customers import latest_states
-from starloom.legacy import entities
+from starloom.legacy import entities, sales
 from starloom.model import legacy
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import Table
@@ -42,6 +42,6 @@ LEGACY_LOAD = Plan(
             tracked=entities.TRACKED,
         ),
         _insert(legacy.TARGETS, entities.targets, STAGED_RESELLER),
-        _insert(legacy.SALES, entities.sales, STAGED_RESELLER, STAGED_ONLINE),
+        _insert(legacy.SALES, sales.linked_sales, STAGED_RESELLER, STAGED_ONLINE),
     ],
 )

@@ -113,6 +113,9 @@ SALE_DIMENSIONS = {
 }
 DIMENSIONS = (DIM_DATES, *SALE_DIMENSIONS.values())
 
+# These grow too large to broadcast, and all the sales of one channel link to their member -1.
+LOPSIDED = (core.CUSTOMERS, core.RESELLERS, DIM_CUSTOMERS, DIM_RESELLERS)
+
 FCT_SALES = Table(
     "fct_sales_orders",
     {

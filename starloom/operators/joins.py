@@ -1,40 +1,44 @@
 """Lookups, anti-joins and unions.
 
 Nothing here is broadcast by hint, because customers, products and resellers grow with the sales.
-Spark broadcasts a side that it finds small enough and shuffles otherwise.
+Spark broadcasts a side that it finds small enough and shuffles otherwise. A key that is known to
+be hot is salted, and adaptive execution splits the partitions of any others.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import UNKNOWN_KEY, project
+from starloom.functions.sql import UNKNOWN_KEY, extend, project
 
 # Column names that are the same on both sides, or a mapping from this side to the other.
 Pairing = Sequence[str] | Mapping[str, str]
 
 
-def _paired(columns: Pairing) -> Mapping[str, str]:
-    return columns if isinstance(columns, Mapping) else {name: name for name in columns}
-
+class Salt(NamedTuple):
+    """Spread the rows of one ``hot`` value of a one-column key over many tasks.
 
-def _join(rows: DataFrame, other: DataFrame, on: Pairing, how: str, **values: str) -> DataFrame:
-    """Join on null-safe equality.
-
-    Besides matching nulls, null-safe keys give both sides a shuffle of their own even where one
-    comes out of an aggregate on the same columns. Adaptive execution splits the partition of a
-    hot key only in a join of that shape.
+    Attributes:
+        by: A column that varies among those rows.
+        hot: The value, as SQL. Its member is copied once per way.
+        ways: Into how many parts the rows fall.
     """
-    pairs = list(_paired(on).items())
-    keys = {f"_on_{number}": theirs for number, (_, theirs) in enumerate(pairs)}
-    matches = " AND ".join(f"({ours}) <=> _on_{number}" for number, (ours, _) in enumerate(pairs))
-    return rows.join(project(other, **keys, **values), F.expr(matches), how)
+
+    by: str
+    hot: str = UNKNOWN_KEY
+    ways: int = 1024
 
 
 def lookup(
-    rows: DataFrame, members: DataFrame, on: Pairing, take: Pairing, otherwise: str = "NULL"
+    rows: DataFrame,
+    members: DataFrame,
+    on: Pairing,
+    take: Pairing,
+    otherwise: str = "NULL",
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Add values of the matching member to each row. ``members`` has one row per key.
 
@@ -43,6 +47,8 @@ def lookup(
         take: New column names, mapped to SQL over ``members``.
         otherwise: The SQL value of the new columns where no member matches.
     """
+    if salt:
+        members, on = _salted(members, on, salt)
     taken = _paired(take)
     values = {f"_take_{name}": source for name, source in taken.items()}
     joined = _join(rows.alias("_rows"), members, on, "left", **values)
@@ -66,13 +72,34 @@ def not_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``not_among`` for keys that are never null and unique in ``stored``.
-
-    This spares the stored keys a shuffle, and rows that were just grouped by the key another.
-    """
+    """``not_among`` for keys that are never null and unique on both sides, in fewer shuffles."""
     return rows.join(stored.select(*on), list(on), "left_anti")
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _paired(columns: Pairing) -> Mapping[str, str]:
+    return columns if isinstance(columns, Mapping) else {name: name for name in columns}
+
+
+def _salted(members: DataFrame, on: Pairing, salt: Salt) -> tuple[DataFrame, Pairing]:
+    ((ours, theirs),) = _paired(on).items()
+    copies = f"explode(sequence(0, IF(({theirs}) = {salt.hot}, {salt.ways - 1}, 0)))"
+    way = f"IF(({ours}) = {salt.hot}, pmod(hash({salt.by}), {salt.ways}), 0)"
+    return extend(members, _way=copies), {ours: theirs, way: "_way"}
+
+
+def _join(rows: DataFrame, other: DataFrame, on: Pairing, how: str, **values: str) -> DataFrame:
+    """Join on null-safe equality.
+
+    Besides matching nulls, null-safe keys give both sides a shuffle of their own even where one
+    comes out of an aggregate on the same columns. Adaptive execution splits the partition of a
+    hot key only in a join of that shape.
+    """
+    pairs = list(_paired(on).items())
+    keys = {f"_on_{number}": theirs for number, (_, theirs) in enumerate(pairs)}
+    matches = " AND ".join(f"({ours}) <=> _on_{number}" for number, (ours, _) in enumerate(pairs))
+    return rows.join(project(other, **keys, **values), F.expr(matches), how)

@@ -8,6 +8,7 @@ from starloom.functions.measures import sales_totals
 from starloom.functions.sql import day_literal, exprs, project
 from starloom.model import core, star
 from starloom.model.feeds import FEEDS, STAGED_ONLINE, STAGED_RESELLER
+from starloom.operators.joins import Salt, lookup
 from starloom.plans.readback import linked_values
 from starloom.runs.drill import run_until_failure
 from starloom.runs.load import load_from_staging, load_warehouse
@@ -36,9 +37,15 @@ def warehouse_incremental_run(
     for run_at, days in ((first_run_at, early), (warehouse.run_at, f"NOT ({early})")):
         with redelivered(spark, data_dir, *FEEDS, days=days) as files:
             load_warehouse(spark, warehouse.folder, files, run_at)
-    version = ("customer_label", "occupation", "start_dt")
+    sales = lookup(
+        warehouse.read(star.FCT_SALES),
+        warehouse.read(star.DIM_CUSTOMERS),
+        on=["customer_surr_id"],
+        take=["customer_label", "occupation", "start_dt"],
+        salt=Salt(by="sales_order_surr_id"),
+    )
     return project(
-        linked_values(warehouse, warehouse.read(star.FCT_SALES), star.DIM_CUSTOMERS, *version),
+        sales,
         "sales_order_id",
         "sales_amount",
         "CAST(insert_dt AS DATE) AS load_dt",

@@ -6,8 +6,8 @@ from starloom.functions.calendar import month_of, or_unknown_day
 from starloom.functions.sql import UNKNOWN_KEY, exprs, extend, project
 from starloom.functions.text import business_key
 from starloom.model import core
-from starloom.model.star import SALE_DIMENSIONS
-from starloom.operators.joins import link
+from starloom.model.star import LOPSIDED, SALE_DIMENSIONS, core_id
+from starloom.operators.joins import Salt, link, lookup
 from starloom.star.dimensions import core_lineage
 
 
@@ -26,10 +26,11 @@ def sales_facts(sales: DataFrame, dates: DataFrame, *dimensions: DataFrame) -> D
         **core_lineage(core.SALES, fallback_id="sales_order_id"),
     )
     facts = link(facts, dates, {"sales_dt": "full_date"}, "date_surr_id")
-    for name, dimension in zip(SALE_DIMENSIONS, dimensions, strict=True):
-        core_id, key = f"{name}_3nf_id", f"{name}_surr_id"
-        keys = dimension.groupBy(core_id).agg(*exprs(**{key: f"max({key})"}))
-        facts = link(facts, keys, {f"coalesce({core_id}, {UNKNOWN_KEY})": core_id}, key)
+    for table, members in zip(SALE_DIMENSIONS.values(), dimensions, strict=True):
+        keys = members.groupBy(core_id(table)).agg(*exprs(**{table.key: f"max({table.key})"}))
+        on = {f"coalesce({core_id(table)}, {UNKNOWN_KEY})": core_id(table)}
+        salt = Salt(by="sales_3nf_id") if table in LOPSIDED else None
+        facts = lookup(facts, keys, on, [table.key], UNKNOWN_KEY, salt)
     return facts
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from starloom.functions.calendar import month_of
 from starloom.functions.measures import sales_totals
 from starloom.functions.sql import UNKNOWN_TEXT, day_literal, exprs
+from starloom.model.star import FCT_SALES, LOPSIDED
 from starloom.model.table import Table
-from starloom.operators.joins import lookup
+from starloom.operators.joins import Salt, lookup
 from starloom.sources.warehouse import Warehouse
 
 
@@ -27,8 +28,10 @@ def totals_by(
 
     A fact whose member the dimension lacks counts under 'n.a.'.
     """
-    facts = facts.select("sales_amount", "cost", *(dimension.key for dimension in attributes))
+    keys = (dimension.key for dimension in attributes)
+    facts = facts.select(FCT_SALES.key, "sales_amount", "cost", *keys)
     for dimension, names in attributes.items():
-        facts = lookup(facts, warehouse.read(dimension), [dimension.key], names, UNKNOWN_TEXT)
+        salt = Salt(by=FCT_SALES.key) if dimension in LOPSIDED else None
+        facts = lookup(facts, warehouse.read(dimension), [dimension.key], names, UNKNOWN_TEXT, salt)
     groups = facts.groupBy(*(name for names in attributes.values() for name in names))
     return groups.agg(*exprs(**sales_totals()))

@@ -36,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of exported tables: realistic ones in two sizes, awkward ones and ones without rows."""
+    """Folders of exported tables: realistic ones in two sizes, awkward ones and empty ones."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward, seed=1)
     write_awkward_tables(empty, seed=1, rows=0)

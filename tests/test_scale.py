@@ -12,7 +12,7 @@ from starloom.model.feeds import RESELLER
 from starloom.operators import sieve
 from starloom.operators.constraints import dangling_links
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.joins import lookup, not_among, union
+from starloom.operators.joins import Salt, lookup, not_among, union
 from starloom.sources.literals import no_rows
 from starloom.staging.rows import unstaged_sales
 from starloom.star.facts import sales_facts
@@ -40,13 +40,21 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(hot):
     assert "skew=true" in executed_plan(lookup(hot, sizes, ["key"], ["count"]))
 
 
+def test_a_salted_lookup_spreads_its_hot_key_without_adaptive_execution(spark, hot):
+    members = spark.range(-1, 20_000).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        salted = lookup(hot, members, ["key"], ["value"], salt=Salt(by="id"))
+        assert max(bag(salted, "spark_partition_id()").values()) < hot.count() / 20
+        assert bag(salted) == bag(lookup(hot, members, ["key"], ["value"]))
+
+
 def test_an_anti_join_splits_a_key_that_is_hot_on_both_sides(hot):
     assert "skew=true" in executed_plan(not_among(hot, hot, ["key"]))
 
 
-def test_the_sales_fact_splits_the_unknown_member_in_every_join(spark, hot):
+def test_the_sales_fact_splits_a_hot_member_in_every_join(spark, hot):
     names = list(star.SALE_DIMENSIONS)
-    ids = hot.selectExpr("id AS sales_surr_id", *(f"key AS {name}_3nf_id" for name in names))
+    ids = hot.selectExpr("id AS sales_surr_id", *(f"key + 1 AS {name}_3nf_id" for name in names))
     dimensions = [hot.selectExpr(f"id AS {n}_3nf_id", f"id AS {n}_surr_id") for n in names]
     sales = union([ids, no_rows(spark, core.SALES.columns)])
     facts = sales_facts(sales, no_rows(spark, star.DIM_DATES.columns), *dimensions)
