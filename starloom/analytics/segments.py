@@ -21,7 +21,7 @@ class _Trait(NamedTuple):
 
 
 # Counts and amounts have long tails, so they enter by their order of magnitude.
-_SPENDING = _Trait("asinh(sales)", "low spend", "high spend")
+_SPENDING = _Trait("signum(sales) * log1p(abs(sales))", "low spend", "high spend")
 _TRAITS = (
     _SPENDING,
     _Trait("ln(sale_count)", "occasional", "frequent"),
@@ -38,6 +38,9 @@ _EXTREME = 3
 # A segment is named after the traits in which its centre is at least this far from the average.
 _NOTABLE = 0.5
 
+_BUYERS_PER_TASK = 250_000
+_FEWEST_TASKS = 8
+
 
 def customer_segments(
     sales: DataFrame, customers: DataFrame, segments: int = 5, seed: int = 1
@@ -47,10 +50,10 @@ def customer_segments(
     Segments are numbered from the highest spending down and named after what sets them apart.
     """
     buyers = checkpoint(customer_totals(sales, customers, *_DEMOGRAPHICS))
-    if buyers.isEmpty():
-        clustered = extend(buyers, segment="1", segment_name="'average'")
+    if count := buyers.count():
+        clustered = _clustered(_with_features(buyers), count, segments, seed)
     else:
-        clustered = _clustered(_with_features(buyers), segments, seed)
+        clustered = extend(buyers, segment="1", segment_name="'average'")
     return clustered.select(
         "customer_label", "segment", "segment_name", *_DEMOGRAPHICS, "last_sale_dt", *TOTALS
     )
@@ -81,9 +84,12 @@ def _with_features(buyers: DataFrame) -> DataFrame:
     return buyers.withColumn("features", array_to_vector(F.expr(f"array({clipped})")))
 
 
-def _clustered(buyers: DataFrame, segments: int, seed: int) -> DataFrame:
+def _clustered(buyers: DataFrame, count: int, segments: int, seed: int) -> DataFrame:
+    # The first centres are drawn by position, so positions must follow from the data alone.
+    tasks = max(_FEWEST_TASKS, count // _BUYERS_PER_TASK)
+    placed = buyers.repartition(tasks, "customer_label").sortWithinPartitions("customer_label")
     # The block solver fails if fewer customers differ than there are segments.
-    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(buyers)
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(placed)
     centres = model.clusterCenters()
     spending = _TRAITS.index(_SPENDING)
     by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][spending])

@@ -52,16 +52,18 @@ class Plan:
     def run(self, warehouse: Warehouse) -> dict[Table, Loaded]:
         """Add missing default members, then run the phases in order.
 
-        An error is logged and ends the run. Each finished step stays committed, so running the
-        plan again completes it.
+        All steps see the same source rows, so a sale that a stream stages meanwhile cannot load
+        before its members. An error is logged and ends the run. Each finished step stays
+        committed, so running the plan again completes it.
         """
 
         def load(table: Table) -> Loaded:
             return self.step_for(table).run(warehouse)
 
         warehouse.log.info(self.job, "started")
+        sources = {source for step in self.steps for source in step.inputs} - set(self.tables)
         results = {}
-        with warehouse.log.errors_of(self.job):
+        with warehouse.log.errors_of(self.job), warehouse.holding(sources):
             if tables := [table for table in self.tables if table.default_member is not None]:
                 load_default_members(warehouse, tables)
             for phase in self.phases():

@@ -10,7 +10,8 @@ write that failed or is under way. Nothing is overwritten or deleted::
 """
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -43,6 +44,7 @@ class Warehouse:
         self.run_at = run_at or datetime.now(UTC).replace(tzinfo=None)
         self.log = RunLog(spark, files, self.run_at)
         self._commits = CommitRecords(files)
+        self._held: dict[Table, Commit] = {}
         self._scanned_keys: dict[tuple[Table, int], int] = {}
 
     @property
@@ -56,7 +58,17 @@ class Warehouse:
 
     def latest(self, table: Table) -> Commit:
         """The table's last commit."""
-        return self._commits.latest(table)
+        return self._held.get(table) or self._commits.latest(table)
+
+    @contextmanager
+    def holding(self, tables: Iterable[Table]) -> Iterator[None]:
+        """For a block, see ``tables`` as they are now, whatever other runs write to them."""
+        outer = self._held
+        self._held = outer | {table: self.latest(table) for table in tables}
+        try:
+            yield
+        finally:
+            self._held = outer
 
     def read(self, table: Table, after: int = 0) -> DataFrame:
         """The table's rows, or only those that entered it after version ``after``."""

@@ -57,17 +57,23 @@ def _extend_history(batch: Warehouse, online: DataFrame) -> int:
     opened = history.where("is_active = 'Y'").selectExpr(*states.columns)
     daily = last_per_key(union([opened, states]), ["customer_label", "start_dt"], list(LAST_SALE))
 
+    versions = versions_from_states(_without_late_states(daily), ["customer_label"], TRACKED)
+    before = batch.latest(CUSTOMER_HISTORY).counts.get("rows", 0)
+    closed = history.where("is_active = 'N'")
+    after = batch.write(CUSTOMER_HISTORY, union([closed, versions]), replace=True).counts["rows"]
+    return after - before
+
+
+def _without_late_states(daily: DataFrame) -> DataFrame:
+    """Keep a load day's state only if its sale is later than those of all days before.
+
+    Each state then carries the customer's latest sale, against which the next batch is judged.
+    """
     sale = struct(LAST_SALE)
-    daily = extend(
+    compared = extend(
         daily,
         so_far=f"max({sale}) OVER (PARTITION BY customer_label ORDER BY start_dt)",
         latest=f"max({sale}) OVER (PARTITION BY customer_label)",
     )
-    advancing = extend(
-        daily.where(f"{sale} = so_far"), **{name: f"latest.{name}" for name in LAST_SALE}
-    )
-    versions = versions_from_states(advancing, ["customer_label"], TRACKED)
-    before = batch.latest(CUSTOMER_HISTORY).counts.get("rows", 0)
-    closed = history.where("is_active = 'N'")
-    after = batch.write(CUSTOMER_HISTORY, union([closed, versions]), replace=True).counts["rows"]
-    return after - before
+    advancing = compared.where(f"{sale} = so_far")
+    return extend(advancing, **{name: f"latest.{name}" for name in LAST_SALE})

@@ -31,13 +31,16 @@ _PLAIN_TEXT = ["a", "a", "b", "A", " a ", "n.a."]
 _ODD_TEXT = [
     *("", " ", "N/A", " N/A", "n/a", "-1", "a|b", "a\t", "a ", "Straße", "STRASSE"),
     *('say "hi", twice', '"', "back\\slash\\", "two\nlines", "dos\r\nline", "lone\rreturn"),
-    *("#hash", "～", "\U0001f600", "NULL", "x" * 300),
+    *("#hash", "～", "\U0001f600", "NULL", "x" * 300, "it's", "nul\0, too"),
 ]
 _DAYS = [
     *(date(2021, 3, 14), date(2021, 3, 15), date(2021, 3, 16), date(2021, 6, 14)),
     *(date(2021, 6, 15), date(2022, 3, 1), date(2022, 12, 31), date(1900, 1, 1)),
 ]
-_AMOUNTS = ["0", "0", "10", "-10", "-1", "0.005", "0.0049", "19.9999", "1000000.5"]
+_AMOUNTS = [
+    *("0", "0", "10", "-10", "-1", "0.005", "0.0049", "19.9999", "1000000.5"),
+    *("999999999999999.9999", "-999999999999999.9999"),
+]
 _DELIVERY_DAYS = [date(2024, month, 1) for month in (2, 5, 6, 7, 8, 11)]
 _HAND_EDITED = {date(2024, 5, 1), date(2024, 8, 1)}
 

@@ -77,7 +77,7 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for a block."""
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():

@@ -12,7 +12,7 @@ from starloom.analytics.segments import customer_segments, segment_totals
 from starloom.model import core, star
 from starloom.reports.queries import report_customer_profit
 from starloom.sources.exports import read_table
-from tests.support import bag, rows_of, run_sql
+from tests.support import bag, configured, rows_of, run_sql
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -170,6 +170,15 @@ def test_customers_who_are_all_alike_form_one_segment(spark, buyers):
     assert bag(found, "segment", "segment_name") == {(1, "average"): buyers}
 
 
+def test_segments_do_not_depend_on_the_partitioning(spark, data_dirs):
+    def segments(partitions: int) -> Counter:
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": False}
+        with configured(spark, settings):
+            return bag(queries.customer_segments(spark, data_dirs["sample"]))
+
+    assert segments(2) == segments(5)
+
+
 def test_segments_hold_every_buyer_and_all_their_profit(spark, data_dir):
     buyers = report_customer_profit(spark, data_dir)
     segmented = queries.customer_segments(spark, data_dir)

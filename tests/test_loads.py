@@ -1,10 +1,12 @@
 """Single steps and plans over several runs."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from starloom.core import entities
 from starloom.core.load import CORE_LOAD
 from starloom.legacy.load import LEGACY_LOAD
 from starloom.model import core, star
@@ -25,7 +27,7 @@ def test_a_step_reads_each_staged_load_once(warehouse):
 
     def stores(online):
         seen.append(bag(online, "online_sales_key"))
-        return CORE_LOAD.step_for(core.STORES).build(online)
+        return entities.stores(online)
 
     step = Insert(core.STORES, stores, new=(STAGED_ONLINE,))
     for key in (1, 2):
@@ -96,6 +98,35 @@ def test_a_buyers_place_is_no_territory_whatever_its_type(warehouse):
     assert warehouse.read(core.EMPLOYEE_TERRITORY).isEmpty()
 
 
+def test_rows_staged_during_a_run_wait_for_the_next(warehouse):
+    def categories_while_a_stream_stages(online):
+        late = sale(2, product_subcategory_label="02", product_category_description="Garden")
+        store(warehouse.reopened(), STAGED_ONLINE, late)
+        return entities.product_categories(online)
+
+    plan = CORE_LOAD.needed_for(core.PRODUCT_SUBCATEGORIES)
+    overtaken = replace(plan.steps[0], build=categories_while_a_stream_stages)
+    store(warehouse, STAGED_ONLINE, sale(1))
+    Plan("overtaken", [overtaken, *plan.steps[1:]]).run(warehouse)
+    plan.run(warehouse)
+    links = bag(warehouse.read(core.PRODUCT_SUBCATEGORIES), "source_id", "product_category_surr_id")
+    assert links == {("-1", -1): 1, ("SUBCAT|02", 1): 1}
+
+
+def test_merging_the_loads_of_a_table_changes_nothing_downstream(warehouse):
+    plan = CORE_LOAD.needed_for(core.STORES, core.CUSTOMERS)
+    for key in (1, 2):
+        store(warehouse, STAGED_ONLINE, sale(key, entity_key=key, customer_label=key))
+        plan.run(warehouse)
+    before = {table: bag(warehouse.read(table)) for table in plan.tables}
+
+    for table in (STAGED_ONLINE, core.STORES):
+        warehouse.write(table, warehouse.read(table), replace=True)
+    plan.run(warehouse.reopened(APRIL))
+    assert len(warehouse.latest(core.STORES).loads) == 1
+    assert {table: bag(warehouse.read(table)) for table in plan.tables} == before
+
+
 def test_a_default_member_is_added_once(warehouse):
     tables = [star.DIM_CUSTOMERS, star.DIM_DATES]
     assert [load_default_members(warehouse, tables) for _ in range(2)] == [tables, []]
