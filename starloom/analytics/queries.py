@@ -7,7 +7,7 @@ from starloom.model.core import CUSTOMERS, SALES
 from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.star import DIM_GEOGRAPHY, DIM_PRODUCTS, DIM_STORES
 from starloom.operators.joins import union
-from starloom.sources.exports import read_table, read_tables
+from starloom.sources.exports import read_export, read_table, read_tables
 
 _MEMBER_KEYS = {
     ONLINE: ("customerlabel", "productdescription"),
@@ -38,7 +38,7 @@ def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and resellers that fill a percent or more of a feed."""
     return union(
-        sketches.frequent_values(read_table(spark, data_dir, feed.archive), fields)
+        sketches.frequent_values(read_export(spark, data_dir, feed.archive), fields)
         for feed, fields in _MEMBER_KEYS.items()
     )
 

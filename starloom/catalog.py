@@ -26,7 +26,7 @@ LAYERS = {"core": CORE_LOAD, "star": STAR_LOAD, "legacy": LEGACY_LOAD}
 TABLES = {
     table.name: table
     for tables in (
-        *((feed.archive, feed.quarantine, feed.accepted, feed.staged) for feed in FEEDS),
+        *((feed.quarantine, feed.accepted, feed.staged) for feed in FEEDS),
         *(plan.tables for plan in LAYERS.values()),
         STREAM_TABLES,
     )

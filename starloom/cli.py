@@ -1,6 +1,6 @@
 """Load a retail sales warehouse from CSV extracts, check it and report on it."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
@@ -157,7 +157,9 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query, result)
     query.add_argument("folder")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in QUERIES.items())
 
     command("sql", _sql, warehouse, result).add_argument("statement")
     return parser

@@ -26,10 +26,6 @@ class Plan:
         """The step that loads ``table``. Run by itself, it adds no default member."""
         return self.steps[self.tables.index(table)]
 
-    def then(self, later: "Plan") -> "Plan":
-        """This plan followed by ``later``, as one run under the later one's name."""
-        return Plan(later.job, self.steps + later.steps)
-
     def needed_for(self, *tables: Table) -> "Plan":
         """The part of the plan that loads ``tables`` and whatever they are derived from."""
         needed = set(tables)

@@ -8,7 +8,8 @@ from starloom.functions.sql import extend
 from starloom.model.table import Table
 from starloom.operators.history import Changes
 from starloom.operators.joins import union
-from starloom.sources.warehouse import Commit, Warehouse
+from starloom.sources.commits import Commit
+from starloom.sources.warehouse import Warehouse
 
 
 def as_new_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

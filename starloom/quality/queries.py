@@ -6,26 +6,27 @@ from starloom.model import core, star
 from starloom.model.feeds import FEEDS, ONLINE, STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.joins import union
 from starloom.quality import feeds, history, keys, layers, rules
-from starloom.sources.exports import read_present, read_table, read_tables
+from starloom.sources.exports import read_export, read_present, read_table, read_tables
 
 
 def check_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, blank, padded and unreadable values per feed, delivery and field."""
     return union(
-        feeds.field_profile(read_table(spark, data_dir, feed.archive), feed) for feed in FEEDS
+        feeds.field_profile(read_export(spark, data_dir, feed.archive), feed) for feed in FEEDS
     )
 
 
 def check_text_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed text that is longer than its field's declared width."""
     return union(
-        feeds.overlong_text(read_table(spark, data_dir, feed.archive), feed) for feed in FEEDS
+        feeds.overlong_text(read_export(spark, data_dir, feed.archive), feed) for feed in FEEDS
     )
 
 
 def check_online_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online sale keys that occur more than once in the feed and staging together."""
-    return feeds.repeated_online_keys(*read_tables(spark, data_dir, ONLINE.archive, STAGED_ONLINE))
+    raw = read_export(spark, data_dir, ONLINE.archive)
+    return feeds.repeated_online_keys(raw, read_table(spark, data_dir, STAGED_ONLINE))
 
 
 def check_reseller_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Rehearse recovery: make a run fail at the worst moment of a table's load."""
+"""Rehearse recovery: make a run fail at a chosen table."""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from starloom.model.table import Table
-from starloom.runs.load import load_from_staging
-from starloom.sources.warehouse import Commit, Warehouse
+from starloom.runs.load import WAREHOUSE_LOAD
+from starloom.sources.commits import Commit
+from starloom.sources.warehouse import Warehouse
 
 
 class DrillFailure(Exception):
@@ -14,23 +15,27 @@ class DrillFailure(Exception):
 
 
 class _FailingWarehouse(Warehouse):
-    def __init__(self, warehouse: Warehouse, failing: Table):
+    def __init__(self, warehouse: Warehouse, failing: Table, midway: bool):
         super().__init__(warehouse.spark, warehouse.folder, warehouse.run_at)
         self._failing = failing
+        self._midway = midway
 
     def write(self, table: Table, rows: DataFrame, **options) -> Commit:
-        if table is self._failing:
-            options["audit"] = self._fail
-        return super().write(table, rows, **options)
+        if table is not self._failing:
+            return super().write(table, rows, **options)
+        if not self._midway:
+            raise DrillFailure(f"the run stopped before writing {table.name}")
+        return super().write(table, rows, audit=self._fail)
 
     def _fail(self, _written: DataFrame) -> None:
         raise DrillFailure(f"the run stopped while writing {self._failing.name}")
 
 
-def run_until_failure(warehouse: Warehouse, table: Table) -> None:
-    """Load from staging, but stop once the files of ``table`` are written and not yet committed.
+def run_until_failure(warehouse: Warehouse, table: Table, midway: bool = True) -> None:
+    """Load core and star, but leave the warehouse and its log as a crash at ``table`` would.
 
-    The warehouse and its log are left as a crash at that moment would leave them.
+    The crash comes ``midway``, when the table's files are written and not yet committed, or else
+    before the write.
     """
     with suppress(DrillFailure):
-        load_from_staging(_FailingWarehouse(warehouse, table))
+        WAREHOUSE_LOAD.run(_FailingWarehouse(warehouse, table, midway))

@@ -7,11 +7,15 @@ from pyspark.sql import SparkSession
 
 from starloom.core.load import CORE_LOAD
 from starloom.model.table import Table
+from starloom.plans.plan import Plan
 from starloom.plans.steps import Loaded
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.load import Delivery, Files, stage_files
 from starloom.star.load import STAR_LOAD
 
+# Both layers as one plan, so that a dimension is merged as soon as its entity is loaded.
+WAREHOUSE_LOAD = Plan("load_warehouse", CORE_LOAD.steps + STAR_LOAD.steps)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -40,9 +44,4 @@ def load_warehouse(
     """
     warehouse = Warehouse(spark, folder, run_at)
     deliveries = stage_files(warehouse, files, full)
-    return RunReport(deliveries, load_from_staging(warehouse))
-
-
-def load_from_staging(warehouse: Warehouse) -> dict[Table, Loaded]:
-    """Bring the core layer and then the star up to date with what is staged."""
-    return CORE_LOAD.run(warehouse) | STAR_LOAD.run(warehouse)
+    return RunReport(deliveries, WAREHOUSE_LOAD.run(warehouse))

@@ -11,7 +11,7 @@ from starloom.model.feeds import FEEDS, STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.joins import Salt, lookup
 from starloom.plans.readback import linked_values
 from starloom.runs.drill import run_until_failure
-from starloom.runs.load import load_from_staging, load_warehouse
+from starloom.runs.load import WAREHOUSE_LOAD, load_warehouse
 from starloom.sources.exports import sandbox
 from starloom.staging.replay import redelivered
 
@@ -58,9 +58,9 @@ def warehouse_incremental_run(
 def warehouse_restart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per month and channel after a load that fails twice and is restarted each time."""
     warehouse = sandbox(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE)
-    run_until_failure(warehouse, core.SALES)
+    run_until_failure(warehouse, core.SALES, midway=False)
     run_until_failure(warehouse, star.FCT_SALES)
-    load_from_staging(warehouse)
+    WAREHOUSE_LOAD.run(warehouse.reopened(warehouse.run_at))
     counts = {"sale_count": "count(*)", "id_count": "count(DISTINCT sales_order_surr_id)"}
     groups = warehouse.read(star.FCT_SALES).groupBy("sales_month", *exprs(channel=_CHANNEL))
     return groups.agg(*exprs(**counts | sales_totals()))

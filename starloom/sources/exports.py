@@ -2,7 +2,7 @@
 
 The ``queries`` module of each package runs its jobs on such a folder. A job that writes does so
 in a sandbox: a new warehouse in the shared working space, with the exports attached. A job that
-only reads takes a warehouse's folder just as well.
+only reads loaded tables takes a warehouse's folder just as well.
 """
 
 from collections.abc import Iterator
@@ -21,15 +21,17 @@ RUN_AT = datetime(2025, 1, 15)
 EARLIER_RUN_AT = datetime(2023, 1, 1)
 
 
+def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """An exported table under its declared schema. A column that the export lacks is null."""
+    return spark.read.schema(ddl(table.columns)).parquet(export_path(data_dir, table))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Tables of a warehouse or of a folder of exports. A column that an export lacks is null."""
+    """Tables of a folder of exports, or of a warehouse, in which one never loaded is empty."""
     warehouse = Warehouse(spark, str(data_dir))
-    return [
-        warehouse.read(table)
-        if warehouse.latest(table).version or warehouse.log.exists()
-        else spark.read.schema(ddl(table.columns)).parquet(export_path(data_dir, table))
-        for table in tables
-    ]
+    if warehouse.log.exists() or any(warehouse.latest(table).version for table in tables):
+        return [warehouse.read(table) for table in tables]
+    return [read_export(spark, data_dir, table) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

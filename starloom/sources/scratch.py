@@ -17,13 +17,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     with _CHOOSING:
-        in_use = context.getCheckpointDir()
+        in_use = context.getCheckpointDir() or ""
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = _folder_of_this_process().name
-        if not in_use:
+        if not in_use.startswith(Folder(spark, folder).full_path):
             context.setCheckpointDir(folder)
     return folder
 

@@ -18,9 +18,10 @@ from starloom.functions.sql import extend
 from starloom.model.feeds import FEEDS, Feed
 from starloom.plans.audits import require_unique_keys
 from starloom.plans.threads import side_by_side
+from starloom.sources.commits import Commit
 from starloom.sources.deliveries import read_deliveries
 from starloom.sources.run_log import Entry
-from starloom.sources.warehouse import Commit, Warehouse
+from starloom.sources.warehouse import Warehouse
 from starloom.staging.rows import (
     distinct_sales,
     rows_per_delivery,
@@ -61,7 +62,7 @@ def stage_files(warehouse: Warehouse, files: Files, full: bool = False) -> list[
     Keyless rows are dropped. A delivery with an unreadable field or a malformed record is
     refused whole and does not keep the others from loading. Staging gains only the sales that it
     lacks, so a file can safely be loaded again. A ``full`` load replaces the table instead,
-    unless every delivery is refused.
+    unless there is no delivery to accept.
     """
     deliveries: list[Delivery] = []
 
@@ -100,7 +101,7 @@ def _stage_feed(
         raw = read_deliveries(warehouse.spark, feed, paths)
         deliveries = _inspect(raw, feed)
         refused = [delivery.day for delivery in deliveries if delivery.error]
-        if refused and len(refused) == len(deliveries):
+        if len(refused) == len(deliveries):
             return deliveries
 
         readable = raw.where(~F.col("delivery_dt").isin(refused)).where(f"NOT ({is_keyless(feed)})")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.feeds import FEEDS, ONLINE, RESELLER, Feed
 from starloom.operators.joins import union
-from starloom.sources.exports import read_table, sandbox
+from starloom.sources.exports import read_export, read_table, sandbox
 from starloom.staging import glance
 from starloom.staging.load import stage_files
 from starloom.staging.quarantine import split_feed
@@ -51,7 +51,7 @@ def online_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten raw rows of each feed."""
-    return union(glance.preview(read_table(spark, data_dir, feed.archive), feed) for feed in FEEDS)
+    return union(glance.preview(read_export(spark, data_dir, feed.archive), feed) for feed in FEEDS)
 
 
 def staged_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,6 @@ def _incremental_load(spark: SparkSession, data_dir: str, feed: Feed) -> DataFra
 
 def _quarantine(spark: SparkSession, data_dir: str, feed: Feed, *shown: str) -> DataFrame:
     warehouse = sandbox(spark, data_dir)
-    split_feed(warehouse, feed, read_table(spark, data_dir, feed.archive))
+    split_feed(warehouse, feed, read_export(spark, data_dir, feed.archive))
     rejected = warehouse.read(feed.quarantine)
     return rejected.select("delivery_dt", *shown, "reason", "field_name", "raw_value")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model.table import Table
-from starloom.sources.warehouse import Commit, Warehouse
+from starloom.sources.commits import Commit
+from starloom.sources.warehouse import Warehouse
 
 # Loads one batch into the warehouse and returns the number of rows affected.
 BatchLoad = Callable[[Warehouse, DataFrame], int]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.core.customers import RECENCY
 from starloom.model import core, star, streams
 from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, Feed
-from starloom.sources.exports import read_table, sandbox
+from starloom.sources.exports import read_export, read_table, sandbox
 from starloom.streaming import deliveries, facts, members
 from starloom.streaming.replay import INSTALMENTS, replay_deliveries, replay_loads
 
@@ -32,7 +32,7 @@ def stream_daily_sales(
     """Daily online totals per country once all files have arrived."""
     warehouse = sandbox(spark, data_dir)
     start = partial(deliveries.stream_daily_totals, warehouse)
-    replay_deliveries(read_table(spark, data_dir, ONLINE.archive), start, instalments)
+    replay_deliveries(read_export(spark, data_dir, ONLINE.archive), start, instalments)
     return warehouse.read(streams.DAILY_SALES)
 
 
@@ -78,5 +78,5 @@ def _online_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 def _staged(spark: SparkSession, data_dir: str, feed: Feed, instalments: int) -> DataFrame:
     warehouse = sandbox(spark, data_dir, feed.staged)
     start = partial(deliveries.stream_staging, warehouse, feed)
-    replay_deliveries(read_table(spark, data_dir, feed.archive), start, instalments)
+    replay_deliveries(read_export(spark, data_dir, feed.archive), start, instalments)
     return warehouse.written(feed.staged).selectExpr(*feed.accepted.columns)

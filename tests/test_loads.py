@@ -16,6 +16,7 @@ from starloom.plans.defaults import load_default_members
 from starloom.plans.plan import Plan
 from starloom.plans.steps import Insert
 from starloom.quality.rules import broken_rules
+from starloom.runs.load import WAREHOUSE_LOAD
 from starloom.star.load import STAR_LOAD
 from starloom.star.months import fact_months, months_of_calendar
 from tests.staged_rows import APRIL, MARCH, MAY, line, sale
@@ -160,7 +161,7 @@ def test_a_fact_with_a_dangling_link_is_refused_until_the_member_exists(warehous
     assert STAR_LOAD.step_for(star.FCT_TARGETS).run(warehouse).added == 1
 
 
-@pytest.mark.parametrize("plan", [CORE_LOAD.then(STAR_LOAD), LEGACY_LOAD], ids=["star", "legacy"])
+@pytest.mark.parametrize("plan", [WAREHOUSE_LOAD, LEGACY_LOAD], ids=["warehouse", "legacy"])
 def test_a_table_loads_after_its_inputs_and_parents(plan):
     ready = {STAGED_RESELLER, STAGED_ONLINE}
     for phase in plan.phases():

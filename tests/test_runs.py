@@ -4,12 +4,13 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom.model import core, star
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
-from starloom.quality.queries import check_table_rules
+from starloom.quality.queries import check_feed_fields, check_table_rules
 from starloom.runs.drill import run_until_failure
-from starloom.runs.load import load_from_staging
+from starloom.runs.load import WAREHOUSE_LOAD
 from starloom.sources.warehouse import Warehouse
 from starloom.star.slices import sales_between, totals_by
 from tests.staged_rows import APRIL, MARCH, line, sale
@@ -26,7 +27,7 @@ def first_run(spark, tmp_path_factory) -> tuple[Warehouse, dict]:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), MARCH)
     store(warehouse, STAGED_ONLINE, sale(1), sale(2, None))
     store(warehouse, STAGED_RESELLER, line("R1"), line("R1", product_key=2, employee_id="E2"))
-    load_from_staging(warehouse)
+    WAREHOUSE_LOAD.run(warehouse)
     return warehouse, _keys(warehouse)
 
 
@@ -39,7 +40,7 @@ def loaded(first_run) -> Warehouse:
     run_until_failure(warehouse, core.SALES)
     run_until_failure(warehouse, star.FCT_SALES)
     assert warehouse.read(star.FCT_SALES).count() == 3
-    load_from_staging(warehouse.reopened(APRIL))
+    WAREHOUSE_LOAD.run(warehouse.reopened(APRIL))
     return warehouse
 
 
@@ -107,6 +108,11 @@ def test_no_table_breaks_a_rule(spark, loaded):
     assert check_table_rules(spark, loaded.folder).collect() == []
 
 
+def test_a_check_of_feeds_that_the_folder_lacks_fails_rather_than_finding_nothing(spark, loaded):
+    with pytest.raises(AnalysisException, match="reseller_feed"):
+        check_feed_fields(spark, loaded.folder)
+
+
 def test_a_window_of_days_reads_only_its_months(loaded):
     window = sales_between(loaded.read(star.FCT_SALES), date(2024, 1, 21), date(2024, 2, 10))
     assert bag(window, "sales_order_id") == {"CT|n.a.|1": 1}

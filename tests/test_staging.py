@@ -64,12 +64,13 @@ def test_differing_lines_of_a_key_load_only_with_its_first_delivery(warehouse, t
     assert bag(warehouse.read(STAGED_RESELLER), "total_sales") == Counter([1, 2, 5])
 
 
-def test_a_full_load_replaces_staging_unless_all_of_it_is_refused(warehouse, tmp_path):
+def test_a_full_load_replaces_staging_unless_no_delivery_is_accepted(warehouse, tmp_path):
     store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
     flawed = write_extract(tmp_path / "2024-02-01.csv", ONLINE, _sale("one"))
     sound = write_extract(tmp_path / "2024-02-02.csv", ONLINE, _sale("1"))
 
-    stage_files(warehouse, {ONLINE: flawed}, full=True)
+    for path in (flawed, write_extract(tmp_path / "2024-02-03.csv", ONLINE)):
+        stage_files(warehouse, {ONLINE: path}, full=True)
     assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([9])
     stage_files(warehouse, {ONLINE: [flawed, sound]}, full=True)
     assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([1])

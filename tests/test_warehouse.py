@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from starloom.model.table import Table
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans.audits import require_unique_keys
-from starloom.sources.scratch import checkpoint, temporary_folder
+from starloom.sources.scratch import checkpoint, shared_folder, temporary_folder
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, logged, rows_of, store
 
@@ -164,3 +165,11 @@ def test_working_space_lies_in_the_sessions_checkpoint_folder(spark):
     with temporary_folder(spark, "trial") as folder:
         assert Path(folder) in shared.iterdir()
     assert not Path(folder).exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
