@@ -78,8 +78,9 @@ def watch_deliveries(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     A batch takes every file that has arrived, so move a delivery of several parts into the
     folder in one step and no batch will split it.
     """
-    rows = spark.readStream.schema(_file_schema(feed)).options(**_READING).csv(*_checked(folder))
-    return project(rows, "*", delivery_dt=_DELIVERY_DAY)
+    # By default Spark would ignore a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(_file_schema(feed)).options(**_READING, maxFileAge="36500d")
+    return project(reader.csv(*_checked(folder)), "*", delivery_dt=_DELIVERY_DAY)
 
 
 def write_deliveries(archived: DataFrame, folder: str) -> None:

@@ -16,7 +16,7 @@ from starloom.sources.files import Folder
 from starloom.sources.scratch import new_folder
 from starloom.sources.warehouse import Warehouse
 
-# Sandbox runs have fixed times, so that the same exports always give the same rows.
+# Sandbox runs have fixed times, so that the same exports always give the same stamps.
 RUN_AT = datetime(2025, 1, 15)
 EARLIER_RUN_AT = datetime(2023, 1, 1)
 

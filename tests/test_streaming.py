@@ -1,5 +1,6 @@
 """The streams under stops, late rows and different batch sizes, on made-up sales."""
 
+import os
 from collections import Counter
 from datetime import date
 
@@ -71,6 +72,15 @@ def test_daily_totals_count_each_sale_once_and_on_its_day(
     assert totals == {(date(2024, 1, 1), 2, 20, 1): 1}
 
 
+def test_a_file_made_long_ago_still_loads_when_it_is_moved_in(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_extract(inbox / "2024-02-01.csv", ONLINE, _sale("1"))
+    stream_staging(warehouse, ONLINE, str(inbox)).awaitTermination()
+    os.utime(write_extract(inbox / "2024-02-02.csv", ONLINE, _sale("2")), (86_400, 86_400))
+    stream_staging(warehouse, ONLINE, str(inbox)).awaitTermination()
+    assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([1, 2])
+
+
 def test_a_product_keeps_its_key_and_ignores_an_older_sale(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     states = []
