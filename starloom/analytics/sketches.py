@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from starloom.functions.calendar import month_of
 from starloom.functions.sql import exprs, project
 from starloom.functions.text import tidy
+from starloom.model.table import AMOUNT, TOTAL
 from starloom.reports.members import described
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1_000
 
@@ -38,19 +41,29 @@ def distinct_buyers(online: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile sale per source system and category."""
+    """The estimated median, 90th and 99th percentile sale per source system and category.
+
+    The sketch keeps fifteen digits of an amount, and so may round the very largest ones out of
+    their type. The group's exact extremes therefore bound each estimate.
+    """
     priced = sales.where("sales_amount IS NOT NULL")
     priced = described(priced, products, "product", category="product_category_description")
-    quantiles = f"percentile_approx(sales_amount, array(0.5, 0.9, 0.99), {_RANK_ACCURACY})"
-    groups = priced.groupBy("source_system", "category").agg(
-        *exprs(sale_count="count(*)", quantiles=quantiles)
+    shares = ", ".join(map(str, _QUANTILES.values()))
+    measures = exprs(
+        sale_count="count(*)",
+        lowest="min(sales_amount)",
+        highest="max(sales_amount)",
+        estimates=f"percentile_approx(DOUBLE(sales_amount), array({shares}), {_RANK_ACCURACY})",
     )
+
+    def amount(place: int) -> str:
+        estimate = f"CAST(estimates[{place}] AS {TOTAL})"
+        return f"CAST(least(greatest({estimate}, lowest), highest) AS {AMOUNT})"
+
     return project(
-        groups,
+        priced.groupBy("source_system", "category").agg(*measures),
         *("source_system", "category", "sale_count"),
-        p50="quantiles[0]",
-        p90="quantiles[1]",
-        p99="quantiles[2]",
+        **{name: amount(place) for place, name in enumerate(_QUANTILES)},
     )
 
 

@@ -33,11 +33,8 @@ def days_in_use(reseller: DataFrame, online: DataFrame) -> DataFrame:
         ),
         project(online, "full_date", has_sales="true", **tidied(*SEASON_NAMES)),
     ]
-    # The greatest of several strings needs a sort, so repeats are hashed away first.
-    variants = union(mentions).where("full_date IS NOT NULL").groupBy("full_date", *SEASON_NAMES)
-    distinct = variants.agg(*exprs(has_sales="bool_or(has_sales)"))
-    greatest = {name: f"max({name})" for name in ("has_sales", *SEASON_NAMES)}
-    return distinct.groupBy("full_date").agg(*exprs(**greatest))
+    days = union(mentions).where("full_date IS NOT NULL").groupBy("full_date")
+    return days.agg(*exprs(**{name: f"max({name})" for name in ("has_sales", *SEASON_NAMES)}))
 
 
 def dates(reseller: DataFrame, online: DataFrame, known_seasons: DataFrame) -> DataFrame:

@@ -17,21 +17,19 @@ def sales_facts(sales: DataFrame, dates: DataFrame, *dimensions: DataFrame) -> D
     A sale without a date falls on 1900-01-01, and a member that the star lacks becomes -1. Where
     a dimension holds a core id twice its greatest key stands, so no sale is ever doubled.
     """
-    facts = extend(
-        sales,
-        sales_3nf_id="sales_surr_id",
-        sales_dt=or_unknown_day("order_dt"),
-        sales_month=month_of(or_unknown_day("order_dt")),
-        profit="coalesce(sales_amount, 0) - coalesce(cost, 0)",
-        **core_lineage(core.SALES, fallback_id="sales_order_id"),
-    )
+    facts = extend(sales, sales_3nf_id="sales_surr_id", sales_dt=or_unknown_day("order_dt"))
     facts = link(facts, dates, {"sales_dt": "full_date"}, "date_surr_id")
     for table, members in zip(SALE_DIMENSIONS.values(), dimensions, strict=True):
         keys = members.groupBy(core_id(table)).agg(*exprs(**{table.key: f"max({table.key})"}))
         on = {f"coalesce({core_id(table)}, {UNKNOWN_KEY})": core_id(table)}
         salt = Salt(by="sales_3nf_id") if table in LOPSIDED else None
         facts = lookup(facts, keys, on, [table.key], UNKNOWN_KEY, salt)
-    return facts
+    return extend(
+        facts,
+        sales_month=month_of("sales_dt"),
+        profit="coalesce(sales_amount, 0) - coalesce(cost, 0)",
+        **core_lineage(core.SALES, fallback_id="sales_order_id"),
+    )
 
 
 def target_facts(targets: DataFrame, dates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from starloom.model import core, star
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
+from starloom.operators.joins import union
 from starloom.quality.queries import check_feed_fields, check_table_rules
 from starloom.runs.drill import run_until_failure
 from starloom.runs.load import WAREHOUSE_LOAD
@@ -99,6 +100,19 @@ def test_equal_targets_of_two_salespeople_are_one(loaded):
     assert bag(loaded.read(star.FCT_TARGETS), "source_id") == {"TGT|2024-01-01|500.0000": 1}
 
 
+def test_every_row_says_where_it_came_from(loaded):
+    lineage = ("source_system", "source_entity", "source_id IS NULL")
+    entities = union(loaded.read(table).selectExpr(*lineage) for table in core.ENTITIES.values())
+    assert set(bag(entities)) == {
+        ("MANUAL", "MANUAL", False),
+        ("BL_CL", "BL_CL", False),
+        ("SA_AW", "SRC_SALES", False),
+        ("SA_CT", "online_cb", False),
+        ("SA_CT", "SRC_ONLINE_SALES", False),
+    }
+    assert set(bag(loaded.read(star.FCT_SALES), *lineage)) == {("BL_3NF", "CE_SALES_ORDERS", False)}
+
+
 def test_the_failures_stay_in_the_log(loaded):
     entries = [entry[:2] for entry in logged(loaded, "load_fct_sales_orders")]
     assert entries == [("loaded", 3), ("error", 0), ("loaded", 2)]

@@ -58,7 +58,7 @@ def test_the_sales_fact_splits_a_hot_member_in_every_join(spark, hot):
     dimensions = [hot.selectExpr(f"id AS {n}_3nf_id", f"id AS {n}_surr_id") for n in names]
     sales = union([ids, no_rows(spark, core.SALES.columns)])
     facts = sales_facts(sales, no_rows(spark, star.DIM_DATES.columns), *dimensions)
-    assert executed_plan(facts).count("SortMergeJoin(skew=true)") == len(names)
+    assert executed_plan(facts).count("Join(skew=true)") == len(names)
 
 
 def test_staging_spreads_the_many_differing_lines_of_one_key_and_parses_them_once(spark, hot):

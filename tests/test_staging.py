@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, STAGED_RESELLER
+from starloom.model.feeds import FEEDS, ONLINE, RESELLER, STAGED_ONLINE, STAGED_RESELLER
+from starloom.sources.warehouse import Warehouse
 from starloom.staging.glance import preview
 from starloom.staging.load import stage_files
 from starloom.staging.quarantine import split_feed
+from starloom.staging.replay import redelivered
 from tests.support import bag, logged, rows_of, store, write_extract
 
 
@@ -64,6 +66,20 @@ def test_differing_lines_of_a_key_load_only_with_its_first_delivery(warehouse, t
     assert bag(warehouse.read(STAGED_RESELLER), "total_sales") == Counter([1, 2, 5])
 
 
+def test_deliveries_load_the_same_together_or_one_by_one(spark, warehouse, data_dirs):
+    one_by_one = Warehouse(spark, f"{warehouse.folder}-one-by-one", warehouse.run_at)
+    with redelivered(spark, data_dirs["awkward"], *FEEDS) as files:
+        together = stage_files(warehouse, files)
+        separately = [
+            delivery
+            for day in sorted({delivery.day for delivery in together})
+            for delivery in stage_files(one_by_one, {f: f"{files[f]}/*{day}" for f in FEEDS})
+        ]
+    assert separately == together
+    for feed in FEEDS:
+        assert bag(one_by_one.read(feed.staged)) == bag(warehouse.read(feed.staged))
+
+
 def test_a_full_load_replaces_staging_unless_no_delivery_is_accepted(warehouse, tmp_path):
     store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
     flawed = write_extract(tmp_path / "2024-02-01.csv", ONLINE, _sale("one"))
