@@ -1,6 +1,6 @@
 """The load of a whole layer."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from starloom.model.table import Table
@@ -38,6 +38,11 @@ class Plan:
         """The plan that leaves ``tables`` as they are."""
         return Plan(self.job, [step for step in self.steps if step.table not in tables])
 
+    def verifying_links(self) -> "Plan":
+        """The plan in which every table that has links must pass their audit."""
+        steps = [replace(step, verify_links=bool(step.table.links)) for step in self.steps]
+        return Plan(self.job, steps)
+
     def phases(self) -> list[list[Table]]:
         """The tables in groups that read only from earlier groups, and so can load together."""
         depth: dict[Table, int] = {}

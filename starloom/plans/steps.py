@@ -8,6 +8,7 @@ has read its inputs, so the next run reads only what came later, and any step ca
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from starloom.operators.joins import not_among, union, unseen
 from starloom.operators.sieve import keys_to_compare
 from starloom.plans.audits import require_resolved_links, require_unique_keys
 from starloom.plans.writes import as_new_rows, write_changes
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Audit, Warehouse
 
 
 class Incoming(NamedTuple):
@@ -53,6 +54,7 @@ class Step(ABC):
         build: Derives the incoming rows from the ``new`` tables and then the ``whole`` ones.
         new: Inputs of which the step needs only the rows that it has not read yet.
         whole: Inputs that it needs in full.
+        verify_links: Whether to check that every written link resolves before the commit.
     """
 
     table: Table
@@ -60,6 +62,7 @@ class Step(ABC):
     _: KW_ONLY
     new: tuple[Table, ...] = ()
     whole: tuple[Table, ...] = ()
+    verify_links: bool = False
 
     @property
     def inputs(self) -> tuple[Table, ...]:
@@ -90,6 +93,9 @@ class Step(ABC):
         unread = [warehouse.read(new, after=self._read_up_to(warehouse, new)) for new in self.new]
         return Incoming(self.build(*unread, *map(warehouse.read, self.whole)), unread, progress)
 
+    def _audits(self, warehouse: Warehouse) -> list[Audit]:
+        return [partial(require_resolved_links, warehouse, self.table)] if self.verify_links else []
+
     @abstractmethod
     def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
         """Write the incoming rows."""
@@ -102,30 +108,24 @@ class Insert(Step):
     If the rows have a boolean ``conflicting``, the log says for how many new keys it is set.
 
     Attributes:
-        verify_unique: Whether to check the written keys before the load is published.
-        verify_links: Whether to check likewise that every written link resolves.
+        verify_unique: Whether to check the written keys before the commit.
     """
 
     verify_unique: bool = False
-    verify_links: bool = False
 
     def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
         table, rows = self.table, incoming.rows
         stored = keys_to_compare(warehouse.read(table), rows, table.natural_key, incoming.unread)
         lacking = not_among if self._keys_may_repeat(warehouse) else unseen
-
-        def audit(written: DataFrame) -> None:
-            if self.verify_unique:
-                require_unique_keys(table, written, stored)
-            if self.verify_links:
-                require_resolved_links(warehouse, table, written)
-
+        audits = self._audits(warehouse)
+        if self.verify_unique:
+            audits.append(lambda written: require_unique_keys(table, written, stored))
         counts = warehouse.write(
             table,
             as_new_rows(warehouse, table, lacking(rows, stored, table.natural_key)),
             count={"conflicts": "conflicting"} if "conflicting" in rows.columns else None,
             progress=incoming.progress,
-            audit=audit if self.verify_unique or self.verify_links else None,
+            audits=audits,
         ).counts
         message = f"inserted={counts['rows']}"
         if "conflicts" in counts:
@@ -154,7 +154,13 @@ class Merge(Step):
 
     def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
         changes = upsert(warehouse.read(self.table), incoming.rows, self.table.natural_key)
-        counts = write_changes(warehouse, self.table, changes, progress=incoming.progress).counts
+        counts = write_changes(
+            warehouse,
+            self.table,
+            changes,
+            progress=incoming.progress,
+            audits=self._audits(warehouse),
+        ).counts
         added, changed = counts["added"], counts["changed"]
         return Loaded(added, changed, f"inserted={added}, updated={changed}")
 
@@ -183,8 +189,14 @@ class KeepHistory(Step):
             self.closes_days_before,
             self.exempt,
         )
-        count = {"reopened": "reopened"}
-        counts = write_changes(warehouse, self.table, changes, count, incoming.progress).counts
+        counts = write_changes(
+            warehouse,
+            self.table,
+            changes,
+            count={"reopened": "reopened"},
+            progress=incoming.progress,
+            audits=self._audits(warehouse),
+        ).counts
         added, closed, reopened = counts["added"], counts["changed"], counts["reopened"]
         message = f"new={added - reopened}, closed={closed}, reopened={reopened}"
         return Loaded(added, closed, message)

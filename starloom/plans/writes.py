@@ -1,6 +1,6 @@
 """What batch steps and streams alike do to the rows that they write."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from starloom.model.table import Table
 from starloom.operators.history import Changes
 from starloom.operators.joins import union
 from starloom.sources.commits import Commit
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Audit, Warehouse
 
 
 def as_new_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -22,8 +22,10 @@ def write_changes(
     warehouse: Warehouse,
     table: Table,
     changes: Changes,
+    *,
     count: Mapping[str, str] | None = None,
     progress: Mapping[str, int] | None = None,
+    audits: Sequence[Audit] = (),
 ) -> Commit:
     """Replace the table with its stored and added rows, counting the added and the changed."""
     stored = extend(changes.stored, update_dt=f"IF(changed, {warehouse.stamp}, update_dt)")
@@ -35,4 +37,5 @@ def write_changes(
         replace=True,
         count={"added": "changed IS NULL", "changed": "changed", **(count or {})},
         progress=progress,
+        audits=audits,
     )

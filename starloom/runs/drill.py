@@ -25,7 +25,7 @@ class _FailingWarehouse(Warehouse):
             return super().write(table, rows, **options)
         if not self._midway:
             raise DrillFailure(f"the run stopped before writing {table.name}")
-        return super().write(table, rows, audit=self._fail)
+        return super().write(table, rows, audits=[self._fail])
 
     def _fail(self, _written: DataFrame) -> None:
         raise DrillFailure(f"the run stopped while writing {self._failing.name}")

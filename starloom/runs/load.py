@@ -14,7 +14,7 @@ from starloom.staging.load import Delivery, Files, stage_files
 from starloom.star.load import STAR_LOAD
 
 # Both layers as one plan, so that a dimension is merged as soon as its entity is loaded.
-WAREHOUSE_LOAD = Plan("load_warehouse", CORE_LOAD.steps + STAR_LOAD.steps)
+WAREHOUSE_LOAD = Plan("load_warehouse", CORE_LOAD.steps + STAR_LOAD.steps).verifying_links()
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ def load_warehouse(
     """Stage the extract files, then bring the core layer and the star up to date.
 
     The same call builds a new warehouse, adds later files to a loaded one, and finishes a run
-    that stopped. ``full`` replaces staging; what the later layers already hold stays.
+    that stopped. ``full`` replaces staging; what the later layers already hold stays. A table is
+    committed only if its links resolve, and the sales and targets only if their ids are unique.
     """
     warehouse = Warehouse(spark, folder, run_at)
     deliveries = stage_files(warehouse, files, full)

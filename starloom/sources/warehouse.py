@@ -27,6 +27,9 @@ from starloom.sources.files import Folder
 from starloom.sources.literals import no_rows
 from starloom.sources.run_log import RunLog
 
+# Gets written rows before anyone else sees them, and raises to refuse them.
+Audit = Callable[[DataFrame], None]
+
 
 class Warehouse:
     """A warehouse folder, opened for one run. A table has one writer at a time.
@@ -115,7 +118,7 @@ class Warehouse:
         replace: bool = False,
         count: Mapping[str, str] | None = None,
         progress: Mapping[str, int] | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audits: Sequence[Audit] = (),
     ) -> Commit:
         """Append rows to the table, or ``replace`` its rows, as one commit.
 
@@ -124,15 +127,17 @@ class Warehouse:
         Args:
             count: Filters, by name, whose rows are counted during the write.
             progress: Source positions to store in the same commit as the rows.
-            audit: Gets the written rows before anyone else sees them, and raises to refuse them.
+            audits: What the rows must pass to be committed.
         """
         before, last_key = self.latest(table), self.last_key(table)
         version = before.version + 1
         load = Load(version, id=f"{version:06d}-{uuid4().hex[:8]}")
         counts = self._write_load(table, _laid_out(rows, table, last_key), load, count or {})
         added = (load,) if counts["rows"] else ()
-        if audit and added:
-            audit(self._read_loads(table, added))
+        if audits and added:
+            written = self._read_loads(table, added)
+            for audit in audits:
+                audit(written)
         commit = Commit(
             version=version,
             loads=added if replace else before.loads + added,

@@ -88,7 +88,7 @@ def stage_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, full: bool = F
         table,
         extend(sales, **feed.constants, ta_insert_dt=warehouse.stamp),
         replace=full,
-        audit=partial(require_unique_keys, table) if feed.one_row_per_key else None,
+        audits=[partial(require_unique_keys, table)] if feed.one_row_per_key else [],
     )
 
 

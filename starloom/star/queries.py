@@ -18,8 +18,8 @@ from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import TOTAL, VALIDITY, Table
 from starloom.operators.joins import lookup, union
 from starloom.plans.defaults import load_default_members
+from starloom.plans.plan import Plan
 from starloom.plans.readback import linked_values, real_members, run_and_compare
-from starloom.runs.load import WAREHOUSE_LOAD
 from starloom.sources.exports import read_table, read_tables, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
 from starloom.star.load import STAR_LOAD
@@ -205,6 +205,7 @@ def _merged(warehouse: Warehouse, dimension: Table, *columns: str) -> DataFrame:
 
 def _loaded_twice(spark: SparkSession, data_dir: str, table: Table, *staging: Table) -> Warehouse:
     warehouse = sandbox(spark, data_dir)
+    plan = Plan(STAR_LOAD.job, CORE_LOAD.steps + STAR_LOAD.steps).needed_for(table)
     for run in two_runs(warehouse, data_dir, *staging):
-        WAREHOUSE_LOAD.needed_for(table).run(run)
+        plan.run(run)
     return warehouse

@@ -161,6 +161,15 @@ def test_a_fact_with_a_dangling_link_is_refused_until_the_member_exists(warehous
     assert STAR_LOAD.step_for(star.FCT_TARGETS).run(warehouse).added == 1
 
 
+@pytest.mark.parametrize("table", [core.PRODUCTS, star.DIM_DATES], ids=lambda table: table.name)
+def test_a_whole_run_audits_the_links_of_entities_and_dimensions_too(warehouse, table):
+    store(warehouse, STAGED_ONLINE, sale(1))
+    store(warehouse, core.DATES, {"full_date": "2024-01-01", "season_surr_id": 7})
+    with pytest.raises(ConstraintViolation, match=f"{table.name} would link to missing members"):
+        WAREHOUSE_LOAD.step_for(table).run(warehouse)
+    assert warehouse.read(table).isEmpty()
+
+
 @pytest.mark.parametrize("plan", [WAREHOUSE_LOAD, LEGACY_LOAD], ids=["warehouse", "legacy"])
 def test_a_table_loads_after_its_inputs_and_parents(plan):
     ready = {STAGED_RESELLER, STAGED_ONLINE}

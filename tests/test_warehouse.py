@@ -61,7 +61,7 @@ def test_a_refused_write_leaves_nothing_visible(spark, warehouse, table):
     rows = rows_of(spark, table, {"month": "2024-01-01"} if table.partition_by else {})
     warehouse.write(table, rows)
     with pytest.raises(ConstraintViolation, match="1 rows"):
-        warehouse.write(table, rows, replace=True, audit=refuse)
+        warehouse.write(table, rows, replace=True, audits=[refuse])
     assert len(_files(warehouse, table.name)) == 2
     assert bag(warehouse.reopened().read(table), "id") == Counter([1])
 
@@ -92,7 +92,7 @@ def test_of_two_runs_that_write_at_once_the_later_fails(spark, warehouse):
         store(warehouse.reopened(), COLOURS, *_named("first"))
 
     with pytest.raises(FileExistsError):
-        warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named("second")), audit=overtake)
+        warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named("second")), audits=[overtake])
     assert bag(warehouse.read(COLOURS), "name") == Counter(["first"])
 
 
@@ -103,8 +103,8 @@ def test_the_audit_refuses_a_key_that_would_be_stored_twice(spark, warehouse, na
 
     store(warehouse, COLOURS, *_named("red", "old", "old"))
     with pytest.raises(ConstraintViolation, match=names[0]):
-        warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named(*names)), audit=audit)
-    warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named("green")), audit=audit)
+        warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named(*names)), audits=[audit])
+    warehouse.write(COLOURS, rows_of(spark, COLOURS, *_named("green")), audits=[audit])
 
 
 def test_attached_rows_are_read_in_place_and_never_touched(spark, warehouse, tmp_path):
