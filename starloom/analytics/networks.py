@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.measures import sales_totals, total
+from starloom.functions.measures import sales_totals
 from starloom.functions.sql import UNKNOWN_KEY, UNKNOWN_TEXT, exprs, project
 from starloom.functions.text import list_items
-from starloom.operators.graphs import ancestors, connected_components
+from starloom.operators.components import connected_components
+from starloom.operators.hierarchies import subtree_totals
 from starloom.operators.joins import lookup
 from starloom.reports.members import by_core_id
 from starloom.sources.scratch import checkpoint
@@ -22,18 +23,21 @@ def store_hierarchy_totals(dim_stores: DataFrame, sales: DataFrame) -> DataFrame
     parents = named.agg(*exprs(parent="min(store_3nf_id)"))
     tree = lookup(stores, parents, {"store_parent_entity": "entity_description"}, ["parent"])
 
-    sold = sales.groupBy(*exprs(node="store_3nf_id")).agg(*exprs(**sales_totals()))
-    members = ancestors(project(tree, "parent", node="store_3nf_id")).join(sold, "node", "left")
-    totals = members.groupBy(*exprs(store_3nf_id="ancestor")).agg(
-        *exprs(
-            member_count="count(*)",
-            levels_below="max(steps)",
-            own_sales=total("IF(steps = 0, sales, NULL)"),
-            total_sales=total("sales"),
-            total_profit=total("profit"),
-        )
+    sold = sales.groupBy("store_3nf_id").agg(*exprs(**sales_totals()))
+    own = checkpoint(lookup(tree, sold, ["store_3nf_id"], ["sales", "profit"], otherwise="0"))
+    nodes = project(own, "parent", "sales", "profit", node="store_3nf_id", members="1L")
+    totals = project(
+        subtree_totals(nodes, ["members", "sales", "profit"]),
+        store_3nf_id="node",
+        member_count="members",
+        levels_below="height",
+        total_sales="sales",
+        total_profit="profit",
+    )
+    return own.join(totals, "store_3nf_id").selectExpr(
+        *("store_3nf_id", "entity_description", "member_count", "levels_below"),
+        *("sales AS own_sales", "total_sales", "total_profit"),
     )
-    return stores.select("store_3nf_id", "entity_description").join(totals, "store_3nf_id")
 
 
 def territory_groups(reseller: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Hierarchies and connected groups, in a number of passes that grows with the log of the depth.
+"""Connected groups, in a number of passes that grows with the log of their size.
 
 Each pass is checkpointed, so plans stay short and a lost executor repeats one pass at most.
 """
@@ -6,27 +6,10 @@ Each pass is checkpointed, so plans stay short and a lost executor repeats one p
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, project
-from starloom.operators.joins import lookup, union
+from starloom.operators.joins import lookup
 from starloom.sources.scratch import checkpoint
 
 
-def ancestors(nodes: DataFrame) -> DataFrame:
-    """The bridge table of a hierarchy given as one ``node, parent`` row per node.
-
-    Returns ``node, ancestor, steps``, with each node as its own ancestor at 0 steps. In a cycle
-    ``steps`` is the first time that the ancestor is reached. Each pass doubles the reach.
-    """
-    selves = project(nodes, "node", ancestor="node", steps="0")
-    parents = project(nodes.where("parent <> node"), "node", ancestor="parent", steps="1")
-    bridge, reach = checkpoint(union([selves, parents])), 1
-    while not (farthest := bridge.where(f"steps = {reach}")).isEmpty():
-        onward = project(bridge, "ancestor", via="node", steps=f"steps + {reach}")
-        extended = project(farthest, "node", via="ancestor").join(onward, "via").drop("via")
-        paths = union([bridge, extended]).groupBy("node", "ancestor")
-        bridge, reach = checkpoint(paths.agg(*exprs(steps="min(steps)"))), reach * 2
-    return bridge
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``node, other`` edges with the least node of their component.
 

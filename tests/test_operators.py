@@ -1,14 +1,15 @@
 """The general operators against brute force, on random rows with many ties and nulls."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
+from starloom.operators.components import connected_components
 from starloom.operators.constraints import ConstraintViolation, dangling_links, require_none
 from starloom.operators.dedupe import commonest_per_key, first_per_key, last_per_key
-from starloom.operators.graphs import ancestors, connected_components
+from starloom.operators.hierarchies import subtree_totals
 from starloom.operators.history import apply_snapshot, upsert, versions_from_states
 from starloom.operators.intervals import version_on_day
 from starloom.operators.joins import among, link, not_among
@@ -153,18 +154,28 @@ def test_version_on_day_with_overlaps_gaps_and_inverted_periods(spark, dice):
     assert bag(found) == expected
 
 
-def test_ancestors_in_a_deep_chain_and_in_cycles(spark, dice):
-    parents = {node: node - 1 if node else None for node in range(20)}
-    parents |= {node: dice.choice([None, *range(18, 45)]) for node in range(20, 45)}
-    parents |= {45: 45, 46: 47, 47: 48, 48: 46, 49: 46}
+@pytest.mark.parametrize("cycle_lengths", [[], [1, 2, 3], [4, 11]])
+def test_subtree_totals_in_a_deep_chain_and_in_cycles(spark, dice, cycle_lengths):
+    names = dice.sample(range(1000), 90)
+    parents = {names.pop(): None}
+    for length in cycle_lengths:
+        cycle = [names.pop() for _ in range(length)]
+        parents |= zip(cycle, cycle[1:] + cycle[:1], strict=True)
+    for number, node in enumerate(names):
+        parents[node] = list(parents)[-1] if number > 50 else dice.choice(list(parents))
 
-    expected = Counter()
+    arrivals = defaultdict(dict)
     for node in parents:
         path = [node]
         while parents[path[-1]] not in (None, *path):
             path.append(parents[path[-1]])
-        expected.update((node, ancestor, steps) for steps, ancestor in enumerate(path))
-    assert bag(ancestors(frame(spark, parents.items(), node="int", parent="int"))) == expected
+        for steps, ancestor in enumerate(path):
+            arrivals[ancestor][node] = steps
+    nodes = frame(spark, parents.items(), node="int", parent="int")
+    found = subtree_totals(nodes.selectExpr("*", "1L AS size", "node AS value"), ["size", "value"])
+    assert bag(found) == Counter(
+        (node, max(steps.values()), len(steps), sum(steps)) for node, steps in arrivals.items()
+    )
 
 
 def test_connected_components_of_a_long_path_and_random_edges(spark, dice):
