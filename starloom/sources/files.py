@@ -28,21 +28,21 @@ class Folder:
         """Whether the folder has that file or subfolder."""
         return self._system.exists(self._at(name))
 
-    def read(self, name: str) -> str:
-        """The text of a file."""
+    def read(self, name: str) -> bytes:
+        """The content of a file."""
         stream = self._system.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a new file appear whole. An existing file is never replaced."""
         parent, _, _ = name.rpartition("/")
         draft, final = self._at(f"{parent}/_draft-{uuid4().hex}"), self._at(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

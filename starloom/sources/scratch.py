@@ -1,6 +1,7 @@
 """Working space that every executor can reach: the folder named in ``spark.checkpoint.dir``."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
@@ -10,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.files import Folder
 
+# Computes rows once, and returns them as read from shared storage.
+Save = Callable[[DataFrame], DataFrame]
+
 _CHOOSING = Lock()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,3 +52,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
+    """Give a job of many steps a way to save its interim results, which go when the block ends.
+
+    Unlike checkpoints they are compressed, can be read by column and have a known size. Once one
+    is written, no retry can need the shuffles that led to it, so these are released at once.
+    """
+    with temporary_folder(spark, purpose) as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid4().hex}"
+            with _releasing_shuffles(spark):
+                rows.write.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield save
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _CHOOSING:
+        was_off = spark.conf.get(_RELEASE_SHUFFLES) != "true"
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _CHOOSING:
+                spark.conf.set(_RELEASE_SHUFFLES, "false")
