@@ -96,7 +96,9 @@ def merge_symbols(text: str, costs: dict[str, float]) -> list[str]:
     return list(filter(None, symbols))
 
 
-class _Codec:
+class PieceCodec:
+    """A model's encoder and decoder for batches, of which each worker process keeps one."""
+
     def __init__(self, model: bytes, check: bool):
         self._vocabulary = PieceVocabulary(model)
         self._library = library = self._vocabulary.library
@@ -117,6 +119,7 @@ class _Codec:
         self._visible = np.array([bool(surface) for surface in surfaces])
 
     def encode(self, texts: list[str]) -> Ragged:
+        """The ids of each text."""
         ids = self._memo.ids(self._vocabulary.pre_tokens(texts))
         if not self._vocabulary.byte_ids:
             ids = self._one_id_per_unknown_run(ids)
@@ -142,6 +145,7 @@ class _Codec:
         return _where(ids, known | run_starts(ids.values) | run_starts(ids.owners()))
 
     def decode(self, ids: Ragged) -> list[str]:
+        """The text of each list of ids."""
         if ((ids.values < 0) | (ids.values >= len(self._visible))).any():
             raise ValueError("an id lies outside the vocabulary")
         shown = _where(ids, self._visible[ids.values])
@@ -155,8 +159,8 @@ class _Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(model: bytes, check: bool) -> _Codec:
-    return _Codec(model, check)
+def _codec(model: bytes, check: bool) -> PieceCodec:
+    return PieceCodec(model, check)
 
 
 def _where(ids: Ragged, wanted: np.ndarray) -> Ragged:

@@ -253,8 +253,8 @@ def _write_shards(
                 }
                 start, offset = start + counts.sum(), offset + lengths.sum()
 
-    schema = "part int, doc_no long, start long, n_tokens long, shard string, offset long, length long"
-    return map_partitions(ordered, write, schema)
+    entry = "start long, n_tokens long, shard string, offset long, length long"
+    return map_partitions(ordered, write, f"part int, doc_no long, {entry}")
 
 
 def _with_starts(entries: DataFrame) -> DataFrame:
