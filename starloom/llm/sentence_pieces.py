@@ -10,6 +10,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -142,16 +143,22 @@ class PieceCodec:
 
     def _one_id_per_unknown_run(self, ids: Ragged) -> Ragged:
         known = ids.values != self._library.unk_id()
-        return _where(ids, known | run_starts(ids.values) | run_starts(ids.owners()))
+        wanted = known | run_starts(ids.values) | run_starts(ids.owners())
+        return Ragged.of_sizes(ids.values[wanted], Ragged(wanted, ids.offsets).sums())
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each list of ids."""
         if ((ids.values < 0) | (ids.values >= len(self._visible))).any():
             raise ValueError("an id lies outside the vocabulary")
-        shown = _where(ids, self._visible[ids.values])
-        shown.values[shown.offsets[:-1][shown.sizes() > 0]] += len(self._visible)
-        surfaces = pa.LargeListArray.from_arrays(shown.offsets, self._surfaces.take(shown.values))
-        texts = [_as_text(data) for data in pc.binary_join(surfaces, b"").to_pylist()]
+        is_visible, surfaces = self._visible[ids.values], ids.values.copy()
+        visible = np.append(np.flatnonzero(is_visible), len(surfaces))
+        openings = visible[np.searchsorted(visible, ids.offsets[:-1])]
+        surfaces[openings[openings < ids.offsets[1:]]] += len(self._visible)
+        # Bytes on two sides of a control id don't make a character.
+        cuts = np.union1d(ids.offsets, np.flatnonzero(~is_visible))
+        runs = pa.LargeListArray.from_arrays(cuts, self._surfaces.take(surfaces))
+        parts = list(map(_as_text, pc.binary_join(runs, b"").to_pylist()))
+        texts = ["".join(parts[a:b]) for a, b in pairwise(np.searchsorted(cuts, ids.offsets))]
         if self._check:
             expected = (self._library.decode(row) if len(row) else "" for row in ids)
             _require_agreement(map(str.__eq__, texts, expected), texts, "decodes")
@@ -163,10 +170,6 @@ def _codec(model: bytes, check: bool) -> PieceCodec:
     return PieceCodec(model, check)
 
 
-def _where(ids: Ragged, wanted: np.ndarray) -> Ragged:
-    return Ragged.of_sizes(ids.values[wanted], Ragged(wanted, ids.offsets).sums())
-
-
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
