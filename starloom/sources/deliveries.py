@@ -1,44 +1,51 @@
 """Extract files in CSV.
 
 A *delivery* is the files of one feed and one day. The day is the yyyy-MM-dd in the name of the
-file or of its folder, or else the day on which the file was last modified. Quoted values may hold
-line breaks. In a file whose lines end in CRLF, such a break reads as LF.
+file or of its folder, or else the day on which the file was last modified. All records of a file
+end as its first line does, in LF, CRLF or CR. Quoted values keep any line breaks as written.
 """
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.sql import project
 from starloom.model.feeds import Feed
-from starloom.model.table import ddl, texts
-from starloom.sources.records import csv_records
-from starloom.sources.scratch import checkpoint
+from starloom.model.table import DAY, ddl, texts
+from starloom.operators.joins import union
+from starloom.sources.files import first_bytes
+from starloom.sources.literals import no_rows
+from starloom.sources.scratch import working_tables
 
 # The text of a record that has too few or too many fields; null for all other records.
 MALFORMED = "malformed_record"
 
-# Up to this size one task reads a file sooner than many can cut it into records.
-LARGE_FILE_BYTES = 1 << 30
-
-# The file format: UTF-8 with commas, doubled quotes, and spaces kept as written.
+# The file format: UTF-8 with a header, commas, doubled quotes, and spaces kept as written.
 _FORMAT = {
     "encoding": "UTF-8",
+    "header": True,
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_PARSING = {
+_READING = {
     **_FORMAT,
+    "multiLine": True,
+    "recursiveFileLookup": True,
     # The default for this is NUL, which would then vanish from quoted values.
     "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
 }
-_READING = {**_PARSING, "header": True, "multiLine": True, "recursiveFileLookup": True}
+_HEADER_BYTES = 8192
+_FIRST_LINE_END = re.compile(rb'(?:"[^"]*"|[^\r\n])*(\r?\n?)')
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The last day in the folder's and the file's name. Seeking its dashes first halves the work.
 _LAST_DAY = r"^.*-\d\d-\d\d(?<=(\d{4}-\d\d-\d\d))"
@@ -49,44 +56,58 @@ _DELIVERY_DAY = (
 )
 
 
-def read_deliveries(
-    spark: SparkSession,
-    feed: Feed,
-    paths: str | Sequence[str],
-    large_file_bytes: int = LARGE_FILE_BYTES,
-) -> DataFrame:
-    """The text rows of the files, folders or globs in ``paths``, each with its ``delivery_dt``.
-
-    A ``.csv`` file above ``large_file_bytes`` is read by many tasks, any other file by one.
-    """
-    paths = _checked(paths)
-    large = f"_metadata.file_size > {large_file_bytes} AND _metadata.file_name ILIKE '%.csv'"
-    whole_files = spark.read.schema(_file_schema(feed)).options(**_READING).csv(paths)
-    rows = project(whole_files.where(f"NOT ({large})"), "*", delivery_dt=_DELIVERY_DAY)
-
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(large)
-    if text.isEmpty():
-        return rows
-    fields = F.from_csv("record", _file_schema(feed), _PARSING).alias("fields")
-    parsed = csv_records(text, delivery_dt=_DELIVERY_DAY).select(fields, "delivery_dt")
-    return rows.unionByName(checkpoint(parsed.select("fields.*", "delivery_dt")))
+def read_deliveries(spark: SparkSession, feed: Feed, paths: str | Sequence[str]) -> DataFrame:
+    """The text rows of the files, folders or globs in ``paths``, each with its ``delivery_dt``."""
+    listing = spark.read.load(_checked(paths), "binaryFile", recursiveFileLookup=True)
+    return _read_files(spark, feed, list(map(unquote, listing.inputFiles())))
 
 
-def watch_deliveries(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """The same rows as a stream of the files that appear in ``folder``, each read by one task.
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each file that appears in ``folder``.
 
     A batch takes every file that has arrived, so move a delivery of several parts into the
     folder in one step and no batch will split it.
     """
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(_file_schema(feed)).options(**_READING, maxFileAge="36500d")
-    return project(reader.csv(*_checked(folder)), "*", delivery_dt=_DELIVERY_DAY)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.load(*_checked(folder), "binaryFile", _FILE_LISTING).select("path")
+
+
+def read_arrivals(files: DataFrame, feed: Feed) -> DataFrame:
+    """What ``read_deliveries`` gives for the files of one batch of that stream."""
+    return _read_files(files.sparkSession, feed, [file.path for file in files.collect()])
+
+
+@contextmanager
+def parsed_once(raw: DataFrame) -> Iterator[DataFrame]:
+    """For a block, the rows of some files as evenly spread Parquet in the shared working space.
+
+    Since values may hold line breaks, only one task can cut a file into records. It does so once,
+    and all judging and typing is shared among the tasks, however large the file.
+    """
+    with working_tables(raw.sparkSession, "parsed") as save:
+        yield save(raw.hint("rebalance"))
 
 
 def write_deliveries(archived: DataFrame, folder: str) -> None:
     """Turn archived feed rows back into extract files, in one subfolder per delivery."""
-    writer = archived.write.options(**_FORMAT, header=True).partitionBy("delivery_dt")
-    writer.mode("append").csv(folder)
+    archived.write.options(**_FORMAT).partitionBy("delivery_dt").mode("append").csv(folder)
+
+
+def _read_files(spark: SparkSession, feed: Feed, files: list[str]) -> DataFrame:
+    """Read each file with its own line end. Left to detect it, Spark rewrites it within values."""
+    by_line_end = defaultdict(list)
+    for file, start in zip(files, first_bytes(spark, files, _HEADER_BYTES), strict=True):
+        line_end = _FIRST_LINE_END.match(start)[1].decode() or "\n"
+        by_line_end[line_end].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+
+    columns = texts(*feed.headers, MALFORMED)
+    parts = [
+        spark.read.schema(ddl(columns)).options(**_READING, lineSep=line_end).csv(patterns)
+        for line_end, patterns in by_line_end.items()
+    ]
+    dated = [project(rows, "*", delivery_dt=_DELIVERY_DAY) for rows in parts]
+    return union(dated) if dated else no_rows(spark, {**columns, "delivery_dt": DAY})
 
 
 def _checked(paths: str | Sequence[str] | None) -> list[str]:
@@ -94,7 +115,3 @@ def _checked(paths: str | Sequence[str] | None) -> list[str]:
     if not paths or not all(path and path.strip() for path in paths):
         raise ValueError("a source path must be given and must not be blank")
     return paths
-
-
-def _file_schema(feed: Feed) -> str:
-    return ddl(texts(*feed.headers, MALFORMED))

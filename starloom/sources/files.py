@@ -1,11 +1,14 @@
 """Small files on whichever Hadoop file system holds a folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_FILES_AT_ONCE = 16
+
 
 class Folder:
     """A folder for commit records and log entries, which are too small to be worth a Spark job."""
@@ -48,6 +51,13 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def subfolder_until_exit(self, prefix: str) -> str:
+        """Make a subfolder with a name of its own, which is removed when the application ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        self._system.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
+
     @contextmanager
     def temporary_subfolder(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a name of its own, give its path, and remove it afterwards."""
@@ -57,3 +67,23 @@ class Folder:
             yield f"{self.path}/{name}"
         finally:
             self._system.delete(self._at(name), True)
+
+
+def first_bytes(spark: SparkSession, files: Sequence[str], size: int) -> list[bytes]:
+    """Up to ``size`` bytes from the start of each file, decompressed if its name calls for it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration)
+
+    def read(file: str) -> bytes:
+        path = hadoop_path(file)
+        stream = path.getFileSystem(configuration).open(path)
+        try:
+            if codec := codecs.getCodec(path):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(read, files))

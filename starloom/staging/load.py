@@ -1,7 +1,7 @@
 """Load extract files into staging.
 
-However many deliveries there are, a feed's files are read twice: once to find the deliveries
-that must be refused, and once to load all the others in a single commit.
+However many deliveries there are, a feed's files are parsed once. One pass over their rows finds
+the deliveries that must be refused, and another loads all the others in a single commit.
 """
 
 from collections import defaultdict
@@ -19,7 +19,7 @@ from starloom.model.feeds import FEEDS, Feed
 from starloom.plans.audits import require_unique_keys
 from starloom.plans.threads import side_by_side
 from starloom.sources.commits import Commit
-from starloom.sources.deliveries import read_deliveries
+from starloom.sources.deliveries import parsed_once, read_deliveries
 from starloom.sources.run_log import Entry
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.rows import (
@@ -61,8 +61,8 @@ def stage_files(warehouse: Warehouse, files: Files, full: bool = False) -> list[
 
     Keyless rows are dropped. A delivery with an unreadable field or a malformed record is
     refused whole and does not keep the others from loading. Staging gains only the sales that it
-    lacks, so a file can safely be loaded again. A ``full`` load replaces the table instead,
-    unless there is no delivery to accept.
+    lacks, so a file can safely be loaded again. A ``full`` load replaces the table instead, even
+    with no rows, unless there are deliveries and all of them are refused.
     """
     deliveries: list[Delivery] = []
 
@@ -98,16 +98,18 @@ def _stage_feed(
     job = JOB_PREFIX + feed.name
     with warehouse.log.errors_of(job):
         warehouse.log.info(job, f"started: files={paths}, full={full}")
-        raw = read_deliveries(warehouse.spark, feed, paths)
-        deliveries = _inspect(raw, feed)
-        refused = [delivery.day for delivery in deliveries if delivery.error]
-        if len(refused) == len(deliveries):
-            return deliveries
-
-        readable = raw.where(~F.col("delivery_dt").isin(refused)).where(f"NOT ({is_keyless(feed)})")
-        commit = stage_rows(warehouse, feed, typed_rows(readable, feed), full)
+        with parsed_once(read_deliveries(warehouse.spark, feed, paths)) as raw:
+            deliveries = _inspect(raw, feed)
+            refused = [delivery.day for delivery in deliveries if delivery.error]
+            if refused and len(refused) == len(deliveries):
+                return deliveries
+            accepted = raw.where(~F.col("delivery_dt").isin(refused))
+            sales = typed_rows(accepted.where(f"NOT ({is_keyless(feed)})"), feed)
+            commit = stage_rows(warehouse, feed, sales, full)
         if full:
             warehouse.log.info(job, "emptied: earlier staged rows are replaced")
+        if not deliveries:
+            warehouse.log.loaded(job, 0, "the files hold no rows")
         loaded = rows_per_delivery(warehouse.read(feed.staged, after=commit.version - 1))
     return [replace(delivery, rows_loaded=loaded[delivery.day]) for delivery in deliveries]
 

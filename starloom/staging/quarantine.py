@@ -5,9 +5,11 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.sql import exprs, extend
 from starloom.model.feeds import Feed
 from starloom.model.table import Table
 from starloom.plans.threads import side_by_side
+from starloom.sources.deliveries import parsed_once
 from starloom.sources.run_log import Entry
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.rows import accepted_rows, rejected_rows, rows_per_delivery
@@ -16,20 +18,31 @@ from starloom.staging.rows import accepted_rows, rejected_rows, rows_per_deliver
 def split_feed(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> None:
     """Write each text row to the feed's quarantine table or, typed, to its accepted table.
 
-    A table takes a delivery only once, so the split can be run again. ``stage_rows`` stages the
-    accepted rows.
+    Each commit records the files that it took, by name, day and content. So the split can be run
+    again, and still takes another file of the same day. ``stage_rows`` stages the accepted rows.
     """
     job = f"quarantine_{feed.name}"
-    parts = {feed.accepted: accepted_rows(raw, feed), feed.quarantine: rejected_rows(raw, feed)}
-
-    def append(table: Table) -> Counter:
-        taken = list(rows_per_delivery(warehouse.read(table)))
-        commit = warehouse.write(table, parts[table].where(~F.col("delivery_dt").isin(taken)))
-        return rows_per_delivery(warehouse.read(table, after=commit.version - 1))
-
-    with warehouse.log.errors_of(job):
-        accepted, rejected = side_by_side(warehouse.spark, append, parts)
+    sides = {feed.accepted: accepted_rows, feed.quarantine: rejected_rows}
+    named = extend(raw, file="xxhash64(input_file_name(), delivery_dt)")
+    with warehouse.log.errors_of(job), parsed_once(named) as rows:
+        files = _fingerprints(rows, feed)
+
+        def append(table: Table) -> Counter:
+            unseen = files.keys() - warehouse.latest(table).progress.keys()
+            fresh = rows.where(F.col("file").isin([files[name] for name in unseen]))
+            taken = dict.fromkeys(unseen, 1)
+            commit = warehouse.write(table, sides[table](fresh, feed), progress=taken)
+            return rows_per_delivery(warehouse.read(table, after=commit.version - 1))
+
+        accepted, rejected = side_by_side(warehouse.spark, append, sides)
     warehouse.log.append(
         Entry(job, "loaded", rows, f"accepted={accepted[day]}, rejected={rejected[day]}", day)
         for day, rows in sorted((accepted + rejected).items())
     )
+
+
+def _fingerprints(rows: DataFrame, feed: Feed) -> dict[str, int]:
+    """Each ``file`` by a name that also reflects its rows. One row per file is collected."""
+    content = f"sum(hash(to_json(array({', '.join(feed.headers)}))))"
+    files = rows.groupBy("file").agg(*exprs(f"hex(xxhash64(file, count(*), {content}))"))
+    return {f"file {fingerprint}": file for file, fingerprint in files.collect()}

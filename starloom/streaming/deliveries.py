@@ -9,7 +9,7 @@ from starloom.functions.text import tidy
 from starloom.model.feeds import ONLINE, Feed
 from starloom.model.streams import COUNTED, COUNTED_SALES, DAILY_SALES
 from starloom.operators.joins import union
-from starloom.sources.deliveries import watch_deliveries
+from starloom.sources.deliveries import parsed_once, read_arrivals, watch_files
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.load import stage_rows
 from starloom.staging.rows import accepted_rows, rejected_rows, unstaged_sales
@@ -24,11 +24,12 @@ def stream_staging(
 ) -> StreamingQuery:
     """Stage the unseen sales of the files in ``inbox``. Flawed rows are quarantined singly."""
 
-    def load(batch: Warehouse, raw: DataFrame) -> int:
-        batch.write(feed.quarantine, rejected_rows(raw, feed))
-        return stage_rows(batch, feed, accepted_rows(raw, feed)).counts["rows"]
+    def load(batch: Warehouse, arrived: DataFrame) -> int:
+        with parsed_once(read_arrivals(arrived, feed)) as raw:
+            batch.write(feed.quarantine, rejected_rows(raw, feed))
+            return stage_rows(batch, feed, accepted_rows(raw, feed)).counts["rows"]
 
-    files = watch_deliveries(warehouse.spark, feed, inbox)
+    files = watch_files(warehouse.spark, inbox)
     return start_stream(warehouse, f"stream_stage_{feed.name}", files, load, every)
 
 
@@ -36,13 +37,15 @@ def stream_daily_totals(
     warehouse: Warehouse, inbox: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep online totals per day and country, counting each sale once and on its own day."""
-    files = watch_deliveries(warehouse.spark, ONLINE, inbox)
+    files = watch_files(warehouse.spark, inbox)
     return start_stream(warehouse, "stream_daily_sales", files, _count_new_sales, every)
 
 
-def _count_new_sales(batch: Warehouse, raw: DataFrame) -> int:
-    sales = accepted_rows(raw, ONLINE).select(*ONLINE.columns_through(*COUNTED), "delivery_dt")
-    commit = batch.write(COUNTED_SALES, unstaged_sales(sales, batch.read(COUNTED_SALES), ONLINE))
+def _count_new_sales(batch: Warehouse, arrived: DataFrame) -> int:
+    with parsed_once(read_arrivals(arrived, ONLINE)) as raw:
+        sales = accepted_rows(raw, ONLINE).select(*ONLINE.columns_through(*COUNTED), "delivery_dt")
+        uncounted = unstaged_sales(sales, batch.read(COUNTED_SALES), ONLINE)
+        commit = batch.write(COUNTED_SALES, uncounted)
     dated = batch.read(COUNTED_SALES, after=commit.version - 1).where("full_date IS NOT NULL")
     late = f"count_if(datediff(delivery_dt, full_date) > {LATE_AFTER_DAYS})"
     added = dated.groupBy(*exprs(sales_dt="full_date", country=tidy("region_country_name"))).agg(

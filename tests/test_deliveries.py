@@ -1,5 +1,6 @@
 """Reading and writing extract files. Their text, the broken records included, is made up."""
 
+import gzip
 import os
 import random
 from collections import Counter
@@ -9,8 +10,7 @@ from pathlib import Path
 import pytest
 
 from starloom.model.feeds import RESELLER
-from starloom.sources.deliveries import MALFORMED, read_deliveries, write_deliveries
-from starloom.sources.records import csv_records
+from starloom.sources.deliveries import MALFORMED, parsed_once, read_deliveries, write_deliveries
 from tests.support import bag, configured, rows_of, write_extract
 
 TRICKY = [
@@ -33,35 +33,63 @@ def test_written_deliveries_read_back_exactly(spark, tmp_path):
     assert bag(read_deliveries(spark, RESELLER, str(tmp_path)).drop(MALFORMED)) == bag(archived)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("large_file_bytes", [0, 5_000, 10**9])
-def test_files_read_the_same_whole_or_in_blocks(spark, tmp_path, line_end, large_file_bytes):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_quoted_values_keep_their_line_breaks(spark, tmp_path, line_end):
     files = {date(2024, 1, day): _tricky_rows(count) for day, count in [(1, 150), (2, 3), (3, 0)]}
     for day, rows in files.items():
         write_extract(tmp_path / f"{day}.csv", RESELLER, *rows, line_end=line_end)
     with configured(spark, SMALL_BLOCKS):
-        found = bag(read_deliveries(spark, RESELLER, str(tmp_path), large_file_bytes))
+        found = bag(read_deliveries(spark, RESELLER, str(tmp_path)))
     assert found == Counter(
-        (*(text.replace(line_end, "\n") for text in row.values()), None, day)
-        for day, rows in files.items()
-        for row in rows
+        (*row.values(), None, day) for day, rows in files.items() for row in rows
     )
 
 
-def test_a_large_file_is_cut_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("line_end", "name", "preamble"),
+    [
+        ("\r", "plain", ""),
+        ("\r", '"quoted\rbreak"', ""),
+        ("\n", 'TV 32" black', ""),
+        ("\n", "non-\uffff", ""),
+        ("\n", "plain", "\n"),
+        ("\r\n", "plain", "\r\n"),
+    ],
+)
+def test_unusual_files_give_all_their_rows(spark, tmp_path, line_end, name, preamble):
+    record = ",".join(name if header == "product_name" else "1" for header in RESELLER.headers)
+    text = preamble + line_end.join([",".join(RESELLER.headers), *[record] * 100, ""])
+    (tmp_path / "sales.csv").write_bytes(text.encode())
+    rows = read_deliveries(spark, RESELLER, str(tmp_path))
+    assert bag(rows, "product_name", MALFORMED) == {(name.strip('"'), None): 100}
+
+
+def test_files_of_one_load_may_differ_in_line_ends_names_and_compression(spark, tmp_path):
+    record = ",".join(['"a\r\nb"'] * len(RESELLER.headers))
+    names = {"\n": "copy [1] of 50%.csv", "\r": "{old}+*.csv", "\r\n": "packed.csv.gz"}
+    for line_end, name in names.items():
+        content = f"{record}{line_end}".encode() * 3
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (tmp_path / "nothing.csv").touch()
+    rows = read_deliveries(spark, RESELLER, str(tmp_path))
+    assert bag(rows, RESELLER.headers[-1], MALFORMED) == {("a\r\nb", None): 6}
+
+
+def test_one_file_is_parsed_once_and_then_shared_among_tasks(spark, tmp_path):
     path = write_extract(tmp_path / "all.csv", RESELLER, *_tricky_rows(400))
-    with configured(spark, SMALL_BLOCKS | {"spark.sql.adaptive.enabled": "false"}):
-        per_task = bag(csv_records(spark.read.text(path, lineSep="\n")), "spark_partition_id()")
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, spread), parsed_once(read_deliveries(spark, RESELLER, path)) as rows:
+        assert all(name.endswith(".parquet") for name in rows.inputFiles())
+        per_task = bag(rows, "spark_partition_id()")
     assert per_task.total() == 400
     assert max(per_task.values()) < 400 / 3
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 10**9])
-def test_a_record_with_too_few_or_many_fields_is_marked(spark, tmp_path, large_file_bytes):
+def test_a_record_with_too_few_or_many_fields_is_marked(spark, tmp_path):
     path = Path(write_extract(tmp_path / "sales.csv", RESELLER, {"sales_order_number": "R1"}))
     short, long = "R2,2024-01-01", "R3" + "," * 27
     path.write_text(f"{path.read_text()}{short}\n\n{long}")
-    rows = read_deliveries(spark, RESELLER, str(path), large_file_bytes)
+    rows = read_deliveries(spark, RESELLER, str(path))
     assert bag(rows, "sales_order_number", MALFORMED) == Counter(
         [("R1", None), ("R2", short), ("R3", long)]
     )

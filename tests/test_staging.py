@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starloom.model.feeds import FEEDS, ONLINE, RESELLER, STAGED_ONLINE, STAGED_RESELLER
+from starloom.sources.deliveries import read_deliveries
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.glance import preview
 from starloom.staging.load import stage_files
@@ -80,18 +81,27 @@ def test_deliveries_load_the_same_together_or_one_by_one(spark, warehouse, data_
         assert bag(one_by_one.read(feed.staged)) == bag(warehouse.read(feed.staged))
 
 
-def test_a_full_load_replaces_staging_unless_no_delivery_is_accepted(warehouse, tmp_path):
+def test_a_full_load_replaces_staging_unless_every_delivery_is_refused(warehouse, tmp_path):
     store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
     flawed = write_extract(tmp_path / "2024-02-01.csv", ONLINE, _sale("one"))
     sound = write_extract(tmp_path / "2024-02-02.csv", ONLINE, _sale("1"))
 
-    for path in (flawed, write_extract(tmp_path / "2024-02-03.csv", ONLINE)):
-        stage_files(warehouse, {ONLINE: path}, full=True)
+    stage_files(warehouse, {ONLINE: flawed}, full=True)
     assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([9])
     stage_files(warehouse, {ONLINE: [flawed, sound]}, full=True)
     assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([1])
 
 
+def test_a_full_load_of_a_bare_header_empties_staging_and_says_so(warehouse, tmp_path):
+    store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
+    stage_files(warehouse, {ONLINE: write_extract(tmp_path / "2024-02-03.csv", ONLINE)}, full=True)
+    assert warehouse.read(STAGED_ONLINE).isEmpty()
+    assert logged(warehouse, "stage_online")[1:] == [
+        ("info", 0, "emptied: earlier staged rows are replaced"),
+        ("loaded", 0, "the files hold no rows"),
+    ]
+
+
 @pytest.mark.parametrize(("path", "error"), [(" ", ValueError), ("/no.csv", AnalysisException)])
 def test_a_bad_path_is_raised_and_logged_beside_the_other_feed(warehouse, tmp_path, path, error):
     sound = write_extract(tmp_path / "2024-02-01.csv", RESELLER, _line("R1", "1"))
@@ -117,6 +127,17 @@ def test_a_split_puts_each_row_on_one_side_and_can_be_run_again(spark, warehouse
     assert logged(warehouse, "quarantine_online") == [("loaded", 5, "accepted=2, rejected=3")]
 
 
+def test_a_split_takes_each_file_of_a_day_once(spark, warehouse, tmp_path):
+    day = tmp_path / "2024-02-01"
+    for name in ("morning.csv", "evening.csv", "evening.csv"):
+        write_extract(day / name, ONLINE, _sale("1"), _sale("2"), _sale("three"))
+        split_feed(warehouse, ONLINE, read_deliveries(spark, ONLINE, str(day)))
+
+    assert bag(warehouse.read(ONLINE.accepted), "online_sales_key") == {1: 2, 2: 2}
+    assert bag(warehouse.read(ONLINE.quarantine), "raw_value") == {"three": 2}
+    assert logged(warehouse, "quarantine_online") == [("loaded", 3, "accepted=2, rejected=1")] * 2
+
+
 @pytest.mark.parametrize("size", [0, 3, 25])
 def test_a_preview_shows_up_to_ten_rows_as_written(spark, size):
     amounts = [None, " junk ", *map(str, range(size))][:size]
