@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where each partition of a dimension proves this small, the sales need no sort to meet it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A checkpoint's files go once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Up to this many folders of a table, one per partition and load, are listed without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One warehouse run generates far more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -39,8 +39,8 @@ def _folder_of_this_process() -> TemporaryDirectory:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder in the shared working space."""
-    return f"{shared_folder(spark).rstrip('/')}/starloom-{purpose}-{uuid4().hex}"
+    """A new folder in the shared working space that is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).subfolder_until_exit(f"starloom-{purpose}")
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
