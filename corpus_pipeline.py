@@ -62,10 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the documents in a folder, and return the last one's rows.
 
     Each stage is written as Parquet to the shared working space, so a lost executor repeats part
-    of one stage at most. The last goes to the new folder ``output``, and the others are removed.
+    of one stage at most. The last goes to the new folder ``output``, or else lasts as long as the
+    application, and the others are removed.
     """
     *cleaning, (_, last) = STAGES
-    output = output or new_folder(spark, "corpus")
+    output = output or f"{new_folder(spark, 'corpus')}/encoded"
     docs = read_documents(spark, sf_dir)
     with working_tables(spark, "corpus-stages") as save:
         for _, stage in cleaning:
