@@ -9,7 +9,9 @@ from starloom.functions.calendar import month_of
 from starloom.functions.sql import exprs, project
 from starloom.functions.text import tidy
 from starloom.model.table import AMOUNT, TOTAL
+from starloom.operators.joins import lookup
 from starloom.reports.members import described
+from starloom.sources.scratch import checkpoint
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -19,6 +21,9 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1_000
 
+# Amounts that agree in fifteen digits are ranked among themselves in this many steps.
+_FINE_STEPS = 200
+
 # With this many values tracked a frequency is off by at most 0.1 percent of all rows.
 _TRACKED_VALUES = 3_000
 
@@ -43,28 +48,36 @@ def distinct_buyers(online: DataFrame) -> DataFrame:
 def amount_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile sale per source system and category.
 
-    The sketch keeps fifteen digits of an amount, and so may round the very largest ones out of
-    their type. The group's exact extremes therefore bound each estimate.
+    Each is an amount of the group. A sketch keeps only fifteen digits, so the first finds which
+    amounts round to the quantile, and a second one ranks those by their remaining digits.
     """
+    group = ["source_system", "category"]
     priced = sales.where("sales_amount IS NOT NULL")
     priced = described(priced, products, "product", category="product_category_description")
-    shares = ", ".join(map(str, _QUANTILES.values()))
-    measures = exprs(
-        sale_count="count(*)",
-        lowest="min(sales_amount)",
-        highest="max(sales_amount)",
-        estimates=f"percentile_approx(DOUBLE(sales_amount), array({shares}), {_RANK_ACCURACY})",
+    amounts = project(priced, *group, "sales_amount", rounded="DOUBLE(sales_amount)")
+    shares = f"array({', '.join(f'{share}D' for share in _QUANTILES.values())})"
+    estimates = f"percentile_approx(rounded, {shares}, {_RANK_ACCURACY})"
+    sketched = checkpoint(amounts.groupBy(*group).agg(*exprs(estimates=estimates)))
+
+    compared = project(
+        lookup(amounts, sketched, group, ["estimates"]),
+        *(*group, "sales_amount", "rounded", "posexplode(estimates) AS (place, estimate)"),
     )
-
-    def amount(place: int) -> str:
-        estimate = f"CAST(estimates[{place}] AS {TOTAL})"
-        return f"CAST(least(greatest({estimate}, lowest), highest) AS {AMOUNT})"
-
-    return project(
-        priced.groupBy("source_system", "category").agg(*measures),
-        *("source_system", "category", "sale_count"),
-        **{name: amount(place) for place, name in enumerate(_QUANTILES)},
+    rest = f"IF(rounded = estimate, DOUBLE(sales_amount - CAST(estimate AS {TOTAL})), NULL)"
+    steps = ", ".join(f"{step / _FINE_STEPS}D" for step in range(_FINE_STEPS + 1))
+    refined = compared.groupBy(*group, "place", "estimate").agg(
+        *exprs(
+            sale_count="count(*)",
+            below="count_if(rounded < estimate)",
+            tied="count_if(rounded = estimate)",
+            rests=f"percentile_approx({rest}, array({steps}), {_RANK_ACCURACY})",
+        )
     )
+    among_tied = f"least(greatest(({shares}[place] * sale_count - below) / tied, 0), 1)"
+    chosen = f"CAST(rests[int(round({among_tied} * {_FINE_STEPS}))] AS {AMOUNT})"
+    amount = f"CAST(CAST(estimate AS {TOTAL}) + {chosen} AS {AMOUNT})"
+    named = {name: f"max(IF(place = {n}, {amount}, NULL))" for n, name in enumerate(_QUANTILES)}
+    return refined.groupBy(*group, "sale_count").agg(*exprs(**named))
 
 
 def frequent_values(raw: DataFrame, fields: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -70,6 +71,16 @@ def test_quantiles_are_amounts_within_a_percent_of_their_rank(spark, data_dir):
             assert first - slack <= share * len(amounts) <= last + slack
 
 
+@pytest.mark.parametrize("base", ["2234567890123.4567", "-999999999999999.9999"])
+@pytest.mark.parametrize("step", ["0.0001", "7.0003"])
+def test_quantiles_keep_all_the_digits_of_very_large_amounts(spark, base, step):
+    amounts = [Decimal(base) + Decimal(step) * n for n in range(1000)]
+    sales = rows_of(spark, core.SALES, *({"sales_amount": amount} for amount in amounts))
+    (found,) = sketches.amount_quantiles(sales, rows_of(spark, star.DIM_PRODUCTS)).collect()
+    places = [amounts.index(amount) + 1 for amount in (found.p50, found.p90, found.p99)]
+    assert places == pytest.approx([500, 900, 990], abs=10)
+
+
 def test_frequent_keys_miss_none_above_a_percent(spark, data_dir):
     exact = _exact(
         data_dir,
