@@ -85,13 +85,13 @@ def customer_as_of_sale(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     A load links a sale to the version active at load time, which for a late sale is too new.
     """
-    loaded = project(
-        sales.where(f"customer_3nf_id <> {UNKNOWN_KEY}"),
-        "sales_order_id",
-        "order_dt",
-        loaded_id="customer_3nf_id",
-    ).join(project(customers, "customer_label", loaded_id="customer_surr_id"), "loaded_id")
-    valid = version_on_day(loaded, customers, "customer_label", "order_dt", "customer_surr_id")
+    known = sales.where(f"customer_3nf_id <> {UNKNOWN_KEY}")
+    linked = project(known, "sales_order_id", "order_dt", loaded_id="customer_3nf_id")
+    labels = project(customers, "customer_label", loaded_id="customer_surr_id")
+    loaded = linked.join(labels, "loaded_id")
+    # A guest's days would compress too well to be seen as skew, so they are reduced first.
+    days = linked.drop("sales_order_id").distinct().join(labels, "loaded_id")
+    valid = version_on_day(days, customers, "customer_label", "order_dt", "customer_surr_id")
     resolved = lookup(loaded, valid, ["customer_label", "order_dt"], ["customer_surr_id"])
     return project(
         lookup(resolved, customers, ["customer_surr_id"], ["occupation", "yearly_income"]),

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom.catalog import QUERIES
-from starloom.model import core, star
+from starloom.core.load import CORE_LOAD
+from starloom.legacy.load import LEGACY_LOAD
+from starloom.model import core, legacy, star
 from starloom.model.feeds import RESELLER
+from starloom.model.table import Table
 from starloom.operators import sieve
 from starloom.operators.constraints import dangling_links
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.joins import Salt, lookup, not_among, union
+from starloom.reports.customers import customer_as_of_sale
 from starloom.sources.literals import no_rows
 from starloom.staging.rows import unstaged_sales
 from starloom.star.facts import sales_facts
@@ -26,6 +30,7 @@ AS_ON_A_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+ORDER_NUMBER = "sha2(STRING(id), 256)"
 
 
 @pytest.fixture
@@ -61,6 +66,35 @@ def test_the_sales_fact_splits_a_hot_member_in_every_join(spark, hot):
     assert executed_plan(facts).count("Join(skew=true)") == len(names)
 
 
+@pytest.mark.parametrize("plan", [CORE_LOAD, LEGACY_LOAD], ids=["core", "legacy"])
+def test_linking_sales_splits_a_guest_account_and_a_large_reseller(spark, hot, plan):
+    step = plan.step_for(core.SALES if plan is CORE_LOAD else legacy.SALES)
+    day, order = "date_add('2024-01-01', INT(id % 9))", f"{ORDER_NUMBER} AS sales_order_number"
+    given = {
+        "staged_reseller": [order, f"{day} AS sales_order_date", "key AS reseller_key"],
+        "staged_online": [order, f"{day} AS full_date", "STRING(key) AS customer_label"],
+        "customers": ["id AS customer_surr_id", "STRING(id) AS customer_label", "'Y' AS is_active"],
+        "resellers": ["id AS reseller_surr_id", "STRING(id) AS source_id", "source_id reseller_nk"],
+    }
+
+    def rows(table: Table) -> DataFrame:
+        filled = [hot.selectExpr(*own) for name, own in given.items() if table.name.endswith(name)]
+        return union([*filled, no_rows(spark, table.columns)])
+
+    assert executed_plan(step.build(*map(rows, step.inputs))).count("Join(skew=true)") == 2
+
+
+def test_the_version_on_the_day_of_sale_is_found_without_gathering_a_guests_sales(spark, hot):
+    day = "date_add('2024-01-01', INT(key % 9)) AS order_dt"
+    sales = hot.selectExpr(f"{ORDER_NUMBER} AS sales_order_id", day, "key + 1 AS customer_3nf_id")
+    versions = hot.selectExpr(
+        *("id AS customer_surr_id", "STRING(id) AS customer_label"),
+        *("DATE '2020-01-01' AS start_dt", "DATE '2030-01-01' AS end_dt"),
+    )
+    customers = union([versions, no_rows(spark, core.CUSTOMERS.columns)])
+    assert executed_plan(customer_as_of_sale(sales, customers)).count("Join(skew=true)") >= 3
+
+
 def test_staging_spreads_the_many_differing_lines_of_one_key_and_parses_them_once(spark, hot):
     lines = hot.selectExpr(
         "STRING(key) AS sales_order_number",
