@@ -11,13 +11,14 @@ from starloom.model.feeds import FEEDS
 from starloom.model.table import Table
 from starloom.plans.steps import Loaded
 from starloom.quality.feeds import field_profile, overlong_text
-from starloom.runs.load import load_warehouse
+from starloom.runs.load import load_warehouse, take_over_warehouse
 from starloom.session import build_session
 from starloom.sources.deliveries import read_deliveries
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.glance import preview
 from starloom.staging.load import Delivery, Files, stage_files
 from starloom.staging.rows import rejected_rows
+from starloom.star.repairs import relink_late_members, restate_sales
 from starloom.streaming.deliveries import stream_staging
 
 # The exit status of a load that finished, but refused at least one delivery.
@@ -30,6 +31,7 @@ _INSPECTIONS = {
     "widths": overlong_text,
     "rejects": rejected_rows,
 }
+_REPAIRS = {"relink": relink_late_members, "restate": restate_sales}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -70,6 +72,16 @@ def _attach(spark: SparkSession, options: Namespace) -> None:
     Warehouse(spark, options.warehouse).attach(TABLES[options.table], options.path)
 
 
+def _take_over(spark: SparkSession, options: Namespace) -> None:
+    """Continue an earlier warehouse from the folder of its exported tables."""
+    _print_tables(take_over_warehouse(spark, options.exports, options.warehouse, options.run_at))
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Relink facts to members that came late, or restate them after corrections in the core."""
+    print(_REPAIRS[options.repair](_opened(spark, options)).message)
+
+
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Look at extract files before they are loaded."""
     feed = _FEEDS[options.feed]
@@ -150,6 +162,9 @@ def _parser() -> ArgumentParser:
     attach.add_argument("table", choices=TABLES, metavar="table", help="one of %(choices)s")
     attach.add_argument("path")
 
+    command("take-over", _take_over, warehouse, stamped).add_argument("exports")
+    command("repair", _repair, warehouse, stamped).add_argument("repair", choices=_REPAIRS)
+
     inspect = command("inspect", _inspect, result)
     inspect.add_argument("inspection", choices=_INSPECTIONS)
     inspect.add_argument("feed", choices=_FEEDS)

@@ -40,6 +40,11 @@ def days_in_use(reseller: DataFrame, online: DataFrame) -> DataFrame:
 def dates(reseller: DataFrame, online: DataFrame, known_seasons: DataFrame) -> DataFrame:
     """The days in use, each with its quarter and season."""
     days = link(days_in_use(reseller, online), known_seasons, SEASON_NAMES, "season_surr_id")
+    return described_days(days)
+
+
+def described_days(days: DataFrame) -> DataFrame:
+    """Rows with a ``full_date``, with its quarter and their lineage."""
     return extend(
         days, quarter=quarter_of("full_date"), **_DERIVED_LINEAGE, source_id=tidy("full_date")
     )

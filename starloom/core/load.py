@@ -47,7 +47,7 @@ CORE_LOAD = Plan(
         KeepHistory(
             core.CUSTOMERS,
             customers.current_customers,
-            whole=(core.SEEN_CUSTOMERS,),
+            new=(core.SEEN_CUSTOMERS,),
             tracked=customers.TRACKED,
         ),
         Insert(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.core import staged
-from starloom.core.customers import active_versions
+from starloom.core.customers import newest_versions
 from starloom.functions.calendar import month_of
 from starloom.functions.sql import UNKNOWN_KEY, extend, project
 from starloom.functions.text import business_key, member_key
@@ -30,6 +30,8 @@ def linked_sales(
     The entities that stay small come first, so that their text is gone from the rows before a
     join with one of the growing entities may have to shuffle them.
     """
+    # Of several active versions, the star gets the newest.
+    active = newest_versions(customers.where("is_active = 'Y'"))
     entities = {
         "geography": (places, PLACE),
         "date": (dates, {"order_dt": "full_date"}),
@@ -37,7 +39,7 @@ def linked_sales(
         "store": (stores, {"store": "source_id"}),
         "product": (products, {"product": "source_id"}),
         "reseller": (resellers, {"reseller": "source_id"}),
-        "customer": (active_versions(customers), {"customer": "customer_label"}),
+        "customer": (active, {"customer": "customer_label"}),
     }
 
     def linked(sales: DataFrame, foreign: tuple[str, ...]) -> DataFrame:

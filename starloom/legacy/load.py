@@ -38,7 +38,8 @@ LEGACY_LOAD = Plan(
         KeepHistory(
             legacy.CUSTOMERS,
             entities.customers,
-            whole=(legacy.SEEN_CUSTOMERS, legacy.GEOGRAPHIES),
+            new=(legacy.SEEN_CUSTOMERS,),
+            whole=(legacy.GEOGRAPHIES,),
             tracked=entities.TRACKED,
         ),
         _insert(legacy.TARGETS, entities.targets, STAGED_RESELLER),

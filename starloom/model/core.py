@@ -1,7 +1,19 @@
 """The core layer: thirteen normalised entities that integrate both channels."""
 
 from starloom.functions.sql import OPEN_END, UNKNOWN_BUSINESS_KEY, UNKNOWN_DAY
-from starloom.model.table import AMOUNT, AUDIT, DAY, ID, TEXT, VALIDITY, WEIGHT, Table, texts
+from starloom.model.table import (
+    AMOUNT,
+    AUDIT,
+    DAY,
+    ID,
+    TEXT,
+    VALIDITY,
+    WEIGHT,
+    Table,
+    in_buckets,
+    open_versions_in_buckets,
+    texts,
+)
 
 SEASON_NAMES = ("europe_season", "north_america_season", "asia_season")
 PLACE = ("city", "state", "country", "geography_type")
@@ -130,6 +142,7 @@ CUSTOMERS = Table(
         "end_dt": OPEN_END,
         "is_active": "'Y'",
     },
+    **open_versions_in_buckets("customer_label"),
 )
 
 # Two summaries of everything staged so far. A late sale must not undo a customer's newer state,
@@ -138,6 +151,7 @@ SEEN_CUSTOMERS = Table(
     "seen_customers",
     {"customer_label": TEXT, "full_date": DAY, "online_sales_key": "bigint", **CUSTOMER_ATTRIBUTES},
     natural_key=("customer_label",),
+    **in_buckets("customer_label"),
 )
 SEEN_ASSIGNMENTS = Table(
     "seen_assignments", texts("employee_business_id", "assigned_sales_territory", *PLACE)

@@ -7,10 +7,22 @@ targets per salesperson. Rows carry a natural key ``*_nk``; an unresolved link i
 from starloom.model.core import CUSTOMER_ATTRIBUTES, PLACE, RESELLER_ATTRIBUTES
 from starloom.model.core import SEEN_CUSTOMERS as CORE_SEEN_CUSTOMERS
 from starloom.model.star import PRODUCT_HIERARCHY
-from starloom.model.table import AMOUNT, AUDIT, DAY, ID, TEXT, VALIDITY, WEIGHT, Table, texts
+from starloom.model.table import (
+    AMOUNT,
+    AUDIT,
+    DAY,
+    ID,
+    TEXT,
+    VALIDITY,
+    WEIGHT,
+    Table,
+    in_buckets,
+    open_versions_in_buckets,
+    texts,
+)
 
 
-def _entity(name: str, key: str, columns: dict[str, str], *parents: Table) -> Table:
+def _entity(name: str, key: str, columns: dict[str, str], *parents: Table, **layout: str) -> Table:
     """A table whose first declared column is its natural key, with a link to each parent."""
     links = {parent.key: parent for parent in parents}
     return Table(
@@ -19,6 +31,7 @@ def _entity(name: str, key: str, columns: dict[str, str], *parents: Table) -> Ta
         key=key,
         natural_key=(next(iter(columns)),),
         links=links,
+        **layout,
     )
 
 
@@ -92,6 +105,7 @@ SEEN_CUSTOMERS = Table(
     "legacy_seen_customers",
     {**CORE_SEEN_CUSTOMERS.columns, "date_first_purchase": DAY, **texts(*PLACE)},
     natural_key=CORE_SEEN_CUSTOMERS.natural_key,
+    **in_buckets("customer_label"),
 )
 
 CUSTOMERS = _entity(
@@ -99,6 +113,7 @@ CUSTOMERS = _entity(
     "customer_surr_id",
     {"customer_label": TEXT, **VALIDITY, **CUSTOMER_ATTRIBUTES, "date_first_purchase": DAY},
     GEOGRAPHIES,
+    **open_versions_in_buckets("customer_label"),
 )
 
 TARGETS = _entity(

@@ -3,8 +3,19 @@
 A ``*_surr_id`` is the star's own key. A ``*_3nf_id`` is the key of the same row in the core layer.
 """
 
+from starloom.functions.calendar import month_of
 from starloom.model import core
-from starloom.model.table import AMOUNT, AUDIT, DAY, ID, TEXT, VALIDITY, Table, texts
+from starloom.model.table import (
+    AMOUNT,
+    AUDIT,
+    DAY,
+    ID,
+    TEXT,
+    VALIDITY,
+    Table,
+    open_versions_in_buckets,
+    texts,
+)
 
 PRODUCT_HIERARCHY = (
     "product_subcategory_label",
@@ -100,6 +111,7 @@ DIM_CUSTOMERS = Table(
     key="customer_surr_id",
     natural_key=("customer_label",),
     default_member=core.CUSTOMERS.default_member,
+    **open_versions_in_buckets("customer_label"),
 )
 
 # The dimensions that a core sale names by core id, under the stem of their two id columns.
@@ -113,6 +125,12 @@ SALE_DIMENSIONS = {
 }
 DIMENSIONS = (DIM_DATES, *SALE_DIMENSIONS.values())
 
+# The dimension in which each core entity is published.
+DIMENSION_OF = {
+    core.DATES: DIM_DATES,
+    **{core.SALES.links[core_id(table)]: table for table in SALE_DIMENSIONS.values()},
+}
+
 # These grow too large to broadcast, and all the sales of one channel link to their member -1.
 LOPSIDED = (core.CUSTOMERS, core.RESELLERS, DIM_CUSTOMERS, DIM_RESELLERS)
 
@@ -136,6 +154,7 @@ FCT_SALES = Table(
     natural_key=("sales_order_id",),
     links={dimension.key: dimension for dimension in DIMENSIONS},
     partition_by="sales_month",
+    partition_value=month_of("sales_dt"),
     sort_by=("sales_month", "sales_dt", "sales_order_id"),
 )
 

@@ -2,7 +2,19 @@
 
 from starloom.model.core import CUSTOMER_ATTRIBUTES
 from starloom.model.feeds import ONLINE
-from starloom.model.table import AMOUNT, DAY, ID, TEXT, TIME, TOTAL, VALIDITY, Table, texts
+from starloom.model.table import (
+    AMOUNT,
+    DAY,
+    ID,
+    TEXT,
+    TIME,
+    TOTAL,
+    VALIDITY,
+    Table,
+    in_buckets,
+    open_versions_in_buckets,
+    texts,
+)
 
 # The latest sale that has described a member. A row must be later still to change it.
 LAST_SALE = {"last_sale_dt": DAY, "last_sale_key": "bigint"}
@@ -30,12 +42,14 @@ CURRENT_PRODUCTS = Table(
     },
     key="product_surr_id",
     natural_key=("product_description",),
+    **in_buckets("product_description"),
 )
 
 CUSTOMER_HISTORY = Table(
     "customer_history",
     {"customer_label": TEXT, **VALIDITY, **CUSTOMER_ATTRIBUTES, **LAST_SALE},
     natural_key=("customer_label",),
+    **open_versions_in_buckets("customer_label"),
 )
 
 COUNTED = ("online_sales_key", "full_date", "region_country_name", "sales_amount", "unit_cost")

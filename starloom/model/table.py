@@ -25,6 +25,24 @@ AUDIT = {
 # The period in which a version of a member holds, and 'Y' or 'N' for whether it is the open one.
 VALIDITY = {"start_dt": DAY, "end_dt": DAY, "is_active": TEXT}
 
+# Tables of members that change one by one are split by key, so a small load rewrites only a part.
+BUCKETS = 16
+
+
+def bucket_of(key: str) -> str:
+    """The bucket that holds the current row of the member with that natural key."""
+    return f"pmod(xxhash64({key}), {BUCKETS})"
+
+
+def in_buckets(key: str) -> dict[str, str]:
+    """Declare a table whose rows are stored by the bucket of their natural key."""
+    return {"partition_by": "bucket", "partition_value": bucket_of(key)}
+
+
+def open_versions_in_buckets(key: str) -> dict[str, str]:
+    """Declare the same for active versions. Closed ones lie apart, and are never rewritten."""
+    return in_buckets(key) | {"partition_value": f"IF(is_active = 'Y', {bucket_of(key)}, -1)"}
+
 
 def texts(*names: str) -> dict[str, str]:
     """Declare several text columns."""
@@ -48,7 +66,8 @@ class Table:
         links: The table whose surrogate key each link column holds.
         default_member: For tables with an unknown member -1, the SQL values in which it
             departs from the usual ones (-1 for ids, 'n.a.' for text, null for the rest).
-        partition_by: The column that splits the table into folders.
+        partition_by: What splits the table into folders. Readers see it if it is a column.
+        partition_value: Its SQL value, if it follows from the other columns.
         sort_by: The order in which a task stores and numbers its rows, if not that of the natural
             key. It lets readers skip row groups.
     """
@@ -60,4 +79,5 @@ class Table:
     links: Mapping[str, Table] = field(default_factory=dict, repr=False)
     default_member: Mapping[str, str] | None = field(default=None, repr=False)
     partition_by: str | None = None
+    partition_value: str | None = None
     sort_by: tuple[str, ...] = ()

@@ -33,11 +33,17 @@ def _with_incoming(stored: DataFrame, source: DataFrame, on: Sequence[str]) -> D
     return lookup(stored, source, on, {"incoming": struct(values)})
 
 
-def upsert(stored: DataFrame, source: DataFrame, on: Sequence[str], when: str = "true") -> Changes:
+def upsert(
+    stored: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    when: str = "true",
+    keep: Sequence[str] = (),
+) -> Changes:
     """Overwrite stored rows with the source row of their key and add the other source rows.
 
-    ``source`` has one row per key; columns that it lacks keep their stored values. ``when`` may
-    restrict the overwriting, and sees the source row as ``incoming``.
+    ``source`` has one row per key. The columns that it lacks and those to ``keep`` stay as stored.
+    ``when`` may restrict the overwriting, and sees the source row as ``incoming``.
     """
     matched = extend(
         _with_incoming(stored, source, on), changed=f"incoming IS NOT NULL AND ({when})"
@@ -45,7 +51,7 @@ def upsert(stored: DataFrame, source: DataFrame, on: Sequence[str], when: str =
     values = {
         column: f"IF(changed, incoming.{column}, {column})"
         for column in source.columns
-        if column not in on
+        if column in stored.columns and column not in (*on, *keep)
     }
     return Changes(extend(matched, **values).drop("incoming"), not_among(source, stored, on))
 

@@ -1,11 +1,13 @@
-"""Checks of written rows before their commit. A load that fails one never becomes visible."""
+"""Checks of rows before their commit. A load that fails one never becomes visible."""
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, project
+from starloom.model.star import core_id
 from starloom.model.table import Table
 from starloom.operators.constraints import dangling_links, require_none
-from starloom.operators.joins import union
+from starloom.operators.joins import among, not_among, union
+from starloom.plans.adoption import core_id_owners
 from starloom.sources.warehouse import Warehouse
 
 
@@ -17,6 +19,19 @@ def require_unique_keys(table: Table, written: DataFrame, *stored_keys: DataFram
 
 
 def require_resolved_links(warehouse: Warehouse, table: Table, written: DataFrame) -> None:
-    """Refuse rows with a link that names no row of its parent table."""
+    """Refuse rows that this run adds or changes with a link that names no row of its parent."""
     parents = {name: warehouse.read(to).select(to.key) for name, to in table.links.items()}
-    require_none(dangling_links(written, parents), f"{table.name} would link to missing members")
+    stamped = written.where(f"update_dt = {warehouse.stamp}")
+    require_none(dangling_links(stamped, parents), f"{table.name} would link to missing members")
+
+
+def require_stable_core_ids(dimension: Table, stored: DataFrame, incoming: DataFrame) -> None:
+    """Refuse members that are stored under another core id, or whose core id another member has.
+
+    Stored sales name their members by core id, so either would link them to the wrong ones.
+    """
+    member, own_id = list(dimension.natural_key), [core_id(dimension)]
+    owners = core_id_owners(dimension, stored.select(dimension.key, *member, *own_id))
+    claims = not_among(incoming.select(*member, *own_id), owners, member + own_id)
+    clashes = union(among(claims, owners, on) for on in (member, own_id))
+    require_none(clashes, f"{dimension.name} would change or repeat a core id")

@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 from itertools import groupby
 
 from starloom.model.table import Table
+from starloom.plans.adoption import take_over_attached
 from starloom.plans.defaults import load_default_members
 from starloom.plans.steps import Loaded, Step
 from starloom.plans.threads import side_by_side
@@ -51,7 +52,7 @@ class Plan:
         return [list(phase) for _, phase in groupby(sorted(depth, key=depth.get), depth.get)]
 
     def run(self, warehouse: Warehouse) -> dict[Table, Loaded]:
-        """Add missing default members, then run the phases in order.
+        """Add missing default members, take over attached rows, and run the phases in order.
 
         All steps see the same source rows, so a sale that a stream stages meanwhile cannot load
         before its members. An error is logged and ends the run. Each finished step stays
@@ -67,6 +68,7 @@ class Plan:
         with warehouse.log.errors_of(self.job), warehouse.holding(sources):
             if tables := [table for table in self.tables if table.default_member is not None]:
                 load_default_members(warehouse, tables)
+            take_over_attached(warehouse, self.tables)
             for phase in self.phases():
                 results.update(zip(phase, side_by_side(warehouse.spark, load, phase), strict=True))
         warehouse.log.info(self.job, "finished")

@@ -14,12 +14,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import OPEN_END, day_literal, extend
+from starloom.model.star import core_id
 from starloom.model.table import Table
-from starloom.operators.history import Tracked, apply_snapshot, upsert
+from starloom.operators.history import Changes, Tracked, apply_snapshot, upsert
 from starloom.operators.joins import not_among, union, unseen
 from starloom.operators.sieve import keys_to_compare
-from starloom.plans.audits import require_resolved_links, require_unique_keys
-from starloom.plans.writes import as_new_rows, write_changes
+from starloom.plans.adoption import IS_ADOPTED, has_adopted
+from starloom.plans.audits import (
+    require_resolved_links,
+    require_stable_core_ids,
+    require_unique_keys,
+)
+from starloom.plans.writes import as_new_rows, touched_buckets, write_changes
 from starloom.sources.warehouse import Audit, Warehouse
 
 
@@ -91,7 +97,18 @@ class Step(ABC):
     def _incoming(self, warehouse: Warehouse) -> Incoming:
         progress = {source.name: warehouse.latest(source).version for source in self.inputs}
         unread = [warehouse.read(new, after=self._read_up_to(warehouse, new)) for new in self.new]
-        return Incoming(self.build(*unread, *map(warehouse.read, self.whole)), unread, progress)
+        ready = self._prepared(warehouse, *unread)
+        return Incoming(self.build(*ready, *map(warehouse.read, self.whole)), unread, progress)
+
+    def _prepared(self, warehouse: Warehouse, *unread: DataFrame) -> tuple[DataFrame, ...]:
+        """The unread rows as ``build`` needs them. The ``whole`` inputs are read after this."""
+        return unread
+
+    def _write(
+        self, warehouse: Warehouse, incoming: Incoming, changes: Changes, **options
+    ) -> Mapping[str, int]:
+        options |= {"progress": incoming.progress, "audits": self._audits(warehouse)}
+        return write_changes(warehouse, self.table, changes, **options).counts
 
     def _audits(self, warehouse: Warehouse) -> list[Audit]:
         return [partial(require_resolved_links, warehouse, self.table)] if self.verify_links else []
@@ -105,6 +122,7 @@ class Step(ABC):
 class Insert(Step):
     """Append the rows whose natural key the table lacks. Stored rows never change.
 
+    Only a member that was adopted from an attached dimension takes the first staged description.
     If the rows have a boolean ``conflicting``, the log says for how many new keys it is set.
 
     Attributes:
@@ -115,6 +133,10 @@ class Insert(Step):
 
     def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
         table, rows = self.table, incoming.rows
+        if has_adopted(warehouse, table):
+            changes = upsert(warehouse.read(table), rows, table.natural_key, when=IS_ADOPTED)
+            return _as_merge(self._write(warehouse, incoming, changes))
+
         stored = keys_to_compare(warehouse.read(table), rows, table.natural_key, incoming.unread)
         lacking = not_among if self._keys_may_repeat(warehouse) else unseen
         audits = self._audits(warehouse)
@@ -144,33 +166,35 @@ class Insert(Step):
 
 @dataclass(frozen=True, kw_only=True)
 class Merge(Step):
-    """Overwrite the members that match on the natural key and add the others (type 1).
+    """Overwrite a dimension's members that match on the natural key and add the others (type 1).
 
-    Every run does so, and thus ``update_dt`` tells when a member was last confirmed.
+    Every run does so, and thus ``update_dt`` tells when a member was last confirmed. Stored keys
+    and core ids never change, and a merge that disagrees with a stored core id is refused.
     """
 
     def _is_due(self, warehouse: Warehouse) -> bool:
         return True
 
     def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
-        changes = upsert(warehouse.read(self.table), incoming.rows, self.table.natural_key)
-        counts = write_changes(
-            warehouse,
-            self.table,
-            changes,
-            progress=incoming.progress,
-            audits=self._audits(warehouse),
-        ).counts
-        added, changed = counts["added"], counts["changed"]
-        return Loaded(added, changed, f"inserted={added}, updated={changed}")
+        table, stored = self.table, warehouse.read(self.table)
+        is_attached = any(load.path for load in warehouse.latest(table).loads)
+        if is_attached or (warehouse.last_key(table) and super()._is_due(warehouse)):
+            require_stable_core_ids(table, stored, incoming.rows)
+        changes = upsert(stored, incoming.rows, table.natural_key, keep=[core_id(table)])
+        return _as_merge(self._write(warehouse, incoming, changes))
+
+
+def _as_merge(counts: Mapping[str, int]) -> Loaded:
+    added, changed = counts["added"], counts["changed"]
+    return Loaded(added, changed, f"inserted={added}, updated={changed}")
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeepHistory(Step):
     """Close the versions that an incoming row differs from and open new ones (type 2).
 
-    Incoming rows without a period of their own hold from the day of the run. The attributes are
-    those of ``apply_snapshot``.
+    Incoming rows without a period of their own hold from the day of the run. Only the active
+    versions in their buckets are read and rewritten. See ``apply_snapshot`` for the attributes.
     """
 
     tracked: Tracked
@@ -181,22 +205,18 @@ class KeepHistory(Step):
         rows = incoming.rows
         if "start_dt" not in rows.columns:
             rows = extend(rows, start_dt=day_literal(warehouse.run_at.date()), end_dt=OPEN_END)
+        buckets = touched_buckets(warehouse, self.table, rows)
         changes = apply_snapshot(
-            warehouse.read(self.table),
+            warehouse.read_partitions(self.table, buckets),
             rows,
             self.table.natural_key,
             self.tracked,
             self.closes_days_before,
             self.exempt,
         )
-        counts = write_changes(
-            warehouse,
-            self.table,
-            changes,
-            count={"reopened": "reopened"},
-            progress=incoming.progress,
-            audits=self._audits(warehouse),
-        ).counts
+        counts = self._write(
+            warehouse, incoming, changes, buckets=buckets, count={"reopened": "reopened"}
+        )
         added, closed, reopened = counts["added"], counts["changed"], counts["reopened"]
         message = f"new={added - reopened}, closed={closed}, reopened={reopened}"
         return Loaded(added, closed, message)
@@ -206,7 +226,8 @@ class KeepHistory(Step):
 class Summarise(Step):
     """Keep a reduction of all the rows of one ``new`` table, so that no run has to reread them.
 
-    The summary starts afresh when that table is replaced.
+    The summary starts afresh when that table is replaced. Otherwise, if it is stored in buckets,
+    only those of the incoming rows are rewritten.
 
     Attributes:
         reduce: Reduces the incoming rows together with its own earlier result.
@@ -215,9 +236,14 @@ class Summarise(Step):
     reduce: Callable[[DataFrame], DataFrame]
 
     def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
-        (source,), parts = self.new, [incoming.rows]
-        if warehouse.latest(source).replaced_at <= self._read_up_to(warehouse, source):
-            parts.append(warehouse.read(self.table))
-        summary = self.reduce(union(parts))
-        commit = warehouse.write(self.table, summary, replace=True, progress=incoming.progress)
+        (source,), table, rows = self.new, self.table, incoming.rows
+        write = partial(warehouse.write, table, progress=incoming.progress)
+        if warehouse.latest(source).replaced_at > self._read_up_to(warehouse, source):
+            commit = write(self.reduce(rows), replace=True)
+        elif table.partition_by:
+            buckets = touched_buckets(warehouse, table, rows)
+            earlier = warehouse.read_partitions(table, buckets)
+            commit = write(self.reduce(union([rows, earlier])), replace_partitions=buckets)
+        else:
+            commit = write(self.reduce(union([rows, warehouse.read(table)])), replace=True)
         return Loaded(commit.counts["rows"], 0, f"summarised in {commit.counts['rows']} rows")

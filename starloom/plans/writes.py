@@ -1,11 +1,11 @@
 """What batch steps and streams alike do to the rows that they write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import extend
-from starloom.model.table import Table
+from starloom.model.table import Table, bucket_of
 from starloom.operators.history import Changes
 from starloom.operators.joins import union
 from starloom.sources.commits import Commit
@@ -18,23 +18,33 @@ def as_new_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
     return extend(unkeyed, insert_dt=warehouse.stamp, update_dt=warehouse.stamp)
 
 
+def touched_buckets(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[str]:
+    """The stored buckets that a load of these rows has to read and replace."""
+    if not warehouse.latest(table).loads:
+        return []
+    buckets = rows.selectExpr(bucket_of(*table.natural_key)).distinct()
+    return [str(bucket) for (bucket,) in buckets.collect()]
+
+
 def write_changes(
     warehouse: Warehouse,
     table: Table,
     changes: Changes,
     *,
+    buckets: Collection[str] | None = None,
     count: Mapping[str, str] | None = None,
     progress: Mapping[str, int] | None = None,
     audits: Sequence[Audit] = (),
 ) -> Commit:
-    """Replace the table with its stored and added rows, counting the added and the changed."""
+    """Replace the table, or some ``buckets`` of it, counting the added and the changed rows."""
     stored = extend(changes.stored, update_dt=f"IF(changed, {warehouse.stamp}, update_dt)")
     rows = union([stored, as_new_rows(warehouse, table, changes.added)])
     return warehouse.write(
         table,
         # Otherwise the few rows that each run adds would stay in small files for good.
         rows.hint("rebalance", *table.natural_key),
-        replace=True,
+        replace=buckets is None,
+        replace_partitions=buckets or (),
         count={"added": "changed IS NULL", "changed": "changed", **(count or {})},
         progress=progress,
         audits=audits,

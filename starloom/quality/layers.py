@@ -40,6 +40,36 @@ def staging_against_core(reseller: DataFrame, online: DataFrame, sales: DataFram
     return per_id.where("lines > 0").groupBy(*groups).agg(*measures)
 
 
+def core_against_star(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month, the rows and amounts of core and fact, and the sales on which the two disagree.
+
+    Sales are compared one by one, so errors that cancel out in a month's total still show.
+    """
+    sides = {"core": (sales, or_unknown_day("order_dt")), "fact": (facts, "sales_dt")}
+    both = union(
+        project(rows, "sales_order_id", "sales_amount", side=f"'{side}'", sales_month=month_of(day))
+        for side, (rows, day) in sides.items()
+    )
+    counts = {f"{side}_count": f"count_if(side = '{side}')" for side in sides}
+    sums = {f"{side}_sum": total(f"IF(side = '{side}', sales_amount, 0)") for side in sides}
+    per_sale = both.groupBy("sales_month", "sales_order_id").agg(*exprs(**counts, **sums))
+    agrees = "(core_count = fact_count AND core_sum = fact_sum)"
+    return per_sale.groupBy("sales_month").agg(
+        *exprs(
+            core_rows="sum(core_count)",
+            fact_rows="sum(fact_count)",
+            row_difference="sum(core_count - fact_count)",
+            core_amount=total("core_sum"),
+            fact_amount=total("fact_sum"),
+            amount_difference=total("core_sum - fact_sum"),
+            missing_ids="count_if(fact_count = 0)",
+            extra_ids="count_if(core_count = 0)",
+            differing_ids=f"count_if(core_count > 0 AND fact_count > 0 AND NOT {agrees})",
+            reconciled=f"bool_and({agrees})",
+        )
+    )
+
+
 def sales_links(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per source system and link, the sales that are unknown, resolved or orphaned in the star.
 

@@ -54,6 +54,11 @@ def check_staging_against_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.staging_against_core(*tables)
 
 
+def check_core_against_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core sales reconciled with the sales fact, per month, by count and by amount."""
+    return layers.core_against_star(*read_tables(spark, data_dir, core.SALES, star.FCT_SALES))
+
+
 def check_sales_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose links are unknown or name a member that the star lacks."""
     dimensions = {

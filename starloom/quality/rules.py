@@ -60,7 +60,7 @@ _REQUIRED_IN_CORE = {"customer_label", *VALIDITY, "insert_dt", "update_dt"}
 _OPTIONAL_IN_STAR = {
     *("weight", "birth_date", "yearly_income"),
     *("total_children", "number_children_at_home", "number_cars_owned"),
-    *("sales_amount", "quantity", "unit_price", "cost", "profit"),
+    *("sales_3nf_id", "sales_month", "sales_amount", "quantity", "unit_price", "cost", "profit"),
 }
 
 

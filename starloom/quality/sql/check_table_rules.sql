@@ -8,6 +8,8 @@ WITH stored AS (
     UNION ALL BY NAME SELECT 'dim_geography' AS table_name, * FROM dim_geography
     UNION ALL BY NAME SELECT 'dim_employees' AS table_name, * FROM dim_employees
     UNION ALL BY NAME SELECT 'dim_stores' AS table_name, * FROM dim_stores
+    UNION ALL BY NAME SELECT 'dim_dates' AS table_name, * EXCLUDE (season_3nf_id) FROM dim_dates
+    UNION ALL BY NAME SELECT 'fct_sales_orders' AS table_name, * FROM fct_sales_orders
 ), cells AS (
     SELECT *
     FROM (SELECT COLUMNS(*)::TEXT, coalesce(is_active, 'Y') AS current FROM stored)
@@ -16,7 +18,7 @@ WITH stored AS (
     SELECT table_name, 'width', column_name
     FROM cells
     WHERE length(rtrim(text, ' ')) > CASE
-        WHEN column_name = 'house_owner_flag' THEN 10
+        WHEN column_name IN ('house_owner_flag', 'quarter') THEN 10
         WHEN column_name IN ('geography_type', 'employee_business_id', 'store_status',
                              'entity_type', 'entity_status', 'size', 'stock_type', 'status_product',
                              'gender', 'source_system', 'source_entity') THEN 50
@@ -40,5 +42,26 @@ WITH stored AS (
     UNION ALL
     SELECT 'dim_resellers', 'link', 'geography_surr_id'
     FROM dim_resellers ANTI JOIN dim_geography USING (geography_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'date_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_dates USING (date_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'customer_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_customers USING (customer_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'product_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_products USING (product_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'employee_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_employees USING (employee_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'geography_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_geography USING (geography_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'reseller_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_resellers USING (reseller_surr_id)
+    UNION ALL
+    SELECT 'fct_sales_orders', 'link', 'store_surr_id'
+    FROM fct_sales_orders ANTI JOIN dim_stores USING (store_surr_id)
 )
 SELECT *, count(*) AS violations FROM findings GROUP BY ALL

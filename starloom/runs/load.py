@@ -1,4 +1,4 @@
-"""The warehouse's main entry point."""
+"""The warehouse's main entry points."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starloom.core.load import CORE_LOAD
+from starloom.model.feeds import FEEDS
 from starloom.model.table import Table
 from starloom.plans.plan import Plan
 from starloom.plans.steps import Loaded
+from starloom.sources.exports import export_path, exported_tables
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.load import Delivery, Files, stage_files
 from starloom.star.load import STAR_LOAD
@@ -46,3 +48,22 @@ def load_warehouse(
     warehouse = Warehouse(spark, folder, run_at)
     deliveries = stage_files(warehouse, files, full)
     return RunReport(deliveries, WAREHOUSE_LOAD.run(warehouse))
+
+
+def take_over_warehouse(
+    spark: SparkSession, exports: str, folder: str, run_at: datetime | None = None
+) -> dict[Table, Loaded]:
+    """Continue an earlier warehouse from its exported tables, and bring core and star up to date.
+
+    The staging, core and star tables in ``exports`` are attached without a copy, unless the
+    warehouse has them already, so the call can be repeated. A core entity that was not exported
+    starts with the members and core ids of its dimension, and every stored sale keeps its members.
+    """
+    warehouse = Warehouse(spark, folder, run_at)
+    tables = [*(feed.staged for feed in FEEDS), *WAREHOUSE_LOAD.tables]
+    for table in exported_tables(spark, exports, tables):
+        if warehouse.latest(table).version:
+            warehouse.log.info("take_over", f"{table.name} exists, and its export is not attached")
+        else:
+            warehouse.attach(table, export_path(exports, table))
+    return WAREHOUSE_LOAD.run(warehouse)

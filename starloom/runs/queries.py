@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.measures import sales_totals
-from starloom.functions.sql import day_literal, exprs, project
+from starloom.functions.sql import UNKNOWN_KEY, day_literal, exprs, project
 from starloom.model import core, star
 from starloom.model.feeds import FEEDS, STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.joins import Salt, lookup
 from starloom.plans.readback import linked_values
 from starloom.runs.drill import run_until_failure
-from starloom.runs.load import WAREHOUSE_LOAD, load_warehouse
-from starloom.sources.exports import sandbox
+from starloom.runs.load import WAREHOUSE_LOAD, load_warehouse, take_over_warehouse
+from starloom.sources.exports import read_export, sandbox
 from starloom.staging.replay import redelivered
 
 _CHANNEL = "IF(startswith(sales_order_id, 'AW|'), 'reseller', 'online')"
@@ -55,6 +55,28 @@ def warehouse_incremental_run(
     )
 
 
+def warehouse_takeover_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact with its members, after the exported warehouse is taken over and loaded on."""
+    warehouse, fact = sandbox(spark, data_dir), star.FCT_SALES
+    take_over_warehouse(spark, data_dir, warehouse.folder, warehouse.run_at)
+    exported = read_export(spark, data_dir, fact)
+    sales = lookup(warehouse.read(fact), exported, [fact.key], {"old_id": fact.key}, otherwise="0")
+    shown = {
+        star.DIM_CUSTOMERS: ["customer_label"],
+        star.DIM_PRODUCTS: {"product_ref": "source_id"},
+        star.DIM_EMPLOYEES: {"employee_ref": "source_id"},
+        star.DIM_RESELLERS: {"reseller_ref": "source_id"},
+        star.DIM_STORES: {"store_ref": "source_id"},
+        star.DIM_GEOGRAPHY: ["city", "state", "country"],
+    }
+    for dimension, take in shown.items():
+        members = warehouse.read(dimension).where(f"{dimension.key} <> {UNKNOWN_KEY}")
+        salt = Salt(by=fact.key) if dimension in star.LOPSIDED else None
+        sales = lookup(sales, members, [dimension.key], take, salt=salt)
+    names = (name for take in shown.values() for name in take)
+    return sales.select(fact.key, "old_id", "sales_order_id", "sales_dt", "sales_amount", *names)
+
+
 def warehouse_restart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per month and channel after a load that fails twice and is restarted each time."""
     warehouse = sandbox(spark, data_dir, STAGED_RESELLER, STAGED_ONLINE)

@@ -1,6 +1,7 @@
 """Commit records: the numbered files that say which loads make up a table."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from starloom.model.table import Table
@@ -16,12 +17,16 @@ class Load:
         id: The ``load_id`` under which the warehouse wrote them, unless they are attached.
         path: Where attached rows lie.
         condition: Which of the rows at ``path`` are attached.
+        partitions: The partitions in which written rows lie.
+        superseded: The partitions that later loads have replaced.
     """
 
     version: int
     id: str | None = None
     path: str | None = None
     condition: str | None = None
+    partitions: Sequence[str] = ()
+    superseded: Sequence[str] = ()
 
 
 @dataclass(frozen=True)

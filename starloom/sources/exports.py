@@ -5,7 +5,7 @@ in a sandbox: a new warehouse in the shared working space, with the exports atta
 only reads loaded tables takes a warehouse's folder just as well.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,14 @@ def read_present(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Tab
     return dict(zip(present, read_tables(spark, data_dir, *present), strict=True))
 
 
+def exported_tables(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> list[Table]:
+    """Those of the tables of which the folder has an export."""
+    exists = Folder(spark, str(data_dir)).exists
+    if not (exported := [table for table in tables if exists(f"{table.name}.parquet")]):
+        raise FileNotFoundError(f"{data_dir} holds no exported table")
+    return exported
+
+
 def export_path(data_dir: str, table: Table) -> str:
     """Where a folder of exports keeps the table."""
     return f"{data_dir}/{table.name}.parquet"

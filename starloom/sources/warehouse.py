@@ -2,7 +2,8 @@
 
 A write puts its files under a new ``load_id=`` folder and then publishes a numbered commit record
 that lists the table's loads. Readers go by the last record, so they never see the files of a
-write that failed or is under way. Nothing is overwritten or deleted::
+write that failed or is under way, and list only the partitions that they want. Nothing is
+overwritten or deleted::
 
     core_products/load_id=000002-5f1c09aa/part-*.parquet
     fct_sales_orders/sales_month=2024-03-01/load_id=000001-77b0e3d2/part-*.parquet
@@ -10,15 +11,14 @@ write that failed or is under way. Nothing is overwritten or deleted::
 """
 
 import dataclasses
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, time_literal
+from starloom.functions.sql import exprs, extend, time_literal
 from starloom.model.table import TEXT, Table, ddl
 from starloom.operators.joins import union
 from starloom.operators.numbering import with_surrogate_keys
@@ -30,6 +30,8 @@ from starloom.sources.run_log import RunLog
 # Gets written rows before anyone else sees them, and raises to refuse them.
 Audit = Callable[[DataFrame], None]
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse:
     """A warehouse folder, opened for one run. A table has one writer at a time.
@@ -77,6 +79,10 @@ class Warehouse:
         """The table's rows, or only those that entered it after version ``after``."""
         return self._read_loads(table, self.latest(table).loads_after(after))
 
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions, named by their values as text. No other is listed."""
+        return self._read_loads(table, self.latest(table).loads, partitions)
+
     def written(self, table: Table) -> DataFrame:
         """The table's rows without the attached ones."""
         return self._read_loads(table, [load for load in self.latest(table).loads if load.id])
@@ -87,10 +93,22 @@ class Warehouse:
         if latest.last_key is not None:
             return latest.last_key
         if (table, latest.version) not in self._scanned_keys:
-            greatest = self.read(table).agg(F.expr(f"greatest(max({table.key}), 0)"))
+            greatest = self.read(table).agg(*exprs(f"greatest(max({table.key}), 0)"))
             self._scanned_keys[table, latest.version] = greatest.first()[0]
         return self._scanned_keys[table, latest.version]
 
+    def reserve_keys(self, table: Table, greatest: int, progress: Mapping[str, int]) -> None:
+        """Give out no surrogate key up to ``greatest`` any more, and store the ``progress``."""
+        before = self.latest(table)
+        commit = dataclasses.replace(
+            before,
+            version=before.version + 1,
+            last_key=max(self.last_key(table), greatest),
+            progress={**before.progress, **progress},
+            counts={},
+        )
+        self._commits.publish(table, commit)
+
     def attach(self, table: Table, path: str, condition: str | None = None) -> None:
         """Add the Parquet rows at ``path``, or those that meet ``condition``, without a copy.
 
@@ -116,6 +134,7 @@ class Warehouse:
         rows: DataFrame,
         *,
         replace: bool = False,
+        replace_partitions: Collection[str] = (),
         count: Mapping[str, str] | None = None,
         progress: Mapping[str, int] | None = None,
         audits: Sequence[Audit] = (),
@@ -125,6 +144,8 @@ class Warehouse:
         Rows that come without a surrogate key get one above all those given out before.
 
         Args:
+            replace_partitions: The partitions whose stored rows go. The new rows may lie in others
+                as well, to which they are appended.
             count: Filters, by name, whose rows are counted during the write.
             progress: Source positions to store in the same commit as the rows.
             audits: What the rows must pass to be committed.
@@ -133,6 +154,7 @@ class Warehouse:
         version = before.version + 1
         load = Load(version, id=f"{version:06d}-{uuid4().hex[:8]}")
         counts = self._write_load(table, _laid_out(rows, table, last_key), load, count or {})
+        load = dataclasses.replace(load, partitions=counts.pop("partitions", "").split())
         added = (load,) if counts["rows"] else ()
         if audits and added:
             written = self._read_loads(table, added)
@@ -140,7 +162,7 @@ class Warehouse:
                 audit(written)
         commit = Commit(
             version=version,
-            loads=added if replace else before.loads + added,
+            loads=added if replace else (*_without(before.loads, replace_partitions), *added),
             replaced_at=version if replace else before.replaced_at,
             last_key=max(last_key, counts.pop("last_key") or 0),
             progress={**before.progress, **(progress or {})},
@@ -151,44 +173,93 @@ class Warehouse:
 
     def _write_load(
         self, table: Table, rows: DataFrame, load: Load, count: Mapping[str, str]
-    ) -> dict[str, int]:
+    ) -> dict:
         observed = Observation()
         measures = {name: f"count_if({condition})" for name, condition in count.items()}
         measures |= {"rows": "count(*)", "last_key": f"max({table.key or 0})"}
+        if table.partition_by:
+            measures["partitions"] = f"array_join(collect_set({_partition_name(table)}), ' ')"
         rows = rows.observe(observed, *exprs(**measures))
         casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         folder = f"{self.folder}/{table.name}"
         if table.partition_by:
-            writer = rows.selectExpr(*casts, f"'{load.id}' AS load_id").write.mode("append")
-            writer.partitionBy(table.partition_by, "load_id").parquet(folder)
+            hidden = {table.partition_by} - table.columns.keys()
+            writer = rows.selectExpr(*casts, *hidden, f"'{load.id}' AS load_id").write
+            writer.mode("append").partitionBy(table.partition_by, "load_id").parquet(folder)
         else:
             rows.selectExpr(*casts).write.parquet(f"{folder}/load_id={load.id}")
         return dict(observed.get)
 
-    def _read_loads(self, table: Table, loads: Sequence[Load]) -> DataFrame:
-        parts = [self._read_attached(table, load) for load in loads if load.path]
-        if ids := [load.id for load in loads if load.id]:
-            parts.append(self._read_written(table, ids))
+    def _read_loads(
+        self, table: Table, loads: Sequence[Load], partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        parts = [self._read_attached(table, load, partitions) for load in loads if load.path]
+        written = (load for load in loads if load.id)
+        if folders := [name for load in written for name in _folders(table, load, partitions)]:
+            parts.append(self._read_written(table, folders))
         return union(parts) if parts else no_rows(self.spark, table.columns)
 
-    def _read_attached(self, table: Table, load: Load) -> DataFrame:
-        rows = self.spark.read.schema(ddl(table.columns)).parquet(load.path)
-        return rows.where(load.condition) if load.condition else rows
+    def _read_attached(
+        self, table: Table, load: Load, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        rows = _with_partition(self.spark.read.schema(ddl(table.columns)).parquet(load.path), table)
+        if load.condition:
+            rows = rows.where(load.condition)
+        if load.superseded:
+            rows = rows.where(f"NOT {_is_in(table, load.superseded)}")
+        if partitions is not None:
+            rows = rows.where(_is_in(table, partitions))
+        return rows.selectExpr(*table.columns)
 
-    def _read_written(self, table: Table, ids: list[str]) -> DataFrame:
-        folder = f"{self.folder}/{table.name}"
+    def _read_written(self, table: Table, folders: list[str]) -> DataFrame:
+        root = f"{self.folder}/{table.name}"
+        paths = [f"{root}/{folder}" for folder in folders]
         if not table.partition_by:
-            reader = self.spark.read.schema(ddl(table.columns))
-            return reader.parquet(*[f"{folder}/load_id={load_id}" for load_id in ids])
-        files = self.spark.read.schema(ddl({**table.columns, "load_id": TEXT})).parquet(folder)
-        return files.where(F.col("load_id").isin(ids)).selectExpr(*table.columns)
+            return self.spark.read.schema(ddl(table.columns)).parquet(*paths)
+        columns = {table.partition_by: TEXT, **table.columns, "load_id": TEXT}
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", root)
+        return reader.parquet(*paths).selectExpr(*table.columns)
+
+
+def _with_partition(rows: DataFrame, table: Table) -> DataFrame:
+    if not table.partition_value:
+        return rows
+    return extend(rows, **{table.partition_by: table.partition_value})
+
+
+def _partition_name(table: Table) -> str:
+    return f"coalesce(string({table.partition_by}), '{_NULL_PARTITION}')"
+
+
+def _is_in(table: Table, partitions: Collection[str]) -> str:
+    names = ", ".join(map(repr, partitions))
+    return f"{_partition_name(table)} IN ({names})" if partitions else "false"
+
+
+def _folders(table: Table, load: Load, partitions: Collection[str] | None) -> list[str]:
+    """Where within the table's folder the visible rows of a written load lie."""
+    if not table.partition_by:
+        return [f"load_id={load.id}"]
+    visible = set(load.partitions).difference(load.superseded)
+    wanted = visible if partitions is None else visible.intersection(partitions)
+    return [f"{table.partition_by}={name}/load_id={load.id}" for name in sorted(wanted)]
+
+
+def _without(loads: Sequence[Load], partitions: Collection[str]) -> Iterator[Load]:
+    """What stays visible of the loads when some partitions are replaced."""
+    for load in loads:
+        gone = {*load.superseded, *partitions}
+        if load.id:
+            gone.intersection_update(load.partitions)
+        if not load.partitions or len(gone) < len(load.partitions):
+            yield dataclasses.replace(load, superseded=sorted(gone))
 
 
 def _laid_out(rows: DataFrame, table: Table, last_key: int) -> DataFrame:
     """The rows in the tasks and the order in which they are stored, each with its key."""
+    order = table.sort_by or table.natural_key
     if table.partition_by:
-        # Rebalancing gathers a small month into one file and splits a large one over tasks.
-        rows = rows.hint("rebalance", table.partition_by)
-    if not table.key:
-        return rows
-    return with_surrogate_keys(rows, table.key, table.sort_by or table.natural_key, last_key)
+        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+        rows = _with_partition(rows, table).hint("rebalance", table.partition_by)
+        order = list(dict.fromkeys([table.partition_by, *order]))
+    return with_surrogate_keys(rows, table.key, order, last_key) if table.key else rows

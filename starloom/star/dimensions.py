@@ -10,6 +10,7 @@ from starloom.model import core
 from starloom.model.star import PRODUCT_HIERARCHY, core_id
 from starloom.model.table import TEXT, Table
 from starloom.operators.joins import link, lookup
+from starloom.plans.adoption import IS_ADOPTED
 
 # A published version is replaced when its core version or an attribute differs. Unlike in the core
 # layer, an unknown income differs from none at all.
@@ -30,10 +31,13 @@ def core_lineage(entity: Table, fallback_id: str) -> dict[str, str]:
 def _published(
     members: DataFrame, entity: Table, prefix: str, *columns: str, **derived: str
 ) -> DataFrame:
-    """The entity's real members with their core id, lineage and no null text."""
+    """The entity's real members with their core id, lineage and no null text.
+
+    Those that were adopted from the dimension have nothing to tell it.
+    """
     kinds = {name: entity.columns.get(name, TEXT) for name in columns}
     return project(
-        members.where(f"{entity.key} <> {UNKNOWN_KEY}"),
+        members.where(f"{entity.key} <> {UNKNOWN_KEY} AND NOT {IS_ADOPTED}"),
         f"{entity.key} AS {core_id(entity)}",
         **{name: or_unknown(name) if kind == TEXT else name for name, kind in kinds.items()},
         **derived,
@@ -95,6 +99,7 @@ def stores(members: DataFrame) -> DataFrame:
 def active_customers(versions: DataFrame) -> DataFrame:
     """Each customer's active core version, the newest if there are several."""
     active = versions.where(f"is_active = 'Y' AND customer_surr_id <> {UNKNOWN_KEY}")
-    newest = customers.newest_versions(active, *core.CUSTOMER_ATTRIBUTES, "end_dt", "source_id")
+    carried = (*core.CUSTOMER_ATTRIBUTES, "end_dt", "source_system", "source_id")
+    newest = customers.newest_versions(active, *carried)
     columns = ("customer_label", *core.CUSTOMER_ATTRIBUTES, "start_dt", "end_dt")
     return _published(newest, core.CUSTOMERS, "CUST", *columns)

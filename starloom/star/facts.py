@@ -2,23 +2,33 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.calendar import month_of, or_unknown_day
+from starloom.functions.calendar import is_known_day, month_of, or_unknown_day
 from starloom.functions.sql import UNKNOWN_KEY, exprs, extend, project
 from starloom.functions.text import business_key
 from starloom.model import core
 from starloom.model.star import LOPSIDED, SALE_DIMENSIONS, core_id
+from starloom.operators.dedupe import first_per_key
 from starloom.operators.joins import Salt, link, lookup
 from starloom.star.dimensions import core_lineage
 
+PROFIT = "coalesce(sales_amount, 0) - coalesce(cost, 0)"
+
+
+def first_sales(sales: DataFrame) -> DataFrame:
+    """One core sale per id: the first to be inserted, and then the one with the least key."""
+    return first_per_key(sales, ["sales_order_id"], ["insert_dt", "sales_surr_id"])
+
 
 def sales_facts(sales: DataFrame, dates: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """One fact per core sale. ``dimensions`` come in the order of ``SALE_DIMENSIONS``.
 
     A sale without a date falls on 1900-01-01, and a member that the star lacks becomes -1. Where
-    a dimension holds a core id twice its greatest key stands, so no sale is ever doubled.
+    a dimension holds a core id or a day twice its greatest key stands, so no sale is ever doubled.
     """
     facts = extend(sales, sales_3nf_id="sales_surr_id", sales_dt=or_unknown_day("order_dt"))
-    facts = link(facts, dates, {"sales_dt": "full_date"}, "date_surr_id")
+    days = dates.where(is_known_day("full_date")).groupBy("full_date")
+    days = days.agg(*exprs(date_surr_id="max(date_surr_id)"))
+    facts = link(facts, days, {"sales_dt": "full_date"}, "date_surr_id")
     for table, members in zip(SALE_DIMENSIONS.values(), dimensions, strict=True):
         keys = members.groupBy(core_id(table)).agg(*exprs(**{table.key: f"max({table.key})"}))
         on = {f"coalesce({core_id(table)}, {UNKNOWN_KEY})": core_id(table)}
@@ -27,7 +37,7 @@ def sales_facts(sales: DataFrame, dates: DataFrame, *dimensions: DataFrame) -> D
     return extend(
         facts,
         sales_month=month_of("sales_dt"),
-        profit="coalesce(sales_amount, 0) - coalesce(cost, 0)",
+        profit=PROFIT,
         **core_lineage(core.SALES, fallback_id="sales_order_id"),
     )
 

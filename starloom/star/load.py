@@ -5,6 +5,7 @@ from starloom.model import core, star
 from starloom.plans.plan import Plan
 from starloom.plans.steps import Insert, KeepHistory, Merge
 from starloom.star import dimensions, facts
+from starloom.star.publishing import PUBLISH_SALES
 
 STAR_LOAD = Plan(
     "load_star",
@@ -26,18 +27,12 @@ STAR_LOAD = Plan(
         KeepHistory(
             star.DIM_CUSTOMERS,
             dimensions.active_customers,
-            whole=(core.CUSTOMERS,),
+            new=(core.CUSTOMERS,),
             tracked=dimensions.TRACKED,
             closes_days_before=0,
             exempt=f"customer_surr_id = {UNKNOWN_KEY}",
         ),
-        Insert(
-            star.FCT_SALES,
-            facts.sales_facts,
-            new=(core.SALES,),
-            whole=star.DIMENSIONS,
-            verify_links=True,
-        ),
+        PUBLISH_SALES,
         Insert(
             star.FCT_TARGETS,
             facts.target_facts,

@@ -4,7 +4,6 @@ A merge first loads its core entity from the exported staging. It returns the wh
 with ``old_id`` 0 on the rows that it added.
 """
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.core.entities import days_in_use
 from starloom.core.load import CORE_LOAD
 from starloom.functions.measures import sales_totals, total
-from starloom.functions.sql import UNKNOWN_KEY, exprs
+from starloom.functions.sql import UNKNOWN_KEY, exprs, project
 from starloom.model import core, star
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.model.table import TOTAL, VALIDITY, Table
@@ -24,13 +23,12 @@ from starloom.sources.exports import read_table, read_tables, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
 from starloom.star.load import STAR_LOAD
 from starloom.star.months import months_of_calendar, months_of_sales
+from starloom.star.publishing import publish_sales
+from starloom.star.repairs import relink_late_members, restate_sales
 from starloom.star.slices import sales_between, totals_by
 
 _FACT_AMOUNTS = {star.FCT_SALES: "sales_amount", star.FCT_TARGETS: "target_amount"}
 
-# The exports have no date dimension and lack some default members, so -1 may link to nothing.
-_LOAD_SALES_FACT = replace(STAR_LOAD.step_for(star.FCT_SALES), verify_links=False)
-
 
 def star_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each star table after a load from staging, and what a second load adds."""
@@ -127,7 +125,7 @@ def dim_customers_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact after the core sales are published to it."""
     warehouse = sandbox(spark, data_dir, core.SALES, *star.SALE_DIMENSIONS.values())
-    _LOAD_SALES_FACT.run(warehouse)
+    publish_sales(warehouse)
     return warehouse.read(star.FCT_SALES).select(
         *("sales_order_surr_id", "sales_order_id", "sales_dt", "sales_month"),
         *(dimension.key for dimension in star.SALE_DIMENSIONS.values()),
@@ -142,7 +140,7 @@ def fact_sales_incremental_load(
     warehouse = sandbox(spark, data_dir, *star.SALE_DIMENSIONS.values())
     runs = two_runs(warehouse, data_dir, core.SALES, stamp="insert_dt", first_run_at=first_run_at)
     for run in runs:
-        _LOAD_SALES_FACT.run(run)
+        publish_sales(run)
     measures = exprs(
         rows_before=f"count_if(insert_dt < {warehouse.stamp})",
         rows_appended=f"count_if(insert_dt = {warehouse.stamp})",
@@ -179,8 +177,8 @@ def fact_date_window_read(
 ) -> DataFrame:
     """Daily totals for a range of days, read from just those months of the written fact."""
     warehouse = sandbox(spark, data_dir, core.SALES)
-    _LOAD_SALES_FACT.run(warehouse)
-    window = sales_between(warehouse.read(star.FCT_SALES), first, last)
+    publish_sales(warehouse)
+    window = sales_between(warehouse, first, last)
     return window.groupBy("sales_dt").agg(*exprs(**sales_totals()))
 
 
@@ -192,10 +190,35 @@ def fact_sales_by_members(spark: SparkSession, data_dir: str) -> DataFrame:
         star.DIM_CUSTOMERS: ["occupation"],
     }
     warehouse = sandbox(spark, data_dir, core.SALES, *attributes)
-    _LOAD_SALES_FACT.run(warehouse)
+    publish_sales(warehouse)
     return totals_by(warehouse, warehouse.read(star.FCT_SALES), attributes)
 
 
+def fact_late_members_relink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported fact after its keys of -1 are repaired, with how many changed in each row."""
+    fact = star.FCT_SALES
+    warehouse = sandbox(spark, data_dir, fact, core.SALES, *star.DIMENSIONS)
+    before = warehouse.read(fact)
+    relink_late_members(warehouse)
+    old_keys = {f"old_{name}": name for name in fact.links}
+    changed = " + ".join(f"int({name} <> {old})" for old, name in old_keys.items())
+    return project(
+        lookup(warehouse.read(fact), before, [fact.key], old_keys),
+        *(fact.key, "sales_order_id", "sales_dt", "sales_month", *fact.links, "sales_amount"),
+        *(f"{changed} AS links_repaired", "insert_dt", "update_dt"),
+    )
+
+
+def fact_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported fact with the core's amounts, and without its withdrawn and doubled sales."""
+    warehouse = sandbox(spark, data_dir, star.FCT_SALES, core.SALES)
+    restate_sales(warehouse)
+    return warehouse.read(star.FCT_SALES).select(
+        *("sales_order_surr_id", "sales_order_id", "sales_dt", "sales_month"),
+        *("sales_amount", "cost", "profit", "quantity", "unit_price", "insert_dt", "update_dt"),
+    )
+
+
 def _merged(warehouse: Warehouse, dimension: Table, *columns: str) -> DataFrame:
     merge = STAR_LOAD.step_for(dimension)
     CORE_LOAD.needed_for(*merge.inputs).run(warehouse)

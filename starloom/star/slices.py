@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.calendar import month_of
 from starloom.functions.measures import sales_totals
 from starloom.functions.sql import UNKNOWN_TEXT, day_literal, exprs
 from starloom.model.star import FCT_SALES, LOPSIDED
@@ -14,11 +13,12 @@ from starloom.operators.joins import Salt, lookup
 from starloom.sources.warehouse import Warehouse
 
 
-def sales_between(fact: DataFrame, first: date, last: date) -> DataFrame:
-    """The facts from ``first`` to ``last``, both included. Other months are not read."""
-    start, end = day_literal(first), day_literal(last)
-    months = fact.where(f"sales_month BETWEEN {month_of(start)} AND {end}")
-    return months.where(f"sales_dt BETWEEN {start} AND {end}")
+def sales_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """The facts from ``first`` to ``last``, both included. Other months are not even listed."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    months = [date(number // 12, number % 12 + 1, 1).isoformat() for number in numbers]
+    facts = warehouse.read_partitions(FCT_SALES, months)
+    return facts.where(f"sales_dt BETWEEN {day_literal(first)} AND {day_literal(last)}")
 
 
 def totals_by(

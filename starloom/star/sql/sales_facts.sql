@@ -16,4 +16,4 @@ SELECT sales_order_id,
         WHERE d.store_3nf_id = coalesce(s.store_3nf_id, -1)) AS store_surr_id,
        sales_amount, cost, coalesce(sales_amount, 0) - coalesce(cost, 0) AS profit,
        quantity, unit_price, coalesce(source_id, sales_order_id) AS source_id, insert_dt
-FROM core_sales s
+FROM ${star.first_sales} s

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model.star import DIMENSIONS, FCT_SALES
-from starloom.plans.writes import as_new_rows
 from starloom.sources.warehouse import Warehouse
-from starloom.star.facts import sales_facts
+from starloom.star.publishing import PUBLISH_SALES, prepare_dimensions
 from starloom.streaming.batches import start_stream
 
 
@@ -15,12 +13,11 @@ def stream_sales_fact(
 ) -> StreamingQuery:
     """Append each streamed core sale to its month, with the keys that the star has by then.
 
-    The stream brings each sale once and a batch is written once, so the stored facts are never
-    read.
+    A sale that the fact already has is skipped, so the stream can take over from batch loads.
     """
+    prepare_dimensions(warehouse)
     return start_stream(warehouse, "stream_fact_sales", sales, _append_facts, every)
 
 
 def _append_facts(batch: Warehouse, sales: DataFrame) -> int:
-    facts = sales_facts(sales, *(batch.read(dimension) for dimension in DIMENSIONS))
-    return batch.write(FCT_SALES, as_new_rows(batch, FCT_SALES, facts)).counts["rows"]
+    return PUBLISH_SALES.append(batch, sales).added

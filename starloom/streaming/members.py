@@ -16,7 +16,7 @@ from starloom.model.streams import (
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.history import upsert, versions_from_states
 from starloom.operators.joins import union
-from starloom.plans.writes import write_changes
+from starloom.plans.writes import touched_buckets, write_changes
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.batches import start_stream
 
@@ -35,10 +35,10 @@ def _upsert_products(batch: Warehouse, online: DataFrame) -> int:
     states = project(described, *LAST_SALE, *PRICES, **tidied(*PRODUCT_TEXT))
     key = CURRENT_PRODUCTS.natural_key
     is_newer = f"{struct(f'incoming.{name}' for name in LAST_SALE)} > {struct(LAST_SALE)}"
-    changes = upsert(
-        batch.read(CURRENT_PRODUCTS), last_per_key(states, key, list(LAST_SALE)), key, is_newer
-    )
-    counts = write_changes(batch, CURRENT_PRODUCTS, changes).counts
+    buckets = touched_buckets(batch, CURRENT_PRODUCTS, states)
+    stored = batch.read_partitions(CURRENT_PRODUCTS, buckets)
+    changes = upsert(stored, last_per_key(states, key, list(LAST_SALE)), key, is_newer)
+    counts = write_changes(batch, CURRENT_PRODUCTS, changes, buckets=buckets).counts
     return counts["added"] + counts["changed"]
 
 
@@ -51,17 +51,18 @@ def stream_customers(
 
 def _extend_history(batch: Warehouse, online: DataFrame) -> int:
     """Continue each open version with the batch's states, however many load days it holds."""
-    history = batch.read(CUSTOMER_HISTORY)
     states = customer_states(online, start_dt="CAST(ta_insert_dt AS DATE)")
     states = states.withColumnsRenamed(_AS_LAST_SALE)
-    opened = history.where("is_active = 'Y'").selectExpr(*states.columns)
+    buckets = touched_buckets(batch, CUSTOMER_HISTORY, states)
+    stored = batch.read_partitions(CUSTOMER_HISTORY, buckets)
+    opened = project(stored, *states.columns, was_open="true")
     daily = last_per_key(union([opened, states]), ["customer_label", "start_dt"], list(LAST_SALE))
 
     versions = versions_from_states(_without_late_states(daily), ["customer_label"], TRACKED)
-    before = batch.latest(CUSTOMER_HISTORY).counts.get("rows", 0)
-    closed = history.where("is_active = 'N'")
-    after = batch.write(CUSTOMER_HISTORY, union([closed, versions]), replace=True).counts["rows"]
-    return after - before
+    commit = batch.write(
+        CUSTOMER_HISTORY, versions, replace_partitions=buckets, count={"new": "was_open IS NULL"}
+    )
+    return commit.counts["new"]
 
 
 def _without_late_states(daily: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """The streams, run to their end on a replay of exported tables."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.core.customers import RECENCY
+from starloom.functions.sql import project, time_literal
 from starloom.model import core, star, streams
 from starloom.model.feeds import ONLINE, RESELLER, STAGED_ONLINE, Feed
-from starloom.sources.exports import read_export, read_table, sandbox
+from starloom.sources.exports import export_path, read_export, read_table, sandbox
+from starloom.star.publishing import publish_sales
 from starloom.streaming import deliveries, facts, members
 from starloom.streaming.replay import INSTALMENTS, replay_deliveries, replay_loads
 
@@ -71,6 +74,35 @@ def stream_fact_sales(
     )
 
 
+def fact_sales_handover_run(
+    spark: SparkSession,
+    data_dir: str,
+    instalments: int = INSTALMENTS,
+    handover_at: datetime = datetime(2022, 1, 1),
+) -> DataFrame:
+    """The exported fact after a batch load of the early core sales and a stream of them all."""
+    fact = star.FCT_SALES
+    warehouse = sandbox(spark, data_dir, fact, *star.DIMENSIONS)
+    early = f"insert_dt < {time_literal(handover_at)}"
+    warehouse.attach(core.SALES, export_path(data_dir, core.SALES), early)
+    is_stored = f"{fact.key} <= {warehouse.last_key(fact)}"
+    has_stored_day = f"date_surr_id <= {warehouse.last_key(star.DIM_DATES)}"
+
+    publish_sales(warehouse)
+    is_streamed = f"{fact.key} > {warehouse.last_key(fact)}"
+    start = partial(facts.stream_sales_fact, warehouse)
+    replay_loads(read_table(spark, data_dir, core.SALES), "insert_dt", start, instalments)
+    return project(
+        warehouse.read(fact),
+        *(fact.key, f"IF({is_stored}, {fact.key}, 0) AS old_id", "sales_order_id"),
+        f"IF({is_stored}, 'stored', IF({is_streamed}, 'stream', 'batch')) AS loaded_by",
+        *("sales_dt", "date_surr_id"),
+        f"IF({is_stored} OR {has_stored_day}, date_surr_id, 0) AS old_date_id",
+        *(dimension.key for dimension in star.SALE_DIMENSIONS.values()),
+        *("sales_amount", "cost", "profit"),
+    )
+
+
 def _online_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, STAGED_ONLINE).select("ta_insert_dt", *RECENCY, *columns)
 

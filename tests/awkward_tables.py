@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 from starloom.model import core, star
 from starloom.model.feeds import FEEDS, ONLINE, RESELLER, STAGED_ONLINE, STAGED_RESELLER, Feed
-from starloom.model.table import AMOUNT, DAY, TEXT, TIME, WEIGHT, Table
+from starloom.model.table import AMOUNT, AUDIT, DAY, TEXT, TIME, WEIGHT, Table
 
 TABLES = (
     RESELLER.archive,
@@ -25,6 +25,8 @@ TABLES = (
     core.CUSTOMERS,
     core.SALES,
     *star.SALE_DIMENSIONS.values(),
+    star.DIM_DATES,
+    star.FCT_SALES,
 )
 
 _PLAIN_TEXT = ["a", "a", "b", "A", " a ", "n.a."]
@@ -49,6 +51,7 @@ _BY_TYPE = {
     "int": (pa.int32(), [-1, 0, 2]),
     "smallint": (pa.int16(), [-1, 0, 2]),
     AMOUNT: (pa.decimal128(19, 4), [Decimal(amount) for amount in _AMOUNTS]),
+    "decimal(20,4)": (pa.decimal128(19, 4), [Decimal(0), Decimal(10)]),
     WEIGHT: (pa.decimal128(18, 4), [Decimal(0), Decimal("1.5")]),
     "decimal(18,2)": (pa.decimal128(18, 2), [Decimal(0), Decimal(-1), Decimal("0.01")]),
     DAY: (pa.date32(), _DAYS),
@@ -80,6 +83,7 @@ _NEVER_NULL = {
     STAGED_ONLINE: {"source_entity"},
     core.CUSTOMERS: {"customer_label", "start_dt", "end_dt", "is_active"},
     core.SALES: {"sales_order_id", "source_system"},
+    star.FCT_SALES: {"sales_order_id", "sales_dt", *star.FCT_SALES.links, *AUDIT},
 }
 _NULLABLE_IN_DIMENSIONS = {"weight"} | {
     name for name, kind in core.CUSTOMER_ATTRIBUTES.items() if kind != TEXT
@@ -106,7 +110,7 @@ _CURRENCY = (["$1,234.56785", "-$10", "$", "$ 10", ","], ["$ ", "(10)"])
 
 
 def write_awkward_tables(folder: Path, seed: int, rows: int = 240) -> None:
-    """Write all twelve exported tables, with ``rows`` rows in each of the large ones."""
+    """Write all fourteen exported tables, with ``rows`` rows in each of the large ones."""
     dice = random.Random(seed)
     habits = {}
     content = {feed.archive: _feed_rows(dice, feed, rows) for feed in FEEDS}
@@ -121,7 +125,11 @@ def write_awkward_tables(folder: Path, seed: int, rows: int = 240) -> None:
 
 
 def _exported(table: Table) -> dict[str, str]:
-    absent = {"date_3nf_id"} if table.name.endswith("_feed") else {"date_3nf_id", "delivery_dt"}
+    absent = {
+        **dict.fromkeys((STAGED_RESELLER, STAGED_ONLINE), {"delivery_dt"}),
+        core.SALES: {"date_3nf_id"},
+        star.FCT_SALES: {"sales_3nf_id", "sales_month"},
+    }.get(table, ())
     return {name: kind for name, kind in table.columns.items() if name not in absent}
 
 

@@ -34,19 +34,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _DataDirs(dict):
+    """Only a test that asks for the realistic tables needs TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], {"sample": "sf0.01", "large": "sf0.1"}[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of exported tables: realistic ones in two sizes, awkward ones and empty ones."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_tables(awkward, seed=1)
     write_awkward_tables(empty, seed=1, rows=0)
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sample": str(given / "sf0.01"),
-        "large": str(given / "sf0.1"),
-        "awkward": str(awkward),
-        "empty": str(empty),
-    }
+    return _DataDirs(awkward=str(awkward), empty=str(empty))
 
 
 @pytest.fixture

@@ -51,6 +51,15 @@ def test_attach_exports_and_load_one_table(warehouse, data_dirs):
         main(["layer", warehouse.folder, "star", "--tables", "core_stores"])
 
 
+def test_take_over_and_repair(warehouse, data_dirs, capsys):
+    main(["take-over", warehouse.folder, data_dirs["awkward"]])
+    assert "fct_sales_orders: inserted=" in capsys.readouterr().out
+    for repair in ("relink", "restate"):
+        for is_rerun in (False, True):
+            main(["repair", warehouse.folder, repair])
+            assert (capsys.readouterr().out == "updated=0, removed=0\n") == is_rerun
+
+
 @pytest.mark.parametrize(
     ("inspection", "shown"),
     [("preview", "$1,000"), ("fields", "blank_rows"), ("widths", "255"), ("rejects", "many")],

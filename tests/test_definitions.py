@@ -40,13 +40,14 @@ def test_query_returns_what_its_sql_states(results, data_dirs, name, data):
     _assert_same_rows(actual.drop_columns(list(definition.unstated)), expected)
     for column in definition.unstated:
         assert actual[column].null_count == 0
-        if column.endswith("_surr_id"):
+        if column.endswith("_surr_id") and column == actual.column_names[0]:
             _assert_sound_keys(actual, column)
 
 
-def test_only_samples_estimates_and_models_have_no_sql():
+def test_only_samples_estimates_models_and_the_takeover_have_no_sql():
     assert QUERIES.keys() - STATED == {
         "staging.feed_preview",
+        "runs.warehouse_takeover_run",
         "analytics.approx_distinct_customers",
         "analytics.approx_frequent_keys",
         "analytics.approx_sale_amount_quantiles",

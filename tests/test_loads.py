@@ -9,7 +9,7 @@ import pytest
 from starloom.core import entities
 from starloom.core.load import CORE_LOAD
 from starloom.legacy.load import LEGACY_LOAD
-from starloom.model import core, star
+from starloom.model import core, legacy, star
 from starloom.model.feeds import STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans.defaults import load_default_members
@@ -68,6 +68,33 @@ def test_only_a_later_sale_with_other_values_opens_a_customer_version(warehouse)
     assert bag(warehouse.read(core.CUSTOMERS), "customer_label") == Counter(["N/A", "C1", "C2"])
 
 
+@pytest.mark.parametrize(
+    ("plan", "table"),
+    [(WAREHOUSE_LOAD, star.DIM_CUSTOMERS), (LEGACY_LOAD, legacy.CUSTOMERS)],
+    ids=["warehouse", "legacy"],
+)
+def test_one_change_rewrites_one_bucket_and_no_closed_version(warehouse, plan, table):
+    def everyone(first_key: int, job: str) -> list[dict]:
+        return [sale(first_key + n, customer_label=f"C{n}", occupation=job) for n in range(200)]
+
+    plan, changed = plan.needed_for(table), [sale(999, customer_label="C7", occupation="Pilot")]
+    for run_at, sales in {MARCH: everyone(0, "Baker"), APRIL: everyone(200, "Cook")}.items():
+        store(warehouse.reopened(run_at), STAGED_ONLINE, *sales)
+        plan.run(warehouse.reopened(run_at))
+    histories = (own for own in plan.tables if "customers" in own.name)
+    versions = {own: warehouse.latest(own).version for own in histories}
+    store(warehouse.reopened(MAY), STAGED_ONLINE, *changed)
+    plan.run(warehouse.reopened(MAY))
+
+    for own, version in versions.items():
+        rewritten = warehouse.read(own, after=version)
+        assert 0 < rewritten.count() < 200 / 8
+        if "is_active" in own.columns:
+            assert bag(rewritten.where("is_active = 'N'"), "occupation") == {"Cook": 1}
+            real = warehouse.read(own).where("customer_surr_id > 0")
+            assert bag(real, "is_active") == {"Y": 200, "N": 201}
+
+
 def test_replacing_staging_withdraws_a_wrongly_dated_sale(warehouse):
     plan = CORE_LOAD.needed_for(core.CUSTOMERS)
     store(warehouse, STAGED_ONLINE, sale(1, "2042-02-10", occupation="Wrong"))

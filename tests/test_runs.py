@@ -127,8 +127,8 @@ def test_a_check_of_feeds_that_the_folder_lacks_fails_rather_than_finding_nothin
         check_feed_fields(spark, loaded.folder)
 
 
-def test_a_window_of_days_reads_only_its_months(loaded):
-    window = sales_between(loaded.read(star.FCT_SALES), date(2024, 1, 21), date(2024, 2, 10))
+def test_a_window_of_days_lists_only_its_months(loaded):
+    window = sales_between(loaded, date(2024, 1, 21), date(2024, 2, 10))
     assert bag(window, "sales_order_id") == {"CT|n.a.|1": 1}
-    scan = window._jdf.queryExecution().sparkPlan().collectLeaves().head()
-    assert scan.selectedPartitions().partitionCount() == 2
+    listed = {path.split("/")[-3] for path in window.inputFiles()}
+    assert listed == {"sales_month=2024-01-01", "sales_month=2024-02-01"}

@@ -7,15 +7,19 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.model import core, star
 from starloom.model.feeds import ONLINE, STAGED_ONLINE
-from starloom.model.streams import CURRENT_PRODUCTS, DAILY_SALES
+from starloom.model.streams import CURRENT_PRODUCTS, CUSTOMER_HISTORY, DAILY_SALES
 from starloom.model.table import Table, ddl
 from starloom.plans.threads import side_by_side
 from starloom.sources.commits import CommitRecords
+from starloom.star.publishing import publish_sales
 from starloom.streaming import queries
 from starloom.streaming.deliveries import stream_daily_totals, stream_staging
-from starloom.streaming.members import stream_products
-from tests.support import bag, logged, rows_of, write_extract
+from starloom.streaming.facts import stream_sales_fact
+from starloom.streaming.members import stream_customers, stream_products
+from tests.staged_rows import sale
+from tests.support import bag, logged, rows_of, store, write_extract
 
 
 def _sale(key: str, day: str = "2024-01-01", amount: str = "10") -> dict:
@@ -94,6 +98,45 @@ def test_a_product_keeps_its_key_and_ignores_an_older_sale(spark, warehouse, tmp
     assert states == [(1, 1), (1, 3), (1, 3)]
 
 
+@pytest.mark.parametrize(
+    ("start", "table"), [(stream_products, CURRENT_PRODUCTS), (stream_customers, CUSTOMER_HISTORY)]
+)
+def test_a_batch_rewrites_only_the_buckets_of_its_members(spark, warehouse, tmp_path, start, table):
+    inbox = str(tmp_path / "inbox")
+    for month, members in enumerate([range(200), range(200), [7]], 1):
+        first, state = month * 1000, {"occupation": month, "ta_insert_dt": f"2024-{month}-01"}
+        sales = [sale(first + n, customer_label=n, product_description=n, **state) for n in members]
+        rows_of(spark, STAGED_ONLINE, *sales).write.mode("append").parquet(inbox)
+        online = spark.readStream.schema(ddl(STAGED_ONLINE.columns)).parquet(inbox)
+        start(warehouse, online).awaitTermination()
+    assert warehouse.latest(table).counts["rows"] < 200 / 8
+    assert warehouse.read(table).count() == (401 if table is CUSTOMER_HISTORY else 200)
+
+
+@pytest.mark.parametrize("at", [star.DIM_DATES, star.FCT_SALES], ids=lambda table: table.name)
+def test_a_sale_enters_the_fact_once_with_its_day_whichever_load_brings_it(
+    spark, warehouse, tmp_path, monkeypatch, at
+):
+    def start():
+        arriving = spark.readStream.schema(ddl(core.SALES.columns)).parquet(str(tmp_path / "inbox"))
+        return stream_sales_fact(warehouse, arriving)
+
+    days = {"A": "2024-01-05", "B": "2024-02-06", "C": None}
+    sales = [{"sales_order_id": name, "order_dt": day} for name, day in days.items()]
+    store(warehouse, core.SALES, sales[0])
+    assert publish_sales(warehouse).added == 1
+    rows_of(spark, core.SALES, *sales, sales[1]).write.parquet(str(tmp_path / "inbox"))
+    _crash(monkeypatch, at, False, start)
+    start().awaitTermination()
+    store(warehouse, core.SALES, *sales[1:])
+    assert publish_sales(warehouse).added == 0
+
+    facts = warehouse.read(star.FCT_SALES).join(warehouse.read(star.DIM_DATES), "date_surr_id")
+    found = bag(facts, "sales_order_id", "string(full_date)")
+    assert found == Counter((days | {"C": "1900-01-01"}).items())
+    assert warehouse.read(star.DIM_DATES).count() == warehouse.read(core.DATES).count() == 3
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -103,11 +146,14 @@ def test_a_product_keeps_its_key_and_ignores_an_older_sale(spark, warehouse, tmp
         queries.stream_customer_history,
         queries.stream_product_upsert,
         queries.stream_fact_sales,
+        queries.fact_sales_handover_run,
     ],
 )
 def test_the_result_does_not_depend_on_the_batches(spark, data_dirs, query):
-    at_once, piecemeal = side_by_side(
-        spark, lambda instalments: bag(query(spark, data_dirs["awkward"], instalments)), [1, 4]
-    )
+    def result(instalments: int) -> Counter:
+        rows = query(spark, data_dirs["awkward"], instalments)
+        return bag(rows.drop("sales_order_surr_id", "date_surr_id"))
+
+    at_once, piecemeal = side_by_side(spark, result, [1, 4])
     assert at_once
     assert at_once == piecemeal

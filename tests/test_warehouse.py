@@ -4,16 +4,18 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrame
 
 from starloom.model.table import Table
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans.audits import require_unique_keys
-from starloom.sources.scratch import checkpoint, shared_folder, temporary_folder
+from starloom.sources.scratch import checkpoint, shared_folder, temporary_folder, working_tables
 from starloom.sources.warehouse import Warehouse
 from tests.support import bag, logged, rows_of, store
 
@@ -141,6 +143,34 @@ def test_a_load_writes_one_sorted_file_per_month_and_leaves_other_months_alone(s
     assert bag(warehouse.read(VISITS), "month") == {date(2024, 1, 1): 310, date(2024, 2, 1): 291}
 
 
+@pytest.mark.parametrize("attached", [False, True])
+def test_a_write_replaces_some_partitions_and_adds_to_others(spark, warehouse, tmp_path, attached):
+    def visits(*days: str) -> DataFrame:
+        return rows_of(spark, VISITS, *({"day": day, "month": f"{day[:8]}01"} for day in days))
+
+    stored = visits("2024-01-05", "2024-02-05", "2024-03-05")
+    if attached:
+        stored.write.parquet(str(tmp_path / "export"))
+        warehouse.attach(VISITS, str(tmp_path / "export"))
+    else:
+        warehouse.write(VISITS, stored)
+    warehouse.write(VISITS, visits("2024-01-09", "2024-03-09"), replace_partitions=["2024-01-01"])
+    warehouse.write(VISITS, visits(), replace_partitions=["2024-02-01"])
+
+    days = ["2024-01-09", "2024-03-05", "2024-03-09"]
+    assert bag(warehouse.reopened().read(VISITS), "string(day)") == Counter(days)
+    march = warehouse.read_partitions(VISITS, ["2024-03-01"])
+    assert bag(march, "string(day)") == Counter(days[1:])
+
+
+def test_working_tables_go_when_their_job_ends(spark):
+    with working_tables(spark, "trial") as save:
+        saved = save(spark.range(9).selectExpr("id % 3 AS rest").distinct())
+        files = [Path(urlparse(name).path) for name in saved.inputFiles()]
+        assert bag(saved) == Counter([0, 1, 2])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_the_log_keeps_an_error_and_passes_it_on(warehouse):
     warehouse.log.loaded("job", 3, "went well")
     with pytest.raises(KeyError), warehouse.log.errors_of("job"):
