@@ -25,6 +25,7 @@ from starloom.llm.batches import Columns, chunks, map_groups, map_partitions
 from starloom.llm.corpus import shuffle_partitions
 from starloom.llm.ragged import Ragged, equal_groups, run_starts
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import Save
 
 # Gives for each of some texts its keys, as well-mixed unsigned 64-bit integers.
 KeysOf = Callable[[pa.Array], Ragged]
@@ -35,7 +36,7 @@ _LOW_HALF = 2**32 - 1
 
 
 def with_repeated_keys(
-    rows: DataFrame, unit: Sequence[str], keys_of: KeysOf, *, within_rows: bool = False
+    rows: DataFrame, unit: Sequence[str], keys_of: KeysOf, save: Save, *, within_rows: bool = False
 ) -> DataFrame:
     """The rows that may share a key with another row, with the ``places`` of those keys in order.
 
@@ -60,7 +61,8 @@ def with_repeated_keys(
     dealt = map_partitions(ordered, deal, f"bucket bigint, keys array<int>, {reply}")
     replies = map_groups(dealt, ["bucket"], _replies, reply)
     found = map_groups(replies, ["run"], _places, f"unit {unit_type}, places array<int>")
-    distinct = found.select("unit.*", "places").dropDuplicates(list(unit))
+    # Saving frees the disk of the keys before the rows are shuffled.
+    distinct = save(found.select("unit.*", "places").dropDuplicates(list(unit)))
     return lookup(rows, distinct, unit, ["places"]).where("places IS NOT NULL")
 
 

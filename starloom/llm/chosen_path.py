@@ -74,7 +74,7 @@ def propose_links(sketches: DataFrame, threshold: float, forest: Forest, save: S
     """
     least_agreement = forest.least_agreement(threshold)
     # A set that shares too few tokens with all others together can't share enough with one.
-    sharing = with_repeated_keys(project(sketches, "id", text="tokens"), ["id"], _token_keys)
+    sharing = with_repeated_keys(project(sketches, "id", text="tokens"), ["id"], _token_keys, save)
     sharing = sharing.where(f"size(places) >= {least_agreement}")
     hopeful = save(project(sharing, "id", tokens="text"))
 

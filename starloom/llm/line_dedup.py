@@ -84,12 +84,12 @@ def _cleaned(docs: DataFrame, bound: EditBound) -> DataFrame:
 def _repeats(lines: DataFrame, bound: EditBound, save: Save) -> DataFrame:
     """The lines that match an earlier one."""
     keys_of = partial(_variant_keys, bound=bound)
-    sharing = with_repeated_keys(lines, _LINE, keys_of)
+    sharing = with_repeated_keys(lines, _LINE, keys_of, save)
     suspects = save(project(sharing, line=struct(_LINE), text=single_spaced("text")))
     # Copies share all their variants. From here on, the earliest stands for them all.
     distinct = save(suspects.groupBy("text").agg(*exprs(line="min(line)")))
     variants = map_chunks(
-        with_repeated_keys(distinct, ["line"], keys_of),
+        with_repeated_keys(distinct, ["line"], keys_of, save),
         partial(_shared_variants, bound=bound),
         f"line {dict(distinct.dtypes)['line']}, key bigint, deleted int, common int",
     )

@@ -56,7 +56,7 @@ def _edges_of(texts: pa.Array, k: int) -> Ragged:
 
 def _repeated_spans(texts: DataFrame, k: int, save: Save) -> DataFrame:
     """For each document that has any, its repeated ``spans`` in order. They may overlap."""
-    suspects = with_repeated_keys(texts, KEY, partial(_edges_of, k=k), within_rows=True)
+    suspects = with_repeated_keys(texts, KEY, partial(_edges_of, k=k), save, within_rows=True)
     schema = "doc_no bigint, text_hash bigint, first_word int, text string"
     found = map_chunks(suspects, partial(_walks_in, k=k), schema)
     sources = save(extend(found, spelling="unhex(sha2(text, 256))"))
