@@ -6,7 +6,8 @@ passes each set to one child per position, named by the set's token there. So a
 threshold expects to stay together in one child, and a less similar pair soon parts. A small node
 compares all its members by their tokens. Independent trees are added until the recall is met.
 
-A node that is still large at the greatest depth holds sets that are much alike. They are not
+A large node is *crowded* if it has kept the threshold's share of its parent's sets, or lies at the
+greatest depth. Its sets are so much alike that branching would only multiply them. They are not
 compared here but all proposed together, in one link each.
 """
 
@@ -78,16 +79,19 @@ def propose_links(sketches: DataFrame, threshold: float, forest: Forest, save: S
     sharing = sharing.where(f"size(places) >= {least_agreement}")
     hopeful = save(project(sharing, "id", tokens="text"))
 
-    members = extend(hopeful, node=f"explode(sequence(1L, {forest.trees(threshold)}L))")
-    levels = [save(_shared_children(members, threshold))]
-    is_large = f"size > {forest.leaf_size}"
-    while len(levels) < forest.depth and not levels[-1].where(is_large).isEmpty():
-        members = levels[-1].where(is_large).join(hopeful, "id")
-        levels.append(save(_shared_children(members, threshold)))
+    roots = f"explode(sequence(1L, {forest.trees(threshold)}L))"
+    levels = [save(_shared_children(extend(hopeful, node=roots, size="bigint(NULL)"), threshold))]
+    is_leaf = f"size <= {forest.leaf_size}"
+    is_dense = f"(size >= {threshold} * parent_size) IS TRUE"
+    while len(levels) < forest.depth:
+        branching = levels[-1].where(f"NOT ({is_leaf} OR {is_dense})")
+        if branching.isEmpty():
+            break
+        levels.append(save(_shared_children(branching.join(hopeful, "id"), threshold)))
 
-    leaves = union(levels).where(f"NOT {is_large}")
-    crowded = project(levels[-1].where(is_large), node="id", other="least_id")
-    return union([_links_within(leaves, hopeful, least_agreement), crowded])
+    unbranched = union([*(level.where(is_dense) for level in levels[:-1]), levels[-1]])
+    crowded = project(unbranched.where(f"NOT {is_leaf}"), node="id", other="least_id")
+    return union([_links_within(union(levels).where(is_leaf), hopeful, least_agreement), crowded])
 
 
 def _token_keys(tokens: pa.Array) -> Ragged:
@@ -102,8 +106,8 @@ def _shared_children(members: DataFrame, threshold: float) -> DataFrame:
     choices = f"int({1 / threshold}D + pmod(xxhash64(node), 1024) / 1024D)"
     chosen = extend(members, choice=f"explode(sequence(1, {ceil(1 / threshold)}))")
     token = f"substring(tokens, 1 + 4 * int(pmod(xxhash64(node, choice), {TOKENS})), 4)"
-    child = f"xxhash64(node, choice, {token})"
-    children = project(chosen.where(f"choice <= {choices}"), "id", node=child)
+    child = {"node": f"xxhash64(node, choice, {token})", "parent_size": "size"}
+    children = project(chosen.where(f"choice <= {choices}"), "id", **child)
     nodes = children.groupBy("node").agg(*exprs(size="count(*)", least_id="min(id)"))
     sized = lookup(children, nodes.where("size > 1"), ["node"], ["size", "least_id"])
     return sized.where("size IS NOT NULL")
