@@ -22,7 +22,7 @@ from starloom.functions.sql import project
 from starloom.llm.batches import Columns, map_chunks, map_partitions, slices
 from starloom.llm.corpus import TEXT
 from starloom.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary
-from starloom.llm.ragged import Ragged, run_starts
+from starloom.llm.ragged import Ragged, ranges, run_starts
 from starloom.llm.words import WordMemo
 
 _IDS_AT_ONCE = 1 << 20
@@ -117,7 +117,11 @@ class PieceCodec:
             surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
             openings[number] = library.decode([number]).encode()
         self._surfaces = pa.array(surfaces + openings, pa.binary())
-        self._visible = np.array([bool(surface) for surface in surfaces])
+        self._is_control = np.array([not surface for surface in surfaces])
+        # The start ends with the first id after which a space would be kept.
+        space = library.piece_to_id(SPACE_MARK)
+        followed = (library.decode([number, space]) for number in range(len(surfaces)))
+        self._ends_start = np.array([bool(text) for text in followed])
 
     def encode(self, texts: list[str]) -> Ragged:
         """The ids of each text."""
@@ -148,14 +152,14 @@ class PieceCodec:
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each list of ids."""
-        if ((ids.values < 0) | (ids.values >= len(self._visible))).any():
+        size, surfaces, starts = len(self._is_control), ids.values.copy(), ids.offsets[:-1]
+        if ((ids.values < 0) | (ids.values >= size)).any():
             raise ValueError("an id lies outside the vocabulary")
-        is_visible, surfaces = self._visible[ids.values], ids.values.copy()
-        visible = np.append(np.flatnonzero(is_visible), len(surfaces))
-        openings = visible[np.searchsorted(visible, ids.offsets[:-1])]
-        surfaces[openings[openings < ids.offsets[1:]]] += len(self._visible)
+        enders = np.append(np.flatnonzero(self._ends_start[ids.values]), len(surfaces))
+        stops = np.minimum(enders[np.searchsorted(enders, starts)] + 1, ids.offsets[1:])
+        surfaces[ranges(starts, stops - starts)] += size
         # Bytes on two sides of a control id don't make a character.
-        cuts = np.union1d(ids.offsets, np.flatnonzero(~is_visible))
+        cuts = np.union1d(ids.offsets, np.flatnonzero(self._is_control[ids.values]))
         runs = pa.LargeListArray.from_arrays(cuts, self._surfaces.take(surfaces))
         parts = list(map(_as_text, pc.binary_join(runs, b"").to_pylist()))
         texts = ["".join(parts[a:b]) for a, b in pairwise(np.searchsorted(cuts, ids.offsets))]

@@ -1,5 +1,7 @@
 """The vocabularies and the sample corpus."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -17,6 +19,13 @@ def piece_library(piece_model) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=piece_model)
 
 
+@pytest.fixture
+def piece_settings(piece_model):
+    """The model as a message, from which a test can make one with other settings."""
+    messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    return messages.ModelProto.FromString(Path(piece_model).read_bytes())
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_dirs) -> str:
     return data_dirs["sample"]

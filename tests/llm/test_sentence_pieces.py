@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 
 from starloom.llm import queries, sentence_pieces
 from starloom.llm.sentence_pieces import (
@@ -46,6 +47,21 @@ def test_odd_texts_encode_and_decode_like_the_library(spark, piece_model, piece_
     assert [row.text for row in decoded] == piece_library.decode(expected)
 
 
+@pytest.mark.parametrize(("adds_space", "trims"), [(True, True), (False, False), (False, True)])
+def test_other_spacing_rules_and_no_byte_fallback_follow_the_library(
+    piece_settings, adds_space, trims
+):
+    del piece_settings.pieces[3:259]
+    piece_settings.trainer_spec.byte_fallback = False
+    piece_settings.normalizer_spec.add_dummy_prefix = adds_space
+    piece_settings.normalizer_spec.remove_extra_whitespaces = trims
+    model, texts = piece_settings.SerializeToString(), [*filter(None, ODD_TEXTS), "𝔘𝔘", "𝔘"]
+    codec, library = PieceCodec(model, check=False), SentencePieceProcessor(model_proto=model)
+    ids = codec.encode(texts)
+    assert [row.tolist() for row in ids] == library.encode(texts)
+    assert codec.decode(ids) == library.decode(library.encode(texts))
+
+
 def test_control_ids_and_broken_bytes_decode_like_the_library(spark, piece_model, piece_library):
     dice, pool = random.Random(1), [0, 1, 2, 35, 131, 132, 153, 198, 229, 243, 259, 264, 28705]
     rows = [dice.choices(pool, k=dice.randint(1, 6)) for _ in range(2000)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from starloom.llm import queries
 from starloom.llm.piece_vocabulary import PieceVocabulary
@@ -60,6 +61,20 @@ def test_cutting_into_pre_tokens_changes_no_count(
         assert (row.n_tokens, row.log_probability) == (count, pytest.approx(score))
 
 
+def test_a_unigram_model_gets_the_counts_of_the_library(
+    spark, tmp_path, piece_settings, scores, sample_texts
+):
+    piece_settings.trainer_spec.model_type = piece_settings.trainer_spec.UNIGRAM
+    for piece in piece_settings.pieces:
+        # These add up exactly in single precision, and the last 64th makes fewer tokens win a tie.
+        piece.score = round(scores.get(piece.piece, 0) * 4) / 4 - 1 / 64
+    (model := tmp_path / "unigram.model").write_bytes(piece_settings.SerializeToString())
+    texts = [text for text in sample_texts.values() if len(text) < 5000]
+    rows = in_order(count_tokens(documents(spark, texts), str(model)))
+    expected = SentencePieceProcessor(model_file=str(model)).encode(texts)
+    assert [row.n_tokens for row in rows] == list(map(len, expected))
+
+
 def test_the_query_counts_about_as_many_tokens_as_merging_makes(
     spark, sample_dir, sample_texts, piece_library
 ):
