@@ -5,10 +5,12 @@ connect what it finds, so neither its memory nor its output depends on the size
 Nearly all groups are a single tile. For a larger one:
 
 1. Each tile meets the next, which links the bulk of a group of near copies in linear work.
-2. The *strays* that are not yet linked to the bulk meet every tile. Two members of the bulk need
-   never meet, as a link between them would change nothing.
+2. Members with too many shingles of their own to link with any other are set aside. That settles
+   a group of documents which merely share a long passage.
+3. The remaining *strays*, which are not yet linked to the bulk, meet every tile. Two members of
+   the bulk need never meet, as a link between them would change nothing.
 
-The second step is exact, and its work is the number of strays times the size of their group.
+No link is lost. The work of the last step is the number of strays times the size of their group.
 """
 
 from functools import partial
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, extend, project
 from starloom.llm.batches import Columns, map_groups
+from starloom.llm.census import with_repeated_keys
 from starloom.llm.ragged import Ragged, equal_groups
 from starloom.llm.shingles import shingle_sets, spanning_links
 from starloom.operators.components import connected_components
@@ -54,6 +57,7 @@ def confirmed_components(
     if large.isEmpty():
         return components
 
+    large = save(_linkable(large, width, percent, save))
     placed = lookup(large, components, {"id": "node"}, ["component"], otherwise="id")
     sizes = placed.groupBy("group", "component").count()
     bulks = sizes.groupBy("group").agg(*exprs(bulk="max(struct(count, component)).component"))
@@ -76,6 +80,15 @@ def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:
     return extend(lookup(members, groups, ["group"], ["tiles"]), tile="pmod(xxhash64(id), tiles)")
 
 
+def _linkable(members: DataFrame, width: int, percent: int, save: Save) -> DataFrame:
+    """The members that could link, given that no partner has the shingles which they alone have."""
+    sharing = with_repeated_keys(members, ["id"], partial(shingle_sets, width=width), save)
+    counted = extend(sharing, own="n_shingles - size(places)").drop("places")
+    groups = counted.groupBy("group").agg(*exprs(least_own="min(own)"))
+    could_link = f"100 * (n_shingles - own) >= {percent} * (n_shingles + least_own)"
+    return lookup(counted, groups, ["group"], ["least_own"]).where(could_link)
+
+
 def _links(meeting: pa.RecordBatch, width: int, percent: int) -> Columns:
     ids, firsts = np.unique(meeting["id"].to_numpy(), return_index=True)
     sets = shingle_sets(meeting["text"].take(firsts), width)

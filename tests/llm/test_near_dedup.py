@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm import queries
+from starloom.llm import queries, set_overlap
+from starloom.llm.batches import map_groups
 from starloom.llm.chosen_path import Forest
 from starloom.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
 from starloom.llm.set_overlap import confirmed_components
@@ -70,6 +71,22 @@ def test_tiles_of_any_size_confirm_the_same_components(spark, tile_shingles):
     assert found == {n: least for n, least in similar_groups(texts).items() if n != least}
 
 
+@pytest.mark.parametrize("own_words", [1, 20])
+def test_a_large_group_is_confirmed_in_linear_work(spark, monkeypatch, own_words):
+    def counting(rows, *others):
+        compared.append(rows.count())
+        return map_groups(rows, *others)
+
+    compared, texts = [], [f"{text_of(0, 104)} {text_of(n, own_words)} {n}" for n in range(1, 2001)]
+    monkeypatch.setattr(set_overlap, "map_groups", counting)
+    members = documents(spark, texts, "id")
+    members = members.selectExpr("*", f"{101 + own_words} AS n_shingles", "0L AS group")
+    with working_tables(spark, "test") as save:
+        linked = confirmed_components(members, 5, 75, save, tile_shingles=10_000).count()
+    assert linked == (1999 if own_words == 1 else 0)
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     one, two = text_of(1, 50), text_of(2, 50)
     rows = [(None, one), (7, one), (7, one), (8, f"{one} more"), (7, two), (9, None), (10, None)]
