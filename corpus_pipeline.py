@@ -4,6 +4,8 @@ Each stage takes all that the one before kept, and all but the last return the c
 got, whatever their names. Null and repeated ids and tables without rows pass through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import drop_contaminated
@@ -18,6 +20,7 @@ from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.near_dedup import drop_near_duplicates
 from starloom.llm.quality_rules import drop_low_quality
 from starloom.llm.sentence_pieces import encode_pieces
+from starloom.session import build_session
 from starloom.sources.scratch import new_folder, working_tables
 
 
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             docs = save(stage(spark, docs, sf_dir))
         last(spark, docs, sf_dir).write.parquet(output)
     return spark.read.parquet(output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    print(f"{run(build_session(), options.folder, options.output).count()} documents encoded")
+
+
+if __name__ == "__main__":
+    main()
