@@ -73,9 +73,9 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(*_checked(folder), "binaryFile", _FILE_LISTING).select("path")
 
 
-def read_arrivals(files: DataFrame, feed: Feed) -> DataFrame:
+def read_arrivals(spark: SparkSession, feed: Feed, files: DataFrame) -> DataFrame:
     """What ``read_deliveries`` gives for the files of one batch of that stream."""
-    return _read_files(files.sparkSession, feed, [file.path for file in files.collect()])
+    return _read_files(spark, feed, [file.path for file in files.collect()])
 
 
 @contextmanager

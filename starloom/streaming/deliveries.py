@@ -25,7 +25,7 @@ def stream_staging(
     """Stage the unseen sales of the files in ``inbox``. Flawed rows are quarantined singly."""
 
     def load(batch: Warehouse, arrived: DataFrame) -> int:
-        with parsed_once(read_arrivals(arrived, feed)) as raw:
+        with parsed_once(read_arrivals(batch.spark, feed, arrived)) as raw:
             batch.write(feed.quarantine, rejected_rows(raw, feed))
             return stage_rows(batch, feed, accepted_rows(raw, feed)).counts["rows"]
 
@@ -42,7 +42,7 @@ def stream_daily_totals(
 
 
 def _count_new_sales(batch: Warehouse, arrived: DataFrame) -> int:
-    with parsed_once(read_arrivals(arrived, ONLINE)) as raw:
+    with parsed_once(read_arrivals(batch.spark, ONLINE, arrived)) as raw:
         sales = accepted_rows(raw, ONLINE).select(*ONLINE.columns_through(*COUNTED), "delivery_dt")
         uncounted = unstaged_sales(sales, batch.read(COUNTED_SALES), ONLINE)
         commit = batch.write(COUNTED_SALES, uncounted)
