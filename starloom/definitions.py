@@ -12,6 +12,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from typing import NamedTuple
 
+_QUERIES_MODULE = re.compile(rf"{__package__}\.(\w+)\.queries")
 _INCLUDE = re.compile(r"\$\{(\w+)\.(\w+)\}")
 _UNSTATED = re.compile(r"^-- Unstated: (.+)$", re.MULTILINE)
 
@@ -25,8 +26,8 @@ class Definition(NamedTuple):
 
 def definition_of(query: Callable) -> Definition | None:
     """The definition of a function from one of the ``queries`` modules, if it has one."""
-    source = _file(query.__module__.split(".")[1], query.__name__)
-    if not source.is_file():
+    package = _QUERIES_MODULE.fullmatch(query.__module__)
+    if not package or not (source := _file(package[1], query.__name__)).is_file():
         return None
     text = source.read_text(encoding="utf-8")
     unstated = _UNSTATED.search(text)
