@@ -39,12 +39,15 @@ class Words(NamedTuple):
 
     def spellings(self) -> list[str]:
         """The distinct words as Python strings."""
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
+        return _as_strings(self.distinct)
+
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word."""
+        return np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64)
 
     def hashes(self) -> Ragged:
-        """For each text, a 64-bit hash of each of its words."""
-        distinct = np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64)
-        return Ragged(distinct[self.codes.values], self.codes.offsets)
+        """For each text, the hash of each of its words."""
+        return Ragged(self.distinct_hashes()[self.codes.values], self.codes.offsets)
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -91,28 +94,46 @@ def window_hashes(words: Ragged, width: int | np.ndarray) -> Ragged:
 class WordMemo:
     """Turns words into token ids, and remembers the ids of a bounded number of recent words.
 
+    Words and ids lie in Arrow arrays, at a quarter of the memory of a dict. A word's hash names a
+    slot, which points at the last entry made for it. That entry is used only if it is that word.
+
     Args:
         encode: Gives for each of some words its ids, as the bytes of 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 1 << 21):
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(4 * self._capacity, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([b""], pa.large_binary())
 
     def ids(self, words: Words) -> Ragged:
         """For each text, the ids of its words one after the other."""
-        spelled = pa.array(self._recall(words.spellings()), pa.large_binary())
-        spelled = spelled.take(words.codes.values)
+        if len(self._words) > self._capacity:
+            self._forget()
+        entries = self._entries(words)
+        spelled = self._ids.take(entries).take(words.codes.values)
         offsets = offsets_of(pc.binary_length(spelled).to_numpy())[words.codes.offsets] // 4
         return Ragged(np.frombuffer(spelled.buffers()[2], np.int32, offsets[-1]), offsets)
 
-    def _recall(self, distinct: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [distinct[place] for place in missing]
-        for place, word, ids in zip(missing, new_words, self._encode(new_words), strict=True):
-            found[place] = self._known[word] = ids
-        if len(self._known) > self._capacity:
-            self._known = dict(zip(distinct, found, strict=True))
-        return found
+    def _entries(self, words: Words) -> np.ndarray:
+        """The entry of each distinct word, which is made if need be."""
+        distinct = words.distinct.cast(pa.large_string())
+        slots = words.distinct_hashes() % len(self._slots)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), distinct))
+        entries[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
+        new_words = distinct.take(new)
+        new_ids = pa.array(self._encode(_as_strings(new_words)), pa.large_binary())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return entries
+
+
+def _as_strings(words: pa.Array) -> list[str]:
+    # This is several times faster than to_pylist.
+    return words.to_numpy(zero_copy_only=False).tolist()
