@@ -6,12 +6,14 @@ Each k consecutive words, a k-mer, are an edge of a De Bruijn graph, and a docum
    Equal walks are merged and counted, so copies and much quoted passages cost one walk each.
 2. Grouping by edge finds the junctions, at which walks part, meet, start or end. Joined back, they
    cut the walks into *unitigs*: paths without a branch, which every walk crosses whole or not at
-   all. This compacts the graph in one round, however long its paths are.
+   all. This compacts the graph in one pass, however long its paths are.
 3. Each unitig is spelled out from the words at its source coordinates. It counts as repeated only
    if the same spelling is found twice, so hashes that match by chance remove nothing.
 """
 
 from functools import partial
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,12 +120,20 @@ def _cuts(walks: DataFrame, k: int, save: Save) -> DataFrame:
 
 def _unitigs(walks: DataFrame, cuts: DataFrame, k: int) -> DataFrame:
     """Each walk's unitigs: the steps at which they ``start`` and ``stop``, and their spelling."""
-    cut = extend(lookup(walks, cuts, ["walk"], ["cuts"], "array()"), words="split(text, ' ')")
-    bounded = extend(cut, at=f"sort_array(array_union(array(0, size(words) - {k - 1}), cuts))")
-    spelling = f"unhex(sha2(array_join(slice(words, a + 1, b - a + {k - 1}), ' '), 256))"
-    unitig = f"named_struct('start', a, 'stop', b, 'unitig', {spelling})"
-    pairs = f"zip_with(slice(at, 1, size(at) - 1), slice(at, 2, size(at)), (a, b) -> {unitig})"
-    return project(project(bounded, "walk", "copies", all=pairs), "walk", "copies", "inline(all)")
+
+    def spelled(batch: pa.RecordBatch) -> Columns:
+        found = []
+        for walk, copies, text, at in zip(*batch.to_pydict().values(), strict=True):
+            data = text.encode()
+            places = _word_starts(data + b" ").tolist()
+            for start, stop in pairwise(sorted({0, *at, len(places) - k})):
+                words = data[places[start] : places[stop + k - 1] - 1]
+                found.append((walk, copies, start, stop, sha256(words).digest()))
+        names = ("walk", "copies", "start", "stop", "unitig")
+        return dict(zip(names, zip(*found, strict=True), strict=True))
+
+    cut = lookup(walks.select("walk", "copies", "text"), cuts, ["walk"], ["cuts"], "array()")
+    return map_chunks(cut, spelled, "walk long, copies long, start int, stop int, unitig binary")
 
 
 def _without_spans(batch: pa.RecordBatch) -> Columns:
@@ -152,8 +162,12 @@ def _cut_out(text: str, spans: list[tuple[int, int]]) -> str:
     if not spans:
         return text
     data = text.encode()
+    bounds = [0, *_word_starts(data)[np.ravel(spans)].tolist(), len(data)]
+    return b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)).decode()
+
+
+def _word_starts(data: bytes) -> np.ndarray:
+    """The byte at which each word starts, and then the length of the data."""
     values = np.frombuffer(data, np.uint8)
     in_word = (values != 0x20) & ((values < 0x09) | (values > 0x0D))
-    word_starts = np.append(np.flatnonzero(in_word & run_starts(in_word)), len(data))
-    bounds = [0, *word_starts[np.ravel(spans)].tolist(), len(data)]
-    return b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)).decode()
+    return np.append(np.flatnonzero(in_word & run_starts(in_word)), len(data))
