@@ -1,16 +1,16 @@
 """Connected groups, in a number of passes that grows with the log of their size.
 
-Each pass is checkpointed, so plans stay short and a lost executor repeats one pass at most.
+Each pass is saved, so plans stay short and a lost executor repeats one pass at most.
 """
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, project
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import checkpoint
+from starloom.sources.scratch import Save, checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save = checkpoint) -> DataFrame:
     """Label the nodes of undirected ``node, other`` edges with the least node of their component.
 
     Returns ``node, component`` for every node but the least of each component. This is the
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014), under which the number of edges never grows.
     """
     downward = project(edges, node="greatest(node, other)", other="least(node, other)")
-    links = checkpoint(downward.where("node <> other").distinct())
+    links = save(downward.where("node <> other").distinct())
     while not _is_forest_of_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = save(_small_star(_large_star(links)))
     return project(links, "node", component="other")
 
 
