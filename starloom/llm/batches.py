@@ -24,6 +24,10 @@ Columns = Mapping[str, Any]
 
 CHUNK_BYTES = 2 << 20
 
+# A task holds several copies of each batch outside the JVM's heap. Spark's default size is made for
+# short rows, so it is lowered unless the session has chosen one.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive items into groups of at most ``limit`` in size. A larger item is alone."""
@@ -47,7 +51,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of the batches of each task."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +72,7 @@ def map_groups(
     rows: DataFrame, by: list[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each group. The caller bounds the size of the groups."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -80,7 +84,7 @@ def map_groups(
 
 def per_text(docs: DataFrame, measure: Callable[..., Columns], schema: str, *more: str) -> Column:
     """A struct of what ``measure`` finds in each text, given the SQL values ``more`` as well."""
-    _ship_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -104,6 +108,12 @@ def _arrow_schema(schema: str) -> pa.Schema:
 
 
 @lru_cache(maxsize=1)
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on them."""
     package = Path(__file__).parents[1]
