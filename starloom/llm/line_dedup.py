@@ -19,10 +19,11 @@ from starloom.functions.sql import exprs, extend, project, struct
 from starloom.llm.batches import Columns, map_chunks, per_text
 from starloom.llm.census import flat_places, with_repeated_keys
 from starloom.llm.corpus import KEY, TEXT, keyed, keyed_rows
+from starloom.llm.interim import interim_results
 from starloom.llm.ragged import Ragged, ranges
 from starloom.llm.words import RunHasher, scrambled, single_spaced, split_words
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import Save, checkpoint, working_tables
+from starloom.sources.scratch import Save
 
 _LINE = [*KEY, "line_no"]
 
@@ -70,9 +71,9 @@ def _cleaned(docs: DataFrame, bound: EditBound) -> DataFrame:
     """Each ``row``, its ``lines``, the numbers of the ``removed`` and the ``remaining`` text."""
     texts = keyed(docs, text=TEXT)
     lines = project(texts, *KEY, r"posexplode(split(text, '\n')) AS (line_no, text)")
-    with working_tables(docs.sparkSession, "line-dedup") as save:
+    with interim_results(docs.sparkSession, "line-dedup") as save:
         repeats = _repeats(lines, bound, save).groupBy(*KEY)
-        removals = checkpoint(repeats.agg(*exprs(removed="sort_array(collect_set(line_no))")))
+        removals = save.result(repeats.agg(*exprs(removed="sort_array(collect_set(line_no))")))
     rows = lookup(keyed_rows(docs), removals, KEY, ["removed"], otherwise="array()")
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     return extend(

@@ -17,11 +17,12 @@ from starloom.functions.sql import exprs, extend, project, struct
 from starloom.llm.batches import Columns, map_chunks
 from starloom.llm.chosen_path import Forest, propose_links
 from starloom.llm.corpus import KEY, NULL_DOC_NO, TEXT, keyed, keyed_rows
+from starloom.llm.interim import interim_results
 from starloom.llm.set_overlap import confirmed_components
 from starloom.llm.shingles import minwise_tokens, shingle_sets
 from starloom.operators.components import connected_components
 from starloom.operators.joins import among, lookup, union
-from starloom.sources.scratch import Save, checkpoint, working_tables
+from starloom.sources.scratch import Save
 
 
 class Similarity(NamedTuple):
@@ -72,18 +73,18 @@ def _grouped(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFra
         raise ValueError("a shingle needs a word, and the threshold must be from 1 to 100 percent")
     texts = keyed(docs, text=TEXT)
     schema = "doc_no bigint, text_hash bigint, n_shingles bigint, digest binary, tokens binary"
-    with working_tables(docs.sparkSession, "near-dedup") as save:
+    with interim_results(docs.sparkSession, "near-dedup") as save:
         sketched = save(map_chunks(texts, partial(_sketches, width=similarity.width), schema))
         merged = sketched.where("n_shingles > 0").groupBy("digest", "n_shingles")
         merged = merged.agg(*exprs(first=f"min({struct(KEY)})", tokens="first(tokens)"))
-        sets = save(extend(merged, id="monotonically_increasing_id()"))
+        sets = save.numbered(merged, "id")
 
         components = _components(sets, texts, similarity, forest, save)
         placed = lookup(sets, components, {"id": "node"}, ["component"], otherwise="id")
         firsts = placed.groupBy("component").agg(*exprs(first="min(first)"))
         led = lookup(placed.select("digest", "component"), firsts, ["component"], ["first"])
         found = lookup(sketched, led, ["digest"], ["first"], otherwise=struct(KEY))
-        return checkpoint(found.select(*KEY, "n_shingles", "first"))
+        return save.result(found.select(*KEY, "n_shingles", "first"))
 
 
 def _sketches(batch: pa.RecordBatch, width: int) -> Columns:
@@ -100,7 +101,8 @@ def _components(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, forest: Forest, save: Save
 ) -> DataFrame:
     """The components of the sets, from the groups that are proposed and the texts of these."""
-    proposed = connected_components(propose_links(sets, similarity.percent / 100, forest, save))
+    links = propose_links(sets, similarity.percent / 100, forest, save)
+    proposed = connected_components(links, save)
     centres = project(proposed, node="component", component="component").distinct()
     grouped = project(union([proposed, centres]), id="node", group="component")
     wanted = grouped.join(sets, "id").select("id", "group", "n_shingles", "first.*")

@@ -52,7 +52,8 @@ def confirmed_components(
 
     tiled = save(_tiled(members, tile_shingles))
     pairs = "sequence(greatest(tile - 1, 0), least(tile, greatest(tiles - 2, 0)))"
-    components = connected_components(compare(extend(tiled, left=f"explode({pairs})", right="0")))
+    neighbours = extend(tiled, left=f"explode({pairs})", right="0")
+    components = connected_components(compare(neighbours), save)
     large = tiled.where("tiles > 2")
     if large.isEmpty():
         return components
@@ -70,7 +71,7 @@ def confirmed_components(
         extend(visited, left="explode(sequence(0, visitors - 1))", right="tile"),
     ]
     known = project(components, "node", other="component")
-    return connected_components(union([known, compare(union(meetings))]))
+    return connected_components(union([known, compare(union(meetings))]), save)
 
 
 def _tiled(members: DataFrame, tile_shingles: int) -> DataFrame:

@@ -24,10 +24,11 @@ from starloom.functions.sql import exprs, extend, project
 from starloom.llm.batches import Columns, map_chunks
 from starloom.llm.census import with_repeated_keys
 from starloom.llm.corpus import KEY, TEXT, keyed, shuffle_partitions
+from starloom.llm.interim import Interim, interim_results
 from starloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
 from starloom.llm.words import split_words, window_hashes
 from starloom.operators.joins import among, lookup
-from starloom.sources.scratch import Save, checkpoint, working_tables
+from starloom.sources.scratch import Save
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -45,8 +46,8 @@ def dedup_substrings(docs: DataFrame, k: int = 35) -> DataFrame:
     if k < 1:
         raise ValueError("a passage has at least one word")
     texts = keyed(docs, doc_id="doc_id", text=TEXT)
-    with working_tables(docs.sparkSession, "substring-dedup") as save:
-        removals = checkpoint(_repeated_spans(texts.drop("doc_id"), k, save))
+    with interim_results(docs.sparkSession, "substring-dedup") as save:
+        removals = save.result(_repeated_spans(texts.drop("doc_id"), k, save))
     marked = lookup(texts, removals, KEY, ["spans"], otherwise="array()").drop(*KEY)
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans {_SPANS}, text string"
     return map_chunks(marked, _without_spans, schema)
@@ -56,14 +57,14 @@ def _edges_of(texts: pa.Array, k: int) -> Ragged:
     return window_hashes(split_words(texts).hashes(), k)
 
 
-def _repeated_spans(texts: DataFrame, k: int, save: Save) -> DataFrame:
+def _repeated_spans(texts: DataFrame, k: int, save: Interim) -> DataFrame:
     """For each document that has any, its repeated ``spans`` in order. They may overlap."""
     suspects = with_repeated_keys(texts, KEY, partial(_edges_of, k=k), save, within_rows=True)
     schema = "doc_no bigint, text_hash bigint, first_word int, text string"
     found = map_chunks(suspects, partial(_walks_in, k=k), schema)
     sources = save(extend(found, spelling="unhex(sha2(text, 256))"))
     merged = sources.groupBy("spelling").agg(*exprs(text="first(text)", copies="count(*)"))
-    walks = save(extend(merged, walk="monotonically_increasing_id()"))
+    walks = save.numbered(merged, "walk")
 
     unitigs = save(_unitigs(walks, _cuts(walks, k, save), k))
     crossings = unitigs.groupBy("unitig").agg(*exprs(crossings="sum(copies)"))
