@@ -8,7 +8,7 @@ compares all its members by their tokens. Independent trees are added until the
 
 A large node is *crowded* if it has kept the threshold's share of its parent's sets, or lies at the
 greatest depth. Its sets are so much alike that branching would only multiply them. They are not
-compared here but all proposed together, in one link each.
+compared here but all proposed together.
 """
 
 from math import ceil, comb, floor
@@ -24,7 +24,8 @@ from starloom.llm.census import with_repeated_keys
 from starloom.llm.ragged import Ragged
 from starloom.llm.shingles import TOKENS, spanning_links
 from starloom.llm.words import scrambled
-from starloom.operators.joins import lookup, union
+from starloom.operators.components import connected_components
+from starloom.operators.joins import among, lookup, not_among, union
 from starloom.sources.scratch import Save
 
 
@@ -36,11 +37,14 @@ class Forest(NamedTuple):
             and for those whose nodes are small early on, it is far higher.
         leaf_size: The most sets in a node that compares them all.
         depth: The most times that a node branches.
+        merged_size: Overlapping proposals become one group up to this many sets, so that these are
+            confirmed once and not once per tree. A longer chain of them stays in its small parts.
     """
 
     recall: float = 0.9999
     leaf_size: int = 64
     depth: int = 4
+    merged_size: int = 4096
 
     def least_agreement(self, threshold: float) -> int:
         """How many tokens a pair must share. It spends a tenth of the misses that are allowed."""
@@ -67,12 +71,36 @@ def _agreement_odds(similarity: float) -> np.ndarray:
     return ways * similarity**shared * (1 - similarity) ** (TOKENS - shared)
 
 
-def propose_links(sketches: DataFrame, threshold: float, forest: Forest, save: Save) -> DataFrame:
-    """Links of ``node`` and ``other``, along which the sets of a similar pair are connected.
+def propose_groups(sketches: DataFrame, threshold: float, forest: Forest, save: Save) -> DataFrame:
+    """Rows of ``id`` and ``group``, such that the sets of a similar pair share some group.
 
     Args:
         sketches: One row per distinct set, with its ``id`` and the bytes of its ``tokens``.
     """
+    links = _proposed_links(sketches, threshold, forest, save)
+    merged = _merged(links, save)
+    sprawling = merged.groupBy("group").count().where(f"count > {forest.merged_size}")
+    if sprawling.isEmpty():
+        return merged
+
+    within = save(among(links, among(merged, sprawling, ["group"]), {"node": "id"}))
+    leaves = project(
+        within.where("leaf IS NOT NULL"),
+        id="explode(array(node, other))",
+        group="xxhash64(leaf, other)",
+    )
+    crowds = _merged(within.where("leaf IS NULL"), save)
+    return union([not_among(merged, sprawling, ["group"]), leaves.distinct(), crowds])
+
+
+def _merged(links: DataFrame, save: Save) -> DataFrame:
+    """Each linked ``id``, with the least that it reaches as its ``group``."""
+    members = project(connected_components(links, save), id="node", group="component")
+    return union([members, project(members, id="group", group="group").distinct()])
+
+
+def _proposed_links(sketches: DataFrame, threshold: float, forest: Forest, save: Save) -> DataFrame:
+    """Links of ``node`` and ``other`` that connect what a ``leaf`` or a crowded node proposes."""
     least_agreement = forest.least_agreement(threshold)
     # A set that shares too few tokens with all others together can't share enough with one.
     sharing = with_repeated_keys(project(sketches, "id", text="tokens"), ["id"], _token_keys, save)
@@ -122,11 +150,14 @@ def _links_within(leaves: DataFrame, sketches: DataFrame, least_agreement: int)
             tokens = np.frombuffer(data.as_py(), np.uint32).reshape(-1, TOKENS)
             agreement = np.count_nonzero(tokens[:, None] == tokens, axis=2)
             found.append(spanning_links(ids, agreement >= least_agreement))
-        return {end: np.concatenate([links[end] for links in found]) for end in ("node", "other")}
+        ends = {end: np.concatenate([links[end] for links in found]) for end in ("node", "other")}
+        counts = [len(links["node"]) for links in found]
+        return {**ends, "leaf": np.repeat(batch["leaf"].to_numpy(), counts)}
 
     rosters = leaves.groupBy("node").agg(*exprs(ids="sort_array(collect_set(id))"))
-    distinct = rosters.groupBy("ids").agg(*exprs(node="min(node)"))
-    members = project(distinct, "node", id="explode(ids)").join(sketches, "id")
-    gathered = members.groupBy("node").agg(*exprs(all="collect_list(struct(id, tokens))"))
-    packed = project(gathered, ids="all.id", text="aggregate(all.tokens, X'', (a, b) -> a || b)")
-    return map_chunks(packed, compared, "node bigint, other bigint")
+    distinct = rosters.groupBy("ids").agg(*exprs(leaf="min(node)"))
+    members = project(distinct, "leaf", id="explode(ids)").join(sketches, "id")
+    gathered = members.groupBy("leaf").agg(*exprs(sets="collect_list(struct(id, tokens))"))
+    all_tokens = "aggregate(sets.tokens, X'', (a, b) -> a || b)"
+    packed = project(gathered, "leaf", ids="sets.id", text=all_tokens)
+    return map_chunks(packed, compared, "node bigint, other bigint, leaf bigint")

@@ -13,15 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from starloom.functions.sql import exprs, extend, project, struct
+from starloom.functions.sql import exprs, project, struct
 from starloom.llm.batches import Columns, map_chunks
-from starloom.llm.chosen_path import Forest, propose_links
+from starloom.llm.chosen_path import Forest, propose_groups
 from starloom.llm.corpus import KEY, NULL_DOC_NO, TEXT, keyed, keyed_rows
 from starloom.llm.interim import interim_results
 from starloom.llm.set_overlap import confirmed_components
 from starloom.llm.shingles import minwise_tokens, shingle_sets
-from starloom.operators.components import connected_components
-from starloom.operators.joins import among, lookup, union
+from starloom.operators.joins import among, lookup
 from starloom.sources.scratch import Save
 
 
@@ -101,10 +100,7 @@ def _components(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, forest: Forest, save: Save
 ) -> DataFrame:
     """The components of the sets, from the groups that are proposed and the texts of these."""
-    links = propose_links(sets, similarity.percent / 100, forest, save)
-    proposed = connected_components(links, save)
-    centres = project(proposed, node="component", component="component").distinct()
-    grouped = project(union([proposed, centres]), id="node", group="component")
-    wanted = grouped.join(sets, "id").select("id", "group", "n_shingles", "first.*")
-    members = save(wanted.join(texts, KEY).drop(*KEY).dropDuplicates(["id"]))
-    return confirmed_components(members, *similarity, save)
+    grouped = propose_groups(sets, similarity.percent / 100, forest, save)
+    wanted = among(sets, grouped, ["id"]).select("id", "n_shingles", "first.*")
+    fetched = save(wanted.join(texts, KEY).drop(*KEY).dropDuplicates(["id"]))
+    return confirmed_components(grouped.join(fetched, "id"), *similarity, save)

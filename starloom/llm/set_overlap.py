@@ -41,7 +41,7 @@ def confirmed_components(
     """Each ``node`` with the least id that it reaches, its ``component``, unless that is itself.
 
     Args:
-        members: One row per set, with ``id``, ``text``, ``n_shingles`` and its proposed ``group``.
+        members: The ``id``, ``text`` and ``n_shingles`` of each set of each proposed ``group``.
         percent: Two sets of a group are linked if their Jaccard similarity is at least this.
     """
 

@@ -49,8 +49,11 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     assert sum(not row.kept for row in rows) == 300
 
 
-@pytest.mark.parametrize("percent", [50, 75, 100])
-def test_chains_large_groups_and_odd_texts_are_grouped_exactly(spark, percent):
+@pytest.mark.parametrize(
+    ("percent", "forest"),
+    [(50, Forest()), (75, Forest()), (75, Forest(leaf_size=16, merged_size=30)), (100, Forest())],
+)
+def test_chains_large_groups_and_odd_texts_are_grouped_exactly(spark, percent, forest):
     long = prose(1, 900)
     chain = [" ".join(long[start : start + 100]) for start in range(0, 800, 10)]
     quoting = [f"{text_of(2, 60)} {text_of(100 + n, 5 + n % 40)}" for n in range(200)]
@@ -58,7 +61,7 @@ def test_chains_large_groups_and_odd_texts_are_grouped_exactly(spark, percent):
     texts = [*chain, *quoting, *_variants(3, 400), *cased, *ODD_TEXTS, *ODD_TEXTS]
     random.Random(6).shuffle(texts)
     texts = dict(enumerate(texts, -50))
-    found = group_near_duplicates(documents(spark, texts), Similarity(percent=percent))
+    found = group_near_duplicates(documents(spark, texts), Similarity(percent=percent), forest)
     assert in_order(found) == _expected(texts, percent)
 
 
@@ -71,14 +74,30 @@ def test_tiles_of_any_size_confirm_the_same_components(spark, tile_shingles):
     assert found == {n: least for n, least in similar_groups(texts).items() if n != least}
 
 
-@pytest.mark.parametrize("own_words", [1, 20])
-def test_a_large_group_is_confirmed_in_linear_work(spark, monkeypatch, own_words):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many texts each step sends to be compared on their full sets."""
+
     def counting(rows, *others):
-        compared.append(rows.count())
+        counts.append(rows.count())
         return map_groups(rows, *others)
 
-    compared, texts = [], [f"{text_of(0, 104)} {text_of(n, own_words)} {n}" for n in range(1, 2001)]
+    counts = []
     monkeypatch.setattr(set_overlap, "map_groups", counting)
+    return counts
+
+
+def test_a_long_chain_of_revisions_is_confirmed_in_linear_work(spark, compared):
+    words = prose(1, 25_000)
+    texts = [" ".join(words[start : start + 100]) for start in range(0, len(words) - 100, 5)]
+    groups = bag(group_near_duplicates(documents(spark, texts)), "component_id")
+    assert groups == {0: len(texts)}
+    assert len(compared) == 1 and compared[0] < 20 * len(texts)
+
+
+@pytest.mark.parametrize("own_words", [1, 20])
+def test_a_large_group_is_confirmed_in_linear_work(spark, compared, own_words):
+    texts = [f"{text_of(0, 104)} {text_of(n, own_words)} {n}" for n in range(1, 2001)]
     members = documents(spark, texts, "id")
     members = members.selectExpr("*", f"{101 + own_words} AS n_shingles", "0L AS group")
     with working_tables(spark, "test") as save:
