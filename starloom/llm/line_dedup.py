@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starloom.functions.sql import exprs, extend, project, struct
@@ -163,35 +164,32 @@ def _neighbourhoods(words: Ragged, bound: EditBound) -> list[_Variants]:
     return found
 
 
-def _layout(neighbourhoods: list[_Variants], n_lines: int) -> Ragged:
-    """For each line, the indexes of its variants among those of all the neighbourhoods."""
+def _keys_by_line(neighbourhoods: list[_Variants], n_lines: int) -> Ragged:
     lines = np.concatenate([variants.lines for variants in neighbourhoods])
-    return Ragged.of_sizes(np.argsort(lines, kind="stable"), np.bincount(lines, minlength=n_lines))
+    keys = np.concatenate([variants.keys for variants in neighbourhoods])
+    sizes = np.bincount(lines, minlength=n_lines)
+    return Ragged.of_sizes(keys[np.argsort(lines, kind="stable")], sizes)
 
 
 def _variant_keys(texts: pa.Array, bound: EditBound) -> Ragged:
-    neighbourhoods = _neighbourhoods(split_words(texts).hashes(), bound)
-    layout = _layout(neighbourhoods, len(texts))
-    keys = np.concatenate([variants.keys for variants in neighbourhoods])
-    return Ragged(keys[layout.values], layout.offsets)
+    return _keys_by_line(_neighbourhoods(split_words(texts).hashes(), bound), len(texts))
 
 
 def _shared_variants(batch: pa.RecordBatch, bound: EditBound) -> Columns:
-    """The variants at ``places``, keyed once for each subset of their deletions.
+    """The variants with the keys at ``places``, keyed once for each subset of their deletions.
 
     Two lines that meet at a key have that subset in ``common``. It is a replacement where both
     lose a word at the same place, and so counts as one edit instead of two.
     """
     words = split_words(batch["text"]).hashes()
     neighbourhoods = _neighbourhoods(words, bound)
-    layout = _layout(neighbourhoods, len(batch))
-    is_shared = np.zeros(len(layout.values), bool)
-    is_shared[layout.values[flat_places(batch["places"], layout)]] = True
-    ends = np.cumsum([len(variants.keys) for variants in neighbourhoods])
-    masks = np.split(is_shared, ends[:-1])
+    by_line = _keys_by_line(neighbourhoods, len(batch))
+    shared_keys = pa.array(by_line.values[flat_places(batch["places"], by_line)])
 
     rows = []
-    for variants, shared in zip(neighbourhoods, masks, strict=True):
+    for variants in neighbourhoods:
+        # Deleting either of two equal words gives one key, of which the census names one place.
+        shared = np.flatnonzero(pc.is_in(variants.keys, shared_keys))
         lines = variants.lines[shared]
         # A deletion's place is the number of words that the variant keeps before it.
         places = [at[shared] - words.offsets[lines] - n for n, at in enumerate(variants.deletions)]

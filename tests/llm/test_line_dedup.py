@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm import queries
+from starloom.llm import census, queries
 from starloom.llm.line_dedup import EditBound, dedup_lines, drop_repeated_lines, within_edits
 from tests.llm import brute_force
 from tests.llm.texts import documents, edited, in_order, prose, with_ids
@@ -39,6 +39,13 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, bound):
         assert row.text == "\n".join(own for n, own in lines.items() if n not in row.removed_lines)
 
 
+def test_either_of_two_equal_words_may_be_replaced_in_a_distant_line(spark, monkeypatch):
+    monkeypatch.setattr(census, "_RUN_BYTES", 1)
+    texts = ["so so a b c", "x so a b c", "so so d e f", "so x d e f"]
+    rows = in_order(dedup_lines(documents(spark, texts)))
+    assert [row.removed_lines for row in rows] == [[], [0], [], [0]]
+
+
 def test_a_shared_variant_is_not_enough(spark):
     texts = ["x a b c d e", "a b c d e y"]
     assert [row.text for row in in_order(dedup_lines(documents(spark, texts)))] == texts
