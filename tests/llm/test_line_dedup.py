@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from starloom.llm import census, queries
 from starloom.llm.line_dedup import EditBound, dedup_lines, drop_repeated_lines, within_edits
 from tests.llm import brute_force
-from tests.llm.texts import documents, edited, in_order, prose, with_ids
+from tests.llm.texts import documents, edited, in_order, prose, text_of, with_ids
 from tests.support import bag
 
 LINES = st.lists(st.sampled_from("ab"), max_size=8)
@@ -41,9 +41,10 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, bound):
 
 def test_either_of_two_equal_words_may_be_replaced_in_a_distant_line(spark, monkeypatch):
     monkeypatch.setattr(census, "_RUN_BYTES", 1)
-    texts = ["so so a b c", "x so a b c", "so so d e f", "so x d e f"]
+    openings = ["so so", "x so", "so so", "so x"] * 10
+    texts = [f"{opening} {text_of(n // 2, 4)}" for n, opening in enumerate(openings)]
     rows = in_order(dedup_lines(documents(spark, texts)))
-    assert [row.removed_lines for row in rows] == [[], [0], [], [0]]
+    assert [row.removed_lines for row in rows] == [[], [0]] * 20
 
 
 def test_a_shared_variant_is_not_enough(spark):
