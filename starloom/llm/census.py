@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from starloom.functions.sql import exprs, project, struct
+from starloom.functions.sql import exprs, extend, project, struct
 from starloom.llm.batches import Columns, chunks, map_groups, map_partitions
 from starloom.llm.corpus import shuffle_partitions
 from starloom.llm.ragged import Ragged, equal_groups, run_starts
@@ -32,6 +32,7 @@ KeysOf = Callable[[pa.Array], Ragged]
 
 _RUN_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_LEAST_BUCKETS = 48
 _LOW_HALF = 2**32 - 1
 
 
@@ -43,11 +44,13 @@ def with_repeated_keys(
     Args:
         rows: Rows with a ``text``, which may be binary and is never null.
         unit: Columns that only rows with the same text can share.
-        within_rows: Also report a key that a single row has more than once.
+        within_rows: Also report a key that a single row has more than once. Without this, such a
+            key may be given at only one of its places when another row has it too.
     """
     texts = project(rows, "text", unit=struct(unit))
     (size,) = texts.agg(*exprs("sum(octet_length(text))")).first()
-    buckets = max(2 * shuffle_partitions(rows), (size or 0) // _TEXT_BYTES_PER_BUCKET)
+    buckets = max(_LEAST_BUCKETS, (size or 0) // _TEXT_BYTES_PER_BUCKET)
+    tasks = min(buckets, shuffle_partitions(rows))
     unit_type = texts.schema["unit"].dataType.simpleString()
     reply = f"run bigint, steps array<int>, units array<{unit_type}>, sizes array<int>"
 
@@ -59,7 +62,9 @@ def with_repeated_keys(
     # The sort makes a task that is run again cut and number its keys in the same way.
     ordered = project(rows.sortWithinPartitions(*unit), "text", unit=struct(unit))
     dealt = map_partitions(ordered, deal, f"bucket bigint, keys array<int>, {reply}")
-    replies = map_groups(dealt, ["bucket"], _replies, reply)
+    # The buckets are equal in size. Hashing their numbers would give some tasks many, others none.
+    in_turn = extend(dealt, task=f"int(pmod(bucket, {tasks}))").repartitionById(tasks, "task")
+    replies = map_groups(in_turn, ["task", "bucket"], _replies, reply)
     found = map_groups(replies, ["run"], _places, f"unit {unit_type}, places array<int>")
     # Saving frees the disk of the keys before the rows are shuffled.
     distinct = save(found.select("unit.*", "places").dropDuplicates(list(unit)))
