@@ -185,9 +185,11 @@ class Warehouse:
         if table.partition_by:
             hidden = {table.partition_by} - table.columns.keys()
             writer = rows.selectExpr(*casts, *hidden, f"'{load.id}' AS load_id").write
-            writer.mode("append").partitionBy(table.partition_by, "load_id").parquet(folder)
+            writer = writer.mode("append").partitionBy(table.partition_by, "load_id")
         else:
-            rows.selectExpr(*casts).write.parquet(f"{folder}/load_id={load.id}")
+            writer, folder = rows.selectExpr(*casts).write, f"{folder}/load_id={load.id}"
+        # The commit record says that a load is complete, so no marker file has to.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
         return dict(observed.get)
 
     def _read_loads(
