@@ -9,4 +9,5 @@ for all of them, and each docstring adds its own:
 - Other columns may have any names. Reports ignore them, and filters hand them on unchanged.
 - Where order decides, the lesser id comes first and a null id last. Different texts under one id
   are ordered by their hash.
+- The documents may be read more than once, and must be the same each time.
 """

@@ -27,6 +27,10 @@ SCRIPTS = (
 # How GPT-2 splits a text before merging. A file of tiktoken ranks does not state its pattern.
 _SPLITTER = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken fails on a very long run of one kind of character. It gets a text in stretches, which end
+# before a space wherever there is one.
+_STRETCH = regex.compile(r"(?s).{1,10000}(?= |\Z)|.{10000}")
+
 
 class Fertility(NamedTuple):
     """What a vocabulary makes of a text. Without tokens, all measures are 0.
@@ -97,7 +101,11 @@ def _rank_file(content: bytes) -> tuple[Callable, np.ndarray]:
     is_fallback = np.zeros(library.n_vocab, bool)
     for token, rank in ranks.items():
         is_fallback[rank] = "\ufffd" in token.decode(errors="replace")
-    return library.encode_ordinary, is_fallback
+
+    def encode(text: str) -> list[int]:
+        return [rank for part in _STRETCH.findall(text) for rank in library.encode_ordinary(part)]
+
+    return encode, is_fallback
 
 
 def main_script(text: str) -> str:

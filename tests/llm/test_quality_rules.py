@@ -9,7 +9,7 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.fertility import Vocabulary, main_script
-from starloom.llm.inputs import PIECE_MODEL, tokenizer_dir
+from starloom.llm.inputs import PIECE_MODEL, tokenizer_dir, tokenizer_file
 from starloom.llm.quality_rules import BANDS, Band, Rules, judge_quality
 from starloom.llm.repetition import COUNTS
 from tests.llm.brute_force import plain_counts
@@ -114,6 +114,13 @@ def test_a_languages_band_overrides_its_scripts_and_a_second_vocabulary_may_acce
     assert rows[0].kept and rows[0].vocabulary != rows[1].vocabulary == PIECE_MODEL
 
 
+@pytest.mark.parametrize("vocabulary", BANDS)
+def test_a_very_long_run_of_one_character_is_measured_whole(vocabulary):
+    measure = Vocabulary.load(tokenizer_file(vocabulary)).meter()
+    short, long = (measure("a" * size + " " * size) for size in (20_000, 1_200_000))
+    assert long.n_tokens == pytest.approx(60 * short.n_tokens, rel=0.01)
+
+
 def test_the_main_script_is_that_of_most_letters():
     assert list(map(main_script, ["ab где 123", "ᚠᚢ a", "?!"])) == ["Cyrillic", "Other", "None"]
 
