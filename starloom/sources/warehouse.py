@@ -242,6 +242,8 @@ def _folders(table: Table, load: Load, partitions: Collection[str] | None) -> li
     """Where within the table's folder the visible rows of a written load lie."""
     if not table.partition_by:
         return [f"load_id={load.id}"]
+    if not load.partitions:
+        raise ValueError(f"{table.name} was written in an earlier layout, and must be rebuilt")
     visible = set(load.partitions).difference(load.superseded)
     wanted = visible if partitions is None else visible.intersection(partitions)
     return [f"{table.partition_by}={name}/load_id={load.id}" for name in sorted(wanted)]

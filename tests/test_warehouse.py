@@ -1,6 +1,7 @@
 """Atomic writes, surrogate keys, attached rows, monthly partitions and the run log."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -163,6 +164,12 @@ def test_a_write_replaces_some_partitions_and_adds_to_others(spark, warehouse, t
     assert bag(march, "string(day)") == Counter(days[1:])
 
 
+def test_a_load_that_names_no_partitions_is_an_error_rather_than_empty(warehouse):
+    store(warehouse, replace(VISITS, partition_by=None), {"month": "2024-01-01"})
+    with pytest.raises(ValueError, match="earlier layout"):
+        warehouse.read(VISITS)
+
+
 def test_working_tables_go_when_their_job_ends(spark):
     with working_tables(spark, "trial") as save:
         saved = save(spark.range(9).selectExpr("id % 3 AS rest").distinct())
