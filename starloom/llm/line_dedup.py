@@ -78,7 +78,8 @@ def _cleaned(docs: DataFrame, bound: EditBound) -> DataFrame:
     rows = lookup(keyed_rows(docs), removals, KEY, ["removed"], otherwise="array()")
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
     return extend(
-        extend(rows, lines=r"coalesce(split(row.text, '\n'), array())"),
+        # A filter would copy a plain column's split into the loop, but not a generator's.
+        extend(rows, lines=r"explode(array(coalesce(split(row.text, '\n'), array())))"),
         remaining=rf"IF(size(removed) = 0, row.text, array_join({kept}, '\n'))",
     )
 

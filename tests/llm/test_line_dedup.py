@@ -58,6 +58,12 @@ def test_a_template_with_many_fillings_keeps_its_first(spark):
     assert bag(drop_repeated_lines(docs)) == {(0, "posted by 0 at noon"): 1}
 
 
+def test_a_document_of_very_many_lines_is_cleaned_whole(spark):
+    lines = [f"line {number}" for number in range(100_000)]
+    (row,) = drop_repeated_lines(documents(spark, ["\n".join(lines * 2)])).collect()
+    assert row.text.split("\n") == lines
+
+
 def test_the_filter_recounts_characters_and_drops_only_emptied_documents(spark):
     rows = [(None, "head\nlast"), (2, "head\n\nown"), (1, "head"), (3, "head\n ")]
     docs = with_ids(spark, [*rows, rows[1], (4, None), (5, "")]).selectExpr("*", "99 AS n_chars")
