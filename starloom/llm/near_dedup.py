@@ -59,11 +59,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``group_near_duplicates``, with all its columns.
 
-    Of rows with the same id and text, the one that is least when written as a string stays.
+    Of rows with the same id and text, the one whose columns have the least hash stays.
     """
     firsts = _grouped(docs, similarity, forest).where(f"first = {struct(KEY)}").select(*KEY)
-    rows = among(keyed_rows(docs), firsts.distinct(), KEY)
-    return rows.groupBy(*KEY).agg(*exprs(row="min_by(row, string(row))")).select("row.*")
+    # The join reuses the aggregate's partitions, so the rows are shuffled once.
+    rows = keyed_rows(docs).groupBy(*KEY).agg(*exprs(row="min_by(row, xxhash64(string(row)))"))
+    return rows.join(firsts.distinct(), KEY).select("row.*")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
