@@ -12,10 +12,12 @@ WITH texts AS (
     SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeated
     FROM windows
 ), judged AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *, bool_or(repeated) OVER last_35 AS removed
     FROM starts
+    WINDOW last_35 AS (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
