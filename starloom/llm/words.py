@@ -131,6 +131,8 @@ class WordMemo:
         new_ids = pa.array(self._encode(_as_strings(new_words)), pa.large_binary())
         self._words = pa.concat_arrays([self._words, new_words])
         self._ids = pa.concat_arrays([self._ids, new_ids])
+        # Arrow would otherwise keep the memory of the arrays that these replace.
+        pa.default_memory_pool().release_unused()
         return entries
 
 
