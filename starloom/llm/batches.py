@@ -1,6 +1,6 @@
 """Run NumPy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
 from io import BytesIO
 from pathlib import Path
@@ -40,7 +40,7 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with at most ``limit`` bytes of ``text`` or a single row."""
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), limit):

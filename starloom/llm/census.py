@@ -33,6 +33,7 @@ KeysOf = Callable[[pa.Array], Ragged]
 _RUN_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _LEAST_BUCKETS = 48
+_TEXT_BYTES_IN_CACHE = 256 << 10
 _LOW_HALF = 2**32 - 1
 
 
@@ -52,16 +53,16 @@ def with_repeated_keys(
     buckets = max(_LEAST_BUCKETS, (size or 0) // _TEXT_BYTES_PER_BUCKET)
     tasks = min(buckets, shuffle_partitions(rows))
     unit_type = texts.schema["unit"].dataType.simpleString()
-    reply = f"run bigint, steps array<int>, units array<{unit_type}>, sizes array<int>"
+    reply = f"run bigint, steps binary, units array<{unit_type}>, sizes array<int>"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_run = TaskContext.get().partitionId() << 32
         for run, batch in enumerate(chunks(batches, _RUN_BYTES), first_run):
-            yield from _dealt(run, batch["unit"], keys_of(batch["text"]), buckets, within_rows)
+            yield from _dealt(run, batch["unit"], _run_keys(batch, keys_of), buckets, within_rows)
 
     # The sort makes a task that is run again cut and number its keys in the same way.
     ordered = project(rows.sortWithinPartitions(*unit), "text", unit=struct(unit))
-    dealt = map_partitions(ordered, deal, f"bucket bigint, keys array<int>, {reply}")
+    dealt = map_partitions(ordered, deal, f"bucket bigint, keys binary, {reply}")
     # The buckets are equal in size. Hashing their numbers would give some tasks many, others none.
     in_turn = extend(dealt, task=f"int(pmod(bucket, {tasks}))").repartitionById(tasks, "task")
     replies = map_groups(in_turn, ["task", "bucket"], _replies, reply)
@@ -77,6 +78,13 @@ def flat_places(places: pa.Array, keys: Ragged) -> np.ndarray:
     return own.values + keys.offsets[own.owners()]
 
 
+def _run_keys(run: pa.RecordBatch, keys_of: KeysOf) -> Ragged:
+    """The keys of a run's texts, derived from so few at a time that the work stays in the cache."""
+    parts = [keys_of(part["text"]) for part in chunks([run], _TEXT_BYTES_IN_CACHE)]
+    sizes = np.concatenate([part.sizes() for part in parts])
+    return Ragged.of_sizes(np.concatenate([part.values for part in parts]), sizes)
+
+
 def _dealt(
     run: int, units: pa.Array, keys: Ragged, buckets: int, within_rows: bool
 ) -> Iterator[Columns]:
@@ -107,7 +115,7 @@ def _dealt(
     offsets = np.append(np.flatnonzero(run_starts(bucket)), len(bucket))
     yield {
         "bucket": bucket[offsets[:-1]],
-        "keys": Ragged(keys.values[numbers].astype(np.int32), offsets).to_arrow(),
+        "keys": Ragged(keys.values[numbers].astype(np.int32), offsets).to_bytes(),
         **_message(np.full(len(offsets) - 1, run), Ragged(numbers, offsets)),
     }
 
@@ -117,7 +125,7 @@ def _replies(bucket: pa.RecordBatch) -> Columns:
     if bucket["bucket"][0].as_py() < 0:
         return {name: bucket[name] for name in ("run", "steps", "units", "sizes")}
     numbers = _from_steps(bucket["steps"])
-    repeated = np.sort(equal_groups(bucket["keys"].flatten().to_numpy()).values)
+    repeated = np.sort(equal_groups(Ragged.from_bytes(bucket["keys"], np.int32).values).values)
     senders, counts = np.unique(numbers.owners_of(repeated), return_counts=True)
     runs = bucket["run"].to_numpy()[senders]
     return _message(runs, Ragged.of_sizes(numbers.values[repeated], counts))
@@ -140,15 +148,15 @@ def _message(runs: np.ndarray, numbers: Ragged) -> Columns:
     return {"run": runs, "steps": _as_steps(numbers), "units": nothing, "sizes": nothing}
 
 
-def _as_steps(numbers: Ragged) -> pa.ListArray:
+def _as_steps(numbers: Ragged) -> pa.BinaryArray:
     """Each ascending list as the steps from one number to the next, which compress far better."""
     steps = np.diff(numbers.values, prepend=0)
     firsts = numbers.offsets[:-1][numbers.sizes() > 0]
     steps[firsts] = numbers.values[firsts]
-    return Ragged(steps.astype(np.int32), numbers.offsets).to_arrow()
+    return Ragged(steps.astype(np.int32), numbers.offsets).to_bytes()
 
 
-def _from_steps(lists: pa.ListArray) -> Ragged:
-    steps = Ragged.from_arrow(lists)
+def _from_steps(lists: pa.BinaryArray) -> Ragged:
+    steps = Ragged.from_bytes(lists, np.int32)
     totals = np.cumulative_sum(steps.values, dtype=np.int64, include_initial=True)
     return Ragged(totals[1:] - np.repeat(totals[steps.offsets[:-1]], steps.sizes()), steps.offsets)

@@ -23,7 +23,7 @@ from starloom.functions.sql import exprs, project
 from starloom.llm.batches import per_text
 from starloom.llm.corpus import TEXT
 from starloom.llm.ragged import Ragged, ranges
-from starloom.llm.words import RunHasher, split_words
+from starloom.llm.words import RunHasher, word_hashes
 from starloom.sources.scratch import checkpoint
 
 _MATCHES = "array<struct<distance: int, item_id: bigint>>"
@@ -116,7 +116,7 @@ def plain_words(texts: pa.Array) -> Ragged:
     """The hashes of each text's runs of letters and digits, in lower case."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
     unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-    return split_words(pc.replace_substring_regex(plain, unspaced, r" \0 ")).hashes()
+    return word_hashes(pc.replace_substring_regex(plain, unspaced, r" \0 "))
 
 
 class PieceIndex:

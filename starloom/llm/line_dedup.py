@@ -22,7 +22,7 @@ from starloom.llm.census import flat_places, with_repeated_keys
 from starloom.llm.corpus import KEY, TEXT, keyed, keyed_rows
 from starloom.llm.interim import interim_results
 from starloom.llm.ragged import Ragged, ranges
-from starloom.llm.words import RunHasher, scrambled, single_spaced, split_words
+from starloom.llm.words import RunHasher, scrambled, single_spaced, word_hashes
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Save
 
@@ -173,7 +173,7 @@ def _keys_by_line(neighbourhoods: list[_Variants], n_lines: int) -> Ragged:
 
 
 def _variant_keys(texts: pa.Array, bound: EditBound) -> Ragged:
-    return _keys_by_line(_neighbourhoods(split_words(texts).hashes(), bound), len(texts))
+    return _keys_by_line(_neighbourhoods(word_hashes(texts), bound), len(texts))
 
 
 def _shared_variants(batch: pa.RecordBatch, bound: EditBound) -> Columns:
@@ -182,7 +182,7 @@ def _shared_variants(batch: pa.RecordBatch, bound: EditBound) -> Columns:
     Two lines that meet at a key have that subset in ``common``. It is a replacement where both
     lose a word at the same place, and so counts as one edit instead of two.
     """
-    words = split_words(batch["text"]).hashes()
+    words = word_hashes(batch["text"])
     neighbourhoods = _neighbourhoods(words, bound)
     by_line = _keys_by_line(neighbourhoods, len(batch))
     shared_keys = pa.array(by_line.values[flat_places(batch["places"], by_line)])

@@ -9,6 +9,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+# Multiplying by this odd number carries any difference into the high bits, and loses none.
+_SPREAD = 0x9E3779B97F4A7C15
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -29,6 +32,21 @@ class Ragged:
             lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
         )
 
+    @classmethod
+    def from_bytes(cls, column: pa.Array, kind: type[np.integer]) -> Ragged:
+        """The bytes of each value of a text or binary column without nulls, read as numbers."""
+        wide = column.cast(pa.large_binary())
+        _, offsets, data = wide.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+        values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(kind)
+        return cls(values, (bounds - bounds[0]) // values.itemsize)
+
+    def to_bytes(self) -> pa.BinaryArray:
+        """The lists as a binary column, which Spark copies whole instead of number by number."""
+        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32())
+        buffers = [None, offsets.buffers()[1], pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
     def to_arrow(self) -> pa.ListArray:
         """The lists as an Arrow column."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
@@ -78,8 +96,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def equal_groups(values: np.ndarray) -> Ragged:
-    """For each value that occurs more than once, the indexes at which it does."""
-    order = np.argsort(values)
-    first = run_starts(values[order])
-    shared = ~(first & np.roll(first, -1))
-    return Ragged(order[shared], np.append(np.flatnonzero(first[shared]), shared.sum()))
+    """For each integer that occurs more than once, the indexes at which it does, in order.
+
+    Sorting numbers is several times faster than sorting indexes by them. So each index takes the
+    place of its value's low bits, and only those whose other bits are shared are then ordered by
+    their whole value.
+    """
+    spread = values.astype(np.uint64, copy=False) * _SPREAD
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    packed = spread & ~low | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed[_has_equal_neighbour(packed | low)] & low).view(np.int64)
+    order = order[np.argsort(spread[order], kind="stable")]
+    order = order[_has_equal_neighbour(spread[order])]
+    return Ragged(order, np.append(np.flatnonzero(run_starts(spread[order])), len(order)))
+
+
+def _has_equal_neighbour(values: np.ndarray) -> np.ndarray:
+    first = run_starts(values)
+    return ~(first & np.roll(first, -1))

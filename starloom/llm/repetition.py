@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from starloom.llm.ragged import Ragged, equal_groups, run_starts
-from starloom.llm.words import split_words, window_hashes
+from starloom.llm.words import window_hashes, word_hashes
 
 # Characters that are common in markup and spam, and rare in prose.
 SYMBOLS = b"#*$%&|<>"
@@ -22,7 +22,7 @@ def plain_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     They are its words, the code points in them, its ``SYMBOLS``, its lines with a word that equal
     an earlier line, and its words within any five that stand in the text more than once.
     """
-    words = split_words(texts).hashes()
+    words = word_hashes(texts)
     encoded = texts.cast(pa.large_binary()).to_pylist()
     return {
         "n_words": words.sizes(),

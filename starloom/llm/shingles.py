@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 
 from starloom.llm.batches import slices
 from starloom.llm.ragged import Ragged, run_starts
-from starloom.llm.words import scrambled, split_words, window_hashes
+from starloom.llm.words import scrambled, window_hashes, word_hashes
 
 TOKENS = 128
 
@@ -18,7 +18,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
     A to Z count as lower case. A shorter text is one shingle, and one without a word has none.
     """
-    words = split_words(pc.ascii_lower(texts)).hashes()
+    words = word_hashes(pc.ascii_lower(texts))
     shingles = window_hashes(words, words.sizes().clip(1, width))
     for own in shingles:
         own.sort()

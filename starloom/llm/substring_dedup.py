@@ -26,7 +26,7 @@ from starloom.llm.census import with_repeated_keys
 from starloom.llm.corpus import KEY, TEXT, keyed, shuffle_partitions
 from starloom.llm.interim import Interim, interim_results
 from starloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
-from starloom.llm.words import split_words, window_hashes
+from starloom.llm.words import is_in_word, split_words, window_hashes, word_hashes
 from starloom.operators.joins import among, lookup
 from starloom.sources.scratch import Save
 
@@ -54,7 +54,7 @@ def dedup_substrings(docs: DataFrame, k: int = 35) -> DataFrame:
 
 
 def _edges_of(texts: pa.Array, k: int) -> Ragged:
-    return window_hashes(split_words(texts).hashes(), k)
+    return window_hashes(word_hashes(texts), k)
 
 
 def _repeated_spans(texts: DataFrame, k: int, save: Interim) -> DataFrame:
@@ -141,7 +141,7 @@ def _without_spans(batch: pa.RecordBatch) -> Columns:
     spans = [_joined(own) for own in batch["spans"].to_pylist()]
     return {
         "doc_id": batch["doc_id"],
-        "n_words": split_words(batch["text"]).codes.sizes(),
+        "n_words": word_hashes(batch["text"]).sizes(),
         "n_removed": [sum(end - start for start, end in own) for own in spans],
         "spans": spans,
         "text": list(map(_cut_out, batch["text"].to_pylist(), spans)),
@@ -169,6 +169,5 @@ def _cut_out(text: str, spans: list[tuple[int, int]]) -> str:
 
 def _word_starts(data: bytes) -> np.ndarray:
     """The byte at which each word starts, and then the length of the data."""
-    values = np.frombuffer(data, np.uint8)
-    in_word = (values != 0x20) & ((values < 0x09) | (values > 0x0D))
+    in_word = is_in_word(np.frombuffer(data, np.uint8))
     return np.append(np.flatnonzero(in_word & run_starts(in_word)), len(data))

@@ -19,6 +19,8 @@ from starloom.llm.ragged import Ragged, offsets_of, ranges
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
+_BLOCK = 8
+
 
 def single_spaced(text: str) -> str:
     """SQL for the words of the SQL value ``text``, joined by one space."""
@@ -45,10 +47,6 @@ class Words(NamedTuple):
         """A 64-bit hash of each distinct word."""
         return np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64)
 
-    def hashes(self) -> Ragged:
-        """For each text, the hash of each of its words."""
-        return Ragged(self.distinct_hashes()[self.codes.values], self.codes.offsets)
-
 
 def split_words(texts: pa.Array) -> Words:
     """The words of each text."""
@@ -57,6 +55,39 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
+def word_hashes(texts: pa.Array) -> Ragged:
+    """For each text, a 64-bit hash of each of its words. A null text has none.
+
+    No word is copied or looked up. Its bytes are read where they lie, in blocks of eight.
+    """
+    padding, nothing = pa.scalar(" " * _BLOCK, texts.type), pa.scalar("", texts.type)
+    padded = pc.binary_join_element_wise(texts, padding, nothing, null_handling="replace")
+    spelled = Ragged.from_bytes(padded, np.uint8)
+    edges = np.flatnonzero(np.diff(is_in_word(spelled.values), prepend=False))
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    hashes = _block_hashes(spelled.values, starts, sizes)
+
+    long = np.flatnonzero(sizes > _BLOCK)
+    counts = (sizes[long] - 1) // _BLOCK
+    words, skipped = np.repeat(long, counts), _BLOCK * ranges(np.ones_like(counts), counts)
+    later = _block_hashes(spelled.values, starts[words] + skipped, sizes[words] - skipped)
+    np.add.at(hashes, words, later)
+    return Ragged(hashes, np.searchsorted(starts, spelled.offsets))
+
+
+def is_in_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text is part of a word."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
+def _block_hashes(data: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Hash blocks together with the bytes ``left`` in their words, which tells them apart."""
+    at_each_byte = np.ndarray(len(data[_BLOCK - 1 :]), "<u8", data, strides=1)
+    surplus_bits = 8 * np.maximum(_BLOCK - left, 0)
+    blocks = at_each_byte[starts] << surplus_bits.view(np.uint64)
+    return scrambled(scrambled(blocks) + left.view(np.uint64))
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values through the finaliser of SplitMix64, which loses no information."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

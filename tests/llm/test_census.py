@@ -7,7 +7,7 @@ import pytest
 
 from starloom.llm import census
 from starloom.llm.census import with_repeated_keys
-from starloom.llm.words import split_words
+from starloom.llm.words import word_hashes
 from starloom.sources.scratch import working_tables
 from tests.llm.texts import documents
 
@@ -17,9 +17,6 @@ from tests.llm.texts import documents
 def test_exactly_the_repeated_keys_are_found_however_the_runs_fall(
     spark, monkeypatch, within_rows, run_bytes
 ):
-    def words_of(texts):
-        return split_words(texts).hashes()
-
     dice = random.Random(9)
     rows = [[str(dice.randrange(9000)) for _ in range(dice.randrange(12))] for _ in range(600)]
     rows += [["twice", "twice"], *(["hot", f"own{n}"] for n in range(300))]
@@ -29,6 +26,6 @@ def test_exactly_the_repeated_keys_are_found_however_the_runs_fall(
     monkeypatch.setattr(census, "_RUN_BYTES", run_bytes)
     docs = documents(spark, map(" ".join, rows))
     with working_tables(spark, "test") as save:
-        found = with_repeated_keys(docs, ["doc_id"], words_of, save, within_rows=within_rows)
+        found = with_repeated_keys(docs, ["doc_id"], word_hashes, save, within_rows=within_rows)
         places = dict(found.select("doc_id", "places").collect())
     assert places == {doc_id: own for doc_id, own in enumerate(expected) if own}

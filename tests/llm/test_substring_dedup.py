@@ -8,7 +8,7 @@ import pytest
 from starloom.llm import queries, substring_dedup
 from starloom.llm.ragged import Ragged
 from starloom.llm.substring_dedup import dedup_substrings
-from starloom.llm.words import split_words, window_hashes
+from starloom.llm.words import window_hashes, word_hashes
 from tests.llm.brute_force import words, words_outside_repeats
 from tests.llm.texts import ODD_TEXTS, digest, documents, edited, in_order, prose, text_of, with_ids
 from tests.support import bag
@@ -54,7 +54,7 @@ def test_a_passage_in_every_document_goes_from_all(spark):
 
 def test_hashes_that_collide_remove_nothing(spark, monkeypatch):
     def by_place(texts, k):
-        edges = window_hashes(split_words(texts).hashes(), k)
+        edges = window_hashes(word_hashes(texts), k)
         places = np.arange(len(edges.values)) - edges.offsets[edges.owners()]
         return Ragged(places.astype(np.uint64) + 1, edges.offsets)
 
