@@ -12,18 +12,43 @@ from starloom.sources.scratch import checkpoint
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
+# A range holds 2 ** 24 keys, and a round holds one range for each of 2 ** 20 tasks.
+_RANGE_BITS = 24
+_ROUND_BITS = 20
+
 
 def with_surrogate_keys(rows: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
     """Sort each task's rows and give those without a ``name`` distinct keys above ``after``.
 
-    Every task counts through a range of its own, so this needs no shuffle, and like those of a
+    Every task counts through ranges of its own, so this needs no shuffle, and like those of a
     database sequence the keys have gaps. It must be the last step before a write: then a retried
-    task stays within its range, one attempt's files are kept, and all later work reads the keys
+    task stays within its ranges, one attempt's files are kept, and all later work reads the keys
     from those files.
     """
     given = name if name in rows.columns else "NULL"
-    key = f"coalesce({given}, {after}L + 1 + monotonically_increasing_id())"
-    return extend(rows.sortWithinPartitions(*order), **{name: key})
+    slotted = extend(rows.sortWithinPartitions(*order), _slot="monotonically_increasing_id()")
+    key = f"coalesce({given}, {after}L + 1 + {key_offset('_slot')})"
+    return extend(slotted, **{name: key}).drop("_slot")
+
+
+def key_offset(slot: str) -> str:
+    """SQL that moves the values of ``monotonically_increasing_id`` closer, and keeps them distinct.
+
+    Spark leaves each task room for eight billion rows. After 130 writes of 8,000 tasks the keys
+    would pass 2 ** 53, where tools that hold numbers as doubles confuse them. Here a task gets a
+    range 512 times smaller, and one in the next round whenever it has filled that.
+    """
+    fields = (  # The lowest bit and the width of each part of the slot, least significant first.
+        (0, _RANGE_BITS),
+        (_PLACE_BITS, _ROUND_BITS),
+        (_RANGE_BITS, _PLACE_BITS - _RANGE_BITS),
+        (_PLACE_BITS + _ROUND_BITS, 63 - _PLACE_BITS - _ROUND_BITS),
+    )
+    moved, filled = [], 0
+    for lowest, width in fields:
+        moved.append(f"shiftleft(shiftright({slot}, {lowest}) & {2**width - 1}, {filled})")
+        filled += width
+    return f"({' | '.join(moved)})"
 
 
 def with_row_numbers(

@@ -13,7 +13,12 @@ from starloom.operators.hierarchies import subtree_totals
 from starloom.operators.history import apply_snapshot, upsert, versions_from_states
 from starloom.operators.intervals import version_on_day
 from starloom.operators.joins import among, link, not_among
-from starloom.operators.numbering import with_rank, with_row_numbers
+from starloom.operators.numbering import (
+    key_offset,
+    with_rank,
+    with_row_numbers,
+    with_surrogate_keys,
+)
 from starloom.operators.sieve import sifted
 from tests.support import bag, configured, frame
 
@@ -26,6 +31,21 @@ def dice(request) -> random.Random:
     return random.Random(request.param)
 
 
+def test_fifty_thousand_writes_of_many_tasks_keep_their_keys_exact_as_doubles(spark):
+    tasks = 40
+    keys = bag(with_surrogate_keys(spark.range(0, 400, 1, tasks), "key", ["id"], after=7), "key")
+    assert (len(keys), min(keys)) == (400, 8)
+    assert max(keys) / (tasks - 1) * 8000 * 50_000 < 2**53
+
+
+def test_keys_stay_distinct_when_a_task_outgrows_its_range_or_a_round_its_tasks(spark):
+    tasks = [0, 1, 2**20 - 1, 2**20, 2**20 + 1, 2**30 - 1]
+    places = [0, 1, 2**24 - 1, 2**24, 2**24 + 1, 2**33 - 1]
+    slots = frame(spark, ([task << 33 | place] for task in tasks for place in places), n="bigint")
+    offsets = bag(slots, key_offset("n"))
+    assert (len(offsets), min(offsets)) == (len(tasks) * len(places), 0)
+
+
 def test_first_and_last_per_key(spark, dice):
     values = [None, 0, 1, 2]
     rows = [(dice.choice([None, *range(30)]), dice.choice(values), n) for n in range(90)]
