@@ -18,6 +18,7 @@ from starloom.sources.warehouse import Warehouse
 from starloom.staging.glance import preview
 from starloom.staging.load import Delivery, Files, stage_files
 from starloom.staging.rows import rejected_rows
+from starloom.star.compaction import compact_sales
 from starloom.star.repairs import relink_late_members, restate_sales
 from starloom.streaming.deliveries import stream_staging
 
@@ -82,6 +83,11 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     print(_REPAIRS[options.repair](_opened(spark, options)).message)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the many small loads in the months of the sales fact."""
+    print(f"months merged={len(compact_sales(_opened(spark, options), options.most_loads))}")
+
+
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Look at extract files before they are loaded."""
     feed = _FEEDS[options.feed]
@@ -165,6 +171,9 @@ def _parser() -> ArgumentParser:
     command("take-over", _take_over, warehouse, stamped).add_argument("exports")
     command("repair", _repair, warehouse, stamped).add_argument("repair", choices=_REPAIRS)
 
+    compact = command("compact", _compact, warehouse, stamped)
+    compact.add_argument("--most-loads", type=int, default=1, help="leave such months as they are")
+
     inspect = command("inspect", _inspect, result)
     inspect.add_argument("inspection", choices=_INSPECTIONS)
     inspect.add_argument("feed", choices=_FEEDS)

@@ -21,6 +21,7 @@ from starloom.plans.plan import Plan
 from starloom.plans.readback import linked_values, real_members, run_and_compare
 from starloom.sources.exports import read_table, read_tables, sandbox, two_runs
 from starloom.sources.warehouse import Warehouse
+from starloom.star.compaction import compact_sales
 from starloom.star.load import STAR_LOAD
 from starloom.star.months import months_of_calendar, months_of_sales
 from starloom.star.publishing import publish_sales
@@ -137,10 +138,7 @@ def fact_sales_incremental_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2021, 7, 1)
 ) -> DataFrame:
     """What each month of the sales fact got from a first load and from a later one."""
-    warehouse = sandbox(spark, data_dir, *star.SALE_DIMENSIONS.values())
-    runs = two_runs(warehouse, data_dir, core.SALES, stamp="insert_dt", first_run_at=first_run_at)
-    for run in runs:
-        publish_sales(run)
+    warehouse = _published_twice(spark, data_dir, first_run_at)
     measures = exprs(
         rows_before=f"count_if(insert_dt < {warehouse.stamp})",
         rows_appended=f"count_if(insert_dt = {warehouse.stamp})",
@@ -150,6 +148,24 @@ def fact_sales_incremental_load(
     return warehouse.read(star.FCT_SALES).groupBy("sales_month").agg(*measures)
 
 
+def fact_sales_compaction(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2021, 7, 1)
+) -> DataFrame:
+    """In how many loads each month of the fact lies before and after they are merged."""
+    warehouse = _published_twice(spark, data_dir, first_run_at)
+
+    def months(**measures: str) -> DataFrame:
+        load = "regexp_extract(input_file_name(), 'load_id=([^/]+)/[^/]+$')"
+        facts = project(warehouse.read(star.FCT_SALES), "sales_month", "profit", load=load)
+        return facts.groupBy("sales_month").agg(*exprs(**measures))
+
+    loads = "count(DISTINCT load)"
+    before = months(loads_before=loads)
+    compact_sales(warehouse)
+    after = months(loads_after=loads, sale_count="count(*)", profit=total("profit"))
+    return before.join(after, "sales_month", "full")
+
+
 def fact_targets_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets fact after an earlier run on the rows staged by then and a run on all."""
     warehouse = _loaded_twice(spark, data_dir, star.FCT_TARGETS, STAGED_RESELLER)
@@ -226,6 +242,14 @@ def _merged(warehouse: Warehouse, dimension: Table, *columns: str) -> DataFrame:
     return merged.select(dimension.key, "old_id", *columns, "insert_dt", "update_dt")
 
 
+def _published_twice(spark: SparkSession, data_dir: str, first_run_at: datetime) -> Warehouse:
+    warehouse = sandbox(spark, data_dir, *star.SALE_DIMENSIONS.values())
+    runs = two_runs(warehouse, data_dir, core.SALES, stamp="insert_dt", first_run_at=first_run_at)
+    for run in runs:
+        publish_sales(run)
+    return warehouse
+
+
 def _loaded_twice(spark: SparkSession, data_dir: str, table: Table, *staging: Table) -> Warehouse:
     warehouse = sandbox(spark, data_dir)
     plan = Plan(STAR_LOAD.job, CORE_LOAD.steps + STAR_LOAD.steps).needed_for(table)
