@@ -5,6 +5,9 @@ every quotation holds one piece exactly. Tasks look up the hash of each run of w
 pieces, and measure the edit distance around each hit with the bit-parallel algorithm of Myers,
 "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999). No document is shuffled.
 
+A document may hold only part of an item, as it does once its repeated lines have been removed. So
+the parts of an item can be split into pieces and measured too, each under a budget of its own.
+
 Case, punctuation and spacing are ignored. In scripts without spaces, each character is a word.
 """
 
@@ -37,10 +40,17 @@ class Tolerance(NamedTuple):
         error_percent: The words that may be inserted, deleted or replaced, as a percentage of the
             item's words, rounded down.
         min_words: Shorter items, empty and null ones included, occur by chance and match nothing.
+        window_words: If given, parts of an item count too, by the same two rules as a whole one:
+            any that many consecutive words, each line with as many of the next as it needs to
+            reach ``min_words``, and the first line joined to the last.
     """
 
     error_percent: int = 20
     min_words: int = 8
+    window_words: int | None = None
+
+
+WHOLE_OR_PART = Tolerance(window_words=13)
 
 
 def find_contamination(
@@ -52,7 +62,8 @@ def find_contamination(
     """Each row's ``doc_id`` and its ``matches`` of ``distance`` and ``item_id``, closest first.
 
     A null or empty text matches nothing. Rows are searched one by one, whatever their ids and
-    lengths. Items with the same text count once, under their least ``item_id``.
+    lengths. Items with the same text count once, under their least ``item_id``. The distance is
+    always that of the whole item, so it exceeds the item's budget where only a part is quoted.
 
     Args:
         benchmark: The items, with ``item_id`` and ``text``.
@@ -66,10 +77,13 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
-    tolerance: Tolerance = Tolerance(),
+    tolerance: Tolerance = WHOLE_OR_PART,
     block_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns."""
+    """The rows, with all columns, in which ``find_contamination`` finds nothing at this tolerance.
+
+    Parts count by default, since training on a part of an item leaks it as well.
+    """
     matched = _with_matches(docs, "struct(*)", benchmark, tolerance, block_bytes)
     return matched.where("size(matches) = 0").select("carried.*")
 
@@ -79,6 +93,8 @@ def _with_matches(
 ) -> DataFrame:
     if not 0 <= tolerance.error_percent < 100 or tolerance.min_words < 1:
         raise ValueError("an item must keep at least one of its words")
+    if tolerance.window_words is not None and tolerance.window_words < tolerance.min_words:
+        raise ValueError("a window must have at least min_words words")
     rows = project(docs, "text", carried=carried, matches=f"CAST(array() AS {_MATCHES})")
     index = None
     for items in _blocks(benchmark, block_bytes):
@@ -119,23 +135,59 @@ def plain_words(texts: pa.Array) -> Ragged:
     return word_hashes(pc.replace_substring_regex(plain, unspaced, r" \0 "))
 
 
+def _passages(texts: Sequence[str], tolerance: Tolerance) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes, and the item, start and stop of each run of them that counts as a quotation.
+
+    The whole items come first and in order, so each has the same number as an item and a passage.
+    """
+    words = plain_words(pa.array(texts, pa.string()))
+    items = np.arange(len(texts))
+    wholes = np.stack([items, words.offsets[:-1], words.offsets[1:]], 1)
+    if tolerance.window_words is None:
+        return words.values, wholes
+
+    lines = [text.strip().split("\n") for text in texts]
+    by_line = plain_words(pa.array([line for own in lines for line in own], pa.string()))
+    breaks = np.unique(by_line.offsets)
+    starts = breaks[breaks + tolerance.min_words <= breaks[-1]]
+    stops = breaks[np.searchsorted(breaks, starts + tolerance.min_words)]
+    line_runs = _inside_items(words, starts, stops)
+
+    starts = np.arange(len(words.values))
+    windows = _inside_items(words, starts, starts + tolerance.window_words)
+
+    # A quotation's ends share their lines with the text around it, and so outlast the inner ones.
+    joined = [f"{own[0]} {own[-1]}" if len(own) > 2 else "" for own in lines]
+    end_words = plain_words(pa.array(joined, pa.string()))
+    offsets = len(words.values) + end_words.offsets
+    ends = np.stack([items, offsets[:-1], offsets[1:]], 1)
+    return np.append(words.values, end_words.values), np.vstack([wholes, line_runs, windows, ends])
+
+
+def _inside_items(words: Ragged, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The item, start and stop of those runs of words that end in the item in which they start."""
+    items = words.owners_of(starts)
+    return np.stack([items, starts, stops], 1)[stops <= words.offsets[items + 1]]
+
+
 class PieceIndex:
-    """The pieces of some benchmark items, sorted by hash."""
+    """The pieces of some benchmark items and of the parts of them that count, sorted by hash."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], tolerance: Tolerance):
         self._item_ids = [item_id for item_id, _ in items]
-        self._words = plain_words(pa.array([text for _, text in items], pa.string()))
-        sizes = self._words.sizes()
+        self._words, passages = _passages([text for _, text in items], tolerance)
+        self._passages = passages.astype(np.int32)
+        firsts, sizes = passages[:, 1], passages[:, 2] - passages[:, 1]
         self._budgets = sizes * tolerance.error_percent // 100
 
         pieces = np.where(sizes >= tolerance.min_words, self._budgets + 1, 0)
-        item = np.repeat(np.arange(len(items)), pieces)
+        owner = np.repeat(np.arange(len(passages), dtype=np.int32), pieces)
         number = ranges(np.zeros_like(pieces), pieces)
-        start, stop = ((number + edge) * sizes[item] // pieces[item] for edge in (0, 1))
-        first = self._words.offsets[item]
-        hashes = RunHasher(self._words.values)(first + start, first + stop, first + start)
+        start, stop = ((number + edge) * sizes[owner] // pieces[owner] for edge in (0, 1))
+        start, stop, first = (places.astype(np.int32) for places in (start, stop, firsts[owner]))
+        hashes = RunHasher(self._words)(first + start, first + stop, first + start)
         order = np.argsort(hashes)
-        self._hashes, self._items, self._starts = hashes[order], item[order], start[order]
+        self._hashes, self._owners, self._starts = hashes[order], owner[order], start[order]
         self._widths = np.unique(stop - start).tolist()
         # One lookup in this table rules out nearly all runs before any binary search.
         self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
@@ -144,17 +196,27 @@ class PieceIndex:
     def search(self, texts: pa.Array) -> list[list[tuple[int, int | None]]]:
         """For each text, the distance and the id of every item that it quotes."""
         words = plain_words(texts)
-        found = [[] for _ in range(len(words))]
-        for (text, item), alignments in self._alignments(words).items():
-            pattern, budget = self._words[item].tolist(), int(self._budgets[item])
+        found = [{} for _ in range(len(words))]
+        # In this order an item comes before its parts, which need no look once it is found.
+        for (text, passage), alignments in sorted(self._alignments(words).items()):
+            item = int(self._passages[passage, 0])
+            if item in found[text]:
+                continue
+            pattern, budget = self._pattern(passage), int(self._budgets[passage])
             stretches = _stretches(alignments, budget, len(pattern) + budget)
             distance = min(least_distance(pattern, words[text][at].tolist()) for at in stretches)
             if distance <= budget:
-                found[text].append((distance, self._item_ids[item]))
-        return found
+                if passage != item:
+                    distance = least_distance(self._pattern(item), words[text].tolist())
+                found[text][item] = (distance, self._item_ids[item])
+        return [list(matches.values()) for matches in found]
+
+    def _pattern(self, passage: int) -> list[int]:
+        _, start, stop = self._passages[passage]
+        return self._words[start:stop].tolist()
 
     def _alignments(self, words: Ragged) -> dict[tuple[int, int], set[int]]:
-        """By text and item, where the item would start if a piece that was hit were in place."""
+        """By text and passage, where it would start if a piece that was hit were in place."""
         hasher, alignments = RunHasher(words.values), defaultdict(set)
         for width in self._widths:
             places = np.arange(len(words.values) - width + 1)
@@ -165,8 +227,8 @@ class PieceIndex:
             pieces, places = ranges(first, counts), np.repeat(places, counts)
             texts = words.owners_of(places)
             starts = places - words.offsets[texts] - self._starts[pieces]
-            for text, item, start in np.stack([texts, self._items[pieces], starts], 1).tolist():
-                alignments[text, item].add(start)
+            for text, passage, start in np.stack([texts, self._owners[pieces], starts], 1).tolist():
+                alignments[text, passage].add(start)
         return alignments
 
 

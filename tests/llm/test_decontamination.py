@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 
 from starloom.llm import queries
 from starloom.llm.decontamination import (
+    WHOLE_OR_PART,
     Tolerance,
     drop_contaminated,
     find_contamination,
     least_distance,
 )
-from tests.llm.brute_force import edit_distance
+from tests.llm.brute_force import edit_distance, windows
 from tests.llm.texts import documents, edited, in_order, prose, text_of
 
 SYMBOLS = st.integers(0, 2)
@@ -55,6 +56,51 @@ def test_exactly_the_items_within_their_budget_are_found(spark, block_bytes):
     assert [] in expected and {distance for own in expected for distance, _ in own} >= {0, 1, 4}
 
 
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_exactly_the_items_with_a_part_within_its_budget_are_found(spark, block_bytes):
+    def is_quoted(lines: list[list[str]], text: list[str]) -> bool:
+        parts = [sum(lines, []), *windows(sum(lines, []), 13), sum(lines[:1] + lines[1:][-1:], [])]
+        for start in range(len(lines)):
+            runs = (sum(lines[start : last + 1], []) for last in range(start, len(lines)))
+            parts.append(next((run for run in runs if len(run) >= 8), []))
+        parts = [part for part in parts if len(part) >= 8]
+        return any(edit_distance(part, text, anywhere=True) <= len(part) // 5 for part in parts)
+
+    dice = random.Random(4)
+    shapes = [(40,), (4, 27, 6), (1, 20, 9), (5, 0, 4, 5, 3, 6), (3, 20, 4), (8, 8), (3, 2, 2)]
+    items = [[prose(dice.randrange(10**9), size) for size in shape] for shape in shapes]
+    texts = []
+    for lines in dice.choices(items, k=150):
+        some_lines = sum((line for line in lines if dice.random() < 0.6), [])
+        some_words = sum(lines, [])[dice.randrange(7) :][: dice.randrange(7, 18)]
+        quoting = [*"abc", *dice.choice([some_lines, some_words]), *"de"]
+        texts.append(edited(quoting, dice.randrange(4), dice))
+    expected = [
+        sorted(
+            (edit_distance(sum(lines, []), text, anywhere=True), item_id)
+            for item_id, lines in enumerate(items)
+            if is_quoted(lines, text)
+        )
+        for text in texts
+    ]
+    written = ["\n".join(map(" ".join, lines)) for lines in items] + [None, "", "?\n\n!"]
+    assert _matches(spark, map(" ".join, texts), written, WHOLE_OR_PART, block_bytes) == expected
+    assert [] in expected and {item_id for own in expected for _, item_id in own} == set(range(6))
+
+
+def test_the_filter_drops_half_an_item_and_ignores_items_without_words(spark):
+    item = prose(1, 40)
+    docs = documents(spark, [" ".join(item[10:30]), " ".join(item[:7])])
+    for items, kept in ([" ".join(item)], [1]), ([None, "?"], [0, 1]):
+        rows = in_order(drop_contaminated(docs, documents(spark, items, "item_id")))
+        assert [row.doc_id for row in rows] == kept
+
+
+def test_a_window_too_short_to_match_is_refused(spark):
+    with pytest.raises(ValueError, match="window"):
+        _matches(spark, ["some text"], ["an item"], Tolerance(window_words=7))
+
+
 def test_case_punctuation_and_spacing_do_not_hide_a_quotation(spark):
     items = ["Which río is the longest, of all the rivers there?", "世界上最长的河流是哪一条"]
     texts = ["Q: WHICH!! RÍO | is\nthe longest of all—the rivers there", "问：世界上最大的河流是哪一条？"]

@@ -25,3 +25,19 @@ def test_each_stages_decision_reaches_the_end(spark, tmp_path, piece_library):
     assert [(row.doc_id, row.decoded) for row in rows] == list(kept.items())
     assert [row.ids for row in rows] == piece_library.encode(list(kept.values()))
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*corpus-stages*"))
+
+
+def test_a_quotation_goes_even_after_it_lost_its_repeated_lines(spark, tmp_path):
+    items = [
+        f"{text_of(1, 9)}\n{text_of(2, 30)}\n{text_of(3, 9)}",
+        f"{text_of(4, 4)}\n{text_of(5, 27)}\n{text_of(6, 6)}",
+    ]
+    texts = [f"{text_of(10 + n, 60)} {items[n // 2]} {text_of(20 + n, 60)}" for n in range(4)]
+    docs = documents(spark, [*texts, text_of(30, 120)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, items, "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    rows = in_order(corpus_pipeline.run(spark, str(tmp_path), output=str(tmp_path / "ids")))
+
+    assert corpus_pipeline.apply_quality_rules(spark, docs, str(tmp_path)).count() == 5
+    assert [row.doc_id for row in rows] == [4]
