@@ -22,10 +22,11 @@ class Part(NamedTuple):
 
     Attributes:
         kind: Its name in the results.
-        pattern: A regular expression whose only group is the part, and ends the match.
+        pattern: A regular expression whose only group is the part's value, and ends the match.
         is_secret: Whether it grants access, rather than saying who gets it or to what.
         is_strong: Whether it is reported on its own.
-        least_length: Shorter matches are dropped, and their text is not searched again.
+        least_length: Matches with a shorter value are dropped, and not searched again.
+        spans_match: Whether its span is the whole match, rather than the value alone.
     """
 
     kind: str
@@ -33,6 +34,7 @@ class Part(NamedTuple):
     is_secret: bool
     is_strong: bool
     least_length: int = 1
+    spans_match: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -46,6 +48,7 @@ PARTS = (
         is_secret=True,
         is_strong=True,
         least_length=6,
+        spans_match=True,
     ),
     Part("access", "(AKIA[A-Z0-9]{16,})", is_secret=False, is_strong=True),
     Part("hex", "([0-9a-f]{24,})", is_secret=True, is_strong=True),
@@ -106,18 +109,17 @@ def scan_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
 
 
 def _matches(kind_no: int, pattern: str) -> Column:
-    """For each match, the length of its part and how far its end is from the end of the last.
+    """For each match, the ``gap`` since the last, its ``width`` and the ``length`` of its value.
 
     Spark has no function for the places of all matches, but the text between them gives these.
     """
     between = F.split("text", pattern, -1)
-    whole, parts = (F.regexp_extract_all("text", F.lit(pattern), group) for group in (0, 1))
-    strides = F.zip_with(between, whole, lambda gap, match: F.length(gap) + F.length(match))
-    measured = F.zip_with(
-        strides,
-        parts,
-        lambda stride, part: F.struct(
-            F.lit(kind_no).alias("kind_no"), stride.alias("stride"), F.length(part).alias("length")
+    whole, values = (F.regexp_extract_all("text", F.lit(pattern), group) for group in (0, 1))
+    pieces = {"gap": between, "width": whole, "length": values}
+    measured = F.transform(
+        F.arrays_zip(*(texts.alias(name) for name, texts in pieces.items())),
+        lambda match: F.struct(
+            F.lit(kind_no).alias("kind_no"), *(F.length(match[name]).alias(name) for name in pieces)
         ),
     )
     found = F.filter(measured, lambda match: match["length"].isNotNull())
@@ -131,18 +133,18 @@ def _placed_parts(scanned: DataFrame) -> DataFrame:
     document = ", ".join(KEY)
     placed = extend(
         matches.select(*KEY, "match_no", "match.*"),
-        end=f"sum(stride) OVER (PARTITION BY {document}, kind_no ORDER BY match_no)",
+        end=f"sum(gap + width) OVER (PARTITION BY {document}, kind_no ORDER BY match_no)",
     )
     scoped = extend(
         placed,
-        start="end - length",
         scope=f"count_if(kind_no = {len(PARTS)}) OVER (PARTITION BY {document} ORDER BY end)",
     )
     traits = {
         trait: F.get(F.lit([getattr(part, trait) for part in PARTS]), "kind_no")
-        for trait in ("kind", "is_secret", "is_strong", "least_length")
+        for trait in ("kind", "is_secret", "is_strong", "least_length", "spans_match")
     }
     parts = scoped.withColumns(traits).where("length >= least_length")
+    parts = extend(parts, start="end - IF(spans_match, width, length)")
     return parts.select(*KEY, "scope", "kind_no", "kind", "is_secret", "is_strong", "start", "end")
 
 

@@ -36,6 +36,14 @@ def test_strong_spans_equal_those_of_plain_regular_expressions(spark):
     assert {kind for spans in found for kind, _, _ in spans} == set(STRONG_KINDS)
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    assert _found(spark, "😀 \"Api_Key\" : 'madeup'", "password=short", f"token={ACCESS}") == [
+        [("assign", "Api_Key\" : 'madeup")],
+        [],
+        [("assign", f"token={ACCESS}"), ("access", ACCESS)],
+    ]
+
+
 def test_weak_parts_are_reported_only_with_a_complementary_part(spark):
     assert _found(
         spark,
@@ -51,7 +59,7 @@ def test_weak_parts_are_reported_only_with_a_complementary_part(spark):
         [("access", ACCESS), ("random", RANDOM)],
         [("account", "ann"), ("passphrase", "x1y2")],
         [("endpoint", "postgres://ann:x1y2@db.example.com/shop"), ("url_password", "x1y2")],
-        [("endpoint", "10.0.0.1:22"), ("assign", "made-up")],
+        [("endpoint", "10.0.0.1:22"), ("assign", "password: made-up")],
     ]
 
 
