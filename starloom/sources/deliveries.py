@@ -44,6 +44,7 @@ _READING = {
     "columnNameOfCorruptRecord": MALFORMED,
 }
 _HEADER_BYTES = 8192
+_ROW_GROUP_BYTES = 8 << 20
 _FIRST_LINE_END = re.compile(rb'(?:"[^"]*"|[^\r\n])*(\r?\n?)')
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -83,15 +84,19 @@ def parsed_once(raw: DataFrame) -> Iterator[DataFrame]:
     """For a block, the rows of some files as evenly spread Parquet in the shared working space.
 
     Since values may hold line breaks, only one task can cut a file into records. It does so once,
-    and all judging and typing is shared among the tasks, however large the file.
+    and all judging and typing is shared among the tasks, however large the file. Small row groups
+    let them share the copy without a shuffle. Only one that fits a single split is rebalanced.
     """
-    with working_tables(raw.sparkSession, "parsed") as save:
-        yield save(raw.hint("rebalance"))
+    options = {"parquet.block.size": _ROW_GROUP_BYTES}
+    with working_tables(raw.sparkSession, "parsed", **options) as save:
+        parsed = save(raw)
+        yield parsed if parsed.rdd.getNumPartitions() > 1 else save(parsed.hint("rebalance"))
 
 
 def write_deliveries(archived: DataFrame, folder: str) -> None:
-    """Turn archived feed rows back into extract files, in one subfolder per delivery."""
-    archived.write.options(**_FORMAT).partitionBy("delivery_dt").mode("append").csv(folder)
+    """Turn archived feed rows back into compressed extract files, in one subfolder per delivery."""
+    writer = archived.write.options(**_FORMAT, compression="lz4")
+    writer.partitionBy("delivery_dt").mode("append").csv(folder)
 
 
 def _read_files(spark: SparkSession, feed: Feed, files: list[str]) -> DataFrame:

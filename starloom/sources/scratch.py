@@ -55,18 +55,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
+def working_tables(spark: SparkSession, purpose: str, **options: str | int) -> Iterator[Save]:
     """Give a job of many steps a way to save its interim results, which go when the block ends.
 
     Unlike checkpoints they are compressed, can be read by column and have a known size. Once one
     is written, no retry can need the shuffles that led to it, so these are released at once.
+    ``options`` go to the Parquet writer.
     """
     with temporary_folder(spark, purpose) as folder:
 
         def save(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid4().hex}"
             with _releasing_shuffles(spark):
-                rows.write.parquet(path, compression="zstd")
+                rows.write.options(**options).parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(path)
 
         yield save

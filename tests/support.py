@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -76,6 +77,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+@contextmanager
+def plans_written(spark: SparkSession) -> Iterator[list[str]]:
+    """The optimised plan of each frame that is written during a block."""
+
+    def recording(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write.fget(rows)
+
+    kind, plans = type(spark.range(0)), []
+    write = kind.write
+    with patch.object(kind, "write", property(recording)):
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for a block."""

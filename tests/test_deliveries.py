@@ -11,7 +11,7 @@ import pytest
 
 from starloom.model.feeds import RESELLER
 from starloom.sources.deliveries import MALFORMED, parsed_once, read_deliveries, write_deliveries
-from tests.support import bag, configured, rows_of, write_extract
+from tests.support import bag, configured, plans_written, rows_of, write_extract
 
 TRICKY = [
     *("plain", " padded ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "#hash", "Straße"),
@@ -85,6 +85,23 @@ def test_one_file_is_parsed_once_and_then_shared_among_tasks(spark, tmp_path):
     assert max(per_task.values()) < 400 / 3
 
 
+def test_files_that_fill_several_tasks_are_parsed_without_a_shuffle(spark, tmp_path):
+    for day in range(1, 5):
+        write_extract(tmp_path / f"2024-01-0{day}.csv", RESELLER, *_tricky_rows(50))
+    raw = read_deliveries(spark, RESELLER, str(tmp_path))
+    with configured(spark, SMALL_BLOCKS), plans_written(spark) as plans, parsed_once(raw) as rows:
+        assert bag(rows) == bag(raw)
+        assert len(bag(rows, "spark_partition_id()")) == 4
+    assert len(plans) == 1 and "Rebalance" not in plans[0]
+
+
+def test_written_deliveries_are_compressed(spark, tmp_path):
+    row = dict.fromkeys(RESELLER.headers, "0123456789") | {"delivery_dt": date(2024, 2, 3)}
+    write_deliveries(rows_of(spark, RESELLER.archive, *[row] * 1000), str(tmp_path))
+    written = sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    assert 0 < written < 1000 * len(RESELLER.headers)
+
+
 def test_a_record_with_too_few_or_many_fields_is_marked(spark, tmp_path):
     path = Path(write_extract(tmp_path / "sales.csv", RESELLER, {"sales_order_number": "R1"}))
     short, long = "R2,2024-01-01", "R3" + "," * 27
