@@ -2,20 +2,25 @@
 
 An anti-join can broadcast only its stored side, so a day's sales would shuffle the keys of all the
 years before. A Bloom filter of the load's keys lets the scan drop nearly all of those instead.
+Likewise, a filter of the keys that occur twice spares a load's other rows the shuffle by key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
+from starloom.functions.sql import exprs, extend, project
+from starloom.operators.joins import union
 from starloom.sources.scratch import checkpoint
 
 # The filter has at most 2 ** 22 words of 64 bits, whatever the load. It passes one stored key in
 # a hundred for a load of ten million keys, and three in ten for one of a hundred million.
 _ADDRESS_BITS = 22
 
+# Few keys of a load are contested, and every load needs their filter, so it is a quarter as large.
+_CONTESTED_ADDRESS_BITS = 20
+
 # Building the filter takes a further pass over the load, which a smaller table does not repay.
 SIFT_ABOVE_BYTES = 256 << 20
 SIFT_ABOVE_RATIO = 20
@@ -37,12 +42,42 @@ def keys_to_compare(
 
 def sifted(keys: DataFrame, wanted: DataFrame) -> DataFrame:
     """All the rows of ``keys`` that equal a ``wanted`` row, and a few others."""
-    digest = f"xxhash64({', '.join(f'CAST({name} AS {kind})' for name, kind in keys.dtypes)})"
-    address = f"shiftrightunsigned({digest}, {64 - _ADDRESS_BITS})"
+    words, passes = _filter_of(wanted, _digest(keys.columns, keys), _ADDRESS_BITS)
+    return keys.join(F.broadcast(words), passes, "left_semi")
+
+
+def split_contested(
+    rows: DataFrame, key: Mapping[str, str], *stored_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is surely neither repeated nor stored, and all the others.
+
+    Only digests of the keys are shuffled. The rows of one key always fall on the same side, and the
+    more keys are contested, the more lone rows fall on the second too.
+
+    Args:
+        key: The columns of the ``stored_keys``, mapped to SQL over ``rows``. Nulls are equal.
+    """
+    keys = union([project(rows, **key), *stored_keys])
+    counted = keys.groupBy(*exprs(_digest=_digest(key, keys))).count()
+    words, passes = _filter_of(counted.where("count > 1"), "_digest", _CONTESTED_ADDRESS_BITS)
+    words = F.broadcast(checkpoint(words))
+    digested = extend(rows, _digest=_digest(key.values(), keys))
+    lone, contested = (digested.join(words, passes, how) for how in ("left_anti", "left_semi"))
+    return lone.drop("_digest"), contested.drop("_digest")
+
+
+def _digest(values: Iterable[str], keys: DataFrame) -> str:
+    """SQL for a hash of the values, under the types of the columns of ``keys``."""
+    typed = zip(values, dict(keys.dtypes).values(), strict=True)
+    return f"xxhash64({', '.join(f'CAST({value} AS {kind})' for value, kind in typed)})"
+
+
+def _filter_of(wanted: DataFrame, digest: str, address_bits: int) -> tuple[DataFrame, Column]:
+    """The words of a filter of the ``wanted`` digests, and the condition for a row to pass one."""
+    address = f"shiftrightunsigned({digest}, {64 - address_bits})"
     bits = f"(shiftleft(1L, INT({digest} & 63)) | shiftleft(1L, INT(shiftright({digest}, 6) & 63)))"
     words = wanted.groupBy(*exprs(_address=address)).agg(*exprs(_word=f"bit_or({bits})"))
-    passes = F.expr(f"{address} = _address AND ({bits} & ~_word) = 0")
-    return keys.join(F.broadcast(words), passes, "left_semi")
+    return words, F.expr(f"{address} = _address AND ({bits} & ~_word) = 0")
 
 
 def _file_bytes(rows: DataFrame) -> int:

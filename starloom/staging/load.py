@@ -22,13 +22,7 @@ from starloom.sources.commits import Commit
 from starloom.sources.deliveries import parsed_once, read_deliveries
 from starloom.sources.run_log import Entry
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.rows import (
-    distinct_sales,
-    rows_per_delivery,
-    typed_rows,
-    unstaged_sales,
-    with_verdict,
-)
+from starloom.staging.rows import rows_per_delivery, sales_to_stage, typed_rows, with_verdict
 
 JOB_PREFIX = "stage_"
 
@@ -80,10 +74,7 @@ def stage_files(warehouse: Warehouse, files: Files, full: bool = False) -> list[
 def stage_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, full: bool = False) -> Commit:
     """Append the unstaged sales among typed ``rows``, or replace staging with all of them."""
     table = feed.staged
-    if full:
-        sales = distinct_sales(rows, feed)
-    else:
-        sales = unstaged_sales(rows, warehouse.read(table), feed)
+    sales = sales_to_stage(rows, None if full else warehouse.read(table), feed)
     return warehouse.write(
         table,
         extend(sales, **feed.constants, ta_insert_dt=warehouse.stamp),

@@ -10,7 +10,7 @@ from starloom.functions.sql import aliased, exprs, extend, project
 from starloom.model.feeds import Feed
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.joins import among, union, unseen
-from starloom.operators.sieve import keys_to_compare
+from starloom.operators.sieve import keys_to_compare, split_contested
 from starloom.sources.deliveries import MALFORMED
 
 
@@ -70,11 +70,33 @@ def unstaged_sales(rows: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
 
     That is, for each key not yet staged, the distinct rows of the first delivery that has it.
     """
-    key = {
+    return _lacking(rows, keys_to_compare(staged, rows, aliased(**_key(feed))), feed)
+
+
+def sales_to_stage(rows: DataFrame, staged: DataFrame | None, feed: Feed) -> DataFrame:
+    """``unstaged_sales``, or ``distinct_sales`` without ``staged``, for rows kept in Parquet.
+
+    Most sales arrive once and are new. These go from the scan to the write as they are, and only
+    the rows of the other keys are shuffled and compared. In return the rows are scanned again.
+    """
+    key = _key(feed)
+    if staged is None:
+        lone, contested = split_contested(rows, key)
+        return union([lone, distinct_sales(contested, feed)])
+    staged_keys = keys_to_compare(staged, rows, aliased(**key))
+    lone, contested = split_contested(rows, key, staged_keys)
+    return union([lone, _lacking(contested, staged_keys, feed)])
+
+
+def _key(feed: Feed) -> dict[str, str]:
+    return {
         name: f"coalesce({name}, {blank})" if blank else name
         for name, blank in feed.identity.items()
     }
-    sales, staged_keys = distinct_sales(rows, feed), keys_to_compare(staged, rows, aliased(**key))
+
+
+def _lacking(rows: DataFrame, staged_keys: DataFrame, feed: Feed) -> DataFrame:
+    sales, key = distinct_sales(rows, feed), _key(feed)
     if feed.one_row_per_key:
         return unseen(sales, staged_keys, list(key))
 

@@ -108,6 +108,16 @@ def test_staging_spreads_the_many_differing_lines_of_one_key_and_parses_them_onc
     assert plan.count("Range (") == 1
 
 
+@pytest.mark.parametrize("address_bits", [1, 20], ids=["crowded filter", "sparse filter"])
+def test_no_repeated_null_or_stored_key_passes_as_lone(spark, monkeypatch, address_bits):
+    monkeypatch.setattr(sieve, "_CONTESTED_ADDRESS_BITS", address_bits)
+    rows = spark.range(1000).selectExpr("id", "INT(nullif(id % 980, 3)) AS key")
+    stored = spark.range(970, 990).selectExpr("id AS key")
+    lone, contested = sieve.split_contested(rows, {"key": "key"}, stored)
+    assert bag(lone) + bag(contested) == bag(rows)
+    assert set() < bag(lone, "key").keys() <= set(range(20, 970))
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(hot):
     plan = executed_plan(first_per_key(hot, ["key"], ["id"]))
     assert "partial_min" in plan.partition("Exchange")[2]

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from starloom.staging.glance import preview
 from starloom.staging.load import stage_files
 from starloom.staging.quarantine import split_feed
 from starloom.staging.replay import redelivered
+from starloom.staging.rows import distinct_sales
 from tests.support import bag, logged, rows_of, store, write_extract
 
 
@@ -67,6 +69,28 @@ def test_differing_lines_of_a_key_load_only_with_its_first_delivery(warehouse, t
     assert bag(warehouse.read(STAGED_RESELLER), "total_sales") == Counter([1, 2, 5])
 
 
+def test_only_rows_of_repeated_or_staged_keys_are_compared(warehouse, tmp_path):
+    store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
+    sales = [*(_sale(str(key)) for key in range(100)), _sale("7", "0")]
+    path = write_extract(tmp_path / "2024-02-01.csv", ONLINE, *sales)
+    assert _keys_compared(warehouse, path, full=False) == {7: 2, 9: 1}
+    added = bag(warehouse.read(STAGED_ONLINE, after=1), "online_sales_key", "sales_amount")
+    assert added == Counter((key, int(key != 7)) for key in range(100) if key != 9)
+
+
+def _keys_compared(warehouse: Warehouse, path: str, full: bool) -> Counter:
+    """Stage an online file, and count the rows of each key that are shuffled to find repeats."""
+
+    def counting(rows, feed):
+        compared.update(bag(rows, "online_sales_key"))
+        return distinct_sales(rows, feed)
+
+    compared = Counter()
+    with patch("starloom.staging.rows.distinct_sales", counting):
+        stage_files(warehouse, {ONLINE: path}, full)
+    return compared
+
+
 def test_deliveries_load_the_same_together_or_one_by_one(spark, warehouse, data_dirs):
     one_by_one = Warehouse(spark, f"{warehouse.folder}-one-by-one", warehouse.run_at)
     with redelivered(spark, data_dirs["awkward"], *FEEDS) as files:
@@ -92,6 +116,15 @@ def test_a_full_load_replaces_staging_unless_every_delivery_is_refused(warehouse
     assert bag(warehouse.read(STAGED_ONLINE), "online_sales_key") == Counter([1])
 
 
+def test_a_full_load_compares_only_the_rows_of_repeated_keys(warehouse, tmp_path):
+    store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
+    sales = [*(_sale(str(key)) for key in range(100)), _sale("7", "0")]
+    path = write_extract(tmp_path / "2024-02-01.csv", ONLINE, *sales)
+    assert _keys_compared(warehouse, path, full=True) == {7: 2}
+    staged = bag(warehouse.read(STAGED_ONLINE), "online_sales_key", "sales_amount")
+    assert staged == Counter((key, int(key != 7)) for key in range(100))
+
+
 def test_a_full_load_of_a_bare_header_empties_staging_and_says_so(warehouse, tmp_path):
     store(warehouse, STAGED_ONLINE, {"online_sales_key": 9})
     stage_files(warehouse, {ONLINE: write_extract(tmp_path / "2024-02-03.csv", ONLINE)}, full=True)
