@@ -12,6 +12,9 @@ from starloom.sources.exports import read_export
 from starloom.sources.scratch import temporary_folder
 from starloom.staging.load import Files
 
+# A task sorts its rows by delivery only once it has met more deliveries than this.
+_OPEN_FILES = 64
+
 
 @contextmanager
 def redelivered(
@@ -23,9 +26,19 @@ def redelivered(
     """
     with temporary_folder(spark, "deliveries") as folder:
         files = {feed: f"{folder}/{feed.name}" for feed in feeds}
+        session = _writing_unsorted(spark)
 
         def deliver(feed: Feed) -> None:
-            write_deliveries(read_export(spark, data_dir, feed.archive).where(days), files[feed])
+            write_deliveries(read_export(session, data_dir, feed.archive).where(days), files[feed])
 
         side_by_side(spark, deliver, feeds)
         yield files
+
+
+def _writing_unsorted(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a task keeps a file open for each partition that it writes."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+    return session
