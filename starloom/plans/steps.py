@@ -142,9 +142,15 @@ class Insert(Step):
         audits = self._audits(warehouse)
         if self.verify_unique:
             audits.append(lambda written: require_unique_keys(table, written, stored))
+        fresh = incoming._replace(rows=lacking(rows, stored, table.natural_key))
+        return self._insert(warehouse, fresh, audits)
+
+    def _insert(self, warehouse: Warehouse, incoming: Incoming, audits: list[Audit]) -> Loaded:
+        """Append rows whose keys the table is known to lack."""
+        table, rows = self.table, incoming.rows
         counts = warehouse.write(
             table,
-            as_new_rows(warehouse, table, lacking(rows, stored, table.natural_key)),
+            as_new_rows(warehouse, table, rows),
             count={"conflicts": "conflicting"} if "conflicting" in rows.columns else None,
             progress=incoming.progress,
             audits=audits,

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.measures import sales_totals
-from starloom.functions.sql import UNKNOWN_KEY, day_literal, exprs, project
+from starloom.functions.sql import UNKNOWN_KEY, day_literal, exprs, extend, project
 from starloom.model import core, star
 from starloom.model.feeds import FEEDS, STAGED_ONLINE, STAGED_RESELLER
 from starloom.operators.joins import Salt, lookup
@@ -59,8 +59,10 @@ def warehouse_takeover_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its members, after the exported warehouse is taken over and loaded on."""
     warehouse, fact = sandbox(spark, data_dir), star.FCT_SALES
     take_over_warehouse(spark, data_dir, warehouse.folder, warehouse.run_at)
+    # New keys lie above all stored ones, so telling the two apart takes no join.
     exported = read_export(spark, data_dir, fact)
-    sales = lookup(warehouse.read(fact), exported, [fact.key], {"old_id": fact.key}, otherwise="0")
+    (last_old,) = exported.agg(*exprs(f"greatest(max({fact.key}), 0)")).first()
+    sales = extend(warehouse.read(fact), old_id=f"IF({fact.key} <= {last_old}L, {fact.key}, 0)")
     shown = {
         star.DIM_CUSTOMERS: ["customer_label"],
         star.DIM_PRODUCTS: {"product_ref": "source_id"},
@@ -69,10 +71,12 @@ def warehouse_takeover_run(spark: SparkSession, data_dir: str) -> DataFrame:
         star.DIM_STORES: {"store_ref": "source_id"},
         star.DIM_GEOGRAPHY: ["city", "state", "country"],
     }
-    for dimension, take in shown.items():
+    # The joins that may shuffle come first, and of them the one that adds the longest text last.
+    growing = (star.DIM_RESELLERS, star.DIM_CUSTOMERS, star.DIM_PRODUCTS)
+    for dimension in dict.fromkeys([*growing, *shown]):
         members = warehouse.read(dimension).where(f"{dimension.key} <> {UNKNOWN_KEY}")
         salt = Salt(by=fact.key) if dimension in star.LOPSIDED else None
-        sales = lookup(sales, members, [dimension.key], take, salt=salt)
+        sales = lookup(sales, members, [dimension.key], shown[dimension], salt=salt)
     names = (name for take in shown.values() for name in take)
     return sales.select(fact.key, "old_id", "sales_order_id", "sales_dt", "sales_amount", *names)
 

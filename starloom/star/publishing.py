@@ -11,7 +11,8 @@ from starloom.core.entities import described_days
 from starloom.functions.calendar import is_known_day
 from starloom.functions.sql import UNKNOWN_KEY, project
 from starloom.model import core, star
-from starloom.operators.joins import among, not_among
+from starloom.operators.joins import among, not_among, union
+from starloom.operators.sieve import keys_to_compare, split_contested
 from starloom.plans.adoption import take_over_attached
 from starloom.plans.defaults import load_default_members
 from starloom.plans.steps import Incoming, Insert, Loaded
@@ -26,15 +27,19 @@ class _PublishSales(Insert):
     def append(self, warehouse: Warehouse, sales: DataFrame) -> Loaded:
         """Publish these sales, among which ids may repeat, rather than the unread core sales."""
         _add_missing_days(warehouse, sales)
-        rows = self.build(facts.first_sales(sales), *map(warehouse.read, self.whole))
+        fresh = _unpublished(warehouse, sales, ids_may_repeat=True)
+        rows = self.build(fresh, *map(warehouse.read, self.whole))
         return self._load(warehouse, Incoming(rows, [sales], {}))
 
     def _prepared(self, warehouse: Warehouse, *unread: DataFrame) -> tuple[DataFrame, ...]:
         (sales,) = unread
         _add_missing_days(warehouse, sales)
-        # The core load stores each id once, so only attached sales need the shuffle by id.
+        # The core load stores each id once, so only attached sales may repeat one.
         loads = warehouse.latest(core.SALES).loads_after(self._read_up_to(warehouse, core.SALES))
-        return (facts.first_sales(sales) if any(load.path for load in loads) else sales,)
+        return (_unpublished(warehouse, sales, any(load.path for load in loads)),)
+
+    def _load(self, warehouse: Warehouse, incoming: Incoming) -> Loaded:
+        return self._insert(warehouse, incoming, self._audits(warehouse))
 
 
 PUBLISH_SALES = _PublishSales(
@@ -54,6 +59,17 @@ def prepare_dimensions(warehouse: Warehouse) -> None:
     take_over_attached(warehouse, [core.DATES, star.DIM_DATES])
 
 
+def _unpublished(warehouse: Warehouse, sales: DataFrame, ids_may_repeat: bool) -> DataFrame:
+    """The first sale of each id that the fact lacks. Only those of contested ids are shuffled."""
+    fact = star.FCT_SALES
+    if not ids_may_repeat and not warehouse.latest(fact).loads:
+        return sales
+    stored = keys_to_compare(warehouse.read(fact), sales, fact.natural_key)
+    lone, contested = split_contested(sales, {name: name for name in fact.natural_key}, stored)
+    lacking = not_among(contested, stored, fact.natural_key)
+    return union([lone, facts.first_sales(lacking) if ids_may_repeat else lacking])
+
+
 def _add_missing_days(warehouse: Warehouse, sales: DataFrame) -> None:
     """Add the days of the sales that the date dimension lacks, to it and to its core entity."""
     days = project(sales.where(is_known_day("order_dt")), full_date="order_dt").distinct()
