@@ -23,7 +23,7 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if "results" in item.fixturenames
+        if item.module is request.module and "results" in item.fixturenames
     ]
     with ThreadPoolExecutor(6) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
