@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.functions.sql import exprs, extend, project
+from starloom.functions.sql import exprs, extend, project, struct
 from starloom.llm.batches import Columns, map_chunks
 from starloom.llm.census import with_repeated_keys
 from starloom.llm.ragged import Ragged
@@ -112,10 +112,10 @@ def _proposed_links(sketches: DataFrame, threshold: float, forest: Forest, save:
     is_leaf = f"size <= {forest.leaf_size}"
     is_dense = f"(size >= {threshold} * parent_size) IS TRUE"
     while len(levels) < forest.depth:
-        branching = levels[-1].where(f"NOT ({is_leaf} OR {is_dense})")
+        branching = levels[-1].where(f"NOT ({is_leaf} OR {is_dense})").select("id", "node", "size")
         if branching.isEmpty():
             break
-        levels.append(save(_shared_children(branching.join(hopeful, "id"), threshold)))
+        levels.append(save(_shared_children(_with_tokens(branching, hopeful), threshold)))
 
     unbranched = union([*(level.where(is_dense) for level in levels[:-1]), levels[-1]])
     crowded = project(unbranched.where(f"NOT {is_leaf}"), node="id", other="least_id")
@@ -128,6 +128,16 @@ def _token_keys(tokens: pa.Array) -> Ragged:
     return Ragged.of_sizes(keys.ravel(), np.full(len(matrix), TOKENS))
 
 
+def _with_tokens(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members with the ``tokens`` of their set, which are fetched once for all its nodes.
+
+    A set with many near copies has company, and so a place, in several nodes of every tree.
+    """
+    place = struct(name for name in members.columns if name != "id")
+    sets = members.groupBy("id").agg(*exprs(places=f"collect_list({place})"))
+    return project(sets.join(sketches, "id"), "id", "tokens", "inline(places)")
+
+
 def _shared_children(members: DataFrame, threshold: float) -> DataFrame:
     """The next level's members, with the ``size`` and ``least_id`` of their node, if not alone."""
     # The dither rounds a node's number of positions up or down, so that the mean is kept.
@@ -156,7 +166,7 @@ def _links_within(leaves: DataFrame, sketches: DataFrame, least_agreement: int)
 
     rosters = leaves.groupBy("node").agg(*exprs(ids="sort_array(collect_set(id))"))
     distinct = rosters.groupBy("ids").agg(*exprs(leaf="min(node)"))
-    members = project(distinct, "leaf", id="explode(ids)").join(sketches, "id")
+    members = _with_tokens(project(distinct, "leaf", id="explode(ids)"), sketches)
     gathered = members.groupBy("leaf").agg(*exprs(sets="collect_list(struct(id, tokens))"))
     all_tokens = "aggregate(sets.tokens, X'', (a, b) -> a || b)"
     packed = project(gathered, "leaf", ids="sets.id", text=all_tokens)

@@ -106,6 +106,20 @@ def test_a_large_group_is_confirmed_in_linear_work(spark, compared, own_words):
     assert sum(compared) <= 2 * len(texts)
 
 
+def test_near_copies_are_joined_with_their_tokens_once_for_all_their_nodes(spark, monkeypatch):
+    def counting(rows, *others, **options):
+        joined = join(rows, *others, **options)
+        if "tokens" in joined.columns:
+            counts.append(joined.count())
+        return joined
+
+    docs = documents(spark, [f"{text_of(0, 104)} {text_of(n, 5)}" for n in range(1, 301)])
+    join, counts = type(docs).join, []
+    monkeypatch.setattr(type(docs), "join", counting)
+    assert bag(group_near_duplicates(docs), "component_id") == {0: 300}
+    assert max(counts) == 300
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     one, two = text_of(1, 50), text_of(2, 50)
     rows = [(None, one), (7, one), (7, one), (8, f"{one} more"), (7, two), (9, None), (10, None)]
